@@ -1,0 +1,268 @@
+"""The command line: `python -m obslake --lake FOLDER COMMAND`. Each command is one Spark application."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from obslake.errors import LakeError
+from obslake.functions.instants import now
+from obslake.jobs import export, housekeeping, incremental
+from obslake.jobs.end_to_end import run_all_stages, work_through_runs
+from obslake.jobs.extract import extract, require_payloads, single_run
+from obslake.jobs.load import inspect_source, load
+from obslake.jobs.transform import transform
+from obslake.operators.rules import Rule
+from obslake.plans import dashboard, search, star
+from obslake.plans.quality import MAX_ERROR_RATE, load_rule_sets
+from obslake.plans.readings import STANDARD_RULES
+from obslake.reporting import log
+from obslake.session import session_builder
+from obslake.sources.datasets import read_as, recorded_polling
+from obslake.sources.json_lines import json_ready
+from obslake.sources.lake import Lake
+from obslake.sources.parquet import rows_per_file
+from obslake.sources.provider import LiveProvider, Provider
+from obslake.sources.raw_store import read_document_files
+from obslake.streaming.job import DEFAULT_INTERVAL_SECONDS
+from obslake.streaming.refresh import WarehouseRefresh
+
+# The key is never an argument, since those show up in process lists and in Spark's event log.
+URL_VARIABLE, KEY_VARIABLE = "OBSLAKE_PROVIDER_URL", "OBSLAKE_API_KEY"
+
+Options = argparse.Namespace
+
+
+def _live_provider() -> LiveProvider:
+    if not os.environ.get(URL_VARIABLE):
+        raise LakeError(f"set {URL_VARIABLE} to the provider's endpoint for current weather")
+    return LiveProvider(os.environ[URL_VARIABLE], os.environ.get(KEY_VARIABLE))
+
+
+def _numbered(lake: Lake, texts: Sequence[str], number: str, text: str) -> DataFrame:
+    return lake.spark.createDataFrame(list(enumerate(texts, start=1)), f"{number} bigint, {text} string")
+
+
+def _polling(lake: Lake, options: Options) -> tuple[DataFrame, DataFrame, Provider]:
+    if options.recorded:
+        return recorded_polling(lake.spark, options.recorded)
+    if options.locations:
+        locations = read_as(lake.spark, options.locations, "tracked_locations")
+    else:
+        locations = _numbered(lake, options.cities.split(","), "location_id", "location_name")
+    provider = _live_provider()
+    return single_run(lake.spark, options.started_at or now(), provider.key_state), locations, provider
+
+
+def _rules(lake: Lake, options: Options) -> Sequence[Rule]:
+    if not options.rules:
+        return STANDARD_RULES
+    rule_sets = load_rule_sets(read_as(lake.spark, options.rules, "quality_rules"))
+    if options.rule_set not in rule_sets:
+        raise LakeError(f"{options.rules} has no rule set {options.rule_set!r}")
+    return rule_sets[options.rule_set]
+
+
+def _extract(lake: Lake, options: Options) -> None:
+    """Fetch the tracked locations and land the payloads."""
+    require_payloads(extract(lake, *_polling(lake, options)))
+
+
+def _transform(lake: Lake, options: Options) -> None:
+    """Rebuild the clean layer from the raw history, and quarantine new rejects."""
+    transform(lake, rules=_rules(lake, options), max_error_rate=options.max_error_rate)
+
+
+def _load(lake: Lake, options: Options) -> None:
+    """Publish the warehouse from the clean layer."""
+    load(lake, options.clean)
+
+
+def _run(lake: Lake, options: Options) -> None:
+    """Extract, transform and load."""
+    run_all_stages(lake, *_polling(lake, options))
+
+
+def _catch_up(lake: Lake, options: Options) -> DataFrame:
+    """Work through runs without stopping at failed ones, and print the ledger."""
+    work_through_runs(lake, *_polling(lake, options))
+    return lake.ledger.read().orderBy("started_at", "run_id")
+
+
+def _refresh(lake: Lake, options: Options) -> None:
+    """Keep the warehouse current as payloads land."""
+    job, envelopes = WarehouseRefresh(lake), lake.raw.read_stream()
+    if options.once:
+        job.drain(envelopes)
+    else:
+        job.start(envelopes, interval_seconds=options.interval).awaitTermination()
+
+
+def _merge(lake: Lake, options: Options) -> None:
+    """Merge a Parquet batch of observations into the clean layer."""
+    batch = read_as(lake.spark, options.batch, "raw_observations")
+    if options.revise:
+        incremental.apply_revisions(lake, batch)
+    else:
+        incremental.merge_batch(lake, batch)
+
+
+def _export(lake: Lake, options: Options) -> None:
+    """Write the dashboard's JSON feeds."""
+    export.export_feeds(lake)
+    if options.history:
+        published = lake.warehouse.open()
+        export.export_history(lake, published.fact, published.dimension)
+
+
+def _pack(lake: Lake, options: Options) -> None:
+    """Pack a folder of one-payload JSON files into the raw store."""
+    housekeeping.pack_documents(lake, read_document_files(lake.spark, options.folder))
+
+
+def _compact_quarantine(lake: Lake, options: Options) -> None:
+    """Rewrite the quarantine with each reject once."""
+    housekeeping.compact_quarantine(lake)
+
+
+def _release(lake: Lake, options: Options) -> DataFrame:
+    """Add the rejects that pass another rule set to the clean layer."""
+    return housekeeping.release_from_quarantine(lake, _rules(lake, options)).groupBy("outcome").count()
+
+
+def _retain(lake: Lake, options: Options) -> None:
+    """Roll old readings into daily summaries."""
+    housekeeping.apply_retention(lake, options.days)
+
+
+def _metrics(lake: Lake, options: Options) -> DataFrame:
+    """Print the city metrics in name order."""
+    return lake.warehouse.open().metrics.orderBy(F.asc_nulls_last("city_name"), F.asc_nulls_last("country"))
+
+
+def _readings(lake: Lake, options: Options) -> DataFrame:
+    """Print the newest readings."""
+    published = lake.warehouse.open()
+    return dashboard.newest_readings(published.fact, published.dimension, options.limit, options.city_id)
+
+
+def _timeseries(lake: Lake, options: Options) -> DataFrame:
+    """Print the chart's series."""
+    published = lake.warehouse.open()
+    return dashboard.chart_series(dashboard.chart_points(published.fact, published.dimension, options.limit))
+
+
+def _search(lake: Lake, options: Options) -> DataFrame:
+    """Print the live conditions and stored history of any cities."""
+    published = lake.warehouse.open(missing_ok=True)
+    searches = search.ask_provider(_numbered(lake, options.city, "request_id", "query_text"), _live_provider())
+    searches = searches.withColumn("requested_at", F.lit(now()))
+    return search.answer_searches(searches, published.fact, published.dimension).orderBy("request_id")
+
+
+def _history(lake: Lake, options: Options) -> DataFrame:
+    """Print the newest stored readings under a city name."""
+    published = lake.warehouse.open(missing_ok=True)
+    return search.history_of(options.city, published.fact, published.dimension)
+
+
+def _status(lake: Lake, options: Options) -> DataFrame:
+    """Print whether the warehouse exists and how fresh it is."""
+    return dashboard.freshness(lake.warehouse)
+
+
+def _profile(lake: Lake, options: Options) -> DataFrame:
+    """Print a profile of the clean layer's columns."""
+    return inspect_source(lake.clean.read()).orderBy("position")
+
+
+def _files(lake: Lake, options: Options) -> DataFrame:
+    """Print the rows in each Parquet file of the clean layer."""
+    return rows_per_file(lake.spark, lake.clean.path).orderBy("path")
+
+
+def _check(lake: Lake, options: Options) -> DataFrame:
+    """Print the acceptance checks of the warehouse against the clean layer."""
+    return star.integrity_checks(lake.clean.read(), lake.warehouse.open())
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="obslake", description="A Spark data lake for polled weather observations.")
+    parser.add_argument("--lake", required=True, help="root folder of the lake, on any file system that Spark reaches")
+    parser.add_argument("--database", default="obslake", help="catalog database of the warehouse's tables and view")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, handler: Callable[[Lake, Options], DataFrame | None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        return command
+
+    def add_polling_options(command: argparse.ArgumentParser) -> None:
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--cities", help="comma-separated names to poll")
+        source.add_argument("--locations", help="Parquet table of location_id and location_name to poll")
+        source.add_argument("--recorded", help="data folder with recorded runs and answers, in place of polling")
+        command.add_argument("--started-at", type=_instant, help="start of the run; give it again to resume that run")
+
+    def add_rule_options(command: argparse.ArgumentParser, rule_set: str, required: bool) -> None:
+        command.add_argument("--rules", required=required, help="Parquet table of quality rules")
+        command.add_argument("--rule-set", default=rule_set)
+
+    add_polling_options(add("extract", _extract))
+    transforming = add("transform", _transform)
+    add_rule_options(transforming, "standard", required=False)
+    transforming.add_argument("--max-error-rate", type=float, default=MAX_ERROR_RATE)
+    add("load", _load).add_argument("--clean", help="folder of Parquet files to load instead")
+    add_polling_options(add("run", _run))
+    add_polling_options(add("catch-up", _catch_up))
+    refreshing = add("refresh", _refresh)
+    refreshing.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds between refreshes")
+    refreshing.add_argument("--once", action="store_true", help="process what has landed, then stop")
+
+    merging = add("merge", _merge)
+    merging.add_argument("batch")
+    merging.add_argument("--revise", action="store_true", help="let later valid versions replace stored readings")
+    add("export", _export).add_argument("--history", action="store_true", help="also export every reading")
+    add("pack", _pack).add_argument("folder")
+    add("compact-quarantine", _compact_quarantine)
+    add_rule_options(add("release", _release), "relaxed", required=True)
+    add("retain", _retain).add_argument("--days", type=int, default=housekeeping.RETENTION_DAYS)
+
+    add("metrics", _metrics)
+    readings = add("readings", _readings)
+    readings.add_argument("--limit", type=int, default=dashboard.DEFAULT_READINGS)
+    readings.add_argument("--city-id", type=int)
+    add("timeseries", _timeseries).add_argument("--limit", type=int, default=dashboard.DEFAULT_POINTS)
+    add("search", _search).add_argument("city", nargs="+")
+    add("history", _history).add_argument("city")
+    add("status", _status)
+    add("profile", _profile)
+    add("files", _files)
+    add("check", _check)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Answers go to standard output as JSON Lines; a refusal is logged and gives exit code 1."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        answer = options.handler(Lake(session_builder().getOrCreate(), options.lake, options.database), options)
+    except (LakeError, ValueError) as refusal:
+        log.error("%s", refusal)
+        return 1
+    if answer is not None:
+        lines = json_ready(answer).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+    return 0

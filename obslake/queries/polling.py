@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obslake.plans import fetching
 from obslake.queries import sql
-from obslake.queries.stages import recorded_polling
-from obslake.sources.datasets import read_table
+from obslake.sources.datasets import read_table, recorded_polling
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

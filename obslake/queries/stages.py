@@ -15,15 +15,8 @@ from obslake.plans.readings import first_arrivals, flatten, parse_bodies
 from obslake.plans.star import with_city
 from obslake.queries import sql
 from obslake.schemas import CITY_ATTRIBUTES, CLEAN, READING
-from obslake.sources.datasets import read_table, table_path
+from obslake.sources.datasets import read_table, recorded_polling, table_path
 from obslake.sources.lake import Lake
-from obslake.sources.provider import RecordedProvider
-
-
-def recorded_polling(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RecordedProvider]:
-    """The scheduled runs, the tracked locations, and a provider that answers as was recorded."""
-    runs, locations = read_table(spark, data_dir, "extraction_runs"), read_table(spark, data_dir, "tracked_locations")
-    return runs, locations, RecordedProvider(read_table(spark, data_dir, "provider_responses"))
 
 
 def load_stored_readings(lake: Lake, data_dir: str) -> Lake:

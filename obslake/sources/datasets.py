@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.schemas import BIGINT, BOOLEAN, CLEAN, DOUBLE, INT, PAYLOAD, REJECT, STRING, TIMESTAMP, record
+from obslake.sources.provider import RecordedProvider
 
 SCHEMAS = {
     "tracked_locations": record(location_id=BIGINT, location_name=STRING),
@@ -40,5 +41,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data anywhere, with the schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def recorded_polling(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RecordedProvider]:
+    """The scheduled runs, the tracked locations, and a provider that answers as was recorded."""
+    runs, locations = read_table(spark, data_dir, "extraction_runs"), read_table(spark, data_dir, "tracked_locations")
+    return runs, locations, RecordedProvider(read_table(spark, data_dir, "provider_responses"))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is reached through the operating system, as a disk or NFS share is."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = _resolve(spark, folder)

@@ -1,19 +1,30 @@
 """Results as JSON Lines, in the form that dashboards and other services consume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, TimestampType
 
 from obslake.functions.instants import iso_text
 
 
 def json_ready(rows: DataFrame) -> DataFrame:
-    """Timestamps as ISO 8601 text in UTC, and decimals as doubles so that they are written as numbers."""
-    times = {field.name: iso_text(field.name) for field in rows.schema if isinstance(field.dataType, TimestampType)}
-    numbers = {
-        field.name: F.col(field.name).cast("double") for field in rows.schema if isinstance(field.dataType, DecimalType)
-    }
-    return rows.withColumns(times | numbers)
+    """At any depth, timestamps as ISO 8601 text in UTC and decimals as doubles."""
+    converted = {field.name: _converted(F.col(field.name), field.dataType) for field in rows.schema}
+    return rows.withColumns(converted)
+
+
+def _converted(value: Column, kind: DataType) -> Column:
+    match kind:
+        case TimestampType():
+            return iso_text(value)
+        case DecimalType():
+            return value.cast("double")
+        case ArrayType():
+            return F.transform(value, lambda element: _converted(element, kind.elementType))
+        case StructType():
+            fields = [_converted(value[field.name], field.dataType).alias(field.name) for field in kind]
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value
 
 
 def write_objects(rows: DataFrame, folder: str) -> DataFrame:

@@ -3,13 +3,22 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from obslake.session import using_settings
+from obslake.sources import files
 from obslake.sources.lake import Lake
 
 # The polling schedule. The provider's rate limits allow nothing faster than the minimum.
 DEFAULT_INTERVAL_SECONDS, MIN_INTERVAL_SECONDS = 300, 60
 
+# On a mounted file system a plain rename is atomic, while Spark's default way starts several processes per file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamJob(ABC):
     """Keeps stored tables current from streams that deliver rows in order of arrival.
@@ -42,12 +51,19 @@ class StreamJob(ABC):
         """Process what is there at once, and what has come since at every interval."""
         if interval_seconds < MIN_INTERVAL_SECONDS:
             raise ValueError(f"the interval must be at least {MIN_INTERVAL_SECONDS} seconds, not {interval_seconds}")
-        return self._writer(sources).trigger(processingTime=f"{interval_seconds} seconds").start()
+        return self._start(sources, processingTime=f"{interval_seconds} seconds")
 
     def drain(self, *sources: DataFrame) -> None:
         """Process what is there, and stop."""
-        self._writer(sources).trigger(availableNow=True).start().awaitTermination()
-
-    def _writer(self, sources: tuple[DataFrame, ...]) -> DataStreamWriter:
-        writer = self.prepare(*sources).writeStream.outputMode("update")
-        return writer.option("checkpointLocation", self.folder("checkpoint")).foreachBatch(self.process)
+        self._start(sources, availableNow=True).awaitTermination()
+
+    def _start(self, sources: tuple[DataFrame, ...], **trigger: str | bool) -> StreamingQuery:
+        checkpoint = self.folder("checkpoint")
+        # In update mode a batch without data could only evict state, which the next real batch does anyway.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if files.is_mounted(self.spark, checkpoint):
+            settings |= _MOUNTED_CHECKPOINT
+        writer = self.prepare(*sources).writeStream.outputMode("update").trigger(**trigger)
+        # A query copies the session's settings when it starts.
+        with using_settings(self.spark, settings):
+            return writer.option("checkpointLocation", checkpoint).foreachBatch(self.process).start()

@@ -1,0 +1,58 @@
+"""Every query that has a SQL statement beside it must agree with that statement."""
+
+import importlib
+import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from obslake import queries
+from obslake.queries import stages
+from tests.comparison import assert_same_rows, run_sql
+from tests.odd_tables import odd_tables, write_tables
+
+
+def _stated_queries() -> dict:
+    """The queries with a constant <QUERY>_SQL in their module, and those whose SQL leaves out the time of the run."""
+    stated = {
+        "transform_to_silver": (stages.transform_to_silver, stages.CLEAN_DOCUMENT_READINGS_SQL, ["processed_at"]),
+        "transform_to_quarantine": (stages.transform_to_quarantine, stages.NEW_REJECTS_SQL, ["processed_at"]),
+    }
+    for found in pkgutil.iter_modules(queries.__path__):
+        members = vars(importlib.import_module(f"{queries.__name__}.{found.name}"))
+        for name, query in members.items():
+            if callable(query) and f"{name.upper()}_SQL" in members:
+                stated[name] = (query, members[f"{name.upper()}_SQL"], [])
+    return stated
+
+
+STATED = _stated_queries()
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, data_root) -> dict[str, str]:
+    return {
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "typical": f"{data_root}/sf0.001",
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results of the selected tests. Small queries mostly wait for planning, so several run at a time."""
+
+    def compute(name: str, data: str):
+        query, _, open_columns = STATED[name]
+        return query(spark, folders[data]).drop(*open_columns).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("data", ["odd", "typical", "empty"])
+def test_query_agrees_with_its_sql(results, folders, name, data):
+    assert_same_rows(results[name, data].result(), run_sql(STATED[name][1], folders[data]))
