@@ -1,55 +1,77 @@
-"""Strict JSON handling of response bodies, which may be cut off, empty or not JSON at all."""
+"""Strict JSON handling of response bodies, which may be cut off, empty or not JSON at all.
+
+Spark's parsers stop after the first value and overlook what trails it. So a body is parsed as an element of an
+array, beside a mark that it cannot contain: its own hash. It is whole if the parser finds the mark in its place.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from obslake.functions.text import is_blank
-from obslake.schemas import PAYLOAD
+from obslake.schemas import PAYLOAD, STRING, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ATTEMPT = record(elements=ArrayType(PAYLOAD), error=STRING)
 
 
 def is_well_formed(body: Column) -> Column:
-    """Whether the text is exactly one JSON value; never null.
-
-    Spark's parsers stop after the first value and overlook what trails it. So the body is parsed as the first
-    element of an array, and is whole if the parser arrives at the second: a mark that the body cannot contain.
-    """
+    """Whether the text is exactly one JSON value; never null."""
     mark = F.xxhash64(body).cast("string")
     elements = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
     return F.slice(elements, 2, 2).eqNullSafe(F.array(mark))
 
 
-def _opens_with(body: Column, bracket: str) -> Column:
-    return F.regexp_like(body, F.lit(rf"\A[ \t\r\n]*\{bracket}"))
-
-
-def is_object(body: Column) -> Column:
-    return _opens_with(body, "{") & is_well_formed(body)
-
+def first_attempt(body: Column) -> Column:
+    """One parse that both reads and verifies the usual body: a single object with well-typed fields.
 
-def _is_array_of_objects(body: Column) -> Column:
-    objects = F.from_json(body, "array<map<string,string>>", _STRICT)
-    return _opens_with(body, "[") & is_well_formed(body) & F.forall(objects, lambda each: each.isNotNull())
+    Make the result a column of its own, so that it is computed once, and pass that to `payloads` or `sole_payload`.
+    They look at a body again only if it is unusual.
+    """
+    mark = F.concat(F.lit('{"id":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    marked = F.concat(F.lit('{"elements":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
+    return F.from_json(marked, _ATTEMPT, _STRICT | {"columnNameOfCorruptRecord": "error"})
 
 
-def payload_texts(body: Column) -> Column:
-    """The JSON objects in a body, as an array of texts.
+def payloads(body: Column, attempt: Column) -> Column:
+    """The payloads in a body, as an array. Unknown fields are ignored; absent and mistyped ones are null.
 
     An object is one payload and an array of objects one per element. A blank body has none. Anything else is
     broken and gives a single null, so that it is counted and quarantined instead of vanishing.
     """
-    return (
-        F.when(is_object(body), F.array(body))
+    usual = _usual_payload(body, attempt)
+    texts = (
+        F.when(is_blank(body), F.array())
+        .when(_is_object(body), F.array(body))
         .when(_is_array_of_objects(body), F.from_json(body, "array<string>", _STRICT))
-        .when(is_blank(body), F.array())
         .otherwise(F.array(F.lit(None)))
     )
+    return F.when(usual.isNotNull(), F.array(usual)).otherwise(F.transform(texts, _typed))
 
 
-def payload_fields(text: Column) -> Column:
-    """One column per top-level payload field. Unknown fields are ignored; absent and mistyped ones are null.
+def sole_payload(body: Column, attempt: Column) -> Column:
+    """The payload of a body that is one JSON object; null for any other body."""
+    return F.coalesce(_usual_payload(body, attempt), F.when(_is_object(body), _typed(body)))
 
-    This is a generator, because Spark would copy a plain parse into every later filter on one of the fields.
-    """
-    return F.inline(F.array(F.from_json(text, PAYLOAD, _STRICT)))
+
+def _usual_payload(body: Column, attempt: Column) -> Column:
+    elements, mark = attempt["elements"], F.xxhash64(body)
+    is_between_marks = (F.size(elements) == 3) & (F.get(elements, 0)["id"] == mark) & (F.get(elements, 2)["id"] == mark)
+    return F.when(attempt["error"].isNull() & is_between_marks, F.get(elements, 1))
+
+
+def _typed(text: Column) -> Column:
+    return F.from_json(text, PAYLOAD, _STRICT)
+
+
+def _opens_with(body: Column, bracket: str) -> Column:
+    return F.btrim(body, F.lit(" \t\r\n")).startswith(bracket)
+
+
+def _is_object(body: Column) -> Column:
+    return _opens_with(body, "{") & is_well_formed(body)
+
+
+def _is_array_of_objects(body: Column) -> Column:
+    objects = F.from_json(body, "array<map<string,string>>", _STRICT)
+    return _opens_with(body, "[") & is_well_formed(body) & F.forall(objects, lambda each: each.isNotNull())

@@ -13,7 +13,7 @@ from obslake.plans.readings import envelope_arrival, first_arrivals, flatten, pa
 from obslake.schemas import READING
 from obslake.sources.lake import Lake
 from obslake.sources.provider import Provider
-from obslake.sources.scratch import materialize, staged
+from obslake.sources.scratch import materialize_measuring, staged
 
 
 def run_all_stages(lake: Lake, runs: DataFrame, locations: DataFrame, provider: Provider) -> Row:
@@ -32,16 +32,24 @@ def work_through_runs(lake: Lake, runs: DataFrame, locations: DataFrame, provide
     before, so only the last is carried out. The ledger is written last and holds each run once.
     """
     verdicts = extract(lake, runs, locations, provider)
-    turns = runs.select("run_id", F.struct(*RUN_ORDER).alias("turn"))
+    ledger = lake.ledger.read()
+    earlier = without_keys(ledger, runs.select("run_id"))
+    last_entry = earlier.orderBy(*map(F.desc, RUN_ORDER)).first()
+
+    turn = F.struct(*RUN_ORDER).alias("turn")
+    turns = runs.select("run_id", turn).union(earlier.select("run_id", turn))
     readings = flatten(parse_bodies(lake.raw.read()))
     in_turn = lookup_join(readings, turns, ["run_id"], spread_by=["document_id", "location_id"], how="left")
     arrivals = first_arrivals(in_turn, [*READING.names, "run_id", "turn"], ["turn", *envelope_arrival()])
 
     with staged(validate(arrivals)) as judged:
-        entries = materialize(without_keys(run_ledger(verdicts, judged), lake.ledger.read().select("run_id")))
-        published = entries.where("status = 'published'")
-        if not published.isEmpty():
-            last_turn = published.agg(F.max(F.struct(*RUN_ORDER))).scalar()
+        entries = run_ledger(verdicts, judged, last_entry.fact_rows if last_entry else 0)
+        is_published = F.col("status") == "published"
+        entries, publications = materialize_measuring(
+            without_keys(entries, ledger.select("run_id")), F.count_if(is_published)
+        )
+        if publications:
+            last_turn = entries.where(is_published).agg(F.max(turn)).scalar()
             write_layers(lake, stamp(judged.where(F.isnull("turn") | (F.col("turn") <= last_turn)), now()))
             load(lake)
     lake.ledger.append(entries)

@@ -27,15 +27,25 @@ def extract(lake: Lake, runs: DataFrame, locations: DataFrame, provider: Provide
 
     Every fetch goes to the fetch log first, failed ones with their kind of error, and payloads land from there. A
     restart therefore asks the provider only for what is not in the log, and lands only what is not in the store.
+    Runs that the log has never seen cannot have landed anything, so the usual run does not read the store at all.
     """
     dates = lake.fetch_log.dates_of(runs)
-    pending = without_keys(plan_fetches(runs, locations), lake.fetch_log.read(dates).select(*lake.fetch_log.key))
-    succeeded = F.col("outcome") == "ok"
+
+    def logged() -> DataFrame:
+        return lake.fetch_log.read(dates).join(runs.select("run_id"), "run_id", "left_semi")
+
+    earlier = logged().select(*lake.fetch_log.key)
+    is_resumed = not earlier.isEmpty()
+    planned, succeeded = plan_fetches(runs, locations), F.col("outcome") == "ok"
+    answered = provider.fetch(without_keys(planned, earlier) if is_resumed else planned)
     # An error page may echo the request, key included, so only payloads are kept.
-    lake.fetch_log.append(provider.fetch(pending).withColumn("body", F.when(succeeded, F.col("body"))))
+    lake.fetch_log.append(answered.withColumn("body", F.when(succeeded, F.col("body"))))
 
-    fetches = lake.fetch_log.read(dates)
-    lake.raw.land(fetches.where(succeeded))
+    fetches = logged()
+    if is_resumed:
+        lake.raw.land(fetches.where(succeeded))
+    else:
+        lake.raw.append(fetches.where(succeeded))
     verdicts = extraction_verdicts(runs, fetches)
     report("Extraction runs", verdicts.orderBy(F.desc("started_at")))
     return verdicts

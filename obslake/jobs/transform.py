@@ -12,8 +12,8 @@ from obslake.plans.quality import MAX_ERROR_RATE, audit
 from obslake.plans.readings import (
     STANDARD_RULES,
     clean_rows,
+    counted_arrivals,
     envelope_arrival,
-    first_arrivals,
     flatten,
     parse_bodies,
     rejected_rows,
@@ -36,11 +36,11 @@ def transform(
 ) -> Row:
     """Rebuild the clean layer and quarantine new rejects. Returns the audit, or raises `GateTripped` before any write.
 
-    `arrivals` are the first arrivals of the whole history, by default those of the lake's raw store. They are
+    `arrivals` are the counted arrivals of the whole history, by default those of the lake's raw store. They are
     parsed and deduplicated once; the audit and both writes read that result.
     """
     if arrivals is None:
-        arrivals = first_arrivals(flatten(parse_bodies(lake.raw.read())), READING.names, envelope_arrival())
+        arrivals = counted_arrivals(flatten(parse_bodies(lake.raw.read())), READING.names, envelope_arrival())
     with staged(validate(arrivals, rules)) as judged:
         counts = audit(judged, max_error_rate).first()
         log.info("Quality audit: %s", counts.asDict())

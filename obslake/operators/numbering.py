@@ -12,39 +12,37 @@ from pyspark.sql.types import ArrayType
 from obslake.session import shuffle_partitions
 from obslake.sources.scratch import materialize_measuring
 
-_MIN_ROWS_PER_RANGE = 10_000
+# How many rows one task numbers. Between these limits, the session's number of shuffle partitions decides.
+_MIN_ROWS_PER_RANGE, _MAX_ROWS_PER_RANGE = 25_000, 10_000_000
 _SAMPLES_PER_RANGE = 50
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str, expected_rows: int | None = None, **subsets: Column
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, row_count: int | None = None, **subsets: Column
 ) -> DataFrame:
-    """Number the rows of a stored table 1..N in ascending order of `order_by`, which must be unique. Nulls sort first.
+    """Number the rows of a stored table 1..N by `order_by`, which must be unique. Nulls sort first.
 
-    Each of `subsets` names a further numbering, of only the rows that meet its condition.
+    Each of `subsets` names a further numbering, of only the rows that meet its condition. Pass `row_count` if it is
+    known; it only decides how the work is split.
 
     The order is cut into ranges at sampled keys; each task numbers one range and adds the count of the ranges
     before it. The cuts use the whole key, so even a leading column with one dominant value is spread evenly. They
     are constants of the plan, so a repeated task assigns the same numbers. Sampling and counting scan only the key
     columns; the rows themselves are shuffled once, and leave sorted.
     """
-    expected_rows = rows.count() if expected_rows is None else expected_rows
-    ranges = max(2, min(shuffle_partitions(rows.sparkSession), math.ceil(expected_rows / _MIN_ROWS_PER_RANGE)))
-    parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
-    keyed = rows.withColumn("_key", F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts))))
-    ranged = _with_range(keyed, _sample_cuts(keyed, ranges, expected_rows), ranges).drop("_key")
-
+    row_count = rows.count() if row_count is None else row_count
     conditions = {name: F.lit(True), **subsets}
-    counts = ranged.groupBy("_range").agg(*(F.count_if(met).alias(label) for label, met in conditions.items()))
-    sizes = {row["_range"]: row for row in counts.collect()}
-    in_range = Window.partitionBy("_range").orderBy(*parts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def numbers(label: str) -> Column:
-        offsets = accumulate((sizes[index][label] if index in sizes else 0 for index in range(ranges)), initial=0)
-        offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_range")
-        return F.when(conditions[label], offset + F.count_if(conditions[label]).over(in_range)).alias(label)
+    if row_count <= _MIN_ROWS_PER_RANGE:
+        ranged, window, offsets = rows, Window.orderBy(*order_by), dict.fromkeys(conditions, F.lit(0))
+    else:
+        ranges = _range_count(row_count, shuffle_partitions(rows.sparkSession))
+        ranged = _with_range(rows, order_by, ranges, row_count)
+        window, offsets = Window.partitionBy("_range").orderBy(*order_by), _offsets(ranged, ranges, conditions)
+        ranged = ranged.repartitionById(ranges, "_range")
 
-    return ranged.repartitionById(ranges, "_range").select(*map(numbers, conditions), *rows.columns)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbers = {label: F.when(met, offsets[label] + F.count_if(met).over(so_far)) for label, met in conditions.items()}
+    return ranged.withColumns(numbers).selectExpr(*numbers, *rows.columns)
 
 
 def number_computed_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, **subsets: Column) -> DataFrame:
@@ -53,24 +51,44 @@ def number_computed_rows(rows: DataFrame, order_by: Sequence[Column | str], name
     return number_rows(stored, order_by, name, count, **subsets)
 
 
-def _sample_cuts(keyed: DataFrame, ranges: int, expected_rows: int) -> Column:
+def _range_count(row_count: int, partitions: int) -> int:
+    fewest, most = math.ceil(row_count / _MAX_ROWS_PER_RANGE), math.ceil(row_count / _MIN_ROWS_PER_RANGE)
+    return max(2, fewest, min(partitions, most))
+
+
+def _with_range(rows: DataFrame, order_by: Sequence[Column | str], ranges: int, row_count: int) -> DataFrame:
+    """Add `_range`, the number of cuts at or below the row's key: a binary search, one projection per halving."""
+    parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
+    key = F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
+    keyed = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    cuts = _sample_cuts(keyed, ranges, row_count)
+    for power in reversed(range((ranges - 1).bit_length())):
+        ahead = F.col("_range") + 2**power
+        reached = F.get(cuts, ahead - 1) <= F.col("_key")
+        keyed = keyed.withColumn("_range", F.when(reached, ahead).otherwise(F.col("_range")))
+    return keyed.drop("_key")
+
+
+def _sample_cuts(keyed: DataFrame, ranges: int, row_count: int) -> Column:
     """A constant, sorted array of the keys at which ranges 1, 2, ... begin.
 
     The keys make the trip as JSON text, which keeps them out of Python's types. Any cuts give the right numbers;
     the sample only decides the balance.
     """
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(expected_rows, 1))
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / row_count)
     sample = keyed.select("_key").sample(fraction, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     evenly_spaced = f"transform(sequence(1L, {ranges - 1}), cut -> get(keys, int(cut * size(keys) / {ranges})))"
-    text = sample.selectExpr(f"to_json(array_compact({evenly_spaced}))").collect()[0][0]
+    text = sample.selectExpr(f"to_json(array_compact({evenly_spaced}))").first()[0]
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType)))
 
 
-def _with_range(keyed: DataFrame, cuts: Column, ranges: int) -> DataFrame:
-    """Add `_range`, the number of cuts at or below the key: a binary search, one projection per halving."""
-    keyed = keyed.withColumn("_range", F.lit(0))
-    for power in reversed(range((ranges - 1).bit_length())):
-        ahead = F.col("_range") + 2**power
-        reached = F.get(cuts, ahead - 1) <= F.col("_key")
-        keyed = keyed.withColumn("_range", F.when(reached, ahead).otherwise(F.col("_range")))
-    return keyed
+def _offsets(ranged: DataFrame, ranges: int, conditions: dict[str, Column]) -> dict[str, Column]:
+    """Per numbering, how many of its rows lie in the ranges before a row's own. One row per range is fetched."""
+    counts = ranged.groupBy("_range").agg(*(F.count_if(met).alias(label) for label, met in conditions.items()))
+    sizes = {row["_range"]: row for row in counts.collect()}
+
+    def offset(label: str) -> Column:
+        before = accumulate((sizes[index][label] if index in sizes else 0 for index in range(ranges)), initial=0)
+        return F.get(F.from_json(F.lit(json.dumps(list(before))), "array<bigint>"), "_range")
+
+    return {label: offset(label) for label in conditions}

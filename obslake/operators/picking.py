@@ -20,7 +20,7 @@ def first_per_key(
 
     The whole row wins, with its nulls. `aggregates` are taken over all rows of the key in the same pass.
     """
-    return _pick(F.min_by, rows, keys, order_by, keep, aggregates)
+    return _pick(F.min_by, F.asc, rows, keys, order_by, keep, aggregates)
 
 
 def last_per_key(
@@ -31,7 +31,7 @@ def last_per_key(
     **aggregates: Column,
 ) -> DataFrame:
     """Like `first_per_key`, for the row that sorts last."""
-    return _pick(F.max_by, rows, keys, order_by, keep, aggregates)
+    return _pick(F.max_by, F.desc, rows, keys, order_by, keep, aggregates)
 
 
 def top_per_key(
@@ -51,13 +51,17 @@ def top(rows: DataFrame, order_by: Sequence[Column | str], count: int, position:
 
 def _pick(
     choose: Callable[[Column, Column], Column],
+    direction: Callable[[Column | str], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     keep: Sequence[str] | None,
     aggregates: dict[str, Column],
 ) -> DataFrame:
+    """A rank limit is the faster way, as it copies no row into a buffer. Only an aggregation can also count."""
     kept = [name for name in (rows.columns if keep is None else keep) if name not in keys]
-    winner = choose(F.struct(*kept), F.struct(*order_by)).alias("_winner")
+    if not aggregates:
+        return top_per_key(rows, keys, [direction(part) for part in order_by], 1, "_rank").selectExpr(*keys, *kept)
+    winner = choose(F.expr(f"struct({', '.join(kept)})"), F.struct(*order_by)).alias("_winner")
     grouped = rows.groupBy(*keys).agg(winner, *(value.alias(name) for name, value in aggregates.items()))
-    return grouped.select(*keys, "_winner.*", *aggregates)
+    return grouped.selectExpr(*keys, "_winner.*", *aggregates)

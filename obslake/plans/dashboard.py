@@ -78,9 +78,13 @@ def oldest_readings(readings: DataFrame, cities: DataFrame, limit: int) -> DataF
     return top(named, [time, F.asc_nulls_last("city_name"), "city_id"], limit)
 
 
-def chart_points(readings: DataFrame, cities: DataFrame, limit: int = DEFAULT_POINTS) -> DataFrame:
-    """The oldest readings across all cities. The limit bounds everything that is derived from them below."""
+def chart_points(
+    readings: DataFrame, cities: DataFrame, limit: int = DEFAULT_POINTS, *, newest: bool = False
+) -> DataFrame:
+    """The oldest, or newest, readings across all cities in time order. The limit bounds all that is derived below."""
     _check_limit(limit, MAX_POINTS)
+    if newest:
+        readings = readings.orderBy(*newest_first()).limit(limit)
     points = oldest_readings(readings, cities, limit)
     return points.select("position", "city_id", "city_name", F.col("reading_timestamp").alias("ts"), *_CHARTED)
 

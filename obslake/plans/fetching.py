@@ -9,7 +9,7 @@ from obslake.operators.joins import lookup_join
 from obslake.operators.quantiles import exact_percentiles
 from obslake.plans.quality import MAX_ERROR_RATE
 from obslake.plans.readings import flatten
-from obslake.schemas import NATURAL_KEY, PLANNED_FETCH
+from obslake.schemas import LEDGER, NATURAL_KEY, PLANNED_FETCH
 from obslake.session import shuffle_partitions
 from obslake.sources.scratch import materialize, materialize_measuring
 
@@ -44,11 +44,13 @@ def extraction_verdicts(runs: DataFrame, fetches: DataFrame) -> DataFrame:
     return counted.select("run_id", "started_at", "fetches", "landed", status.alias("status"))
 
 
-def run_ledger(verdicts: DataFrame, judged: DataFrame, max_error_rate: float = MAX_ERROR_RATE) -> DataFrame:
+def run_ledger(
+    verdicts: DataFrame, judged: DataFrame, published_before: int = 0, max_error_rate: float = MAX_ERROR_RATE
+) -> DataFrame:
     """Per run, the counts over the history up to it, how it ended, and how many facts stood published after it.
 
     `judged` has each reading once, with `is_valid` and the run that first brought it. Readings of no listed run
-    were there before the first.
+    were there before the first, as were `published_before` facts.
     """
     is_invalid = ~F.col("is_valid")
     news = judged.groupBy("run_id").agg(F.count("*").alias("readings"), F.count_if(is_invalid).alias("invalid"))
@@ -64,10 +66,12 @@ def run_ledger(verdicts: DataFrame, judged: DataFrame, max_error_rate: float = M
     return (
         verdicts.join(news, "run_id", "full")
         .fillna({"readings": 0, "invalid": 0})
-        .withColumns({"total_readings": F.sum("readings").over(so_far), "invalid_readings": F.sum("invalid").over(so_far)})
+        .withColumn("total_readings", F.sum("readings").over(so_far))
+        .withColumn("invalid_readings", F.sum("invalid").over(so_far))
         .where(F.col("started_at").isNotNull())
         .withColumn("status", status)
-        .select("run_id", "started_at", "status", "landed", total, invalid, F.coalesce(published, F.lit(0)).alias("fact_rows"))
+        .withColumn("fact_rows", F.coalesce(published, F.lit(published_before)))
+        .select(*LEDGER.names)
     )
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.bodies import payload_fields, payload_texts
+from obslake.functions.bodies import first_attempt, payloads
 from obslake.functions.instants import from_epoch
 from obslake.operators.picking import first_per_key
 from obslake.operators.rules import Rule, apply_rules
@@ -33,18 +33,18 @@ def envelope_arrival() -> list[Column | str]:
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
     """Replace `body` with one row per payload: its `position` from 1, `is_corrupt` and the payload's fields."""
-    others = [name for name in rows.columns if name != "body"]
-    texts = rows.select(*others, F.posexplode(payload_texts(F.col("body"))).alias("_index", "_text"))
-    text = F.col("_text")
-    return texts.select(
-        *others, (F.col("_index") + 1).alias("position"), text.isNull().alias("is_corrupt"), payload_fields(text)
+    body, others = F.col("body"), [f"`{name}`" for name in rows.columns if name != "body"]
+    return (
+        rows.withColumn("_attempt", first_attempt(body))
+        .select(*others, F.posexplode(payloads(body, F.col("_attempt"))).alias("_index", "_payload"))
+        .selectExpr(*others, "_index + 1 AS position", "_payload IS NULL AS is_corrupt", "_payload.*")
     )
 
 
-def flatten(payloads: DataFrame) -> DataFrame:
+def flatten(rows: DataFrame) -> DataFrame:
     """Replace the payload's nested fields with the 13 reading columns. Other columns are kept."""
-    return payloads.selectExpr(
-        *(f"`{name}`" for name in payloads.columns if name not in PAYLOAD.names),
+    return rows.selectExpr(
+        *(f"`{name}`" for name in rows.columns if name not in PAYLOAD.names),
         "id AS city_id",
         "name AS city_name",
         "sys.country AS country",
@@ -69,15 +69,22 @@ def validate(readings: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
 def first_arrivals(
     readings: DataFrame, keep: Sequence[str] | None = None, arrival: Sequence[Column | str] = ARRIVAL
 ) -> DataFrame:
-    """One row per natural key, nulls equal: the copy that arrived first, and the number of `copies`.
+    """One row per natural key, nulls equal: the `keep` columns (default: all) of the copy that arrived first.
 
     The first copy wins even if only a later one is valid, so that a verdict on a reading never changes.
     """
+    return first_per_key(readings, NATURAL_KEY, arrival, keep)
+
+
+def counted_arrivals(
+    readings: DataFrame, keep: Sequence[str] | None = None, arrival: Sequence[Column | str] = ARRIVAL
+) -> DataFrame:
+    """`first_arrivals` with the number of `copies` of each."""
     return first_per_key(readings, NATURAL_KEY, arrival, keep, copies=F.count("*"))
 
 
 def judged_arrivals(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The first arrivals with their natural key, `copies`, `is_valid` and the `keep` columns.
+    """The first arrivals with their natural key, `is_valid` and the `keep` columns.
 
     Rules look at one row only, so they run before the shuffle, which then carries no unwanted column.
     """
@@ -86,7 +93,7 @@ def judged_arrivals(observations: DataFrame, keep: Sequence[str] = ()) -> DataFr
 
 def clean_arrivals(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The first arrivals that break no rule, with their natural key and the `keep` columns."""
-    return judged_arrivals(observations, keep).where("is_valid").drop("is_valid", "copies")
+    return judged_arrivals(observations, keep).where("is_valid").drop("is_valid")
 
 
 def stamp(rows: DataFrame, processed_at: datetime) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obslake.functions.bodies import is_object, payload_fields
+from obslake.functions.bodies import first_attempt, sole_payload
 from obslake.functions.instants import HOUR, iso_text, seconds_between, utc_date, within
 from obslake.functions.text import is_blank, strip
 from obslake.operators.joins import lookup_join
@@ -61,8 +61,13 @@ def judge_each(searches: DataFrame) -> DataFrame:
     """
     http_status, body = F.col("http_status"), F.col("body")
     refusal = F.when(~_is_acceptable(), 422).when(~has_usable_key(), 503).when(http_status == 404, 404)
-    usable = F.when(F.col("refusal").isNull() & (http_status < 400) & is_object(body), body)
-    payloads = searches.withColumn("refusal", refusal).select("request_id", "requested_at", "refusal", payload_fields(usable))
+    payloads = (
+        searches.withColumn("refusal", refusal)
+        .withColumn("body", F.when(F.isnull("refusal") & (http_status < 400), body))
+        .withColumn("attempt", first_attempt(body))
+        # A generator, because Spark would copy a plain parse into every later filter on one of the fields.
+        .select("request_id", "requested_at", "refusal", F.inline(F.array(sole_payload(body, F.col("attempt")))))
+    )
     flat = flatten(payloads.withColumn("has_weather", F.get("weather", 0).isNotNull()))
 
     is_complete = F.expr(" AND ".join(["has_weather", *(f"{name} IS NOT NULL" for name in _ESSENTIAL)]))

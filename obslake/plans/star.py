@@ -32,12 +32,12 @@ def dimension(readings: DataFrame) -> DataFrame:
     return with_city_keys(latest_per_city(readings)).select(*DIMENSION.names)
 
 
-def fact(readings: DataFrame, expected_rows: int | None = None) -> DataFrame:
+def fact(readings: DataFrame, row_count: int | None = None) -> DataFrame:
     """One row per reading, with `reading_key` numbering them by time, then city.
 
     Keys are dense and assigned anew by each load, so a late reading shifts them. They are no identity across loads.
     """
-    return number_rows(readings.select(*FACT.names[1:]), _FACT_ORDER, "reading_key", expected_rows)
+    return number_rows(readings.select(*FACT.names[1:]), _FACT_ORDER, "reading_key", row_count)
 
 
 def with_city(readings: DataFrame, cities: DataFrame, *columns: str) -> DataFrame:

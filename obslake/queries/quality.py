@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from obslake.plans import quality
 from obslake.plans.drift import fields_sent, schema_paths
 from obslake.plans.quarantine import rejects_by_day_and_reason
-from obslake.plans.readings import judged_arrivals
 from obslake.queries import sql
 from obslake.sources.datasets import read_table
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: raw, deduplicated and invalid observations, the error rate, and the verdict of the gates."""
-    return quality.audit(judged_arrivals(read_table(spark, data_dir, "raw_observations")))
+    return quality.audit_observations(read_table(spark, data_dir, "raw_observations"))
 
 
 QUALITY_AUDIT_SQL = f"""

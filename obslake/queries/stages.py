@@ -11,7 +11,7 @@ from obslake.jobs.end_to_end import run_all_stages, work_through_runs
 from obslake.jobs.extract import extract
 from obslake.jobs.load import load
 from obslake.jobs.transform import transform
-from obslake.plans.readings import first_arrivals, flatten, parse_bodies
+from obslake.plans.readings import counted_arrivals, flatten, parse_bodies
 from obslake.plans.star import with_city
 from obslake.queries import sql
 from obslake.schemas import CITY_ATTRIBUTES, CLEAN, READING
@@ -71,7 +71,7 @@ def transform_to_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejects that a transform of the observations adds to the stored quarantine; none if a gate trips."""
     lake, run_time = Lake.temporary(spark), now()
     lake.quarantine.append(read_table(spark, data_dir, "stored_rejects"))
-    arrivals = first_arrivals(flatten(read_table(spark, data_dir, "raw_observations")), READING.names)
+    arrivals = counted_arrivals(flatten(read_table(spark, data_dir, "raw_observations")), READING.names)
     with suppress(GateTripped):
         transform(lake, arrivals, processed_at=run_time)
     return lake.quarantine.read().where(F.col("processed_at") == F.lit(run_time))

@@ -30,7 +30,7 @@ FLATTEN_READINGS_SQL = f"SELECT fetch_id, location_name, fetched_at, {sql.READIN
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each reading, with the number of its copies."""
-    return readings.first_arrivals(flatten_readings(spark, data_dir)).select("fetch_id", *READING.names, "copies")
+    return readings.counted_arrivals(flatten_readings(spark, data_dir)).select("fetch_id", *READING.names, "copies")
 
 
 _COUNTED = f"(SELECT *, count(*) OVER (PARTITION BY city_id, reading_timestamp) AS copies FROM {sql.OBSERVATIONS})"
@@ -51,7 +51,7 @@ VALIDATE_READINGS_SQL = f"""
 def _routable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated first arrivals, stamped as by a run at the time of the last fetch."""
     last_fetch = read_table(spark, data_dir, "raw_observations").agg(F.max("fetched_at")).scalar()
-    return readings.stamp(readings.validate(dedup_readings(spark, data_dir)), last_fetch)
+    return readings.stamp(readings.validate(readings.first_arrivals(flatten_readings(spark, data_dir))), last_fetch)
 
 
 _LAST_FETCH = "(SELECT max(fetched_at) FROM raw_observations) AS processed_at"

@@ -46,6 +46,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, with the schema of the named table."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 

@@ -77,9 +77,13 @@ class RawStore:
 
     def land(self, deliveries: DataFrame) -> None:
         """Append the fetches or documents that have not landed yet."""
-        envelopes = _enveloped(deliveries)
-        new = without_keys(envelopes, self.read_dates_of(envelopes).select(*IDENTITY))
-        partitioned_writer(_with_folders(new), *_FOLDERS).options(**_FORMAT).mode("append").json(self.path)
+        landed = self.read_dates_of(deliveries).select(*IDENTITY)
+        self.append(without_keys(_with_identity(deliveries), landed))
+
+    def append(self, deliveries: DataFrame) -> None:
+        """Like `land` for deliveries that are known to be new, which spares reading their dates."""
+        envelopes = _with_folders(_enveloped(deliveries))
+        partitioned_writer(envelopes, *_FOLDERS).options(**_FORMAT).mode("append").json(self.path)
 
     def _read_envelopes(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -87,9 +91,12 @@ class RawStore:
         return self.spark.read.schema(ENVELOPE).options(**_FORMAT, **_JSON_AT_ANY_DEPTH).json(folders)
 
 
+def _with_identity(deliveries: DataFrame) -> DataFrame:
+    return deliveries.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in IDENTITY if name not in deliveries.columns))
+
+
 def _enveloped(deliveries: DataFrame) -> DataFrame:
-    absent = {name: F.lit(None).cast("bigint") for name in IDENTITY if name not in deliveries.columns}
-    named = deliveries.withColumns({**absent, "object_key": object_key("location_name", "fetched_at")})
+    named = _with_identity(deliveries).withColumn("object_key", object_key("location_name", "fetched_at"))
     return named.select(*ENVELOPE.names)
 
 

@@ -55,22 +55,22 @@ class Warehouse:
 
     def open(self, *, missing_ok: bool = False) -> Star:
         """The current load. With `missing_ok`, a warehouse that was never loaded reads as empty."""
-        release = self._tables.current()
-        if release is None and not missing_ok:
-            raise NotPublished(f"there is no warehouse in {self.path}; run the load stage first")
+        release = self._tables.current() if missing_ok else self._current()
         dimension, fact = (self._tables.read(name, release) for name in (DIMENSION_TABLE, FACT_TABLE))
         return Star(dimension, fact, self.spark.sql(_METRICS_VIEW_QUERY, fact=fact, dimension=dimension))
 
     def open_in_catalog(self) -> Star:
-        """The tables and the view as SQL users see them."""
+        """The tables and the view as SQL users see them, once this session has loaded or registered them."""
         names = (DIMENSION_TABLE, FACT_TABLE, METRICS_VIEW)
         return Star(*(self.spark.table(self._qualified(name)) for name in names))
 
     def publish(self, dimension: DataFrame, fact: DataFrame) -> None:
-        self._register(self._tables.publish({DIMENSION_TABLE: dimension, FACT_TABLE: fact}))
+        self._tables.publish({DIMENSION_TABLE: dimension, FACT_TABLE: fact})
+        self.register()
 
-    def _register(self, release: Release) -> None:
-        sql = self.spark.sql
+    def register(self) -> None:
+        """Point the catalog at the current load. Without a shared metastore, each new session has to call this."""
+        release, sql = self._current(), self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(f'{self.path}/catalog')}")
         for name, schema in self._tables.schemas.items():
             table, location = self._qualified(name), _quoted(f"{release.folder}/{name}")
@@ -79,6 +79,12 @@ class Warehouse:
         query = _METRICS_VIEW_QUERY.format(fact=self._qualified(FACT_TABLE), dimension=self._qualified(DIMENSION_TABLE))
         sql(f"CREATE OR REPLACE VIEW {self._qualified(METRICS_VIEW)} AS {query}")
 
+    def _current(self) -> Release:
+        release = self._tables.current()
+        if release is None:
+            raise NotPublished(f"there is no warehouse in {self.path}; run the load stage first")
+        return release
+
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.{name}"
 

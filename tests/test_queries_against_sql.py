@@ -1,13 +1,12 @@
 """Every query that has a SQL statement beside it must agree with that statement."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from obslake import queries
 from obslake.queries import stages
+from obslake.queries.catalog import all_queries
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables, write_tables
 
@@ -18,11 +17,9 @@ def _stated_queries() -> dict:
         "transform_to_silver": (stages.transform_to_silver, stages.CLEAN_DOCUMENT_READINGS_SQL, ["processed_at"]),
         "transform_to_quarantine": (stages.transform_to_quarantine, stages.NEW_REJECTS_SQL, ["processed_at"]),
     }
-    for found in pkgutil.iter_modules(queries.__path__):
-        members = vars(importlib.import_module(f"{queries.__name__}.{found.name}"))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                stated[name] = (query, members[f"{name.upper()}_SQL"], [])
+    for name, query in all_queries().items():
+        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            stated[name] = (query, statement, [])
     return stated
 
 
@@ -47,7 +44,7 @@ def results(request, spark, folders):
         return query(spark, folders[data]).drop(*open_columns).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
