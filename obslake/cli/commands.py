@@ -89,6 +89,11 @@ def stream(lake: Lake, options: Namespace) -> None:
     _keep_running(job, sources, options)
 
 
+def show(lake: Lake, options: Namespace) -> DataFrame:
+    """Print a monitoring table."""
+    return STREAM_JOBS[options.job](lake).read()
+
+
 def merge(lake: Lake, options: Namespace) -> None:
     """Merge a Parquet batch of observations into the clean layer."""
     batch = read_as(lake.spark, options.batch, "raw_observations")

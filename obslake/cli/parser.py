@@ -80,6 +80,7 @@ def _add_questions(add: Callable[..., ArgumentParser]) -> None:
     add("profile", commands.profile)
     add("files", commands.files).add_argument("folder", nargs="?")
     add("check", commands.check)
+    add("show", commands.show).add_argument("job", choices=commands.STREAM_JOBS)
 
     query = add("query", commands.query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

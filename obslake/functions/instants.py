@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR, DAY = 3_600, 86_400
+HOURS_PER_DAY = DAY // HOUR
 MICROS = 1_000_000
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.

@@ -44,12 +44,11 @@ def work_through_runs(lake: Lake, runs: DataFrame, locations: DataFrame, provide
 
     with staged(validate(arrivals)) as judged:
         entries = run_ledger(verdicts, judged, last_entry.fact_rows if last_entry else 0)
-        is_published = F.col("status") == "published"
-        entries, publications = materialize_measuring(
-            without_keys(entries, ledger.select("run_id")), F.count_if(is_published)
-        )
-        if publications:
+        entries = entries.join(ledger.select("run_id", F.lit(True).alias("is_entered")), "run_id", "left")
+        is_published, is_new = F.col("status") == "published", F.isnull("is_entered")
+        entries, new_publications = materialize_measuring(entries, F.count_if(is_published & is_new))
+        if new_publications:
             last_turn = entries.where(is_published).agg(F.max(turn)).scalar()
             write_layers(lake, stamp(judged.where(F.isnull("turn") | (F.col("turn") <= last_turn)), now()))
             load(lake)
-    lake.ledger.append(entries)
+    lake.ledger.append(entries.where(is_new))

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from obslake.errors import CountMismatch
 from obslake.functions.instants import DAY, now, period_start
@@ -16,7 +15,7 @@ from obslake.plans import metrics
 from obslake.plans.quarantine import distinct_rejects, replay_outcomes
 from obslake.plans.readings import stamp
 from obslake.reporting import log
-from obslake.schemas import BIGINT, COMPACTED_REJECT, TIMESTAMP, record
+from obslake.schemas import BIGINT, COMPACTED_REJECT, NATURAL_KEY, TIMESTAMP, record
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
 from obslake.sources.scratch import materialize
@@ -57,40 +56,47 @@ def release_from_quarantine(lake: Lake, rules: Sequence[Rule], rejects: DataFram
     it keeps the released readings only if it is given the same rules.
     """
     rejects = lake.quarantine.read() if rejects is None else rejects
-    outcomes = materialize(replay_outcomes(rejects, rules, lake.clean.read(lake.clean.dates_of(rejects))))
+    outcomes = materialize(replay_outcomes(rejects, rules, lake.clean.read_matching(rejects)))
     lake.clean.append(stamp(outcomes.where("outcome = 'released'"), now()))
     return outcomes
 
 
 def _summaries(lake: Lake) -> DatedTable:
-    key = record(city_id=BIGINT, period_start=TIMESTAMP)
-    schema = record(key, metrics.TOTALS, reading_times=ArrayType(TIMESTAMP))
-    return DatedTable(lake.spark, lake.folder("daily_summaries"), schema, "period_start", key.names, repeats_keys=True)
+    key = record(city_id=BIGINT, period_start=TIMESTAMP, retired_at=TIMESTAMP)
+    schema = record(key, metrics.TOTALS)
+    return DatedTable(lake.spark, lake.folder("daily_summaries"), schema, "period_start", key.names)
+
+
+def _retired_keys(lake: Lake) -> DatedTable:
+    schema = record(city_id=BIGINT, reading_timestamp=TIMESTAMP, retired_at=TIMESTAMP)
+    return DatedTable(lake.spark, lake.folder("retired_keys"), schema, "reading_timestamp", NATURAL_KEY)
 
 
 def apply_retention(lake: Lake, days: int = RETENTION_DAYS) -> None:
     """Keep the clean layer's last days, counted from its newest reading, and roll older ones into daily summaries.
 
-    Summaries are written first, and list the times of the readings behind them. So no reading is summarised twice:
-    not after a stop between the two writes, nor if it returns as a late copy or through a full transform. A late
-    reading that is really new adds a further summary row to its day.
+    Each old reading's key is first entered under the run that retires it, then each run's share of a day is
+    summarised, and only then are the readings removed. So none is lost or summarised twice: not after a stop between
+    the writes, nor if it returns as a late copy or through a full transform. A late reading that is really new adds
+    a further summary row to its day.
     """
+    if days < 1:
+        raise ValueError(f"at least one day must be kept, not {days}")
     ordinals = {text: date.fromisoformat(text).toordinal() for text in lake.clean.dates()}
     last_expired = max(ordinals.values(), default=0) - days
     expired = {text for text, ordinal in ordinals.items() if ordinal <= last_expired}
     if not expired:
         return
-    summaries = _summaries(lake)
-    summarised = summaries.read(expired).select("city_id", F.explode("reading_times").alias("reading_timestamp"))
-    summaries.append(
-        metrics.totals_by(
-            without_keys(lake.clean.read(expired), summarised),
-            "city_id",
-            period_start("reading_timestamp", DAY).alias("period_start"),
-            reading_times=F.sort_array(F.collect_list("reading_timestamp")),
-        )
-    )
-    lake.clean.rewrite(lake.clean.read(ordinals.keys() - expired))
+    retired, summaries, this_run = _retired_keys(lake), _summaries(lake), F.lit(now())
+
+    old = lake.clean.read(expired).join(retired.read(expired), NATURAL_KEY, "left")
+    retired.append(old.where(F.isnull("retired_at")).withColumn("retired_at", this_run))
+
+    shares = {"period_start": period_start("reading_timestamp", DAY), "retired_at": F.coalesce("retired_at", this_run)}
+    totals = metrics.totals_by(old.withColumns(shares), *summaries.key)
+    summaries.append(without_keys(totals, summaries.read(expired).select(*summaries.key)))
+
+    lake.clean.keep_only(ordinals.keys() - expired)
 
 
 def temperature_history(lake: Lake) -> DataFrame:

@@ -28,7 +28,7 @@ def merge_batch(lake: Lake, observations: DataFrame, processed_at: datetime | No
         judged, dates = stamp(arrivals, processed_at or now()), lake.clean.dates_of(arrivals)
         lake.clean.insert_new(clean_rows(judged), dates)
         lake.quarantine.insert_new(rejected_rows(judged))
-    return dates
+    return set(dates)
 
 
 def apply_revisions(lake: Lake, observations: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def apply_revisions(lake: Lake, observations: DataFrame) -> DataFrame:
 
     Only dates with an update are rewritten; inserts are appended.
     """
-    dates = lake.clean.dates_of(flatten(observations))
-    changes = materialize(star.revision_changes(star.latest_revisions(observations), lake.clean.read(dates)))
+    stored = lake.clean.read_matching(flatten(observations))
+    changes = materialize(star.revision_changes(star.latest_revisions(observations), stored))
     stamped = stamp(changes, now())
     lake.clean.upsert(stamped.where("action = 'update'"))
     lake.clean.append(stamped.where("action = 'insert'"))
@@ -98,7 +98,8 @@ class StoredMetrics:
 
         added = F.sum(F.when(F.col("added_at") == this_run, F.col("added")).otherwise(0))
         by_name = metrics.under_latest_name(self._totals.read(), added=added).groupBy(*_NAME.names)
-        self._tables.publish({"metrics": by_name.agg(*metrics.metrics_of_totals(), F.sum("added").alias("added_readings"))})
+        table = by_name.agg(*metrics.metrics_of_totals(), F.sum("added").alias("added_readings"))
+        self._tables.publish({"metrics": table})
 
 
 def daily_metrics_table(lake: Lake) -> DatedTable:

@@ -6,7 +6,7 @@ from obslake.errors import NothingToLoad
 from obslake.plans import star
 from obslake.plans.dashboard import oldest_readings
 from obslake.plans.profiling import column_profile
-from obslake.reporting import log, report
+from obslake.reporting import is_reporting, log, report
 from obslake.schemas import CLEAN
 from obslake.sources.lake import Lake
 from obslake.sources.parquet import read_required
@@ -15,7 +15,7 @@ from obslake.sources.warehouse import Star, Warehouse
 SAMPLE_SIZE = 10
 
 
-def load(lake: Lake, clean_folder: str | None = None) -> Star:
+def load(lake: Lake, clean_folder: str | None = None) -> None:
     """Publish the star schema from all Parquet files below a folder, by default the lake's clean layer.
 
     Raises `NothingToLoad`, and leaves the warehouse alone, if there is no such folder, no file or no row.
@@ -26,12 +26,8 @@ def load(lake: Lake, clean_folder: str | None = None) -> Star:
     if not rows:
         raise NothingToLoad("the clean layer holds no readings")
     publish(lake.warehouse, readings, rows)
-
-    loaded = lake.warehouse.open()
-    report("Row counts", star.row_counts(loaded))
-    report("Oldest readings with their city", joined_sample(loaded.fact, loaded.dimension))
-    report("City metrics", loaded.metrics.orderBy(loaded.metrics.city_name.asc_nulls_last()))
-    return loaded
+    if is_reporting():
+        _report_load(lake.warehouse.open())
 
 
 def publish(warehouse: Warehouse, readings: DataFrame, rows: int) -> None:
@@ -52,3 +48,9 @@ def inspect_source(readings: DataFrame) -> DataFrame:
     if readings.isEmpty():
         log.warning("The source holds no rows and is unfit to load")
     return column_profile(readings)
+
+
+def _report_load(loaded: Star) -> None:
+    report("Row counts", star.row_counts(loaded))
+    report("Oldest readings with their city", joined_sample(loaded.fact, loaded.dimension))
+    report("City metrics", loaded.metrics.orderBy(loaded.metrics.city_name.asc_nulls_last()))

@@ -35,9 +35,8 @@ def score_anomalies(readings: DataFrame, hours_per_part: int = 4) -> DataFrame:
 
     # A mean leans towards the readings that it is made of; this factor undoes that.
     widening = F.sqrt(F.col("rows") / (F.col("rows") - 1))
-    normed = lookup_join(
-        readings.select(*NATURAL_KEY, part, *MEASURES), norms.drop("covariance"), ["city_id", "part"], NATURAL_KEY, "left"
-    )
+    measured = readings.select(*NATURAL_KEY, part, *MEASURES)
+    normed = lookup_join(measured, norms.drop("covariance"), ["city_id", "part"], spread_by=NATURAL_KEY, how="left")
     residuals = normed.withColumns(
         {name: (finite(name) - F.col("mean")[index]) * widening for index, name in enumerate(MEASURES)}
     )
@@ -49,6 +48,7 @@ def score_anomalies(readings: DataFrame, hours_per_part: int = 4) -> DataFrame:
         for name, spread in zip(MEASURES, np.sqrt(covariance.diagonal()).tolist(), strict=True)
     ]
     widest, measures = F.greatest(*deviations), F.bit_count("present")
+    is_far = F.col("squared") > F.get(F.lit(_CHI_SQUARED_999), measures - 1)
     return (
         residuals.withColumn("present", F.expr(present))
         .withColumn("form", forms[F.col("present")])
@@ -58,7 +58,7 @@ def score_anomalies(readings: DataFrame, hours_per_part: int = 4) -> DataFrame:
             F.sqrt("squared").alias("anomaly_score"),
             measures.alias("measures"),
             F.when(widest["deviation"] > 0, widest["measure"]).alias("most_unusual"),
-            F.coalesce(F.col("squared") > F.get(F.lit(_CHI_SQUARED_999), measures - 1), F.lit(False)).alias("is_anomaly"),
+            F.coalesce(is_far, F.lit(False)).alias("is_anomaly"),
         )
     )
 
@@ -69,7 +69,8 @@ def _pooled_covariance(norms: DataFrame) -> np.ndarray:
         for index in range(len(_PAIRS))
     ]
     zeros = f"array_repeat(0D, {len(MEASURES)}) AS mean"
-    return Moments.of(norms.selectExpr("sum(rows) AS rows", zeros, f"array({', '.join(pooled)}) AS covariance").first()).covariance
+    moments = norms.selectExpr("sum(rows) AS rows", zeros, f"array({', '.join(pooled)}) AS covariance")
+    return Moments.of(moments.first()).covariance
 
 
 def _quadratic_forms(covariance: np.ndarray) -> list[list[float]]:

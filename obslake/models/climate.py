@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions.numbers import finite
-from obslake.sources.scratch import materialize, materialize_measuring
+from obslake.sources.scratch import materialize_measuring
 
 _FEATURES = {"avg_temp_c": "temp_celsius", "avg_humidity_pct": "humidity_pct", "avg_wind_speed": "wind_speed_m_s"}
 _POINTS_PER_TASK = 200_000
@@ -22,17 +22,13 @@ def cluster_climates(readings: DataFrame, clusters: int = 5, seed: int = 0) -> D
     Clusters are numbered by their least city_id. None is empty, so there are fewer only if there are fewer distinct
     points.
     """
-    means = readings.groupBy("city_id").agg(*(F.avg(finite(measure)).alias(name) for name, measure in _FEATURES.items()))
-    cities, count = materialize_measuring(means.dropna(), F.count("*"))
+    means = [F.avg(finite(measure)).alias(name) for name, measure in _FEATURES.items()]
+    cities, count = materialize_measuring(readings.groupBy("city_id").agg(*means).dropna(), F.count("*"))
     if not count:
         return cities.withColumn("cluster", F.lit(1))
     cities = cities.withColumn("point", _standardised(cities))
 
-    # The seeding of k-means depends on the order of the points, so they are put in a fixed one.
-    points = cities.groupBy("point").count().repartition(math.ceil(count / _POINTS_PER_TASK), "point")
-    points = materialize(points.sortWithinPartitions("point")).withColumn("features", array_to_vector("point"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="count").fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = _fit_centres(cities, count, clusters, seed)
     while True:
         assigned = cities.select("*", _nearest(centres).alias("nearest"))
         groups = assigned.groupBy("nearest.centre").agg(
@@ -49,6 +45,18 @@ def cluster_climates(readings: DataFrame, clusters: int = 5, seed: int = 0) -> D
     return assigned.select("city_id", *_FEATURES, number.cast("int").alias("cluster"))
 
 
+def _fit_centres(cities: DataFrame, count: int, clusters: int, seed: int) -> list[list[float]]:
+    # The seeding of k-means depends on the order of the points, so they are put in a fixed one.
+    points = cities.groupBy("point").count().repartition(math.ceil(count / _POINTS_PER_TASK), "point")
+    points, distinct = materialize_measuring(points.sortWithinPartitions("point"), F.count("*"))
+    if distinct <= clusters:
+        return [row.point for row in points.collect()]
+    # Spark's k-means fails on fewer seeds than clusters. Where outliers dominate, a step finds only one.
+    k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="count")
+    model = k_means.fit(points.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _standardised(cities: DataFrame) -> Column:
     """The features scaled to mean 0 and variance 1; a constant one becomes 0."""
     scales = cities.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()

@@ -25,13 +25,16 @@ def predict_feels_like(readings: DataFrame) -> DataFrame:
 
     is_held_out = F.col("reading_timestamp") > holdout_cutoff(readings)
     offsets = usable.withColumn("difference", plausible("feels_like_celsius") - plausible("temp_celsius"))
-    difference = least_squares(offsets.where(~is_held_out).dropna(subset=["difference"]), [*features, "vapour"], "difference")
+    training = offsets.where(~is_held_out).dropna(subset=["difference"])
+    difference = least_squares(training, [*features, "vapour"], "difference")
 
-    role = F.when(F.isnull("feels_like_celsius"), "imputed").when(is_held_out & is_finite("feels_like_celsius"), "holdout")
+    is_test_case = is_held_out & is_finite("feels_like_celsius")
+    role = F.when(F.isnull("feels_like_celsius"), "imputed").when(is_test_case, "holdout")
     predicted = (F.col("temp_celsius") + difference).alias("predicted_c")
     return usable.select(*readings.columns, role.alias("role"), predicted).dropna(subset=["role"])
 
 
 def feels_like_errors(predictions: DataFrame) -> DataFrame:
     """The holdout error beside that of simply taking the air temperature."""
-    return mean_absolute_errors(predictions.where("role = 'holdout'"), "feels_like_celsius", "predicted_c", "temp_celsius")
+    holdout = predictions.where("role = 'holdout'")
+    return mean_absolute_errors(holdout, "feels_like_celsius", "predicted_c", "temp_celsius")

@@ -56,7 +56,8 @@ def forecast_temperatures(readings: DataFrame, hours_ahead: int = 6) -> DataFram
         "solar_cos": F.cos(solar_time),
     }
     base = F.coalesce(F.col("usual_origin") + F.col("stray"), finite("origin_c"), "usual_origin", F.lit(0.0))
-    pairs = pairs.withColumns({"base": base} | {name: F.coalesce(value, F.lit(0.0)) for name, value in features.items()})
+    filled = {name: F.coalesce(value, F.lit(0.0)) for name, value in features.items()}
+    pairs = pairs.withColumns({"base": base} | filled)
 
     training = pairs.where(~is_held_out).withColumn("change", capped(plausible("temp_celsius") - F.col("base")))
     change = least_squares(training.dropna(subset=["change"]), list(features), "change")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obslake.operators.joins import lookup_join, salted_join
@@ -42,7 +42,8 @@ def component_labels(
     while count > max_edges_per_task:
         merge = materialize(_least_neighbours(edges, by, seed=len(merges)))
         merges.append(merge)
-        for _ in ("node", "other"):
+        # Rename one end of every edge and swap the ends, twice.
+        for _ in range(2):
             renamed = salted_join(edges, merge, [*by, "node"], spread_by=["other"])
             edges = materialize(renamed.selectExpr(*by, "other AS node", "into AS other"))
         edges, count = _simplified(edges, by)
@@ -56,7 +57,7 @@ def component_labels(
 
 
 def group_members(
-    members: DataFrame, edges: DataFrame, member: str, by: Sequence[str] = (), **aggregates
+    members: DataFrame, edges: DataFrame, member: str, by: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """Add to each member the `aggregates` over all members of its component.
 
@@ -78,7 +79,7 @@ def _simplified(edges: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
 def _least_neighbours(edges: DataFrame, by: list[str], seed: int) -> DataFrame:
     """(*by, node, into): among each node and its neighbours, the one with the least hash."""
 
-    def hashed(name: str):
+    def hashed(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     lesser_end = F.when(hashed("node") < hashed("other"), F.col("node")).otherwise(F.col("other"))
@@ -93,6 +94,7 @@ def _finish(edges: DataFrame, by: list[str]) -> DataFrame:
         ends = np.concatenate([graph["node"].to_numpy(), graph["other"].to_numpy()])
         nodes, places = np.unique(ends, return_inverse=True)
         labels = nodes[label_in_memory(len(nodes), *np.split(places, 2))]
-        return pa.table({**{name: pa.repeat(graph[name][0], len(nodes)) for name in by}, "node": nodes, "label": labels})
+        graph_key = {name: pa.repeat(graph[name][0], len(nodes)) for name in by}
+        return pa.table(graph_key | {"node": nodes, "label": labels})
 
     return edges.groupBy(*by).applyInArrow(label, edges.withColumnRenamed("other", "label").schema)

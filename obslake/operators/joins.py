@@ -12,11 +12,14 @@ from obslake.sources.scratch import materialize, materialize_measuring
 _PIECES_PER_TASK = 4
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match some row of `keys` on all of its columns, with nulls equal."""
+    return _match_keys(rows, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of `keys` on all of its columns, with nulls equal."""
-    known = keys.toDF(*(f"_known_{name}" for name in keys.columns))
-    matches = " AND ".join(f"`{name}` <=> `_known_{name}`" for name in keys.columns)
-    return rows.join(known, F.expr(matches), "left_anti")
+    return _match_keys(rows, keys, "left_anti")
 
 
 def lookup_join(
@@ -38,7 +41,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals the rows of each hot key out over several tasks, by the hash of `spread_by`.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash, so a repeated task deals the same way.
+    Only the lookup rows of hot keys are copied. Rows with a null in their key match nothing, so they are dealt out
+    over all tasks. The salt is a hash, so a repeated task deals the same way.
     """
     on = list(on)
     pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
@@ -48,7 +52,15 @@ def salted_join(
     hot = F.broadcast(materialize(hot))
 
     ways = F.coalesce("_ways", F.lit(1))
-    dealt = rows.join(hot, on, "left").select(*rows.columns, F.pmod(F.xxhash64(*spread_by), ways).alias("_salt"))
+    has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in on))
+    salt = F.pmod(F.xxhash64(*spread_by), F.when(has_null, pieces).otherwise(ways)).alias("_salt")
+    dealt = rows.join(hot, on, "left").select(*rows.columns, salt)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
     copied = lookup.join(hot, on, "left").select(*lookup.columns, every_salt)
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    known = keys.toDF(*(f"_known_{name}" for name in keys.columns))
+    matches = " AND ".join(f"`{name}` <=> `_known_{name}`" for name in keys.columns)
+    return rows.join(known, F.expr(matches), how)

@@ -14,7 +14,8 @@ from obslake.sources.scratch import materialize_measuring
 
 # How many rows one task numbers. Between these limits, the session's number of shuffle partitions decides.
 _MIN_ROWS_PER_RANGE, _MAX_ROWS_PER_RANGE = 25_000, 10_000_000
-_SAMPLES_PER_RANGE = 50
+# These two bound the sample, and the constants in the plan, for a table of any size.
+_MAX_RANGES, _SAMPLES_PER_RANGE = 50_000, 50
 
 
 def number_rows(
@@ -53,7 +54,7 @@ def number_computed_rows(rows: DataFrame, order_by: Sequence[Column | str], name
 
 def _range_count(row_count: int, partitions: int) -> int:
     fewest, most = math.ceil(row_count / _MAX_ROWS_PER_RANGE), math.ceil(row_count / _MIN_ROWS_PER_RANGE)
-    return max(2, fewest, min(partitions, most))
+    return min(max(2, fewest, min(partitions, most)), _MAX_RANGES)
 
 
 def _with_range(rows: DataFrame, order_by: Sequence[Column | str], ranges: int, row_count: int) -> DataFrame:

@@ -1,181 +1,72 @@
-"""Work on places within some distance of each other, without ever shuffling pairs of places.
-
-Places become points in space, which has no date line and no poles, and space is cut into cubic tiles. A *target*
-belongs to one tile; a *source* is copied to every tile that it may be in reach of. A crowded tile is split into
-blocks of targets. Each task compares one block with its tile's sources in NumPy and returns only the answers.
-"""
-
-import math
-from collections.abc import Iterator
+"""The nearest place in reach, and clusters of places in reach of one another."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obslake.functions.instants import HOURS_PER_DAY
 from obslake.operators.components import label_in_memory
-from obslake.operators.joins import lookup_join
-
-EARTH_RADIUS_KM = 6371.0
-TARGETS_PER_BLOCK = 512
-
-_TILE_SIDE_IN_RADII = 6
-_PAIRS_PER_STEP = 100_000
-# Distances closer than a micrometre differ only by floating-point noise, and count as a tie.
-_TIE_KM = 1e-9
-_AXES = ("x", "y", "z")
-_BLOCK = ["tile", "block"]
-_HOURS = 24
-
-
-def to_points(places: DataFrame, place_id: str) -> DataFrame:
-    """(id, x, y, z) in kilometres, for the places whose latitude and longitude are present and in range."""
-    on_earth = places.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-    return on_earth.selectExpr(
-        f"{place_id} AS id",
-        f"{EARTH_RADIUS_KM}D * cos(radians(latitude)) * cos(radians(longitude)) AS x",
-        f"{EARTH_RADIUS_KM}D * cos(radians(latitude)) * sin(radians(longitude)) AS y",
-        f"{EARTH_RADIUS_KM}D * sin(radians(latitude)) AS z",
-    )
-
+from obslake.operators.picking import first_per_key
+from obslake.operators.tiles import AXES, EARTH_RADIUS_KM, Reach, compare_blocks, split_sources, split_targets
 
-def nearest_within(
-    targets: DataFrame, sources: DataFrame, radius_km: float, block_size: int = TARGETS_PER_BLOCK
-) -> DataFrame:
-    """(id, nearest_id, distance_km) for each target with a source in reach. Ties go to the lower id."""
+# Distances that agree to this many decimals of a kilometre differ only by floating-point noise, and count as a tie.
+_TIE_DECIMALS = 9
 
-    def nearest(block: pa.Table) -> pa.Table:
-        asking, offering = _sides(block)
-        found = np.full(len(asking), -1)
-        chords = np.zeros(len(asking))
-        for step, near, distances in _steps(asking, offering, radius_km):
-            chords[step] = distances.min(axis=1)
-            found[step] = near[np.argmax(distances <= chords[step, None] + _TIE_KM, axis=1)]
-        hits = np.flatnonzero((found >= 0) & np.isfinite(chords))
-        arcs = 2 * EARTH_RADIUS_KM * np.arcsin(chords[hits] / (2 * EARTH_RADIUS_KM))
-        return pa.table({"id": _ids(asking)[hits], "nearest_id": _ids(offering)[found[hits]], "distance_km": arcs})
 
-    distinct_sources = sources.groupBy(*_AXES).agg(F.min("id").alias("id"))
-    blocks = _blocks(targets, distinct_sources, radius_km, block_size)
-    return blocks.groupBy(*_BLOCK).applyInArrow(nearest, "id bigint, nearest_id bigint, distance_km double")
+def nearest_within(targets: DataFrame, sources: DataFrame, reach: Reach) -> DataFrame:
+    """(id, nearest_id, distance_km) for each target point with a source point in reach. Ties go to the lower id."""
 
-
-def hourly_neighbour_medians(
-    points: DataFrame, hourly: DataFrame, radius_km: float, block_size: int = TARGETS_PER_BLOCK
-) -> DataFrame:
-    """(id, hour, value, neighbours, median) for the rows of `hourly` at which a neighbour has a value too.
-
-    `hourly` has one non-null value per id and hour, counted from the epoch. A task takes one day at a time, so that
-    24 hours share one distance calculation.
-    """
-
-    def medians(block: pa.Table) -> pa.Table:
-        asking, offering = _sides(block)
-        own, has_own = _hour_grid(asking)
-        values, has_value = _hour_grid(offering)
-        counts, middle = np.zeros(own.shape, np.int64), np.zeros(own.shape)
-        for step, near, distances in _steps(asking, offering, radius_km):
-            is_neighbour = np.isfinite(distances) & (_ids(asking)[step, None] != _ids(offering)[near])
-            counts[step] = count = is_neighbour.astype(np.int64) @ has_value[near]
-            # Absent values are NaN, so they sort behind the `count` values that matter.
-            ordered = np.sort(np.where(is_neighbour[:, None, :], values[near].T, np.nan), axis=2)
-            middles = np.stack([np.maximum(count - 1, 0) // 2, count // 2], axis=2)
-            middle[step] = np.take_along_axis(ordered, middles, axis=2).mean(axis=2)
-        cells = np.nonzero(has_own & (counts > 0))
+    def nearest(asking: pa.Table, offering: pa.Table) -> pa.Table:
+        found, shortest = np.zeros(len(asking), np.int64), np.full(len(asking), np.inf)
+        for step, near, chords in reach.steps(asking, offering):
+            shortest[step] = chords.min(axis=1)
+            found[step] = near[np.argmax(chords <= shortest[step, None] + 10**-_TIE_DECIMALS, axis=1)]
+        hits = np.flatnonzero(np.isfinite(shortest))
         return pa.table(
             {
-                "id": _ids(asking)[cells[0]],
-                "hour": block["day"][0].as_py() * _HOURS + cells[1],
-                "value": own[cells],
-                "neighbours": counts[cells],
-                "median": middle[cells],
+                "id": asking["id"].take(hits),
+                "nearest_id": offering["id"].take(found[hits]),
+                "distance_km": 2 * EARTH_RADIUS_KM * np.arcsin(shortest[hits] / (2 * EARTH_RADIUS_KM)),
             }
         )
 
-    slots = F.collect_list(F.struct(F.pmod("hour", F.lit(_HOURS)).alias("slot"), "value")).alias("slots")
-    days = hourly.groupBy("id", F.floor(F.col("hour") / _HOURS).alias("day")).agg(slots)
-    block_days = _blocks(points, points, radius_km, block_size).join(days, "id").groupBy(*_BLOCK, "day")
-    return block_days.applyInArrow(medians, "id bigint, hour bigint, value double, neighbours bigint, median double")
+    distinct_sources = sources.groupBy(*AXES).agg(F.min("id").alias("id"))
+    blocks = split_sources(split_targets(reach.tile(targets, distinct_sources)))
+    per_block = compare_blocks(blocks, nearest, "id bigint, nearest_id bigint, distance_km double")
+    return first_per_key(per_block, ["id"], [F.round("distance_km", _TIE_DECIMALS), "nearest_id"])
 
 
-def hourly_clusters(
-    points: DataFrame, active: DataFrame, radius_km: float, block_size: int = TARGETS_PER_BLOCK
-) -> DataFrame:
-    """(hour, id, cluster): points that are active in the same hour and linked by steps within the radius.
+def hourly_clusters(points: DataFrame, active: DataFrame, reach: Reach) -> DataFrame:
+    """(hour, id, cluster): points that are active in the same hour and linked by steps within reach.
 
-    `active` has per id and day a bit mask `hours`. A cluster is what one block sees, named by its least id. Near a
-    tile's edge or in a crowded tile a point is reported in several clusters, which thereby belong together.
+    `active` has per id and day a bit mask `hours`, so that a day's hours share one distance calculation. A cluster
+    is what one group of blocks sees, named by its least id. Near a tile's edge or in a crowded tile a point is
+    reported in several clusters, which thereby belong together.
     """
 
-    def clusters(block: pa.Table) -> pa.Table:
-        asking, offering = _sides(block)
-        ids = _ids(offering)
-        is_active = ((offering["hours"].to_numpy()[:, None] >> np.arange(_HOURS)) & 1).astype(bool)
-        own = np.searchsorted(ids, _ids(asking))
-        root = np.arange(is_active.size)
-        for step, near, distances in _steps(asking, offering, radius_km):
-            left, right = np.nonzero(np.isfinite(distances))
-            left, right = own[step][left], near[right]
+    def clusters(asking: pa.Table, offering: pa.Table) -> pa.Table:
+        both = pa.concat_tables([asking, offering])
+        ids, first_row, place = np.unique(both["id"].to_numpy(), return_index=True, return_inverse=True)
+        target_places, source_places = np.split(place, [len(asking)])
+        is_active = (both["hours"].to_numpy()[first_row, None] >> np.arange(HOURS_PER_DAY) & 1).astype(bool)
+
+        # One graph node per place and hour.
+        root = np.arange(is_active.size).reshape(is_active.shape)
+        for step, near, chords in reach.steps(asking, offering):
+            left, right = np.nonzero(np.isfinite(chords))
+            left, right = target_places[step][left], source_places[near[right]]
             link, hour = np.nonzero(is_active[left] & is_active[right])
-            left, right = root[left[link] * _HOURS + hour], root[right[link] * _HOURS + hour]
-            root = label_in_memory(root.size, left, right)[root]
-        root = root.reshape(is_active.shape)
-        point, hour = np.nonzero(is_active & np.isin(root, root[own]))
-        first_hour = block["day"][0].as_py() * _HOURS
-        return pa.table({"hour": first_hour + hour, "id": ids[point], "cluster": ids[root[point, hour] // _HOURS]})
-
-    block_days = _blocks(points, points, radius_km, block_size).join(active, "id").groupBy(*_BLOCK, "day")
-    return block_days.applyInArrow(clusters, "hour bigint, id bigint, cluster bigint")
-
-
-def _blocks(targets: DataFrame, sources: DataFrame, radius_km: float, block_size: int) -> DataFrame:
-    """(tile, block, is_target, id, x, y, z): each target once, each source in every block that it may serve."""
-    side = _TILE_SIDE_IN_RADII * radius_km
-    targets = targets.withColumn("tile", F.expr(_tile_number(*(f"floor({axis} / {side})" for axis in _AXES))))
-    for axis in _AXES:
-        reach = f"sequence(floor(({axis} - {radius_km}) / {side}), floor(({axis} + {radius_km}) / {side}))"
-        sources = sources.selectExpr("*", f"explode({reach}) AS tile_{axis}")
-    sources = sources.selectExpr("id", *_AXES, f"{_tile_number('tile_x', 'tile_y', 'tile_z')} AS tile")
-
-    sizes = targets.groupBy("tile").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    both = targets.withColumn("is_target", F.lit(True)).unionByName(sources.withColumn("is_target", F.lit(False)))
-    block = "explode(if(is_target, array(pmod(xxhash64(id), blocks)), sequence(0, blocks - 1))) AS block"
-    return lookup_join(both, sizes, ["tile"], spread_by=["id"]).selectExpr("tile", block, "is_target", "id", *_AXES)
-
-
-def _tile_number(x: str, y: str, z: str) -> str:
-    return f"shiftleft({x}, 42) + shiftleft({y}, 21) + {z}"
-
-
-def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The targets, and the sources in order of id."""
-    return block.filter(block["is_target"]), block.filter(pc.invert(block["is_target"])).sort_by("id")
-
-
-def _ids(side: pa.Table) -> np.ndarray:
-    return side["id"].to_numpy()
-
-
-def _hour_grid(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Points by hours: the values, NaN where absent, and which are present."""
-    slots = side["slots"].combine_chunks()
-    slot, value = (field.to_numpy() for field in slots.flatten().flatten())
-    cells = slots.value_parent_indices().to_numpy(), slot
-    values, present = np.full((len(side), _HOURS), np.nan), np.zeros((len(side), _HOURS), bool)
-    values[cells], present[cells] = value, True
-    return values, present
+            root = label_in_memory(root.size, root[left[link], hour], root[right[link], hour])[root]
 
+        member, hour = np.nonzero(is_active & np.isin(root, root[target_places]))
+        return pa.table(
+            {
+                "hour": both["day"][0].as_py() * HOURS_PER_DAY + hour,
+                "id": ids[member],
+                "cluster": ids[root[member, hour] // HOURS_PER_DAY],
+            }
+        )
 
-def _steps(asking: pa.Table, offering: pa.Table, radius_km: float) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """A few targets at a time: their slice, the sources in reach of any, and the chords to these (inf if too far)."""
-    longest_chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    axes = [(asking[axis].to_numpy(), offering[axis].to_numpy()) for axis in _AXES]
-    stride = max(1, _PAIRS_PER_STEP // max(1, len(offering)))
-    for start in range(0, len(asking), stride):
-        step = slice(start, start + stride)
-        chords = np.sqrt(sum((here[step, None] - there) ** 2 for here, there in axes))
-        in_reach = chords <= longest_chord
-        near = np.flatnonzero(in_reach.any(axis=0))
-        if near.size:
-            yield step, near, np.where(in_reach[:, near], chords[:, near], np.inf)
+    blocks = split_sources(split_targets(reach.tile(points, points).join(active, "id")))
+    return compare_blocks(blocks, clusters, "hour bigint, id bigint, cluster bigint", by=["day"])

@@ -7,7 +7,7 @@ window over a whole key is bounded by the calendar, however many rows the key ha
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import DAY, HOUR, micros_of_day, period_number, within
@@ -74,21 +74,19 @@ def find_runs(
     `values` of the key's next run, null after its last. Times are unique within a key.
     """
 
-    def continues(window, previous_end: str) -> Column:
+    def continues(window: WindowSpec, previous_end: str) -> Column:
         same = F.lag("values").over(window) == F.col("values")
         if max_gap_seconds is None:
             return same
         return same & within(F.lag(previous_end).over(window), "first_ts", max_gap_seconds)
 
-    def run_number(window, continued: Column) -> Column:
+    def run_number(window: WindowSpec, continued: Column) -> Column:
         return F.count_if(~F.coalesce(continued, F.lit(False))).over(window.rowsBetween(*_SO_FAR))
 
     start = F.struct("first_ts", "values")
     day = Window.partitionBy(key, "_day").orderBy("first_ts")
     pieces = (
-        rows.select(
-            key, period_number(time, DAY).alias("_day"), F.col(time).alias("first_ts"), F.struct(*values).alias("values")
-        )
+        rows.withColumns({"_day": period_number(time, DAY), "first_ts": F.col(time), "values": F.struct(*values)})
         .withColumn("_run", run_number(day, continues(day, "first_ts")))
         .groupBy(key, "_day", "_run")
         .agg(

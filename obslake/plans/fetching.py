@@ -88,7 +88,8 @@ def provider_health_by_run(responses: DataFrame) -> DataFrame:
         F.count_if(status.isNull()).alias("unanswered"),
     )
     latencies = attempts.where(status.isNotNull()).groupBy("run_id", "elapsed_ms").count()
-    return counts.join(exact_percentiles(latencies, "run_id", "elapsed_ms", {"p50_ms": 50, "p95_ms": 95}), "run_id", "left")
+    percentiles = exact_percentiles(latencies, "run_id", "elapsed_ms", {"p50_ms": 50, "p95_ms": 95})
+    return counts.join(percentiles, "run_id", "left")
 
 
 def failure_streaks(runs: DataFrame, locations: DataFrame, fetches: DataFrame, min_runs: int = 3) -> DataFrame:

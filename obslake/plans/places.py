@@ -7,7 +7,9 @@ from obslake.functions.instants import DAY, HOUR, hour_of_day, period_number
 from obslake.functions.numbers import bit
 from obslake.operators.components import group_members
 from obslake.operators.joins import lookup_join
-from obslake.operators.proximity import hourly_clusters, hourly_neighbour_medians, to_points
+from obslake.operators.neighbour_medians import hourly_neighbour_medians
+from obslake.operators.proximity import hourly_clusters
+from obslake.operators.tiles import Reach, to_points
 from obslake.sources.scratch import materialize
 
 NEIGHBOUR_RADIUS_KM = 50
@@ -29,7 +31,7 @@ def against_neighbours(
         .groupBy(F.col("city_id").alias("id"), period_number("reading_timestamp", HOUR).alias("hour"))
         .agg(F.avg("temp_celsius").alias("value"))
     )
-    compared = hourly_neighbour_medians(materialize(to_points(cities, "city_id")), hourly, radius_km)
+    compared = hourly_neighbour_medians(materialize(to_points(cities, "city_id")), hourly, Reach(radius_km))
     return compared.where(F.col("neighbours") >= min_neighbours).select(
         F.col("id").alias("city_id"),
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
@@ -49,12 +51,14 @@ def wet_areas(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBO
     )
     # Most areas lie within one tile. Only the cities that several local clusters share make edges.
     members = materialize(
-        hourly_clusters(materialize(to_points(cities, "city_id")), wet, radius_km)
+        hourly_clusters(materialize(to_points(cities, "city_id")), wet, Reach(radius_km))
         .groupBy("hour", "id")
         .agg(F.min("cluster").alias("node"), F.collect_set("cluster").alias("clusters"))
     )
     edges = members.select("hour", "node", F.explode("clusters").alias("other"))
-    areas = group_members(members.drop("clusters"), edges, "id", ["hour"], area_id=F.min("id"), area_cities=F.count("*"))
+    areas = group_members(
+        members.drop("clusters"), edges, "id", by=["hour"], area_id=F.min("id"), area_cities=F.count("*")
+    )
     hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
     return areas.select(hour_start, F.col("id").alias("city_id"), "area_id", "area_cities")
 

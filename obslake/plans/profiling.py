@@ -47,9 +47,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.count_if(~is_null).alias("distinct_count"),
         )
     )
-    described = [F.struct(F.lit(place), F.lit(field.name), F.lit(field.dataType.simpleString())) for place, field in columns]
-    names = rows.sparkSession.range(1).select(F.inline(F.array(*described))).toDF("position", "column_name", "data_type")
-    return names.join(counts, "position", "left").fillna(0)
+    described = [F.struct(*map(F.lit, (place, field.name, field.dataType.simpleString()))) for place, field in columns]
+    names = rows.sparkSession.range(1).select(F.inline(F.array(*described)))
+    return names.toDF("position", "column_name", "data_type").join(counts, "position", "left").fillna(0)
 
 
 def folder_inventory(files: DataFrame) -> DataFrame:

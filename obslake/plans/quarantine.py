@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from obslake.functions.instants import utc_date
 from obslake.operators.joins import lookup_join
-from obslake.operators.rules import CODE_SEPARATOR, Rule, apply_rules
+from obslake.operators.rules import CODE_SEPARATOR, Rule
+from obslake.plans.readings import validate
 from obslake.schemas import NATURAL_KEY, READING
 
 _REJECT = [*READING.names, "validation_errors"]
@@ -48,8 +49,7 @@ def replay_outcomes(rejects: DataFrame, rules: Sequence[Rule], stored: DataFrame
     It is 'rejected' again, already 'known' to the clean layer, in 'conflict' with another passing version of the
     same natural key, or 'released'. A reading without a whole natural key is always rejected.
     """
-    keyed = [Rule(name, name, required=True) for name in NATURAL_KEY]
-    versions = apply_rules(rejects.select(*READING.names).distinct(), [*rules, *keyed])
+    versions = validate(rejects.select(*READING.names).distinct(), rules)
     passing, failing = versions.where("is_valid"), versions.where("NOT is_valid")
 
     outcome = F.when(F.col("is_stored"), "known").when(F.col("count") > 1, "conflict").otherwise("released")

@@ -13,9 +13,12 @@ from obslake.operators.rules import Rule, apply_rules
 from obslake.schemas import CLEAN, NATURAL_KEY, PAYLOAD, REJECT
 
 # What a reading must satisfy to be clean, in the order in which error codes are listed.
-STANDARD_RULES = (
+_KEY_RULES = (
     Rule("NULL_CITY_ID", "city_id", required=True),
     Rule("NULL_READING_TIMESTAMP", "reading_timestamp", required=True),
+)
+STANDARD_RULES = (
+    *_KEY_RULES,
     Rule("TEMP_OUT_OF_BOUNDS", "temp_celsius", low=-90, high=60),
     Rule("HUMIDITY_OUT_OF_BOUNDS", "humidity_pct", low=0, high=100),
     Rule("LATITUDE_OUT_OF_BOUNDS", "latitude", low=-90, high=90),
@@ -62,8 +65,9 @@ def flatten(rows: DataFrame) -> DataFrame:
 
 
 def validate(readings: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Add `validation_errors` and `is_valid`."""
-    return apply_rules(readings, rules)
+    """Add `validation_errors` and `is_valid`. Whatever the rules, a reading needs its whole natural key."""
+    required = {rule.column for rule in rules if rule.required}
+    return apply_rules(readings, [*(rule for rule in _KEY_RULES if rule.column not in required), *rules])
 
 
 def first_arrivals(

@@ -10,8 +10,9 @@ from obslake.functions.instants import HOUR, iso_text, seconds_between, utc_date
 from obslake.functions.text import is_blank, strip
 from obslake.operators.joins import lookup_join
 from obslake.operators.picking import top, top_per_key
-from obslake.operators.proximity import nearest_within, to_points
+from obslake.operators.proximity import nearest_within
 from obslake.operators.sequences import as_of_join
+from obslake.operators.tiles import Reach, to_points
 from obslake.plans.dashboard import newest_first
 from obslake.plans.fetching import has_usable_key
 from obslake.plans.readings import flatten
@@ -72,7 +73,8 @@ def judge_each(searches: DataFrame) -> DataFrame:
 
     is_complete = F.expr(" AND ".join(["has_weather", *(f"{name} IS NOT NULL" for name in _ESSENTIAL)]))
     status = F.coalesce("refusal", F.when(is_complete, 200).otherwise(502)).alias("status")
-    judged = flat.select("request_id", "requested_at", status, F.when(is_complete, F.struct(*READING.names)).alias("live"))
+    live = F.when(is_complete, F.struct(*READING.names)).alias("live")
+    judged = flat.select("request_id", "requested_at", status, live)
     return judged.select("request_id", "requested_at", "status", "live.*")
 
 
@@ -95,7 +97,9 @@ def current_conditions(judged: DataFrame) -> DataFrame:
         F.col("weather_description").alias("description"),
     )
     answered = F.col("status") == 200
-    return judged.select("request_id", "status", F.when(answered, city).alias("city"), F.when(answered, current).alias("current"))
+    return judged.select(
+        "request_id", "status", F.when(answered, city).alias("city"), F.when(answered, current).alias("current")
+    )
 
 
 def history_of(name: str, readings: DataFrame, cities: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -141,7 +145,8 @@ def untracked_demand(searches: DataFrame, cities: DataFrame) -> DataFrame:
     # N searches give at most sqrt(2N) different counts, which bounds this unpartitioned window.
     ahead = F.sum("count").over(Window.orderBy(F.desc("searches"))) - F.col("count")
     ranks = places.groupBy("searches").count().select("searches", (ahead + 1).alias("demand_rank"))
-    return lookup_join(places, ranks, ["searches"], spread_by=["place", "country"]).select(*places.columns, "demand_rank")
+    ranked = lookup_join(places, ranks, ["searches"], spread_by=["place", "country"])
+    return ranked.select(*places.columns, "demand_rank")
 
 
 def nearest_stored(searches: DataFrame, readings: DataFrame, cities: DataFrame, radius_km: float = 100) -> DataFrame:
@@ -152,20 +157,21 @@ def nearest_stored(searches: DataFrame, readings: DataFrame, cities: DataFrame,
     asked, cities = materialize(asked), materialize(cities)
     spots = asked.groupBy("latitude", "longitude").agg(F.min("request_id").alias("id"))
     nearest = (
-        nearest_within(to_points(spots, "id"), to_points(cities, "city_id"), radius_km)
+        nearest_within(to_points(spots, "id"), to_points(cities, "city_id"), Reach(radius_km))
         .join(spots, "id")
         .select("latitude", "longitude", F.col("nearest_id").alias("city_id"), "distance_km")
     )
     nearest = lookup_join(nearest, cities.select("city_id", "city_name"), ["city_id"], ["latitude", "longitude"])
     located = lookup_join(asked, nearest, ["latitude", "longitude"], spread_by=["request_id"], how="left")
-    stored = readings.selectExpr("city_id", "reading_timestamp AS stored_timestamp", "temp_celsius AS stored_temp_celsius")
-    return as_of_join(located, stored, "city_id", "requested_at", "stored_timestamp", 6 * HOUR).select(
-        "request_id", "live_temp_celsius", "city_id", "city_name", "distance_km", "stored_timestamp", "stored_temp_celsius"
+    located = located.select("request_id", "requested_at", "live_temp_celsius", "city_id", "city_name", "distance_km")
+    stored = readings.selectExpr(
+        "city_id", "reading_timestamp AS stored_timestamp", "temp_celsius AS stored_temp_celsius"
     )
+    return as_of_join(located, stored, "city_id", "requested_at", "stored_timestamp", 6 * HOUR).drop("requested_at")
 
 
 def pair_with_polled(answered: DataFrame, fetches: DataFrame, max_wait_seconds: int = HOUR) -> DataFrame:
-    """Each answered search with the last recent fetch of its city, and by how much that reading trailed the live one."""
+    """Each answered search with the last recent fetch of its city, and how far that reading trailed the live one."""
     live = answered.selectExpr(
         "request_id", "requested_at", "city_id", "reading_timestamp AS live_time", "temp_celsius AS live_temp_celsius"
     )
@@ -176,5 +182,5 @@ def pair_with_polled(answered: DataFrame, fetches: DataFrame, max_wait_seconds:
         as_of_join(live, polled, "city_id", "requested_at", "fetched_at")
         .where(within("fetched_at", "requested_at", max_wait_seconds))
         .withColumn("age_s", seconds_between("polled_time", "live_time"))
-        .select("request_id", "requested_at", "fetch_id", "city_id", "live_temp_celsius", "polled_temp_celsius", "age_s")
+        .drop("fetched_at", "polled_time", "live_time")
     )

@@ -53,7 +53,9 @@ def merge_sessions(periods: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -
     return (
         periods.withColumn("session", F.count_if(starts_anew).over(in_order))
         .groupBy("city_id", "session")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("readings").alias("readings"))
+        .agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("readings").alias("readings")
+        )
         .drop("session")
     )
 
@@ -154,7 +156,8 @@ def late_readings(fresh: DataFrame, newest_so_far: DataFrame) -> DataFrame:
     before = newest_so_far.select("city_id", F.col(_TIME).alias("newest_before"))
     return (
         lookup_join(ordered, before, ["city_id"], spread_by=[_TIME], how="left")
-        .select("city_id", _TIME, "fetch_id", "fetched_at", F.greatest("newest_fresh", "newest_before").alias("newest_seen"))
+        .withColumn("newest_seen", F.greatest("newest_fresh", "newest_before"))
+        .select("city_id", _TIME, "fetch_id", "fetched_at", "newest_seen")
         .where(F.col(_TIME) < F.col("newest_seen"))
         .withColumn("behind_s", seconds_between(_TIME, "newest_seen"))
     )

@@ -94,7 +94,8 @@ def key_mapping(stored: DataFrame, added: DataFrame) -> DataFrame:
 def attribute_versions(readings: DataFrame) -> DataFrame:
     """A type-2 history of the cities: each stretch of unchanged attributes, numbered, with its period of validity."""
     runs = materialize(find_runs(readings, "city_id", "reading_timestamp", CITY_ATTRIBUTES))
-    counted = with_preceding(runs, ["city_id"], period_number("first_ts", DAY), ["first_ts"], F.sum, F.lit(1), "earlier")
+    day = period_number("first_ts", DAY)
+    counted = with_preceding(runs, ["city_id"], day, ["first_ts"], F.sum, F.lit(1), "earlier")
     return counted.selectExpr(
         "city_id",
         "coalesce(earlier, 0) + 1 AS version",
@@ -142,4 +143,5 @@ def integrity_checks(source: DataFrame, star: Star) -> DataFrame:
     }
     rows = [F.struct(F.lit(name), *(F.coalesce(count, F.lit(0)) for count in pair)) for name, pair in checks.items()]
     table = F.array(*rows).cast("array<struct<check_name: string, expected: bigint, actual: bigint>>")
-    return per_city.agg(table.alias("checks")).select(F.inline("checks")).withColumn("passed", F.expr("actual = expected"))
+    measured = per_city.agg(table.alias("checks")).select(F.inline("checks"))
+    return measured.withColumn("passed", F.col("actual") == F.col("expected"))

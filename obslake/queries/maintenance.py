@@ -98,7 +98,8 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAY_QUARANTINE_SQL = f"""
     SELECT {sql.READING_COLUMNS},
            CASE WHEN is_rejected THEN 'rejected'
-                WHEN (city_id, reading_timestamp) IN (SELECT (city_id, reading_timestamp) FROM stored_readings) THEN 'known'
+                WHEN (city_id, reading_timestamp) IN (SELECT (city_id, reading_timestamp) FROM stored_readings)
+                    THEN 'known'
                 WHEN count(*) OVER (PARTITION BY city_id, reading_timestamp, is_rejected) > 1 THEN 'conflict'
                 ELSE 'released' END AS outcome
     FROM (SELECT *, city_id IS NULL OR reading_timestamp IS NULL

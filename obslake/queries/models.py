@@ -25,7 +25,8 @@ FIT_DAILY_CYCLE_SQL = """
             SELECT city_id, temp_celsius AS t, fmod(epoch(reading_timestamp), 86400) / 86400 AS part,
                    sin(2 * pi() * part) AS s, cos(2 * pi() * part) AS c
             FROM stored_readings WHERE temp_celsius IS NOT NULL
-            QUALIFY count(DISTINCT floor(fmod(epoch(reading_timestamp), 86400) / 3600)) OVER (PARTITION BY city_id) >= 6),
+            QUALIFY count(DISTINCT floor(fmod(epoch(reading_timestamp), 86400) / 3600))
+                    OVER (PARTITION BY city_id) >= 6),
          separated AS (
             SELECT *, s - c * regr_slope(s, c) OVER w AS only_s, c - s * regr_slope(c, s) OVER w AS only_c
             FROM points WINDOW w AS (PARTITION BY city_id)),

@@ -52,7 +52,8 @@ def city_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_IDENTITY_GROUPS_SQL = """
-    WITH RECURSIVE answers AS (SELECT DISTINCT id, lower(location_name) AS asked FROM raw_observations WHERE id IS NOT NULL),
+    WITH RECURSIVE answers AS (
+            SELECT DISTINCT id, lower(location_name) AS asked FROM raw_observations WHERE id IS NOT NULL),
          reached AS (
             SELECT id AS city_id, id FROM answers
             UNION

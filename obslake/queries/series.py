@@ -36,8 +36,10 @@ TEMPERATURE_SPIKES_SQL = f"""
     FROM {_TEMPERATURES} WINDOW w AS {sql.BY_CITY_AND_TIME}
     QUALIFY {sql.seconds("lag(reading_timestamp) OVER w", "reading_timestamp")} <= 10800
         AND {sql.seconds("reading_timestamp", "lead(reading_timestamp) OVER w")} <= 10800
-        AND (round(temp_celsius - previous_temp_celsius, 2) > 8 AND round(temp_celsius - next_temp_celsius, 2) > 8
-             OR round(temp_celsius - previous_temp_celsius, 2) < -8 AND round(temp_celsius - next_temp_celsius, 2) < -8)"""
+        AND (round(temp_celsius - previous_temp_celsius, 2) > 8
+                 AND round(temp_celsius - next_temp_celsius, 2) > 8
+             OR round(temp_celsius - previous_temp_celsius, 2) < -8
+                 AND round(temp_celsius - next_temp_celsius, 2) < -8)"""
 
 
 def frozen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_RESAMPLE_SQL = f"""
     WITH points AS (SELECT city_id, epoch(reading_timestamp) AS t, temp_celsius AS c FROM {_TEMPERATURES}),
          hours AS (
-            SELECT city_id, 3600 * unnest(generate_series(ceil(min(t) / 3600)::BIGINT, floor(max(t) / 3600)::BIGINT)) AS t
+            SELECT city_id,
+                   3600 * unnest(generate_series(ceil(min(t) / 3600)::BIGINT, floor(max(t) / 3600)::BIGINT)) AS t
             FROM points GROUP BY city_id)
     SELECT h.city_id, to_timestamp(h.t) AS ts,
            CASE WHEN a.t = b.t THEN a.c

@@ -102,7 +102,8 @@ def validated(readings: str) -> str:
 
 
 def first_copies(readings: str, arrival: str) -> str:
-    return f"(FROM {readings} QUALIFY row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY {arrival}) = 1)"
+    return f"""(FROM {readings}
+        QUALIFY row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY {arrival}) = 1)"""
 
 
 def gated(judged: str) -> str:
@@ -124,7 +125,8 @@ def with_latest_city(readings: str) -> str:
 def numbered_runs(readings: str, starts_run: str) -> str:
     """The readings with `run`, which goes up wherever the condition holds. It may use the window `w`."""
     return f"""(SELECT *, count(*) FILTER (starts) OVER {BY_CITY_AND_TIME} AS run
-        FROM (SELECT *, row_number() OVER w = 1 OR {starts_run} AS starts FROM {readings} WINDOW w AS {BY_CITY_AND_TIME}))"""
+        FROM (SELECT *, row_number() OVER w = 1 OR {starts_run} AS starts
+              FROM {readings} WINDOW w AS {BY_CITY_AND_TIME}))"""
 
 
 def changes(*columns: str) -> str:
@@ -148,7 +150,8 @@ NAMED_READINGS = with_latest_city("(FROM stored_readings)")
 MERGED_HISTORY = f"""(
     SELECT {READING_COLUMNS}, 'stored' AS origin FROM stored_readings
     UNION ALL
-    SELECT {READING_COLUMNS}, 'inserted' FROM {CLEAN_ARRIVALS} ANTI JOIN stored_readings USING (city_id, reading_timestamp))"""
+    SELECT {READING_COLUMNS}, 'inserted'
+    FROM {CLEAN_ARRIVALS} ANTI JOIN stored_readings USING (city_id, reading_timestamp))"""
 
 FETCHES = f"""(
     SELECT r.run_id, started_at, l.location_id, {stripped("location_name")} AS location_name,
@@ -165,7 +168,7 @@ FETCHES = f"""(
     WHERE n = 3 OR http_status NOT IN (429, 500, 502, 503, 504)
     QUALIFY row_number() OVER (PARTITION BY r.run_id, l.location_id ORDER BY n) = 1)"""
 
-_SEARCH_PAYLOADS = flattened(typed("(SELECT DISTINCT *, if(json_valid(body), body, NULL)::JSON AS doc FROM search_requests)"))
+_SEARCH_DOCUMENTS = "(SELECT DISTINCT *, if(json_valid(body), body, NULL)::JSON AS doc FROM search_requests)"
 SEARCHES = f"""(SELECT *, CASE
         WHEN coalesce({stripped("query_text")}, '') = '' OR length(query_text) > 100 THEN 422
         WHEN key_state IS DISTINCT FROM 'set' THEN 503
@@ -174,5 +177,5 @@ SEARCHES = f"""(SELECT *, CASE
             AND city_name IS NOT NULL AND reading_timestamp IS NOT NULL
             AND latitude + longitude + temp_celsius + feels_like_celsius + humidity_pct + pressure_hpa IS NOT NULL
         THEN 200 ELSE 502 END AS status
-    FROM {_SEARCH_PAYLOADS})"""
+    FROM {flattened(typed(_SEARCH_DOCUMENTS))})"""
 ANSWERED_SEARCHES = f"(FROM {SEARCHES} WHERE status = 200)"

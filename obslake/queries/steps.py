@@ -40,7 +40,8 @@ DEDUP_READINGS_SQL = f"""
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first arrival with the codes of all rules that it breaks."""
-    judged = readings.judged_arrivals(read_table(spark, data_dir, "raw_observations"), ["fetch_id", "validation_errors"])
+    observations = read_table(spark, data_dir, "raw_observations")
+    judged = readings.judged_arrivals(observations, ["fetch_id", "validation_errors"])
     return judged.select("fetch_id", *NATURAL_KEY, "validation_errors", "is_valid")
 
 

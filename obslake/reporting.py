@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("obslake")
 
 
+def is_reporting() -> bool:
+    """Whether anyone listens. The command line does; other callers set the `obslake` logger to INFO."""
+    return log.isEnabledFor(logging.INFO)
+
+
 def report(title: str, rows: DataFrame, limit: int = 20) -> None:
-    """Log the first rows of a result at INFO level. If nobody listens, they are not computed."""
-    if log.isEnabledFor(logging.INFO):
+    """Log the first rows of a result. If nobody listens, they are not computed."""
+    if is_reporting():
         shown = rows.limit(limit).toArrow().to_pandas()
         log.info("%s\n%s", title, shown.to_string(index=False))

@@ -16,6 +16,9 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more stages than the default cache holds, and isolation would compile them again for each stream.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SETTINGS_LOCK = threading.RLock()

@@ -1,18 +1,20 @@
 """A plain Parquet folder partitioned by UTC date, with writes that can safely be repeated after a stop."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obslake.functions.instants import utc_date
-from obslake.operators.joins import without_keys
-from obslake.operators.picking import last_per_key
+from obslake.operators.joins import with_keys, without_keys
 from obslake.schemas import DATE
+from obslake.session import broadcast_limit
 from obslake.sources import files
 from obslake.sources.parquet import partitioned_writer, read_folders
+from obslake.sources.scratch import staged
 
 _PARTITION = "utc_date"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -20,6 +22,9 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Markers in a staged rewrite: what it is to replace, and that it has done so.
 _REPLACES_ALL, _REPLACES_DATES, _APPLIED = "_REPLACES_ALL", "_REPLACES_DATES", "_APPLIED"
 
+# What a broadcast takes for a key of up to three numbers or times.
+_KEY_BYTES = 32
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -41,35 +46,55 @@ class DatedTable:
         wanted = folders if dates is None else folders.keys() & set(dates)
         return read_folders(self.spark, self.schema, [folders[date] for date in sorted(wanted)])
 
+    def read_matching(self, batch: DataFrame, dates: Mapping[str, int] | None = None) -> DataFrame:
+        """The stored rows to join a batch with: all that share a key with it, and maybe others of its dates.
+
+        A few late rows can touch many full dates. So the keys of the dates on which the batch has fewest rows are
+        broadcast, as far as the session's limit allows, and those dates are filtered in the scan, not shuffled.
+        """
+        dates = self.dates_of(batch) if dates is None else dates
+        folders, limit = self._folders(), broadcast_limit(self.spark)
+        touched = sorted(folders.keys() & dates.keys(), key=lambda date: (dates[date], date))
+        if sum(files.size(self.spark, folders[date]) for date in touched) <= limit:
+            return self.read(touched)
+
+        fitting = sum(rows * _KEY_BYTES <= limit for rows in accumulate(dates[date] for date in touched))
+        sparse, dense = touched[:fitting], touched[fitting:]
+        keys = batch.where(_folder_name(self._date()).isin(sparse)).select(*self.key)
+        return with_keys(self.read(sparse), F.broadcast(keys)).union(self.read(dense))
+
     def dates(self) -> list[str]:
         """The dates that have a folder, oldest first."""
         return sorted(self._folders().keys() - {_NO_DATE})
 
-    def dates_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows belong."""
-        dates = rows.select(self._date()).distinct().select(F.col(_PARTITION).cast("string"))
-        return {date or _NO_DATE for (date,) in dates.collect()}
+    def dates_of(self, rows: DataFrame) -> dict[str, int]:
+        """The dates under which these rows belong, each with its number of rows."""
+        counts = rows.groupBy(self._date().alias("date")).count()
+        return dict(counts.select(_folder_name(F.col("date")), "count").collect())
 
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrite()
         self._writer(rows).mode("append").parquet(self.path)
 
-    def insert_new(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
-        """Append the rows whose key, nulls equal, is not stored yet. Pass `dates` if they are already known."""
+    def insert_new(self, rows: DataFrame, dates: Mapping[str, int] | None = None) -> None:
+        """Append the rows whose key, nulls equal, is not stored yet.
+
+        `dates` spare a pass over the rows. They may be the `dates_of` any batch that contains them.
+        """
         dates = self.dates_of(rows) if dates is None else dates
         if dates:
-            stored = self.read(dates).select(*self.key)
+            stored = self.read_matching(rows, dates).select(*self.key)
             self.append(without_keys(rows, stored.distinct() if self.repeats_keys else stored))
 
-    def upsert(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
-        """Store the rows in place of those with the same key. Only their dates are rewritten."""
-        dates = self.dates_of(rows) if dates is None else dates
-        if self._folders().keys().isdisjoint(dates):
-            self.insert_new(rows, dates)
-            return
-        versions = self.read(dates).withColumn("_is_new", F.lit(False))
-        versions = versions.unionByName(rows.select(*self.schema.names, F.lit(True).alias("_is_new")))
-        self.rewrite(last_per_key(versions, self.key, ["_is_new"]), only_their_dates=True)
+    def upsert(self, rows: DataFrame) -> None:
+        """Store the rows in place of those with the same key. They are computed once; only their dates are touched."""
+        with staged(rows.select(*self.schema.names)) as changes:
+            dates = self.dates_of(changes)
+            if not self._folders().keys().isdisjoint(dates):
+                unchanged = without_keys(self.read(dates), changes.select(*self.key))
+                self.rewrite(unchanged.union(changes), only_their_dates=True)
+            elif dates:
+                self.append(changes)
 
     def replace(self, rows: DataFrame, *, only_their_dates: bool = False) -> None:
         """Overwrite the table, or the dates that occur in `rows`, with rows that can be computed again."""
@@ -82,20 +107,27 @@ class DatedTable:
         They are first written in full beside the table. From then on readers see that copy, and the next
         writer completes the replacement if this one is stopped.
         """
-        self.finish_rewrite()
-        staging = files.OwnFolder(self.spark, self._rewrites, "rewrite")
-        self._writer(rows).parquet(staging.path)
-        files.touch(self.spark, f"{staging.path}/{_REPLACES_DATES if only_their_dates else _REPLACES_ALL}")
-        self.finish_rewrite()
-        staging.remove()
+        self._rewrite(self._writer(rows), _REPLACES_DATES if only_their_dates else _REPLACES_ALL)
+
+    def keep_only(self, dates: Collection[str]) -> None:
+        """Rewrite the table with just these dates."""
+        self._rewrite(self._writer(self.read(dates), grouped=True), _REPLACES_ALL)
 
     def finish_rewrite(self) -> None:
         """Copy a staged rewrite into place, if there is one."""
         for staging, marker in self._pending_rewrites():
-            rows = read_folders(self.spark, self.schema, [staging]).select("*", self._date())
-            self._overwrite(rows.write.partitionBy(_PARTITION), only_their_dates=marker == _REPLACES_DATES)
+            rows = read_folders(self.spark, self.schema, [staging])
+            self._overwrite(self._writer(rows, grouped=True), only_their_dates=marker == _REPLACES_DATES)
             files.rename(self.spark, f"{staging}/{marker}", f"{staging}/{_APPLIED}")
 
+    def _rewrite(self, writer: DataFrameWriter, marker: str) -> None:
+        self.finish_rewrite()
+        staging = files.OwnFolder(self.spark, self._rewrites, "rewrite")
+        writer.parquet(staging.path)
+        files.touch(self.spark, f"{staging.path}/{marker}")
+        self.finish_rewrite()
+        staging.remove()
+
     @property
     def _rewrites(self) -> str:
         return f"{self.path}.rewrites"
@@ -121,12 +153,17 @@ class DatedTable:
         return {name.removeprefix(prefix): f"{root}/{name}" for name in names if name.startswith(prefix)}
 
     def _date(self) -> Column:
-        is_date = self.schema[self.dated_by].dataType == DATE
-        return (F.col(self.dated_by) if is_date else utc_date(self.dated_by)).alias(_PARTITION)
+        return F.col(self.dated_by) if self.schema[self.dated_by].dataType == DATE else utc_date(self.dated_by)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(rows.select(*self.schema.names, self._date()), _PARTITION)
+    def _writer(self, rows: DataFrame, *, grouped: bool = False) -> DataFrameWriter:
+        """Unless they come `grouped` by date, rows are shuffled so that each date gets few, evenly sized files."""
+        dated = rows.select(*self.schema.names, self._date().alias(_PARTITION))
+        return partitioned_writer(dated if grouped else dated.hint("rebalance", _PARTITION), _PARTITION)
 
     def _overwrite(self, writer: DataFrameWriter, only_their_dates: bool) -> None:
         writer.option("partitionOverwriteMode", "dynamic" if only_their_dates else "static")
         writer.mode("overwrite").parquet(self.path)
+
+
+def _folder_name(date: Column) -> Column:
+    return F.coalesce(date.cast("string"), F.lit(_NO_DATE))

@@ -46,10 +46,9 @@ def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that gives each partition folder few, evenly sized files; a huge partition is split over tasks."""
+    """A writer of key=value folders whose appends are safe to repeat over the leftovers of a stopped one."""
     return (
-        rows.hint("rebalance", *columns)
-        .write.partitionBy(*columns)
+        rows.write.partitionBy(*columns)
         # With the default attempt id, an append would also commit the finished tasks of a killed earlier write.
         .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
         # Without a marker, appending no rows changes no file.

@@ -16,6 +16,8 @@ from obslake.sources.parquet import no_rows, partitioned_writer
 IDENTITY = ["document_id", "run_id", "location_id", "fetched_at"]
 
 _FOLDERS = ["year", "month", "day"]
+# Deliveries span few dates and JSON is slow to write, so several tasks share a date before Spark would split it.
+_LANES_PER_DATE = 16
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _DOCUMENT_NAME = r"^(.*?)(?:_(\d{8}_\d{6}))?\.json$"
@@ -76,12 +78,14 @@ class RawStore:
         return self._read_envelopes([folder for folder in folders if files.exists(self.spark, folder)])
 
     def land(self, deliveries: DataFrame) -> None:
-        """Append the fetches or documents that have not landed yet."""
+        """Append the fetches or documents that have not landed yet, in few, evenly sized files per date."""
         landed = self.read_dates_of(deliveries).select(*IDENTITY)
-        self.append(without_keys(_with_identity(deliveries), landed))
+        new = without_keys(_with_identity(deliveries), landed)
+        lane = F.pmod(F.hash(*IDENTITY), F.lit(_LANES_PER_DATE))
+        self.append(new.withColumns({"date": utc_date("fetched_at"), "lane": lane}).hint("rebalance", "date", "lane"))
 
     def append(self, deliveries: DataFrame) -> None:
-        """Like `land` for deliveries that are known to be new, which spares reading their dates."""
+        """`land` for deliveries that are known to be new and come grouped by date. Nothing is read or shuffled."""
         envelopes = _with_folders(_enveloped(deliveries))
         partitioned_writer(envelopes, *_FOLDERS).options(**_FORMAT).mode("append").json(self.path)
 
@@ -92,7 +96,8 @@ class RawStore:
 
 
 def _with_identity(deliveries: DataFrame) -> DataFrame:
-    return deliveries.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in IDENTITY if name not in deliveries.columns))
+    absent = [name for name in IDENTITY if name not in deliveries.columns]
+    return deliveries.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in absent))
 
 
 def _enveloped(deliveries: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from obslake.plans.readings import flatten, validate
 from obslake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, record
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
-from obslake.sources.scratch import staged
 from obslake.streaming.job import StreamJob
 
 
@@ -37,14 +36,13 @@ class ErrorRateAlerts(StreamJob):
             .dropDuplicates(["fetch_id", "fetched_at"])
             .groupBy(F.window("fetched_at", "60 minutes", "15 minutes"), "country")
             .agg(F.count("*").alias("fetches"), F.count_if(~F.col("is_valid")).alias("invalid"))
-            .withColumns({"window_start": F.col("window.start"), "error_rate": rate, "alert": rate > self._max_error_rate})
+            .withColumn("window_start", F.col("window.start"))
+            .withColumns({"error_rate": rate, "alert": rate > self._max_error_rate})
             .select(*self._windows.schema.names)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Each action on the batch would run the stateful operators again.
-        with staged(batch) as changed:
-            self._windows.upsert(changed)
+        self._windows.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._windows.read()

@@ -1,6 +1,6 @@
 """How far polled data trails live data, from the streams of searches and of scheduled fetches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import HOUR, dates_between
@@ -9,7 +9,6 @@ from obslake.plans.search import judge_each, pair_with_polled
 from obslake.schemas import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, record
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
-from obslake.sources.scratch import staged
 from obslake.streaming.job import StreamJob
 
 _READING = ["city_id", "reading_timestamp", "temp_celsius"]
@@ -32,7 +31,7 @@ class LiveVersusPolled(StreamJob):
 
     A stream-stream join would form every pair of search and fetch within the hour, which for a popular city is
     quadratic. Instead both streams go to one stored timeline, and the searches that a batch can affect are paired
-    afresh by an as-of join. It therefore does not matter which stream is ahead.
+    afresh by an as-of join. It therefore matters neither which stream is ahead nor how often an event is stored.
     """
 
     name = "live_versus_polled"
@@ -43,27 +42,27 @@ class LiveVersusPolled(StreamJob):
         self._pairs = DatedTable(self.spark, self.folder("pairs"), _PAIR, "requested_at", ["request_id"])
 
     def prepare(self, searches: DataFrame, observations: DataFrame) -> DataFrame:
-        answered = judge_each(searches).where("status = 200").select(F.lit(True), "request_id", "requested_at", *_READING)
-        fetched = validate(flatten(observations)).where("is_valid").select(F.lit(False), "fetch_id", "fetched_at", *_READING)
+        answered, fetched = judge_each(searches), validate(flatten(observations))
+        answered = answered.where("status = 200").select(F.lit(True), "request_id", "requested_at", *_READING)
+        fetched = fetched.where("is_valid").select(F.lit(False), "fetch_id", "fetched_at", *_READING)
         return answered.union(fetched).toDF(*_EVENT.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch.distinct()) as events:
-            first, last = events.agg(F.min(F.unix_seconds("time")), F.max(F.unix_seconds("time"))).first()
-            if first is None:
-                return
-            self._events.insert_new(events, dates_between(first, last))
+        second, span = F.unix_seconds("time"), Observation()
+        self._events.append(batch.observe(span, F.min(second).alias("first"), F.max(second).alias("last")))
+        first, last = span.get.get("first"), span.get.get("last")
+        if first is None:
+            return
 
         timeline = self._events.read(dates_between(first - HOUR, last + HOUR))
-        second = F.unix_seconds("time")
-        searches = timeline.where(F.col("is_search") & second.between(first, last + HOUR))
+        searches = timeline.where(F.col("is_search") & second.between(first, last + HOUR)).distinct()
         fetches = timeline.where(~F.col("is_search") & second.between(first - HOUR, last + HOUR))
         pairs = pair_with_polled(
             searches.withColumnsRenamed({"serial": "request_id", "time": "requested_at"}),
             fetches.withColumnsRenamed({"serial": "fetch_id", "time": "fetched_at"}),
             max_wait_seconds=HOUR,
         )
-        self._pairs.upsert(pairs, dates_between(first, last + HOUR))
+        self._pairs.upsert(pairs)
 
     def read(self) -> DataFrame:
         return self._pairs.read().drop("requested_at")

@@ -17,15 +17,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that noise in the last digits of doubles cannot reorder rows."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows. Null differs from NaN, and doubles may differ by summation noise."""
-    actual, expected = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from obslake.session import session_builder, using_settings
 from obslake.sources.lake import Lake
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,16 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), database="obslake_tests")
@@ -43,3 +54,11 @@ def lake(spark, tmp_path) -> Lake:
 def without_broadcasts(spark):
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keeps the partitions of small shuffles apart, so that their balance can be seen."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with using_settings(spark, settings):
+        yield

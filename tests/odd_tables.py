@@ -31,8 +31,14 @@ _PLACES = [
     *[(None, 5.0), (91.0, 0.0), (NAN, 0.0)],
 ]
 _STEPS = [timedelta(seconds=seconds) for seconds in (600, 1800, 3600, 3600, 3600, 7200, 10_800, 21_600, 86_400)]
-_BROKEN = ["", " \n\xa0", '{"id": 3, "main": {"te', "<html>down</html>", '{"id": 3} trailing', '{"id": 3}]', "{'id': 3}"]
-_UNUSUAL = ["[]", "null", "7", '"text"', "[1]", '[{"id": 3}, null]', "{}", '{"a": [[1, 2.5], {"b": [true, null]}], "Id": {}}']
+_BROKEN = [
+    *["", " \n\xa0", '{"id": 3, "main": {"te', "<html>down</html>"],
+    *['{"id": 3} trailing', '{"id": 3}]', "{'id': 3}"],
+]
+_UNUSUAL = [
+    *["[]", "null", "7", '"text"', "[1]", '[{"id": 3}, null]'],
+    *["{}", '{"a": [[1, 2.5], {"b": [true, null]}], "Id": {}}'],
+]
 
 
 def _stored_readings(rng: random.Random) -> list[dict]:
@@ -192,7 +198,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"document_id": index, "location_name": "Żuraw Dolny", "fetched_at": time, "body": _body(rng, time)}
             for index, time in moments(400)
         ],
-        "quality_rules": [dict(zip(SCHEMAS["quality_rules"].names, (-index, *rule))) for index, rule in enumerate(rules)],
+        "quality_rules": [
+            dict(zip(SCHEMAS["quality_rules"].names, (-index, *rule))) for index, rule in enumerate(rules)
+        ],
         "search_requests": searches + searches[::10],
         "reading_requests": [
             {"request_id": index, "requested_at": START, "city_id": city, "row_limit": limit}
