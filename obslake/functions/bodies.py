@@ -34,8 +34,9 @@ def first_attempt(body: Column) -> Column:
 
 
 def payloads(body: Column, attempt: Column) -> Column:
-    """The payloads in a body, as an array. Unknown fields are ignored; absent and mistyped ones are null.
+    """The payloads in a body, as an array.
 
+    Unknown fields are ignored. Absent and mistyped ones are null, except that a text field takes any value's JSON.
     An object is one payload and an array of objects one per element. A blank body has none. Anything else is
     broken and gives a single null, so that it is counted and quarantined instead of vanishing.
     """

@@ -10,6 +10,7 @@ from obslake.functions.instants import now, utc_date
 from obslake.plans import metrics, star
 from obslake.plans.readings import clean_arrivals, clean_rows, first_arrivals, flatten, rejected_rows, stamp, validate
 from obslake.schemas import BIGINT, CITY_ATTRIBUTES, DATE, DIMENSION, METRICS, READING, STRING, TIMESTAMP, record
+from obslake.session import side_by_side
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
 from obslake.sources.releases import ReleasedTables
@@ -26,8 +27,11 @@ def merge_batch(lake: Lake, observations: DataFrame, processed_at: datetime | No
     """
     with staged(validate(first_arrivals(flatten(observations), READING.names))) as arrivals:
         judged, dates = stamp(arrivals, processed_at or now()), lake.clean.dates_of(arrivals)
-        lake.clean.insert_new(clean_rows(judged), dates)
-        lake.quarantine.insert_new(rejected_rows(judged))
+        side_by_side(
+            lake.spark,
+            lambda: lake.clean.insert_new(clean_rows(judged), dates),
+            lambda: lake.quarantine.insert_new(rejected_rows(judged)),
+        )
     return set(dates)
 
 

@@ -8,6 +8,7 @@ from obslake.plans.dashboard import oldest_readings
 from obslake.plans.profiling import column_profile
 from obslake.reporting import is_reporting, log, report
 from obslake.schemas import CLEAN
+from obslake.session import side_by_side
 from obslake.sources.lake import Lake
 from obslake.sources.parquet import read_required
 from obslake.sources.warehouse import Star, Warehouse
@@ -32,7 +33,8 @@ def load(lake: Lake, clean_folder: str | None = None) -> None:
 
 def publish(warehouse: Warehouse, readings: DataFrame, rows: int) -> None:
     """Replace dimension, fact and metrics view with those of a stored table of `rows` clean readings."""
-    warehouse.publish(star.dimension(readings), star.fact(readings, rows))
+    dimension, fact = side_by_side(warehouse.spark, lambda: star.dimension(readings), lambda: star.fact(readings, rows))
+    warehouse.publish(dimension, fact)
 
 
 def joined_sample(readings: DataFrame, cities: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from obslake.plans.readings import (
 )
 from obslake.reporting import log
 from obslake.schemas import READING
+from obslake.session import side_by_side
 from obslake.sources.lake import Lake
 from obslake.sources.scratch import staged
 
@@ -52,5 +53,8 @@ def transform(
 
 def write_layers(lake: Lake, judged: DataFrame) -> None:
     """Replace the clean layer, and append the rejects whose natural key the quarantine does not hold yet."""
-    lake.clean.replace(clean_rows(judged))
-    lake.quarantine.insert_new(rejected_rows(judged))
+    side_by_side(
+        lake.spark,
+        lambda: lake.clean.replace(clean_rows(judged)),
+        lambda: lake.quarantine.insert_new(rejected_rows(judged)),
+    )

@@ -1,21 +1,19 @@
 """Dense row numbers over a whole table, without the single task that an unpartitioned window needs."""
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import LongType
 
+from obslake.operators.ranges import MAX_RANGES, constant, with_range
 from obslake.session import shuffle_partitions
 from obslake.sources.scratch import materialize_measuring
 
 # How many rows one task numbers. Between these limits, the session's number of shuffle partitions decides.
 _MIN_ROWS_PER_RANGE, _MAX_ROWS_PER_RANGE = 25_000, 10_000_000
-# These two bound the sample, and the constants in the plan, for a table of any size.
-_MAX_RANGES, _SAMPLES_PER_RANGE = 50_000, 50
 
 
 def number_rows(
@@ -26,9 +24,8 @@ def number_rows(
     Each of `subsets` names a further numbering, of only the rows that meet its condition. Pass `row_count` if it is
     known; it only decides how the work is split.
 
-    The order is cut into ranges at sampled keys; each task numbers one range and adds the count of the ranges
-    before it. The cuts use the whole key, so even a leading column with one dominant value is spread evenly. They
-    are constants of the plan, so a repeated task assigns the same numbers. Sampling and counting scan only the key
+    Each task numbers one range of the order and adds the count of the ranges before it. Ranges are cut on the whole
+    key, so even a leading column with one dominant value is spread evenly. Sampling and counting scan only the key
     columns; the rows themselves are shuffled once, and leave sorted.
     """
     row_count = rows.count() if row_count is None else row_count
@@ -37,7 +34,7 @@ def number_rows(
         ranged, window, offsets = rows, Window.orderBy(*order_by), dict.fromkeys(conditions, F.lit(0))
     else:
         ranges = _range_count(row_count, shuffle_partitions(rows.sparkSession))
-        ranged = _with_range(rows, order_by, ranges, row_count)
+        ranged = with_range(rows, order_by, ranges, row_count)
         window, offsets = Window.partitionBy("_range").orderBy(*order_by), _offsets(ranged, ranges, conditions)
         ranged = ranged.repartitionById(ranges, "_range")
 
@@ -54,33 +51,7 @@ def number_computed_rows(rows: DataFrame, order_by: Sequence[Column | str], name
 
 def _range_count(row_count: int, partitions: int) -> int:
     fewest, most = math.ceil(row_count / _MAX_ROWS_PER_RANGE), math.ceil(row_count / _MIN_ROWS_PER_RANGE)
-    return min(max(2, fewest, min(partitions, most)), _MAX_RANGES)
-
-
-def _with_range(rows: DataFrame, order_by: Sequence[Column | str], ranges: int, row_count: int) -> DataFrame:
-    """Add `_range`, the number of cuts at or below the row's key: a binary search, one projection per halving."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
-    key = F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
-    keyed = rows.withColumns({"_key": key, "_range": F.lit(0)})
-    cuts = _sample_cuts(keyed, ranges, row_count)
-    for power in reversed(range((ranges - 1).bit_length())):
-        ahead = F.col("_range") + 2**power
-        reached = F.get(cuts, ahead - 1) <= F.col("_key")
-        keyed = keyed.withColumn("_range", F.when(reached, ahead).otherwise(F.col("_range")))
-    return keyed.drop("_key")
-
-
-def _sample_cuts(keyed: DataFrame, ranges: int, row_count: int) -> Column:
-    """A constant, sorted array of the keys at which ranges 1, 2, ... begin.
-
-    The keys make the trip as JSON text, which keeps them out of Python's types. Any cuts give the right numbers;
-    the sample only decides the balance.
-    """
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / row_count)
-    sample = keyed.select("_key").sample(fraction, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    evenly_spaced = f"transform(sequence(1L, {ranges - 1}), cut -> get(keys, int(cut * size(keys) / {ranges})))"
-    text = sample.selectExpr(f"to_json(array_compact({evenly_spaced}))").first()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType)))
+    return min(max(2, fewest, min(partitions, most)), MAX_RANGES)
 
 
 def _offsets(ranged: DataFrame, ranges: int, conditions: dict[str, Column]) -> dict[str, Column]:
@@ -90,6 +61,6 @@ def _offsets(ranged: DataFrame, ranges: int, conditions: dict[str, Column]) -> d
 
     def offset(label: str) -> Column:
         before = accumulate((sizes[index][label] if index in sizes else 0 for index in range(ranges)), initial=0)
-        return F.get(F.from_json(F.lit(json.dumps(list(before))), "array<bigint>"), "_range")
+        return F.get(constant(list(before), LongType()), "_range")
 
     return {label: offset(label) for label in conditions}

@@ -29,7 +29,8 @@ class Rule:
             return value.isNull() if self.required else F.lit(False)
         low = float("-inf") if self.low is None else self.low
         high = float("inf") if self.high is None else self.high
-        return F.coalesce(~value.between(low, high) | F.isnan(value), F.lit(self.required))
+        # Spark sorts NaN above even infinity.
+        return F.coalesce(~value.between(low, high), F.lit(self.required))
 
 
 def code_slots(rules: Sequence[Rule], schema: StructType) -> list[Column]:

@@ -1,8 +1,8 @@
 """Order-dependent work on each key's time series.
 
-A window over a whole key would sort a hot key's entire history in one task. Here windows cover one key and one
-slice of time. What must cross between slices goes through a summary of one or two rows per slice, so the only
-window over a whole key is bounded by the calendar, however many rows the key has.
+A window over a whole key would sort a hot key's entire history in one task. Here a hot key is cut into slices of
+time, however its rows are spread, and windows cover one slice. What must cross between slices goes through a summary
+of one or two rows per slice. Ordinary keys stay whole and need no summary.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,31 +10,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from obslake.functions.instants import DAY, HOUR, micros_of_day, period_number, within
+from obslake.functions.instants import DAY, micros_of_day, period_number, within
+from obslake.operators.ranges import with_slice
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_IS_HOT = "_slice IS NOT NULL"
 
 
 def with_preceding(
     rows: DataFrame,
-    keys: Sequence[str],
-    slice_of: Column,
+    key: str,
     order_by: Sequence[Column | str],
-    aggregate: Callable[[Column | str], Column],
-    value: Column | str,
+    aggregate: Callable[[str], Column],
+    value: Column,
     name: str,
 ) -> DataFrame:
-    """Add the sum, minimum or maximum of `value` over all earlier rows of the key; null for its first row.
-
-    `slice_of` must never decrease along `order_by`.
-    """
-    sliced = rows.withColumns({"_slice": slice_of, "_value": F.col(value) if isinstance(value, str) else value})
-    totals = sliced.groupBy(*keys, "_slice").agg(aggregate("_value").alias("_value"))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
+    """Add the sum, minimum or maximum of `value` over all earlier rows of the key; null for its first row."""
+    sliced = with_slice(rows, [key], order_by).withColumn("_value", value)
+    totals = sliced.where(_IS_HOT).groupBy(key, "_slice").agg(aggregate("_value").alias("_value"))
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(*_BEFORE)
     carried = totals.withColumns({"_value": aggregate("_value").over(earlier_slices), "_is_row": F.lit(False)})
 
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order_by).rowsBetween(*_BEFORE)
+    earlier_rows = Window.partitionBy(key, "_slice").orderBy("_is_row", *order_by).rowsBetween(*_BEFORE)
     return (
         sliced.withColumn("_is_row", F.lit(True))
         .unionByName(carried, allowMissingColumns=True)
@@ -49,20 +47,19 @@ def with_neighbours(rows: DataFrame, key: str, time: str, value: str) -> DataFra
 
     Times are unique within a key.
     """
-    points = rows.select(key, period_number(time, DAY).alias("_day"), time, value)
-    ends = points.groupBy(key, "_day").agg(
-        F.struct(F.min(time).alias(time), F.min_by(value, time).alias(value)).alias("_first"),
-        F.struct(F.max(time).alias(time), F.max_by(value, time).alias(value)).alias("_last"),
-    )
-    days = Window.partitionBy(key).orderBy("_day")
-    beside = F.array(F.lag("_last").over(days), F.lead("_first").over(days)).alias("_beside")
-    borrowed = ends.select(key, "_day", beside).select(key, "_day", F.inline("_beside")).dropna(subset=[time])
+    points = with_slice(rows.select(key, time, value), [key], [time])
+    first = F.struct(F.min(time).alias(time), F.min_by(value, time).alias(value))
+    last = F.struct(F.max(time).alias(time), F.max_by(value, time).alias(value))
+    ends = points.where(_IS_HOT).groupBy(key, "_slice").agg(first.alias("_first"), last.alias("_last"))
+    slices = Window.partitionBy(key).orderBy("_slice")
+    beside = ends.withColumn("_beside", F.array(F.lag("_last").over(slices), F.lead("_first").over(slices)))
+    borrowed = beside.select(key, "_slice", F.inline("_beside"), F.lit(False).alias("_is_row")).dropna(subset=[time])
 
-    day = Window.partitionBy(key, "_day").orderBy(time)
-    neighbours = {f"previous_{name}": F.lag(name).over(day) for name in (time, value)}
-    neighbours |= {f"next_{name}": F.lead(name).over(day) for name in (time, value)}
-    is_own = F.col("_day") == period_number(time, DAY)
-    return points.unionByName(borrowed).withColumns(neighbours).where(is_own).drop("_day")
+    in_order = Window.partitionBy(key, "_slice").orderBy(time)
+    neighbours = {f"previous_{name}": F.lag(name).over(in_order) for name in (time, value)}
+    neighbours |= {f"next_{name}": F.lead(name).over(in_order) for name in (time, value)}
+    padded = points.withColumn("_is_row", F.lit(True)).unionByName(borrowed)
+    return padded.withColumns(neighbours).where("_is_row").select(key, time, value, *neighbours)
 
 
 def find_runs(
@@ -73,51 +70,16 @@ def find_runs(
     Gives the key, the values, first_ts, last_ts and length, and `following`: a struct of the time (`first_ts`) and
     `values` of the key's next run, null after its last. Times are unique within a key.
     """
-
-    def continues(window: WindowSpec, previous_end: str) -> Column:
-        same = F.lag("values").over(window) == F.col("values")
-        if max_gap_seconds is None:
-            return same
-        return same & within(F.lag(previous_end).over(window), "first_ts", max_gap_seconds)
-
-    def run_number(window: WindowSpec, continued: Column) -> Column:
-        return F.count_if(~F.coalesce(continued, F.lit(False))).over(window.rowsBetween(*_SO_FAR))
-
-    start = F.struct("first_ts", "values")
-    day = Window.partitionBy(key, "_day").orderBy("first_ts")
-    pieces = (
-        rows.withColumns({"_day": period_number(time, DAY), "first_ts": F.col(time), "values": F.struct(*values)})
-        .withColumn("_run", run_number(day, continues(day, "first_ts")))
-        .groupBy(key, "_day", "_run")
-        .agg(
-            F.first("values").alias("values"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("first_ts").alias("last_ts"),
-            F.count("*").alias("length"),
-        )
-        .withColumn("following", F.lead(start).over(day))
+    single_rows = with_slice(rows, [key], [time]).withColumns(
+        {"values": F.struct(*values), "first_ts": F.col(time), "last_ts": F.col(time), "length": F.lit(1)}
     )
+    in_slice = Window.partitionBy(key, "_slice")
+    pieces = _join_pieces(single_rows.withColumn("following", F.lit(None)), in_slice, max_gap_seconds)
 
-    # Only a day's first and last piece can belong to a longer run. These meet in the key's null lane;
-    # all other pieces are complete and stay in the lane of their day.
-    is_inner = (F.col("_run") > 1) & F.col("following").isNotNull()
-    lane = Window.partitionBy(key, "_lane").orderBy("first_ts")
-    crosses_midnight = (F.lag("_day").over(lane) != F.col("_day")) & continues(lane, "last_ts")
-    return (
-        pieces.withColumn("_lane", F.when(is_inner, F.col("_day")))
-        .withColumns(
-            {"_run": run_number(lane, crosses_midnight), "following": F.coalesce("following", F.lead(start).over(lane))}
-        )
-        .groupBy(key, "_lane", "_run")
-        .agg(
-            F.first("values").alias("values"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("length").alias("length"),
-            F.max_by("following", "first_ts").alias("following"),
-        )
-        .select(key, "values.*", "first_ts", "last_ts", "length", "following")
-    )
+    # Only the first and the last piece of a slice can belong to a longer run.
+    is_open = F.expr(f"{_IS_HOT} AND (_is_first OR following IS NULL)")
+    runs = pieces.where(~is_open).union(_join_pieces(pieces.where(is_open), Window.partitionBy(key), max_gap_seconds))
+    return runs.select(key, "values.*", "first_ts", "last_ts", "length", "following")
 
 
 def trailing_day(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -125,45 +87,69 @@ def trailing_day(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
 
     A row exactly 24 hours older is outside. Spark would aggregate a sliding frame anew for every row, which is
     quadratic in the rows per day. But such a frame is today up to this time of day plus yesterday after it, and
-    both of those only ever grow, so each takes one pass. Times are unique within a key.
+    both of those only ever grow, so each takes one pass. Keys are not null, and times are unique within a key.
     """
     twice = rows.select(key, time, value, F.explode(F.array(F.lit(0), F.lit(1))).alias("_days_ago"))
     twice = twice.withColumns({"_day": period_number(time, DAY) + F.col("_days_ago"), "_clock": micros_of_day(time)})
-    day = Window.partitionBy(key, "_day")
-    halves = [
-        (F.when(F.col("_days_ago") == 0, F.col(value)), day.orderBy("_clock").rowsBetween(*_SO_FAR)),
-        (
-            F.when(F.col("_days_ago") == 1, F.col(value)),
-            day.orderBy(F.desc("_clock"), "_days_ago").rowsBetween(*_SO_FAR),
-        ),
-    ]
-    counts, sums, lows, highs = (
-        [aggregate(half).over(frame) for half, frame in halves] for aggregate in (F.count, F.sum, F.min, F.max)
-    )
-    count = counts[0] + counts[1]
-    statistics = {
-        "count": count,
-        "mean": F.try_divide(F.coalesce(sums[0], F.lit(0.0)) + F.coalesce(sums[1], F.lit(0.0)), count),
-        "min": F.least(*lows),
-        "max": F.greatest(*highs),
-    }
-    return twice.withColumns(statistics).where("_days_ago = 0").select(key, time, value, *statistics)
-
-
-def as_of_join(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, slice_seconds: int = HOUR
-) -> DataFrame:
+    sliced, piece = with_slice(twice, [key, "_day"], ["_clock"]), [key, "_day", "_slice"]
+
+    aggregates = {"count": (F.count, F.sum), "sum": (F.sum, F.sum), "min": (F.min, F.min), "max": (F.max, F.max)}
+    in_slice, in_other_slices = {}, {}
+    for days_ago, direction in enumerate((F.asc, F.desc)):
+        half = F.when(F.col("_days_ago") == days_ago, F.col(value))
+        reached_rows = Window.partitionBy(*piece).orderBy(direction("_clock"), "_days_ago").rowsBetween(*_SO_FAR)
+        passed_slices = Window.partitionBy(key, "_day").orderBy(direction("_slice")).rowsBetween(*_BEFORE)
+        for name, (of_rows, of_slices) in aggregates.items():
+            in_slice[f"{name}_near_{days_ago}"] = of_rows(half).over(reached_rows)
+            in_other_slices[f"{name}_far_{days_ago}"] = of_slices(of_rows(half)).over(passed_slices)
+
+    # One row per slice of a hot key, which bounds this broadcast.
+    carried = sliced.where(_IS_HOT).groupBy(*piece).agg(*(part.alias(name) for name, part in in_other_slices.items()))
+    parts = sliced.withColumns(in_slice).where("_days_ago = 0").join(F.broadcast(carried), piece, "left")
+    counts, sums, lows, highs = ([part for part in parts.columns if part.startswith(f"{name}_")] for name in aggregates)
+    count, total = (sum(F.coalesce(part, F.lit(0)) for part in addends) for addends in (counts, sums))
+    statistics = {"count": count, "mean": F.try_divide(total, count), "min": F.least(*lows), "max": F.greatest(*highs)}
+    return parts.withColumns(statistics).select(key, time, value, *statistics)
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:
     """Add to each left row the columns of the newest right row of its key at or before its time, else nulls.
 
     Among right rows of the same time, the one whose other columns sort last wins. Both sides are merged into one
     timeline, so no pairs of rows are formed. The sides may share no column but the key; a null key matches nothing.
     """
-    match = F.struct(right_time, *(name for name in right.columns if name not in (key, right_time)))
-    asked = left.withColumns({"_time": F.col(left_time), "_is_left": F.lit(True)})
-    known = right.dropna(subset=[key]).select(
-        key, F.col(right_time).alias("_time"), F.lit(False).alias("_is_left"), match.alias("_candidate")
-    )
+
+    def on_timeline(side: DataFrame, time: str, is_left: bool) -> DataFrame:
+        """The hash lets even rows of the very same instant be sliced."""
+        return side.withColumns({"_time": F.col(time), "_is_left": F.lit(is_left), "_hash": F.hash(*side.columns)})
+
+    offered = [right_time, *(name for name in right.columns if name not in (key, right_time))]
+    asked, known = on_timeline(left, left_time, True), on_timeline(right.dropna(subset=[key]), right_time, False)
     timeline = asked.unionByName(known, allowMissingColumns=True)
-    slice_of = period_number("_time", slice_seconds)
-    matched = with_preceding(timeline, [key], slice_of, ["_time", "_is_left"], F.max, "_candidate", "_match")
+    offer = F.when(~F.col("_is_left"), F.struct(*offered))
+    matched = with_preceding(timeline, key, ["_time", "_is_left", "_hash"], F.max, offer, "_match")
     return matched.where("_is_left").select(*left.columns, "_match.*")
+
+
+def _join_pieces(pieces: DataFrame, series: WindowSpec, max_gap_seconds: int | None) -> DataFrame:
+    """Join the consecutive pieces of a run. A piece whose `following` run is already known ends its own.
+
+    Only the last piece of each run is kept, and is stretched back to where the run before it ended.
+    """
+    in_order = series.orderBy("first_ts")
+    goes_on = F.isnull("following") & (F.col("_next.values") == F.col("values"))
+    if max_gap_seconds is not None:
+        goes_on &= within("last_ts", "_next.first_ts", max_gap_seconds)
+    surroundings = {
+        "_next": F.lead(F.struct("first_ts", "values")).over(in_order),
+        "_length_so_far": F.sum("length").over(in_order.rowsBetween(*_SO_FAR)),
+        "_opening": F.first("first_ts").over(in_order.rowsBetween(*_SO_FAR)),
+    }
+    start = F.lag("_next.first_ts").over(in_order)
+    stretched = {
+        "first_ts": F.coalesce(start, "_opening"),
+        "length": F.col("_length_so_far") - F.lag("_length_so_far", default=0).over(in_order),
+        "following": F.coalesce("following", "_next"),
+        "_is_first": start.isNull(),
+    }
+    return pieces.withColumns(surroundings).where(~goes_on.eqNullSafe(True)).withColumns(stretched)

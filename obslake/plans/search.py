@@ -167,7 +167,7 @@ def nearest_stored(searches: DataFrame, readings: DataFrame, cities: DataFrame,
     stored = readings.selectExpr(
         "city_id", "reading_timestamp AS stored_timestamp", "temp_celsius AS stored_temp_celsius"
     )
-    return as_of_join(located, stored, "city_id", "requested_at", "stored_timestamp", 6 * HOUR).drop("requested_at")
+    return as_of_join(located, stored, "city_id", "requested_at", "stored_timestamp").drop("requested_at")
 
 
 def pair_with_polled(answered: DataFrame, fetches: DataFrame, max_wait_seconds: int = HOUR) -> DataFrame:

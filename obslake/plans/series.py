@@ -74,8 +74,8 @@ def spikes(readings: DataFrame, jump_celsius: float = 8, max_gap_seconds: int =
 
 def frozen_spells(readings: DataFrame, min_readings: int = 4) -> DataFrame:
     """Runs of readings that repeat the same measures under new timestamps."""
-    runs = find_runs(readings, "city_id", _TIME, [_TEMP, "humidity_pct", "pressure_hpa", "wind_speed_m_s"])
-    frozen = _with_temperature(runs).where(F.col("length") >= min_readings)
+    measures = [_TEMP, "humidity_pct", "pressure_hpa", "wind_speed_m_s"]
+    frozen = _with_temperature(find_runs(readings, "city_id", _TIME, measures)).where(F.col("length") >= min_readings)
     return frozen.select("city_id", "first_ts", "last_ts", F.col("length").alias("readings"), _TEMP)
 
 
@@ -151,8 +151,7 @@ def late_readings(fresh: DataFrame, newest_so_far: DataFrame) -> DataFrame:
 
     `newest_so_far` has each city's greatest reading_timestamp before these arrivals.
     """
-    hour = period_number("fetched_at", HOUR)
-    ordered = with_preceding(fresh, ["city_id"], hour, ARRIVAL, F.max, _TIME, "newest_fresh")
+    ordered = with_preceding(fresh, "city_id", ARRIVAL, F.max, F.col(_TIME), "newest_fresh")
     before = newest_so_far.select("city_id", F.col(_TIME).alias("newest_before"))
     return (
         lookup_join(ordered, before, ["city_id"], spread_by=[_TIME], how="left")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.instants import DAY, period_number
 from obslake.operators.joins import lookup_join
 from obslake.operators.numbering import number_computed_rows, number_rows
 from obslake.operators.picking import last_per_key
@@ -94,8 +93,7 @@ def key_mapping(stored: DataFrame, added: DataFrame) -> DataFrame:
 def attribute_versions(readings: DataFrame) -> DataFrame:
     """A type-2 history of the cities: each stretch of unchanged attributes, numbered, with its period of validity."""
     runs = materialize(find_runs(readings, "city_id", "reading_timestamp", CITY_ATTRIBUTES))
-    day = period_number("first_ts", DAY)
-    counted = with_preceding(runs, ["city_id"], day, ["first_ts"], F.sum, F.lit(1), "earlier")
+    counted = with_preceding(runs, "city_id", ["first_ts"], F.sum, F.lit(1), "earlier")
     return counted.selectExpr(
         "city_id",
         "coalesce(earlier, 0) + 1 AS version",

@@ -1,10 +1,12 @@
-"""The Spark session of the command line, and the settings that operators size their work by."""
+"""The Spark session: its tuning, the settings that operators size their work by, and concurrent actions."""
 
 import re
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; any session will do.
@@ -46,6 +48,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                     spark.conf.set(name, value)
 
 
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that a small one uses the cores that a large one leaves idle.
+
+    All have ended by the time that a failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -62,11 +62,9 @@ class RawStore:
         loose = [f"{self.path}/{name}" for name in names if not name.startswith("year=")]
         return envelopes.unionByName(_enveloped(read_document_files(self.spark, *loose))) if loose else envelopes
 
-    def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Envelopes as they land."""
+    def read_stream(self) -> DataFrame:
+        """Envelopes as they land. Single documents are left out, since a stream could catch one half-written."""
         reader = self.spark.readStream.schema(ENVELOPE).options(**_FORMAT, **_JSON_AT_ANY_DEPTH)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.json(f"{self.path}/year=*")
 
     def read_dates_of(self, deliveries: DataFrame) -> DataFrame:

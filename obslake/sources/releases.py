@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from obslake.session import side_by_side
 from obslake.sources import files
 from obslake.sources.parquet import read_folders
 
@@ -57,8 +59,11 @@ class ReleasedTables:
             raise ValueError(f"release {number} would not supersede release {current.number} in {self.path}")
         idle = next(folder for folder in self._slots() if folder != current.folder)
         release = Release(current.number + 1 if number is None else number, idle)
-        for name, schema in self.schemas.items():
-            tables[name].select(*schema.names).write.mode("overwrite").parquet(f"{idle}/{name}")
+        writes = [
+            partial(tables[name].select(*schema.names).write.parquet, f"{idle}/{name}", mode="overwrite")
+            for name, schema in self.schemas.items()
+        ]
+        side_by_side(self.spark, *writes)
         files.touch(self.spark, f"{self._marker_folder(idle)}/{_MARKER}{release.number}")
         return release
 

@@ -19,15 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(_SETTING, None)
         if not configured and context.master.split("[")[0] != "local":
             raise LakeError(f"set {_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="obslake-"))
+        context.setCheckpointDir(configured or _lasting_folder(spark, f"file://{tempfile.gettempdir()}", "obslake"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder that lasts as long as the application."""
-    folder = OwnFolder(spark, shared_folder(spark), label)
-    folder.remove_at_exit()
-    return folder.path
+    return _lasting_folder(spark, shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     """Like `materialize`, also returning a count or sum that is taken in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure") or 0
+    return stored, observation.get["measure"] or 0
 
 
 @contextmanager
@@ -53,3 +51,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()
+
+
+def _lasting_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = OwnFolder(spark, parent, label)
+    folder.remove_at_exit()
+    return folder.path

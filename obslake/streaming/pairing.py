@@ -1,6 +1,6 @@
 """How far polled data trails live data, from the streams of searches and of scheduled fetches."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import HOUR, dates_between
@@ -48,11 +48,11 @@ class LiveVersusPolled(StreamJob):
         return answered.union(fetched).toDF(*_EVENT.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        second, span = F.unix_seconds("time"), Observation()
-        self._events.append(batch.observe(span, F.min(second).alias("first"), F.max(second).alias("last")))
-        first, last = span.get.get("first"), span.get.get("last")
+        second = F.unix_seconds("time")
+        first, last = batch.agg(F.min(second), F.max(second)).first()
         if first is None:
             return
+        self._events.append(batch.distinct())
 
         timeline = self._events.read(dates_between(first - HOUR, last + HOUR))
         searches = timeline.where(F.col("is_search") & second.between(first, last + HOUR)).distinct()

@@ -34,7 +34,7 @@ def test_well_formed_agrees_with_a_strict_parser(spark):
 
 
 def test_blank_bodies_and_empty_arrays_hold_no_payload(spark):
-    assert parse_bodies(bodies(spark, [None, "", " \t\n ", "[]", " [ ] "])).isEmpty()
+    assert parse_bodies(bodies(spark, [None, "", " \t\n\u2003", "[]", " [ ] "])).isEmpty()
 
 
 def test_a_broken_body_is_one_marked_payload_without_values(spark):

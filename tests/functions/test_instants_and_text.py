@@ -47,8 +47,8 @@ def test_dates_between_include_both_ends_and_stay_in_the_calendar():
 def test_all_unicode_white_space_is_stripped(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = "".join(each for each in map(chr, range(sys.maxunicode)) if each.isspace() and each not in separators)
-    names = [f"{spaces}New  Town{spaces}", "​Town", spaces, None]
-    assert evaluated(spark, text.strip("value"), "string", names) == ["New  Town", "​Town", "", None]
+    names = [f"{spaces}New  Town{spaces}", "\u200bTown", spaces, None]
+    assert evaluated(spark, text.strip("value"), "string", names) == ["New  Town", "\u200bTown", "", None]
     assert evaluated(spark, text.is_blank("value"), "string", names) == [False, False, True, True]
 
 

@@ -20,7 +20,7 @@ def small_ranges(monkeypatch):
 @pytest.fixture
 def rows(spark):
     rng = random.Random(0)
-    names = [None, "", "a", "B", "Ż", "\N{SUN WITH FACE}", "￮", 'q"\\']
+    names = [None, "", "a", "B", "Ż", "\N{SUN WITH FACE}", "\uffee", 'q"\\']
     times = [None, at(), at(microseconds=1), at(days=-700_000), at(days=9)]
     numbers = [None, float("nan"), float("-inf"), -1.5, 2.0]
     made_up = [(serial, rng.choice(names), rng.choice(times), rng.choice(numbers)) for serial in range(600)]

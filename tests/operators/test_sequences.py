@@ -1,4 +1,4 @@
-"""The sliced time-series operators against loops over each key's whole series."""
+"""The time-series operators, with whole and with sliced keys, against loops over each key's series."""
 
 import random
 import statistics
@@ -7,7 +7,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from obslake.functions.instants import DAY, HOUR, period_number
+from obslake.functions.instants import HOUR
+from obslake.operators import ranges
 from obslake.operators.sequences import as_of_join, find_runs, trailing_day, with_neighbours, with_preceding
 from tests.comparison import assert_same_rows
 from tests.inspection import largest_share
@@ -24,23 +25,25 @@ def series() -> dict[int, list[tuple]]:
     return made_up | {3: [(at(hour), 7.0) for hour in range(0, 99, 3)]}
 
 
-@pytest.fixture
-def rows(spark, series):
+@pytest.fixture(params=["whole", "sliced"])
+def rows(spark, series, request, monkeypatch):
+    if request.param == "sliced":
+        monkeypatch.setattr(ranges, "_MIN_ROWS_PER_SLICE", 1)
     points = [(key, *point) for key, points in series.items() for point in reversed(points)]
     return frame(spark, points, "key bigint, time timestamp, value double")
 
 
-def test_preceding_aggregate_carries_over_slices(spark, series, rows):
+def test_preceding_aggregate_covers_all_earlier_rows(spark, series, rows):
     expected = [
         (key, time, value, max((other for _, other in points[:index] if other is not None), default=None))
         for key, points in series.items()
         for index, (time, value) in enumerate(points)
     ]
-    found = with_preceding(rows, ["key"], period_number("time", DAY), ["time"], F.max, "value", "record")
+    found = with_preceding(rows, "key", ["time"], F.max, F.col("value"), "record")
     assert_same_rows(found, frame(spark, expected, found.schema))
 
 
-def test_neighbours_are_found_across_empty_days(spark, series, rows):
+def test_neighbours_are_the_adjacent_rows(spark, series, rows):
     expected = []
     for key, points in series.items():
         padded = [(None, None), *points, (None, None)]
@@ -50,7 +53,7 @@ def test_neighbours_are_found_across_empty_days(spark, series, rows):
 
 
 @pytest.mark.parametrize("max_gap_seconds", [None, 3 * HOUR])
-def test_runs_continue_over_midnight(spark, series, rows, max_gap_seconds):
+def test_runs_are_maximal(spark, series, rows, max_gap_seconds):
     expected = []
     for key, points in series.items():
         runs = [[points[0]]]
@@ -98,9 +101,18 @@ def test_as_of_join_breaks_ties_by_the_other_columns(spark):
 
 
 @pytest.mark.usefixtures("unmerged_partitions")
+@pytest.mark.parametrize("micros_apart", [1, 200_000_000])
 @pytest.mark.parametrize("operator", [with_neighbours, trailing_day])
-def test_a_hot_key_is_spread_over_tasks(spark, operator):
-    rows = spark.range(20_000).selectExpr(
-        "if(id % 2 = 0, 0, id % 97) AS key", "timestamp_seconds(id * 200) AS time", "double(id) AS value"
+def test_a_hot_key_is_spread_over_tasks(spark, operator, micros_apart):
+    rows = spark.range(200_000).selectExpr(
+        "if(id % 2 = 0, 0, id % 97) AS key", f"timestamp_micros(id * {micros_apart}) AS time", "double(id) AS value"
     )
     assert largest_share(operator(rows, "key", "time", "value")) < 0.15
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+@pytest.mark.parametrize("key", ["1", "NULL"])
+def test_questions_of_one_key_and_instant_are_spread_over_tasks(spark, key):
+    left = spark.range(200_000).selectExpr("id", f"bigint({key}) AS key", "timestamp_seconds(5) AS asked")
+    right = spark.range(9).selectExpr("1L AS key", "timestamp_seconds(id) AS time")
+    assert largest_share(as_of_join(left, right, "key", "asked", "time")) < 0.15

@@ -6,7 +6,7 @@ from tests.inspection import files_below
 from tests.samples import at, documents, table, tuples, values
 
 # Made up to be hard on a line-based format.
-BODIES = ["", " \n", '{"cut": "of', 'line\r\nbreaks and "quotes" \\u0041', "\x00\N{SUN WITH FACE}", "x" * 100_000]
+BODIES = ["", " \n", '{"cut": "of', 'line\r\nbreaks\u2028"quotes" \\u0041', "\x00\N{SUN WITH FACE}", "x" * 100_000]
 
 
 def test_bodies_survive_unchanged(spark, lake):

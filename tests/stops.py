@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
+from threading import Lock
 from unittest import mock
 
 from pyspark.errors import StreamingQueryException
@@ -22,17 +23,18 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_write(number: int, folder: str) -> Iterator[None]:
     """Raise `Stopped` in the block's n-th write below a folder. A write of data is left short of one file."""
-    writes = count(1)
+    writes, one_at_a_time = count(1), Lock()
 
     def interruptible(write: Callable) -> Callable:
         def attempt(*arguments, **options):
-            before = files_below(folder)
-            write(*arguments, **options)
-            added = files_below(folder).keys() - before.keys()
-            if added and next(writes) == number:
-                for path in sorted(path for path in added if path.endswith((".parquet", ".json")))[:1]:
-                    Path(path).unlink()
-                raise Stopped
+            with one_at_a_time:
+                before = files_below(folder)
+                write(*arguments, **options)
+                added = files_below(folder).keys() - before.keys()
+                if added and next(writes) == number:
+                    for path in sorted(path for path in added if path.endswith((".parquet", ".json")))[:1]:
+                        Path(path).unlink()
+                    raise Stopped
 
         return attempt
 
