@@ -11,6 +11,9 @@ from obslake.sources.scratch import materialize, materialize_measuring
 # A hot key is cut into pieces of at most about this share of one task's rows.
 _PIECES_PER_TASK = 4
 
+# What a broadcast takes for a key of up to three numbers or times.
+KEY_BYTES = 32
+
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match some row of `keys` on all of its columns, with nulls equal."""
@@ -22,6 +25,16 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that match none of some stored keys, provided that these fit in a broadcast.
+
+    Otherwise all rows stay, since removing them would take a shuffle of its own.
+    """
+    if keys.count() * KEY_BYTES > broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -42,13 +55,15 @@ def salted_join(
     """Shuffle join that deals the rows of each hot key out over several tasks, by the hash of `spread_by`.
 
     Only the lookup rows of hot keys are copied. Rows with a null in their key match nothing, so they are dealt out
-    over all tasks. The salt is a hash, so a repeated task deals the same way.
+    over all tasks. The salt is a hash, so a repeated task deals the same way. Finding the hot keys takes a pass of
+    its own over `rows`.
     """
     on = list(on)
     pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    share = F.try_divide("count", rows.select(F.count("*")).scalar())
+    sizes = rows.groupBy(*on).count()
+    share = F.try_divide("count", sizes.select(F.sum("count")).scalar())
     # Fewer than `pieces` keys can each hold more than one piece, which bounds this broadcast.
-    hot = rows.groupBy(*on).count().select(*on, F.ceil(share * pieces).alias("_ways")).where("_ways > 1")
+    hot = sizes.select(*on, F.ceil(share * pieces).alias("_ways")).where("_ways > 1")
     hot = F.broadcast(materialize(hot))
 
     ways = F.coalesce("_ways", F.lit(1))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import iso_text
-from obslake.operators.joins import lookup_join
+from obslake.operators.joins import lookup_join, narrow_to_keys
 from obslake.operators.numbering import number_computed_rows
 from obslake.operators.picking import top, top_per_key
 from obslake.schemas import MEASURES
@@ -52,7 +52,8 @@ def answer_reading_requests(requests: DataFrame, readings: DataFrame, cities: Da
     readings = readings.select("city_id", "reading_timestamp", *_OBSERVED)
 
     asked = requests.groupBy("city_id").agg(F.max("wanted").alias("wanted"))
-    of_one = top_per_key(readings, ["city_id"], newest_first(), MAX_READINGS).join(asked, "city_id")
+    of_asked = narrow_to_keys(readings, requests.select("city_id"))
+    of_one = top_per_key(of_asked, ["city_id"], newest_first(), MAX_READINGS).join(asked, "city_id")
     of_one = of_one.where("position <= wanted").drop("wanted").withColumn("scope", F.col("city_id").cast("string"))
     of_all = top(readings, newest_first(), MAX_READINGS).withColumn("scope", F.lit("all"))
     entries = of_one.unionByName(of_all).join(cities.select("city_id", "city_name", "country"), "city_id")

@@ -8,7 +8,7 @@ from obslake.functions.text import is_blank, strip
 from obslake.operators.joins import lookup_join
 from obslake.operators.quantiles import exact_percentiles
 from obslake.plans.quality import MAX_ERROR_RATE
-from obslake.plans.readings import flatten
+from obslake.plans.readings import flatten, parse_bodies
 from obslake.schemas import LEDGER, NATURAL_KEY, PLANNED_FETCH
 from obslake.session import shuffle_partitions
 from obslake.sources.scratch import materialize, materialize_measuring
@@ -92,6 +92,41 @@ def provider_health_by_run(responses: DataFrame) -> DataFrame:
     return counts.join(percentiles, "run_id", "left")
 
 
+def retries_by_cause(fetches: DataFrame, responses: DataFrame) -> DataFrame:
+    """The retried fetches by the status of their first attempt, null for no answer, and how many then landed."""
+    key = ["run_id", "location_id"]
+    causes = responses.where("attempt = 1").select(*key, F.col("http_status").alias("first_status")).distinct()
+    landed = F.col("outcome") == "ok"
+    return (
+        fetches.where("attempts > 1")
+        .join(causes, key, "left")
+        .groupBy("first_status")
+        .agg(
+            F.count("*").alias("retried"),
+            F.count_if(landed & (F.col("attempts") == 2)).alias("landed_at_second"),
+            F.count_if(landed & (F.col("attempts") == 3)).alias("landed_at_third"),
+            (F.count_if(landed) / F.count("*")).alias("landed_share"),
+        )
+    )
+
+
+def locations_to_spare(fetches: DataFrame) -> DataFrame:
+    """Locations that only ever returned one city, which the `kept_location_id`, listed earlier, always returns too.
+
+    A name that resolves now to one city and now to another is neither spared nor relied on.
+    """
+    landed = fetches.where("outcome = 'ok'").select("location_id", "location_name", "body")
+    steady = materialize(
+        parse_bodies(landed)
+        .groupBy("location_id", "location_name")
+        .agg(F.min("id").alias("city_id"), F.max("id").alias("greatest_id"), F.count("id").alias("payloads"))
+        .where("city_id = greatest_id")
+    )
+    kept = steady.groupBy("city_id").agg(F.min("location_id").alias("kept_location_id"))
+    spare = lookup_join(steady, kept, ["city_id"], spread_by=["location_id"]).where("location_id != kept_location_id")
+    return spare.select("location_id", "location_name", "city_id", "kept_location_id", "payloads")
+
+
 def failure_streaks(runs: DataFrame, locations: DataFrame, fetches: DataFrame, min_runs: int = 3) -> DataFrame:
     """Stretches of runs in which a location failed although others succeeded.
 

@@ -1,6 +1,7 @@
 """Live city searches: judging and answering them, and what they say about the stored history."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from obslake.functions.bodies import first_attempt, sole_payload
 from obslake.functions.instants import HOUR, iso_text, seconds_between, utc_date, within
 from obslake.functions.text import is_blank, strip
-from obslake.operators.joins import lookup_join
+from obslake.operators.joins import lookup_join, narrow_to_keys
 from obslake.operators.picking import top, top_per_key
 from obslake.operators.proximity import nearest_within
 from obslake.operators.sequences import as_of_join
@@ -17,6 +18,7 @@ from obslake.plans.dashboard import newest_first
 from obslake.plans.fetching import has_usable_key
 from obslake.plans.readings import flatten
 from obslake.schemas import MEASURES, READING
+from obslake.session import side_by_side
 from obslake.sources.provider import LiveProvider
 from obslake.sources.scratch import materialize
 
@@ -121,9 +123,13 @@ def answer_searches(searches: DataFrame, readings: DataFrame, cities: DataFrame)
 
     History is found by the provider's name for the city, not by the typed text. Without a match it is empty.
     """
-    entry = F.struct("position", *_HISTORY)
-    nested = histories(readings, cities).groupBy("place").agg(F.sort_array(F.collect_list(entry)).alias("history"))
-    answers = current_conditions(judge_searches(searches)).withColumn("place", F.lower("city.name"))
+    answers = materialize(current_conditions(judge_searches(searches)).withColumn("place", F.lower("city.name")))
+    names = cities.select("city_id", "city_name", F.lower("city_name").alias("place"))
+    found = materialize(names.join(answers.select("place").distinct(), "place", "left_semi"))
+
+    entries = histories(narrow_to_keys(readings, found.select("city_id")), found)
+    history = F.sort_array(F.collect_list(F.struct("position", *_HISTORY)))
+    nested = entries.groupBy("place").agg(history.alias("history"))
     return lookup_join(answers, nested, ["place"], spread_by=["request_id"], how="left").select(
         "request_id", "status", "city", "current", F.coalesce("history", F.array()).alias("warehouse_history")
     )
@@ -154,17 +160,17 @@ def nearest_stored(searches: DataFrame, readings: DataFrame, cities: DataFrame,
     asked = answered_searches(searches).select(
         "request_id", "requested_at", "latitude", "longitude", F.col("temp_celsius").alias("live_temp_celsius")
     )
-    asked, cities = materialize(asked), materialize(cities)
+    asked, cities = side_by_side(searches.sparkSession, partial(materialize, asked), partial(materialize, cities))
     spots = asked.groupBy("latitude", "longitude").agg(F.min("request_id").alias("id"))
-    nearest = (
+    nearest = materialize(
         nearest_within(to_points(spots, "id"), to_points(cities, "city_id"), Reach(radius_km))
         .join(spots, "id")
         .select("latitude", "longitude", F.col("nearest_id").alias("city_id"), "distance_km")
     )
-    nearest = lookup_join(nearest, cities.select("city_id", "city_name"), ["city_id"], ["latitude", "longitude"])
-    located = lookup_join(asked, nearest, ["latitude", "longitude"], spread_by=["request_id"], how="left")
+    named = lookup_join(nearest, cities.select("city_id", "city_name"), ["city_id"], ["latitude", "longitude"])
+    located = lookup_join(asked, named, ["latitude", "longitude"], spread_by=["request_id"], how="left")
     located = located.select("request_id", "requested_at", "live_temp_celsius", "city_id", "city_name", "distance_km")
-    stored = readings.selectExpr(
+    stored = narrow_to_keys(readings, nearest.select("city_id")).selectExpr(
         "city_id", "reading_timestamp AS stored_timestamp", "temp_celsius AS stored_temp_celsius"
     )
     return as_of_join(located, stored, "city_id", "requested_at", "stored_timestamp").drop("requested_at")

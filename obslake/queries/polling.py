@@ -46,6 +46,38 @@ PROVIDER_HEALTH_SQL = """
           FROM (SELECT DISTINCT * FROM provider_responses) GROUP BY run_id)"""
 
 
+def retry_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a second and a third attempt rescue a fetch, by what went wrong at first."""
+    responses = read_table(spark, data_dir, "provider_responses")
+    return fetching.retries_by_cause(fetch_outcomes(spark, data_dir), responses)
+
+
+RETRY_PAYOFF_SQL = f"""
+    SELECT first_status, count(*) AS retried,
+           count(*) FILTER (outcome = 'ok' AND attempts = 2) AS landed_at_second,
+           count(*) FILTER (outcome = 'ok' AND attempts = 3) AS landed_at_third,
+           (landed_at_second + landed_at_third) / retried AS landed_share
+    FROM (SELECT *, (SELECT max(http_status) FROM provider_responses p
+                     WHERE p.run_id = f.run_id AND p.location_id = f.location_id AND attempt = 1) AS first_status
+          FROM {sql.FETCHES} f WHERE attempts > 1)
+    GROUP BY first_status"""
+
+
+def redundant_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked locations that spend the provider's quota on a city that another entry already covers."""
+    runs, locations, provider = recorded_polling(spark, data_dir)
+    return fetching.locations_to_spare(provider.fetch(fetching.plan_fetches(runs, locations)))
+
+
+REDUNDANT_LOCATIONS_SQL = f"""
+    WITH landed AS (FROM {sql.FETCHES} WHERE outcome = 'ok')
+    SELECT location_id, location_name, city_id,
+           min(location_id) OVER (PARTITION BY city_id) AS kept_location_id, payloads
+    FROM (SELECT location_id, location_name, any_value(id) AS city_id, count(id) AS payloads
+          FROM {sql.parsed("landed")} GROUP BY ALL HAVING count(DISTINCT id) = 1)
+    QUALIFY location_id > kept_location_id"""
+
+
 def failing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaks of three or more runs in which a tracked location failed while others succeeded."""
     runs, locations, provider = recorded_polling(spark, data_dir)

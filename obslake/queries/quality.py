@@ -40,6 +40,18 @@ GATE_HISTORY_SQL = f"""
           WINDOW w AS (ORDER BY fetch_hour))"""
 
 
+def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules are behind the error rate. A tripped gate writes no quarantine, so this reads the raw history."""
+    return quality.failures_by_rule(read_table(spark, data_dir, "raw_observations"))
+
+
+RULE_FAILURES_SQL = f"""
+    SELECT error_code, count(*) AS readings, count(*) FILTER (validation_errors NOT LIKE '%,%') AS sole_reason,
+           count(DISTINCT city_id) AS cities, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+    FROM {sql.FIRST_ARRIVALS}, unnest(string_split(validation_errors, ', ')) AS reasons(error_code)
+    WHERE NOT is_valid GROUP BY error_code"""
+
+
 def validate_with_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each configured rule set would reject, and why."""
     rule_sets = quality.load_rule_sets(read_table(spark, data_dir, "quality_rules"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obslake.functions.instants import utc_date
-from obslake.operators.joins import with_keys, without_keys
+from obslake.operators.joins import KEY_BYTES, with_keys, without_keys
 from obslake.schemas import DATE
 from obslake.session import broadcast_limit
 from obslake.sources import files
@@ -22,9 +22,6 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Markers in a staged rewrite: what it is to replace, and that it has done so.
 _REPLACES_ALL, _REPLACES_DATES, _APPLIED = "_REPLACES_ALL", "_REPLACES_DATES", "_APPLIED"
 
-# What a broadcast takes for a key of up to three numbers or times.
-_KEY_BYTES = 32
-
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -58,7 +55,7 @@ class DatedTable:
         if sum(files.size(self.spark, folders[date]) for date in touched) <= limit:
             return self.read(touched)
 
-        fitting = sum(rows * _KEY_BYTES <= limit for rows in accumulate(dates[date] for date in touched))
+        fitting = sum(rows * KEY_BYTES <= limit for rows in accumulate(dates[date] for date in touched))
         sparse, dense = touched[:fitting], touched[fitting:]
         keys = batch.where(_folder_name(self._date()).isin(sparse)).select(*self.key)
         return with_keys(self.read(sparse), F.broadcast(keys)).union(self.read(dense))

@@ -28,7 +28,10 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared scratch folder, gone when the application ends."""
+        """An empty lake in the shared scratch folder. Its files are gone when the application ends.
+
+        A load gives it a catalog database of its own, which a persistent metastore keeps.
+        """
         root = scratch.new_folder(spark, "lake")
         return cls(spark, root, database=f"obslake_{root[-12:]}")
 

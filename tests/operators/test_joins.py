@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.operators.joins import lookup_join, salted_join, with_keys, without_keys
+from obslake.operators.joins import lookup_join, narrow_to_keys, salted_join, with_keys, without_keys
 from obslake.session import using_settings
 from tests.comparison import assert_same_rows
 from tests.inspection import largest_share, plan_of
@@ -45,3 +45,9 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, lookup, limit, is_shuf
         joined = lookup_join(skewed_rows(spark, "7"), lookup, ["key"], ["id"])
         assert ("SortMergeJoin" in plan_of(joined)) == is_shuffled
         assert joined.where(F.col("label") == "label 7").count() > 4_000
+
+
+@pytest.mark.parametrize(("limit", "remaining"), [("1m", 10), ("100", 1_000)])
+def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark, limit, remaining):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert narrow_to_keys(spark.range(1_000), spark.range(-5, 10)).count() == remaining
