@@ -26,8 +26,9 @@ from obslake.sources.parquet import rows_per_file
 from obslake.sources.provider import LiveProvider, Provider
 from obslake.sources.raw_store import read_document_files
 from obslake.streaming.alerts import ErrorRateAlerts
-from obslake.streaming.arrivals import HourlyMetrics, LateArrivals, LatestConditions, ReadingStore, ReportingSessions
+from obslake.streaming.arrivals import HourlyMetrics, LateArrivals, ReadingStore, ReportingSessions
 from obslake.streaming.job import StreamJob
+from obslake.streaming.latest import LatestConditions
 from obslake.streaming.pairing import LiveVersusPolled
 from obslake.streaming.refresh import WarehouseRefresh
 

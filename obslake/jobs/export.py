@@ -1,10 +1,13 @@
 """JSON for dashboards and other consumers, written below the lake's `exports` folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.plans import dashboard, star
 from obslake.schemas import MEASURES
+from obslake.session import side_by_side
 from obslake.sources.json_lines import write_objects
 from obslake.sources.lake import Lake
 
@@ -20,7 +23,8 @@ def export_feeds(lake: Lake) -> dict[str, DataFrame]:
         "readings": dashboard.newest_readings(readings, cities),
         "status": dashboard.freshness(lake.warehouse).select(F.lit(1).alias("position"), "*"),
     }
-    return {name: write_objects(feed, lake.folder(f"exports/dashboard/{name}")) for name, feed in feeds.items()}
+    writes = [partial(write_objects, feed, lake.folder(f"exports/dashboard/{name}")) for name, feed in feeds.items()]
+    return dict(zip(feeds, side_by_side(lake.spark, *writes), strict=True))
 
 
 def export_history(lake: Lake, readings: DataFrame, cities: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from obslake.session import shuffle_partitions
 MAX_RANGES, _SAMPLES_PER_RANGE = 50_000, 50
 
 # A slice is a quarter of one task's share of the rows. A key is hot if it fills at least two slices.
-_SLICES_PER_TASK, _MIN_ROWS_PER_SLICE, _CUTS_IN_A_HOT_KEY = 4, 2_000, 3
+_SLICES_PER_TASK, _MIN_ROWS_PER_SLICE, _CUTS_IN_A_HOT_KEY = 4, 10_000, 3
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import DAY, HOUR, micros_between, period_number, seconds_between, within
-from obslake.operators.joins import lookup_join
 from obslake.operators.sequences import find_runs, trailing_day, with_neighbours, with_preceding
 from obslake.plans.readings import ARRIVAL
 
@@ -149,14 +148,13 @@ def thinned_series(readings: DataFrame) -> DataFrame:
 def late_readings(fresh: DataFrame, newest_so_far: DataFrame) -> DataFrame:
     """The fresh readings that arrived after a newer one of their city, and how far behind it they are.
 
-    `newest_so_far` has each city's greatest reading_timestamp before these arrivals.
+    `newest_so_far` has each city's greatest reading_timestamp before these arrivals. Its rows have no time of
+    arrival, so they sort before all others.
     """
-    ordered = with_preceding(fresh, "city_id", ARRIVAL, F.max, F.col(_TIME), "newest_fresh")
-    before = newest_so_far.select("city_id", F.col(_TIME).alias("newest_before"))
+    arrivals = fresh.select("city_id", _TIME, "fetch_id", "fetched_at")
+    timeline = arrivals.unionByName(newest_so_far, allowMissingColumns=True)
     return (
-        lookup_join(ordered, before, ["city_id"], spread_by=[_TIME], how="left")
-        .withColumn("newest_seen", F.greatest("newest_fresh", "newest_before"))
-        .select("city_id", _TIME, "fetch_id", "fetched_at", "newest_seen")
+        with_preceding(timeline, "city_id", ARRIVAL, F.max, F.col(_TIME), "newest_seen")
         .where(F.col(_TIME) < F.col("newest_seen"))
         .withColumn("behind_s", seconds_between(_TIME, "newest_seen"))
     )

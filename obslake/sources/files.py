@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_below(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a fully qualified path lies in a folder, which may be given in any form."""
+    file_system, location = _resolve(spark, folder)
+    return path.startswith(f"{file_system.makeQualified(location).toString().rstrip('/')}/")
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path is reached through the operating system, as a disk or NFS share is."""
     return _resolve(spark, path)[0].getUri().getScheme() == "file"

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from obslake.errors import LakeError
-from obslake.sources.files import OwnFolder
+from obslake.sources.files import OwnFolder, is_below
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -15,11 +15,13 @@ _SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without configuring one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if configured and not (current and is_below(spark, current, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.split("[")[0] != "local":
             raise LakeError(f"set {_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or _lasting_folder(spark, f"file://{tempfile.gettempdir()}", "obslake"))
+        context.setCheckpointDir(_lasting_folder(spark, f"file://{tempfile.gettempdir()}", "obslake"))
     return context.getCheckpointDir()
 
 

@@ -34,7 +34,8 @@ def test_the_inventory_includes_empty_files_and_no_markers(spark, tmp_path):
     assert found == [("none", 0), ("two%20files", 2), ("two%20files", 3)]
 
 
-def test_staged_rows_lie_in_the_checkpoint_folder_until_the_block_ends(spark):
+def test_staged_rows_lie_in_the_configured_folder_until_the_block_ends(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "somewhere else"))
     with scratch.staged(spark.range(3, numPartitions=1)) as rows:
         path = Path(urlsplit(rows.inputFiles()[0]).path)
         assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
