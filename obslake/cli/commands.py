@@ -164,7 +164,7 @@ def live_search(lake: Lake, options: Namespace) -> DataFrame:
     published = lake.warehouse.open(missing_ok=True)
     searches = search.ask_provider(_numbered(lake, options.city, "request_id", "query_text"), _live_provider())
     searches = searches.withColumn("requested_at", F.lit(now()))
-    return search.answer_searches(searches, published.fact, published.dimension).orderBy("request_id")
+    return search.answer_few_searches(searches, published.fact, published.dimension).orderBy("request_id")
 
 
 def history(lake: Lake, options: Namespace) -> DataFrame:

@@ -67,7 +67,8 @@ def group_members(
     labelled = lookup_join(members, component_labels(edges, by), [*by, "node"], spread_by=[member], how="left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     totals = labelled.groupBy(*by, "label").agg(*(value.alias(name) for name, value in aggregates.items()))
-    return lookup_join(labelled, totals, [*by, "label"], spread_by=[member]).select(*by, member, *aggregates)
+    joined = lookup_join(labelled, totals, [*by, "label"], spread_by=[member], costly_rows=True)
+    return joined.select(*by, member, *aggregates)
 
 
 def _simplified(edges: DataFrame, by: list[str]) -> tuple[DataFrame, int]:

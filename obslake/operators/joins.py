@@ -36,17 +36,23 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    *,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Inner or left join to a table with few rows per key.
 
     The lookup is computed first and measured. Within the session's broadcast limit it is broadcast, and `rows`
-    are not shuffled at all; beyond it, the join is salted.
+    are not shuffled at all. Beyond it the join is salted, which reads the rows twice, so `costly_rows` are stored.
     """
     lookup, size = materialize_measuring(lookup, F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    return salted_join(materialize(rows) if costly_rows else rows, lookup, on, spread_by, how)
 
 
 def salted_join(

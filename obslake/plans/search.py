@@ -123,18 +123,21 @@ def answer_searches(searches: DataFrame, readings: DataFrame, cities: DataFrame)
 
     History is found by the provider's name for the city, not by the typed text. Without a match it is empty.
     """
-    answers = materialize(current_conditions(judge_searches(searches)).withColumn("place", F.lower("city.name")))
-    names = cities.select("city_id", "city_name", F.lower("city_name").alias("place"))
-    found = materialize(names.join(answers.select("place").distinct(), "place", "left_semi"))
-
-    entries = histories(narrow_to_keys(readings, found.select("city_id")), found)
     history = F.sort_array(F.collect_list(F.struct("position", *_HISTORY)))
-    nested = entries.groupBy("place").agg(history.alias("history"))
-    return lookup_join(answers, nested, ["place"], spread_by=["request_id"], how="left").select(
+    nested = histories(readings, cities).groupBy("place").agg(history.alias("history"))
+    answers = current_conditions(judge_searches(searches)).withColumn("place", F.lower("city.name"))
+    return lookup_join(answers, nested, ["place"], spread_by=["request_id"], how="left", costly_rows=True).select(
         "request_id", "status", "city", "current", F.coalesce("history", F.array()).alias("warehouse_history")
     )
 
 
+def answer_few_searches(searches: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """`answer_searches` for searches that name few of the cities: no other city's readings are shuffled."""
+    places = answered_searches(searches).select(F.lower("city_name").alias("place")).distinct()
+    found = materialize(cities.join(places, F.lower("city_name") == F.col("place"), "left_semi"))
+    return answer_searches(searches, narrow_to_keys(readings, found.select("city_id")), found)
+
+
 def untracked_demand(searches: DataFrame, cities: DataFrame) -> DataFrame:
     """The places that answered searches found but no stored city is named after, ranked by searches."""
     tracked = cities.select(F.lower("city_name").alias("place")).distinct()
@@ -162,15 +165,16 @@ def nearest_stored(searches: DataFrame, readings: DataFrame, cities: DataFrame,
     )
     asked, cities = side_by_side(searches.sparkSession, partial(materialize, asked), partial(materialize, cities))
     spots = asked.groupBy("latitude", "longitude").agg(F.min("request_id").alias("id"))
-    nearest = materialize(
+    nearest = (
         nearest_within(to_points(spots, "id"), to_points(cities, "city_id"), Reach(radius_km))
         .join(spots, "id")
         .select("latitude", "longitude", F.col("nearest_id").alias("city_id"), "distance_km")
     )
-    named = lookup_join(nearest, cities.select("city_id", "city_name"), ["city_id"], ["latitude", "longitude"])
-    located = lookup_join(asked, named, ["latitude", "longitude"], spread_by=["request_id"], how="left")
+    names = cities.select("city_id", "city_name")
+    named = lookup_join(nearest, names, ["city_id"], spread_by=["latitude", "longitude"], costly_rows=True)
+    located = materialize(lookup_join(asked, named, ["latitude", "longitude"], spread_by=["request_id"], how="left"))
     located = located.select("request_id", "requested_at", "live_temp_celsius", "city_id", "city_name", "distance_km")
-    stored = narrow_to_keys(readings, nearest.select("city_id")).selectExpr(
+    stored = readings.selectExpr(
         "city_id", "reading_timestamp AS stored_timestamp", "temp_celsius AS stored_temp_celsius"
     )
     return as_of_join(located, stored, "city_id", "requested_at", "stored_timestamp").drop("requested_at")

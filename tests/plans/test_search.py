@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from obslake.plans import search
 from obslake.sources.provider import LiveProvider, Response
 from tests.samples import dicts, frame, payload, searches, tuples, values
@@ -28,9 +30,10 @@ def test_the_first_refusal_that_applies_is_the_status(spark):
     assert all((row["city_name"] is None) == (row["status"] != 200) for row in judged)
 
 
-def test_history_is_found_by_the_providers_name_in_any_case(spark, stored):
+@pytest.mark.parametrize("answer_all", [search.answer_searches, search.answer_few_searches])
+def test_history_is_found_by_the_providers_name_in_any_case(spark, stored, answer_all):
     asked = searches(spark, [{"query_text": "Älder", "body": json.dumps(payload(name="Birch"))}])
-    (answer,) = dicts(search.answer_searches(asked, *stored))
+    (answer,) = dicts(answer_all(asked, *stored))
     assert answer["city"] == {"name": "Birch", "country": "XA", "latitude": 40.0, "longitude": 20.0}
     assert answer["current"]["observed_at_utc"] == "2025-03-01T00:00:00+00:00"
     assert [entry["temp_celsius"] for entry in answer["warehouse_history"]] == [2.0, 3.0, 1.0]
