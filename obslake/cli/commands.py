@@ -3,6 +3,7 @@
 import os
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from obslake.jobs import transform as transform_job
 from obslake.operators.rules import Rule
 from obslake.plans import dashboard, search, star
 from obslake.plans.quality import load_rule_sets
-from obslake.plans.readings import STANDARD_RULES
+from obslake.plans.readings import STANDARD_RULES, as_observations
 from obslake.queries.catalog import all_queries
 from obslake.reporting import log
 from obslake.sources.datasets import read_as, recorded_polling, stream_as
@@ -66,7 +67,8 @@ def load(lake: Lake, options: Namespace) -> None:
 
 def run(lake: Lake, options: Namespace) -> None:
     """Extract, transform and load."""
-    end_to_end.run_all_stages(lake, *_polling(lake, options))
+    rules = _rules(lake, options)
+    end_to_end.run_all_stages(lake, *_polling(lake, options), rules=rules, max_error_rate=options.max_error_rate)
 
 
 def catch_up(lake: Lake, options: Namespace) -> DataFrame:
@@ -77,12 +79,16 @@ def catch_up(lake: Lake, options: Namespace) -> DataFrame:
 
 def refresh(lake: Lake, options: Namespace) -> None:
     """Keep the warehouse current as payloads land."""
-    _keep_running(WarehouseRefresh(lake), [lake.raw.read_stream()], options)
+    _keep_running(WarehouseRefresh(lake, options.max_error_rate), [lake.raw.read_stream()], options)
 
 
 def stream(lake: Lake, options: Namespace) -> None:
-    """Keep a monitoring table current as Parquet files of observations arrive."""
-    job, sources = STREAM_JOBS[options.job](lake), [stream_as(lake.spark, options.observations, "raw_observations")]
+    """Keep a monitoring table current as payloads land, or as Parquet files of observations arrive."""
+    job = STREAM_JOBS[options.job](lake)
+    if options.observations:
+        sources = [stream_as(lake.spark, options.observations, "raw_observations")]
+    else:
+        sources = [as_observations(lake.raw.read_stream())]
     if isinstance(job, LiveVersusPolled):
         if not options.searches:
             raise LakeError(f"{job.name} needs --searches too")
@@ -100,6 +106,8 @@ def merge(lake: Lake, options: Namespace) -> None:
     batch = read_as(lake.spark, options.batch, "raw_observations")
     if options.revise:
         incremental.apply_revisions(lake, batch)
+    elif options.summarise:
+        incremental.merge_and_summarise(lake, batch)
     else:
         incremental.merge_batch(lake, batch)
 
@@ -210,7 +218,7 @@ def _polling(lake: Lake, options: Namespace) -> tuple[DataFrame, DataFrame, Prov
         locations = read_as(lake.spark, options.locations, "tracked_locations")
     else:
         locations = _numbered(lake, options.cities.split(","), "location_id", "location_name")
-    provider = _live_provider()
+    provider = replace(_live_provider(), tasks=options.tasks, requests_per_second=options.requests_per_second)
     return extract_job.single_run(lake.spark, options.started_at or now(), provider.key_state), locations, provider
 
 

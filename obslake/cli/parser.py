@@ -36,18 +36,21 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_stages(add: Callable[..., ArgumentParser]) -> None:
-    _polling_options(add("extract", commands.extract))
-    transform = add("transform", commands.transform)
-    _rule_options(transform, "standard", required=False)
-    transform.add_argument("--max-error-rate", type=float, default=MAX_ERROR_RATE, help="largest share that passes")
+    extract, transform = add("extract", commands.extract), add("transform", commands.transform)
     add("load", commands.load).add_argument("--clean", help="folder of Parquet files to load instead")
-    _polling_options(add("run", commands.run))
-    _polling_options(add("catch-up", commands.catch_up))
-    _trigger_options(add("refresh", commands.refresh))
+    run, catch_up = add("run", commands.run), add("catch-up", commands.catch_up)
+    refresh = add("refresh", commands.refresh)
+    for polls in (extract, run, catch_up):
+        _polling_options(polls)
+    for validates in (transform, run):
+        _rule_options(validates, "standard", required=False)
+    for gates in (transform, run, refresh):
+        gates.add_argument("--max-error-rate", type=float, default=MAX_ERROR_RATE, help="largest share that passes")
+    _trigger_options(refresh)
 
     stream = add("stream", commands.stream)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
-    stream.add_argument("observations", help="folder in which Parquet files of observations arrive")
+    stream.add_argument("observations", nargs="?", help="folder of arriving Parquet files; by default the raw store")
     stream.add_argument("--searches", help="folder in which Parquet files of searches arrive")
     _trigger_options(stream)
 
@@ -55,7 +58,9 @@ def _add_stages(add: Callable[..., ArgumentParser]) -> None:
 def _add_maintenance(add: Callable[..., ArgumentParser]) -> None:
     merge = add("merge", commands.merge)
     merge.add_argument("batch")
-    merge.add_argument("--revise", action="store_true", help="let later valid versions replace stored readings")
+    way = merge.add_mutually_exclusive_group()
+    way.add_argument("--revise", action="store_true", help="let later valid versions replace stored readings")
+    way.add_argument("--summarise", action="store_true", help="also update the stored metrics and city dimension")
     add("export", commands.export).add_argument("--history", action="store_true", help="also export every reading")
     add("pack", commands.pack).add_argument("folder")
     add("compact-quarantine", commands.compact_quarantine)
@@ -93,6 +98,8 @@ def _polling_options(command: ArgumentParser) -> None:
     source.add_argument("--locations", help="Parquet table of location_id and location_name to poll")
     source.add_argument("--recorded", help="data folder with recorded runs and answers, in place of polling")
     command.add_argument("--started-at", type=_instant, help="start of the run; give it again to resume that run")
+    command.add_argument("--tasks", type=int, help="tasks that poll at once; by default up to one per core")
+    command.add_argument("--requests-per-second", type=float, help="average rate of all tasks together")
 
 
 def _rule_options(command: ArgumentParser, rule_set: str, *, required: bool) -> None:

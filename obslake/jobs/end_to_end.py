@@ -1,5 +1,7 @@
 """All three stages in order, for one run or for a backlog of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -8,18 +10,36 @@ from obslake.jobs.extract import extract, require_payloads
 from obslake.jobs.load import load
 from obslake.jobs.transform import transform, write_layers
 from obslake.operators.joins import lookup_join, without_keys
+from obslake.operators.rules import Rule
 from obslake.plans.fetching import RUN_ORDER, run_ledger
-from obslake.plans.readings import envelope_arrival, first_arrivals, flatten, parse_bodies, stamp, validate
+from obslake.plans.quality import MAX_ERROR_RATE
+from obslake.plans.readings import (
+    STANDARD_RULES,
+    envelope_arrival,
+    first_arrivals,
+    flatten,
+    parse_bodies,
+    stamp,
+    validate,
+)
 from obslake.schemas import READING
 from obslake.sources.lake import Lake
 from obslake.sources.provider import Provider
 from obslake.sources.scratch import materialize_measuring, staged
 
 
-def run_all_stages(lake: Lake, runs: DataFrame, locations: DataFrame, provider: Provider) -> Row:
+def run_all_stages(
+    lake: Lake,
+    runs: DataFrame,
+    locations: DataFrame,
+    provider: Provider,
+    *,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    max_error_rate: float = MAX_ERROR_RATE,
+) -> Row:
     """Extract, transform and load, and return the audit. A stage that fails raises, so later ones never start."""
     require_payloads(extract(lake, runs, locations, provider))
-    counts = transform(lake)
+    counts = transform(lake, rules=rules, max_error_rate=max_error_rate)
     load(lake)
     return counts
 

@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from obslake.functions.instants import now, utc_date
 from obslake.plans import metrics, star
 from obslake.plans.readings import clean_arrivals, clean_rows, first_arrivals, flatten, rejected_rows, stamp, validate
-from obslake.schemas import BIGINT, CITY_ATTRIBUTES, DATE, DIMENSION, METRICS, READING, STRING, TIMESTAMP, record
+from obslake.schemas import (
+    BIGINT,
+    CITY_ATTRIBUTES,
+    DATE,
+    DIMENSION,
+    METRICS,
+    NATURAL_KEY,
+    READING,
+    STRING,
+    TIMESTAMP,
+    record,
+)
 from obslake.session import side_by_side
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
@@ -25,11 +36,15 @@ def merge_batch(lake: Lake, observations: DataFrame, processed_at: datetime | No
 
     A stored reading always wins. Returns the dates that the batch has readings for.
     """
-    with staged(validate(first_arrivals(flatten(observations), READING.names))) as arrivals:
-        judged, dates = stamp(arrivals, processed_at or now()), lake.clean.dates_of(arrivals)
+    readings = flatten(observations)
+    dates = lake.clean.dates_of(readings)
+    stored = lake.clean.read_matching(readings, dates).select(*NATURAL_KEY, F.lit(True).alias("is_stored"))
+    # Straight after deduplication the batch is still partitioned by its key, so this join does not shuffle it again.
+    with staged(validate(first_arrivals(readings, READING.names)).join(stored, NATURAL_KEY, "left")) as arrivals:
+        judged = stamp(arrivals, processed_at or now())
         side_by_side(
             lake.spark,
-            lambda: lake.clean.insert_new(clean_rows(judged), dates),
+            lambda: lake.clean.append(clean_rows(judged.where("is_stored IS NULL"))),
             lambda: lake.quarantine.insert_new(rejected_rows(judged)),
         )
     return set(dates)
@@ -114,3 +129,19 @@ def daily_metrics_table(lake: Lake) -> DatedTable:
 def publish_daily_metrics(lake: Lake, readings: DataFrame, cities: DataFrame) -> None:
     """Replace the daily metrics of the dates in `readings`, which must hold those dates in full."""
     daily_metrics_table(lake).replace(metrics.daily_metrics(readings, cities), only_their_dates=True)
+
+
+def merge_and_summarise(lake: Lake, observations: DataFrame) -> None:
+    """Merge a batch, and bring the stored metrics, the city dimension and the daily metrics up to date with it.
+
+    Only the batch's dates are read, and those that were never summarised. Other dates of the daily metrics keep the
+    names that their cities had then.
+    """
+    run_time, cities = now(), CityDimension(lake)
+    changed = merge_batch(lake, observations, run_time)
+    StoredMetrics(lake).refresh(changed, run_time)
+
+    never_summarised = set(lake.clean.dates()) - set(daily_metrics_table(lake).dates())
+    readings = lake.clean.read(changed | never_summarised)
+    cities.apply_readings(readings)
+    publish_daily_metrics(lake, readings, cities.read())

@@ -9,7 +9,7 @@ from obslake.operators.joins import lookup_join
 from obslake.operators.quantiles import exact_percentiles
 from obslake.plans.quality import MAX_ERROR_RATE
 from obslake.plans.readings import flatten, parse_bodies
-from obslake.schemas import LEDGER, NATURAL_KEY, PLANNED_FETCH
+from obslake.schemas import FETCH_KEY, LEDGER, NATURAL_KEY, PLANNED_FETCH
 from obslake.session import shuffle_partitions
 from obslake.sources.scratch import materialize, materialize_measuring
 
@@ -94,12 +94,11 @@ def provider_health_by_run(responses: DataFrame) -> DataFrame:
 
 def retries_by_cause(fetches: DataFrame, responses: DataFrame) -> DataFrame:
     """The retried fetches by the status of their first attempt, null for no answer, and how many then landed."""
-    key = ["run_id", "location_id"]
-    causes = responses.where("attempt = 1").select(*key, F.col("http_status").alias("first_status")).distinct()
+    causes = responses.where("attempt = 1").select(*FETCH_KEY, F.col("http_status").alias("first_status")).distinct()
     landed = F.col("outcome") == "ok"
     return (
         fetches.where("attempts > 1")
-        .join(causes, key, "left")
+        .join(causes, FETCH_KEY, "left")
         .groupBy("first_status")
         .agg(
             F.count("*").alias("retried"),

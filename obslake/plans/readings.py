@@ -44,6 +44,12 @@ def parse_bodies(rows: DataFrame) -> DataFrame:
     )
 
 
+def as_observations(envelopes: DataFrame) -> DataFrame:
+    """The payloads in raw envelopes. Having no serial number, each takes a hash of where it lies as its `fetch_id`."""
+    fetch_id = F.xxhash64(*envelope_arrival()).alias("fetch_id")
+    return parse_bodies(envelopes).select(fetch_id, "location_name", "fetched_at", *PAYLOAD.names)
+
+
 def flatten(rows: DataFrame) -> DataFrame:
     """Replace the payload's nested fields with the 13 reading columns. Other columns are kept."""
     return rows.selectExpr(

@@ -89,6 +89,7 @@ METRICS = record(
     avg_wind_speed=DOUBLE,
 )
 
+FETCH_KEY = ["run_id", "location_id"]
 NATURAL_KEY = ["city_id", "reading_timestamp"]
 CITY_ATTRIBUTES = ["city_name", "country", "latitude", "longitude"]
 MEASURES = ["temp_celsius", "feels_like_celsius", "humidity_pct", "pressure_hpa", "wind_speed_m_s"]

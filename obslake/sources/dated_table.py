@@ -13,7 +13,7 @@ from obslake.operators.joins import KEY_BYTES, with_keys, without_keys
 from obslake.schemas import DATE
 from obslake.session import broadcast_limit
 from obslake.sources import files
-from obslake.sources.parquet import partitioned_writer, read_folders
+from obslake.sources.parquet import gather_by, partitioned_writer, read_folders
 from obslake.sources.scratch import staged
 
 _PARTITION = "utc_date"
@@ -27,7 +27,8 @@ _REPLACES_ALL, _REPLACES_DATES, _APPLIED = "_REPLACES_ALL", "_REPLACES_DATES", "
 class DatedTable:
     """Rows filed under the date of their `dated_by` column, so that a batch only touches its own dates.
 
-    Rows with the same `key` must share a date. One job writes to a table at a time.
+    Rows with the same `key` must share a date. `repeats_keys` says that a key may be stored many times, and
+    `spread_by` is as for `gather_by`. One job writes to a table at a time.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class DatedTable:
     dated_by: str
     key: Sequence[str]
     repeats_keys: bool = False
+    spread_by: Sequence[str] = ()
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of some dates (YYYY-MM-DD), or of all. Other folders are not even listed."""
@@ -155,7 +157,7 @@ class DatedTable:
     def _writer(self, rows: DataFrame, *, grouped: bool = False) -> DataFrameWriter:
         """Unless they come `grouped` by date, rows are shuffled so that each date gets few, evenly sized files."""
         dated = rows.select(*self.schema.names, self._date().alias(_PARTITION))
-        return partitioned_writer(dated if grouped else dated.hint("rebalance", _PARTITION), _PARTITION)
+        return partitioned_writer(dated if grouped else gather_by(dated, _PARTITION, self.spread_by), _PARTITION)
 
     def _overwrite(self, writer: DataFrameWriter, only_their_dates: bool) -> None:
         writer.option("partitionOverwriteMode", "dynamic" if only_their_dates else "static")

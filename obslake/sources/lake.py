@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from obslake import schemas
-from obslake.schemas import NATURAL_KEY
+from obslake.schemas import FETCH_KEY, NATURAL_KEY
 from obslake.sources import scratch
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.raw_store import RawStore
@@ -16,7 +16,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, database: str = "obslake"):
         self.spark, self.root = spark, root.rstrip("/")
         self.fetch_log = DatedTable(
-            spark, self.folder("fetch_log"), schemas.FETCH, "started_at", ["run_id", "location_id"]
+            spark, self.folder("fetch_log"), schemas.FETCH, "started_at", FETCH_KEY, spread_by=FETCH_KEY
         )
         self.raw = RawStore(spark, self.folder("raw"))
         self.clean = DatedTable(spark, self.folder("clean"), schemas.CLEAN, "reading_timestamp", NATURAL_KEY)

@@ -1,6 +1,7 @@
 """Reading and writing folders of files."""
 
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from obslake.errors import NothingToLoad
 from obslake.sources import files
 
 _PARQUET_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_LANES = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,6 +47,18 @@ def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return listed.join(counted, "path", "left").fillna({"row_count": 0})
 
 
+def gather_by(rows: DataFrame, column: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle so that each value of the column fills few, evenly sized tasks, and so few files.
+
+    Spark splits a value only once it is large even when compressed. Rows that compress very well, as JSON does, can
+    be `spread_by` other columns, which lets several tasks share a value sooner.
+    """
+    if not spread_by:
+        return rows.hint("rebalance", column)
+    in_lanes = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), F.lit(_LANES)))
+    return in_lanes.hint("rebalance", column, "_lane").drop("_lane")
+
+
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer of key=value folders whose appends are safe to repeat over the leftovers of a stopped one."""
     return (

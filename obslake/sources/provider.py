@@ -1,13 +1,15 @@
 """The weather provider, live or recorded. Either one turns planned fetches into fetches with their last attempt."""
 
 import http.client
+import math
+import random
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple, Protocol
 
@@ -19,7 +21,7 @@ from obslake.errors import MissingKey
 from obslake.functions.bodies import is_well_formed
 from obslake.functions.instants import now
 from obslake.operators.picking import top_per_key
-from obslake.schemas import ANSWER, record
+from obslake.schemas import ANSWER, FETCH_KEY, record
 
 # The fetch policy. An attempt that gets no answer at all is transient too.
 MAX_ATTEMPTS = 3
@@ -31,7 +33,6 @@ TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 PLACEHOLDER_KEY = "your_actual_api_key_here"
 
 _MAX_RETRY_AFTER_SECONDS = 60
-_FETCH_KEY = ["run_id", "location_id"]
 _ARROW_ANSWER = pa.schema(
     {"attempts": pa.int32(), "fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "body": pa.string()}
 )
@@ -74,11 +75,11 @@ class RecordedProvider:
         attempt = F.col("attempt")
         stops = attempt.between(1, MAX_ATTEMPTS) & ((attempt == MAX_ATTEMPTS) | ~_is_transient())
         answers = self.responses.where(stops).withColumnsRenamed({"attempt": "attempts", "responded_at": "fetched_at"})
-        first = top_per_key(_with_outcome(answers), _FETCH_KEY, ["attempts"], 1)
-        return first.select(*_FETCH_KEY, *ANSWER.names, "outcome")
+        first = top_per_key(_with_outcome(answers), FETCH_KEY, ["attempts"], 1)
+        return first.select(*FETCH_KEY, *ANSWER.names, "outcome")
 
     def fetch(self, planned: DataFrame) -> DataFrame:
-        answered = planned.join(self.final_attempts(), _FETCH_KEY, "left")
+        answered = planned.join(self.final_attempts(), FETCH_KEY, "left")
         return answered.fillna({"attempts": MAX_ATTEMPTS, "outcome": "no_answer"})
 
 
@@ -103,6 +104,8 @@ def http_get(url: str, timeout: float) -> Response:
 class LiveProvider:
     """Asks the provider over HTTP from the executors, at most `tasks` times `threads` requests at once.
 
+    `requests_per_second` holds the whole cluster's average rate, retries included, below the provider's limit.
+
     The key travels only inside the task's function. It is in no column and no plan, and error messages are
     discarded because they can quote the URL. Every action on the result sends the requests again, so store it first.
     """
@@ -113,6 +116,7 @@ class LiveProvider:
     backoff_seconds: float = BACKOFF_SECONDS
     tasks: int | None = None
     threads: int = 4
+    requests_per_second: float | None = None
     transport: Callable[[str, float], Response] = http_get
 
     @property
@@ -125,14 +129,17 @@ class LiveProvider:
     def fetch(self, planned: DataFrame) -> DataFrame:
         if self.key_state != "set":
             raise MissingKey("the provider's access key is missing or still the placeholder")
-        tasks = self.tasks or planned.sparkSession.sparkContext.defaultParallelism
+        cores = planned.sparkSession.sparkContext.defaultParallelism
+        # More tasks than the rate can keep busy would only lengthen each one's pauses.
+        tasks = self.tasks or math.ceil(min(cores, self.requests_per_second or cores))
         spread = planned.repartition(tasks, *planned.columns)
-        return _with_outcome(spread.mapInArrow(self._ask_all, record(planned.schema, ANSWER)))
+        return _with_outcome(spread.mapInArrow(replace(self, tasks=tasks)._ask_all, record(planned.schema, ANSWER)))
 
     def ask(self, location_name: str) -> dict[str, int | str | datetime | None]:
         """Fetch one location, waiting longer after each transient failure."""
         query = urllib.parse.urlencode({"q": location_name, "appid": self.api_key, "units": "metric"})
         for attempt in range(1, self.max_attempts + 1):
+            self._pace()
             try:
                 response = self.transport(f"{self.url}?{query}", TIMEOUT_SECONDS)
             except (OSError, ValueError, http.client.HTTPException):
@@ -143,6 +150,12 @@ class LiveProvider:
             time.sleep(max(backoff, min(response.retry_after, _MAX_RETRY_AFTER_SECONDS)))
         return {"attempts": attempt, "fetched_at": now(), "http_status": response.status, "body": response.body}
 
+    def _pace(self) -> None:
+        """Wait out this thread's share of the rate. The pause is random, so that threads do not ask in step."""
+        if self.requests_per_second:
+            mean_pause = (self.tasks or 1) * self.threads / self.requests_per_second
+            time.sleep(random.uniform(0, 2 * mean_pause))
+
     def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:

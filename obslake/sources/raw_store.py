@@ -10,14 +10,12 @@ from obslake.functions.text import object_key
 from obslake.operators.joins import without_keys
 from obslake.schemas import ENVELOPE
 from obslake.sources import files
-from obslake.sources.parquet import no_rows, partitioned_writer
+from obslake.sources.parquet import gather_by, no_rows, partitioned_writer
 
 # What makes two envelopes the same delivery. Equal bodies and equal object keys do not.
 IDENTITY = ["document_id", "run_id", "location_id", "fetched_at"]
 
 _FOLDERS = ["year", "month", "day"]
-# Deliveries span few dates and JSON is slow to write, so several tasks share a date before Spark would split it.
-_LANES_PER_DATE = 16
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _DOCUMENT_NAME = r"^(.*?)(?:_(\d{8}_\d{6}))?\.json$"
@@ -78,9 +76,8 @@ class RawStore:
     def land(self, deliveries: DataFrame) -> None:
         """Append the fetches or documents that have not landed yet, in few, evenly sized files per date."""
         landed = self.read_dates_of(deliveries).select(*IDENTITY)
-        new = without_keys(_with_identity(deliveries), landed)
-        lane = F.pmod(F.hash(*IDENTITY), F.lit(_LANES_PER_DATE))
-        self.append(new.withColumns({"date": utc_date("fetched_at"), "lane": lane}).hint("rebalance", "date", "lane"))
+        new = without_keys(_with_identity(deliveries), landed).withColumn("date", utc_date("fetched_at"))
+        self.append(gather_by(new, "date", spread_by=IDENTITY))
 
     def append(self, deliveries: DataFrame) -> None:
         """`land` for deliveries that are known to be new and come grouped by date. Nothing is read or shuffled."""

@@ -71,3 +71,13 @@ def test_daily_metrics_are_replaced_date_by_date(spark, lake):
     incremental.publish_daily_metrics(lake, readings(spark, [reading(1, 24, 0.0), reading(1, 25, 3.0)]), cities)
     days = tuples(incremental.daily_metrics_table(lake).read(), "reading_date", "avg_temp_c")
     assert days == [(at(0).date(), 10.0), (at(24).date(), 1.5), (at(48).date(), 10.0)]
+
+
+def test_summaries_cover_the_stored_history_and_every_batch(spark, lake):
+    for batch in ([payload(3, 72)], [payload(1, 25, temp=0, name="Renamed")]):
+        incremental.merge_and_summarise(lake, observations(spark, batch))
+    assert values(incremental.CityDimension(lake).read(), "city_name") == ["Renamed", "Town 2", "Town 3"]
+    metrics = tuples(incremental.StoredMetrics(lake).read(), "city_name", "total_readings", "added_readings")
+    assert metrics == [("Renamed", 3, 1), ("Town 2", 1, 0), ("Town 3", 1, 0)]
+    days = tuples(incremental.daily_metrics_table(lake).read(), "reading_date", "avg_temp_c")
+    assert [mean for _, mean in days] == [10.0, 5.0, 10.0, 10.0]

@@ -2,6 +2,7 @@
 
 import io
 import urllib.error
+from dataclasses import replace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -57,6 +58,13 @@ def test_only_transient_failures_are_retried(waits, answers, last_status, expect
     assert (answer["attempts"], answer["http_status"], waits) == (len(answers), last_status, expected_waits)
 
 
+def test_each_thread_keeps_to_its_share_of_the_rate(waits):
+    provider = replace(answering(*[Response(200, "{}")] * 5_000), tasks=50, threads=4, requests_per_second=100)
+    for _ in range(5_000):
+        provider.ask("Town")
+    assert 50 * 4 * 5_000 / sum(waits) == pytest.approx(100, rel=0.1)
+
+
 @pytest.mark.parametrize("key", [None, "", PLACEHOLDER_KEY])
 def test_nothing_is_fetched_without_a_usable_key(spark, key):
     with pytest.raises(MissingKey):

@@ -31,12 +31,12 @@ def test_polling_then_asking_the_warehouse(command, monkeypatch):
     def transport(url: str, timeout: float) -> Response:
         return next((Response(200, body) for name, body in bodies.items() if name in url), Response(404, ""))
 
-    provider = LiveProvider("https://provider.invalid", "made-up-key", tasks=1, transport=transport)
+    provider = LiveProvider("https://provider.invalid", "made-up-key", transport=transport)
     monkeypatch.setattr(commands, "_live_provider", lambda: provider)
 
     command("metrics", exit_code=1)
     assert command("status")[0]["warehouse_exists"] is False
-    command("run", "--cities", "Alder, Birch,,Nowhere")
+    command("run", "--cities", "Alder, Birch,,Nowhere", "--tasks", "2", "--requests-per-second", "500")
 
     assert [city["city_name"] for city in command("metrics")] == ["Alder", "Birch"]
     assert [row["city_name"] for row in command("readings", "--limit", "1")] == ["Birch"]
@@ -82,6 +82,8 @@ def test_taking_in_files_batches_and_streams(spark, lake, command, tmp_path):
     command("pack", str(tmp_path / "old"))
     command("refresh", "--once")
     assert values(lake.warehouse.open().fact, "city_id") == [1]
+    command("stream", "error_rate_alerts", "--once")
+    assert [window["fetches"] for window in command("show", "error_rate_alerts")] == [1] * 4
 
     observations(spark, [payload(2)]).write.parquet(str(tmp_path / "batch"))
     command("merge", str(tmp_path / "batch"))
