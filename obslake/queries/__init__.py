@@ -2,4 +2,5 @@
 
 A query that runs a job does so in a temporary lake and returns what it reads back; the data folder is never changed.
 Where SQL can state a result, `<QUERY>_SQL` beside the query does so for DuckDB, and the tests compare the two.
+Where it can state all but a column, such as a prediction, the constant is named for what it does give.
 """

@@ -9,10 +9,13 @@ from obslake.models.feels_like import feels_like_errors, predict_feels_like
 from obslake.models.forecast import forecast_errors, forecast_temperatures
 from obslake.models.precipitation import precipitation_quality, score_precipitation
 from obslake.operators.clipping import sigma_clip
+from obslake.queries import sql
 from obslake.reporting import report
 from obslake.schemas import NATURAL_KEY
 from obslake.sources.datasets import read_table
 
+_CUTOFF = "(SELECT max(reading_timestamp) - INTERVAL 48 HOURS FROM stored_readings)"
+
 
 def fit_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature cycle: its level, its swing and how well it fits."""
@@ -65,6 +68,14 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_climates(read_table(spark, data_dir, "stored_readings"))
 
 
+# Without cluster, which the model decides.
+CITY_CLIMATES_SQL = """
+    SELECT city_id, avg(temp_celsius) FILTER (isfinite(temp_celsius)) AS avg_temp_c,
+           avg(humidity_pct) AS avg_humidity_pct,
+           avg(wind_speed_m_s) FILTER (isfinite(wind_speed_m_s)) AS avg_wind_speed
+    FROM stored_readings GROUP BY city_id HAVING avg_temp_c + avg_humidity_pct + avg_wind_speed IS NOT NULL"""
+
+
 def impute_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted feels-like temperatures where they are missing, and for the last two days as a test."""
     predictions = predict_feels_like(read_table(spark, data_dir, "stored_readings"))
@@ -72,6 +83,14 @@ def impute_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*NATURAL_KEY, "role", "feels_like_celsius", "predicted_c")
 
 
+# Without predicted_c, which the model decides.
+FEELS_LIKE_CASES_SQL = f"""
+    SELECT city_id, reading_timestamp, if(feels_like_celsius IS NULL, 'imputed', 'holdout') AS role, feels_like_celsius
+    FROM stored_readings
+    WHERE isfinite(temp_celsius) AND humidity_pct IS NOT NULL AND isfinite(wind_speed_m_s)
+        AND (feels_like_celsius IS NULL OR isfinite(feels_like_celsius) AND reading_timestamp > {_CUTOFF})"""
+
+
 def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour temperature forecasts for the last two days, beside what happened."""
     forecasts = forecast_temperatures(read_table(spark, data_dir, "stored_readings"))
@@ -79,6 +98,16 @@ def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+# Without forecast_c, which the model decides.
+FORECAST_CASES_SQL = f"""
+    WITH hours AS (SELECT city_id, {sql.utc_hour("reading_timestamp")} AS hour, avg(temp_celsius) AS mean
+                   FROM stored_readings WHERE temp_celsius IS NOT NULL GROUP BY ALL)
+    SELECT target.city_id, target.hour AS target_hour, origin.mean AS origin_c, target.mean AS actual_c
+    FROM hours target
+    JOIN hours origin ON origin.city_id = target.city_id AND origin.hour = target.hour - INTERVAL 6 HOURS
+    WHERE target.hour >= {sql.utc_hour(_CUTOFF)}"""
+
+
 def classify_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of precipitation for readings without a condition, and for the last two days as a test."""
     scores = score_precipitation(read_table(spark, data_dir, "stored_readings"))
@@ -86,6 +115,13 @@ def classify_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+# Without wet_probability, which the model decides.
+PRECIPITATION_CASES_SQL = f"""
+    SELECT city_id, reading_timestamp, if(weather_condition IS NULL, 'unlabelled', 'holdout') AS role,
+           weather_condition IN ('Drizzle', 'Rain', 'Snow', 'Storm') AS is_wet
+    FROM stored_readings WHERE weather_condition IS NULL OR reading_timestamp > {_CUTOFF}"""
+
+
 def score_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every reading's measures, taken together, are from what is normal for its city and time of day."""
     return score_anomalies(read_table(spark, data_dir, "stored_readings"))

@@ -26,7 +26,8 @@ class ReleasedTables:
     """Blue-green publishing of Parquet tables.
 
     A release is written to whichever of two folders is not being read, and becomes current when its marker file
-    appears. Readers therefore never see half a release, and a failed job leaves the previous one in place.
+    appears. Readers therefore never see half a release, and a failed job leaves the previous one in place. A reader
+    has to finish before the second release after its own is begun.
     """
 
     spark: SparkSession

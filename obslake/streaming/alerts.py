@@ -15,7 +15,8 @@ class ErrorRateAlerts(StreamJob):
     """The share of invalid fetches per country, in windows of an hour that start every quarter hour.
 
     Windows follow the time of the fetch, which is also the order of the stream. So unlike with reading times, a
-    watermark can bound the state: `max_disorder` only has to cover producers that deliver out of turn.
+    watermark can bound the state: `max_disorder` only has to cover producers that deliver out of turn. The state
+    holds the id of every fetch within it, so a busy stream needs the RocksDB state store of `session.TUNING`.
     """
 
     name = "error_rate_alerts"

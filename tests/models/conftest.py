@@ -1,11 +1,46 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import DataFrame
 
 from obslake.sources.datasets import read_table
+from tests.samples import reading, readings
 
+_FAULTS = [
+    {"temp_celsius": None},
+    {"temp_celsius": 60.0},
+    {"feels_like_celsius": None},
+    {"feels_like_celsius": math.nan},
+    {"humidity_pct": None, "weather_condition": None},
+    {"pressure_hpa": 0},
+    {"wind_speed_m_s": -1.0},
+]
 
-@pytest.fixture
-def typical(spark, data_root) -> DataFrame:
+
+def _made_up_weather() -> list[dict]:
+    """A week in 24 cities with daily cycles, wind chill and rain in humid air. One reading in thirty is faulty."""
+    rng, rows = random.Random(0), []
+    for city_id in range(24):
+        level, dampness, breeze = rng.uniform(-10, 25), rng.randrange(40, 70), rng.uniform(2, 12)
+        for hour in range(7 * 24):
+            temp = level + 6 * math.sin((hour + city_id) * math.pi / 12) + rng.gauss(0, 0.5)
+            humidity, wind = dampness + rng.randrange(-30, 31), rng.uniform(0, breeze)
+            measures = {
+                "feels_like_celsius": temp - 0.7 * wind + rng.gauss(0, 0.2),
+                "humidity_pct": humidity,
+                "wind_speed_m_s": wind,
+                "weather_condition": "Rain" if humidity + rng.gauss(0, 8) > 70 else "Fair",
+            }
+            fault = rng.choice(_FAULTS) if rng.randrange(30) == 0 else {}
+            rows.append(reading(city_id, hour, temp, **measures) | fault)
+    return rows
+
+
+@pytest.fixture(params=["made_up", "stored"])
+def typical(spark, data_root, request) -> DataFrame:
+    if request.param == "made_up":
+        return readings(spark, _made_up_weather())
     return read_table(spark, f"{data_root}/sf0.01", "stored_readings")
 
 

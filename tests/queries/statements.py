@@ -1,10 +1,10 @@
-"""The queries whose result a SQL statement gives."""
+"""The queries whose result a SQL statement gives, in full or but for some open columns."""
 
 import inspect
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from obslake.queries import stages
+from obslake.queries import models, stages
 from obslake.queries.catalog import Query, all_queries
 
 
@@ -21,4 +21,10 @@ STATED = {
 } | {
     "transform_to_silver": Stated(stages.transform_to_silver, stages.CLEAN_DOCUMENT_READINGS_SQL, ["processed_at"]),
     "transform_to_quarantine": Stated(stages.transform_to_quarantine, stages.NEW_REJECTS_SQL, ["processed_at"]),
+    "climate_clusters": Stated(models.climate_clusters, models.CITY_CLIMATES_SQL, ["cluster"]),
+    "impute_feels_like": Stated(models.impute_feels_like, models.FEELS_LIKE_CASES_SQL, ["predicted_c"]),
+    "forecast_temperature": Stated(models.forecast_temperature, models.FORECAST_CASES_SQL, ["forecast_c"]),
+    "classify_precipitation": Stated(
+        models.classify_precipitation, models.PRECIPITATION_CASES_SQL, ["wet_probability"]
+    ),
 }

@@ -20,7 +20,7 @@ def results(request, spark, folders):
     """The plans and rows of the selected tests. Small queries mostly wait for planning, so several run at a time."""
 
     def compute(name: str, data: str) -> tuple[str, pa.Table]:
-        rows = STATED[name].query(spark, folders[data]).drop(*STATED[name].open_columns)
+        rows = STATED[name].query(spark, folders[data])
         return plan_of(rows), rows.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -33,5 +33,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", ["odd", "typical", "empty"])
 def test_query_agrees_with_its_sql_and_joins_only_on_keys(results, folders, name, data):
     plan, rows = results[name, data].result()
-    assert_same_rows(rows, run_sql(STATED[name].statement, folders[data]))
+    _, statement, open_columns = STATED[name]
+    assert_same_rows(rows.drop_columns(list(open_columns)), run_sql(statement, folders[data]))
+    assert not any(rows[column].null_count for column in open_columns)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
