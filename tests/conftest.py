@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder("obslake-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
+        .config("spark.buffer.pageSize", "256k")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
         # Tiny queries finish before the optimising compiler could pay off.
