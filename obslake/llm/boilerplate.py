@@ -52,7 +52,9 @@ def remove_boilerplate(
     """
     key = row_key(id_col, text_col)
     site = F.when(F.col(site_col).isNotNull(), F.xxhash64(site_col))
-    numbered = docs.select(key.alias("key"), site.alias("site"), F.posexplode(_lines(text_col)).alias("place", "text"))
+    # In one step with the generator, the text would be hashed again for each of its lines.
+    keyed = docs.select(key.alias("key"), site.alias("site"), _lines(text_col).alias("lines"))
+    numbered = keyed.select("key", "site", F.posexplode("lines").alias("place", "text"))
     content = F.btrim("text", F.lit(_PADDING))
     hashed = numbered.where(content != "").select("key", "site", "place", F.xxhash64(content).alias("line"))
 
