@@ -28,6 +28,8 @@ _MAX_COLUMN_WIDTH = 80
 _MAX_COLUMN_START = 400
 _MAX_SPAN = 100
 _COLUMN_GAP = 2
+# Tables within more tables than this are laid out as plain blocks.
+_MAX_TABLE_DEPTH = 8
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -56,10 +58,11 @@ def render(html: str) -> str:
 
 
 class _Context(NamedTuple):
-    """What an element inherits: whether white space is kept, and the numbering of the list that it is in."""
+    """What an element inherits: whether white space is kept, the numbering of its list, and its depth in tables."""
 
     keeps_space: bool = False
     numbering: "_Numbering | None" = None
+    tables: int = 0
 
 
 class _Cell(NamedTuple):
@@ -146,7 +149,7 @@ def _lay_out(element: Element, canvas: _Canvas, context: _Context) -> Iterator[I
         canvas.separate(breaks)
     canvas.indent += indent
     canvas.marker = (canvas.marker + marker)[-_MAX_INDENT:]
-    if tag == "table":
+    if tag == "table" and context.tables < _MAX_TABLE_DEPTH:
         yield from _lay_out_table(element, canvas, context)
     else:
         for child in children:
@@ -169,7 +172,7 @@ def _breaks_around(element: Element, context: _Context) -> int | None:
         return 0
     if tag in _SPACED:
         return 1 if context.numbering else 2
-    return 1 if display or tag in BLOCKS or tag in ("caption", "option") else None
+    return 1 if display or tag in BLOCKS or tag in CELLS or tag in ("caption", "option") else None
 
 
 def _lay_out_table(table: Element, canvas: _Canvas, context: _Context) -> Iterator[Iterator]:
@@ -195,7 +198,7 @@ def _lay_out_table(table: Element, canvas: _Canvas, context: _Context) -> Iterat
             while column < _MAX_COLUMN_START and taken_until.get(column, 0) > number:
                 column += 1
             content = _Canvas()
-            yield _lay_out(element, content, _Context(context.keeps_space))
+            yield _lay_out(element, content, _Context(context.keeps_space, tables=context.tables + 1))
             span = min(max(_number(element, "colspan", 1), 1), _MAX_SPAN if column < _MAX_COLUMN_START else 1)
             cells.append(_Cell(column, span, content.finish()))
             taken_until |= dict.fromkeys(range(column, column + span), number + (_number(element, "rowspan", 1) or len(rows)))
