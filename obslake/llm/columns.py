@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -13,6 +13,17 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2_048
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python 4 MB at a time and not 64.
+
+    Both sides hold several copies of a batch. No result depends on its size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
 
 def slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `SLICE_BYTES`. A longer text is a run of its own."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obslake.llm import bpe
 from obslake.llm.boilerplate import remove_boilerplate
+from obslake.llm.columns import prefer_small_batches
 from obslake.llm.contamination import flag_contaminated
 from obslake.llm.html_text import extract_text
 from obslake.llm.language import fit_languages, identify_languages
@@ -23,6 +24,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Some or all columns of a table, with the session prepared for long texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name)).select(*columns or "*")
 
 
