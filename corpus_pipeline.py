@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from obslake.llm import bpe
 from obslake.llm.boilerplate import remove_boilerplate
+from obslake.llm.columns import prefer_small_batches
 from obslake.llm.contamination import flag_contaminated
 from obslake.llm.language import UNDETERMINED, fit_languages, identify_languages
 from obslake.llm.near_duplicates import drop_near_duplicates
@@ -30,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null `lang` is filled in with the prediction, if any language was learned. Repeated rows share their fate.
     """
-    judged = identify_languages(docs.select(COLUMNS), fit_languages(docs))
+    judged = identify_languages(_prepared(docs), fit_languages(docs))
     lang = F.coalesce("lang", F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED)))
     return judged.where(~F.col("rejected")).withColumn("lang", lang).select(COLUMNS)
 
@@ -40,7 +41,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     `n_chars` follows a changed text. All other rows, also those with nulls and repeated ones, pass as they are.
     """
-    cleaned = remove_boilerplate(docs.select(COLUMNS))
+    cleaned = remove_boilerplate(_prepared(docs))
     is_changed = F.col("removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(COLUMNS)
@@ -51,24 +52,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated id stays once. Rows without an id or without words are linked with nothing, and stay.
     """
-    return drop_near_duplicates(docs.select(COLUMNS))
+    return drop_near_duplicates(_prepared(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds 80% or more of a benchmark item. Null and empty texts hold none, and stay."""
-    flagged = flag_contaminated(docs.select(COLUMNS), read(spark, sf_dir, "benchmark", "item_id", "text"))
+    flagged = flag_contaminated(_prepared(docs), read(spark, sf_dir, "benchmark", "item_id", "text"))
     return flagged.where(~F.col("contaminated")).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row with its token ids, and whether they decode to its text. A null text counts as empty."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    coded = bpe.decode(bpe.encode(docs.select(COLUMNS), vocabulary), vocabulary)
+    coded = bpe.decode(bpe.encode(_prepared(docs), vocabulary), vocabulary)
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     is_lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless")
     return coded.select("doc_id", "lang", "source", "n_chars", n_tokens, "token_ids", is_lossless)
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(COLUMNS)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", strip_boilerplate),
