@@ -4,15 +4,25 @@ Spark's parsers stop after the first value and overlook what trails it. So a bod
 array, beside a mark that it cannot contain: its own hash. It is whole if the parser finds the mark in its place.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, VariantType
 
 from obslake.functions.text import is_blank
 from obslake.schemas import PAYLOAD, STRING, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ATTEMPT = record(elements=ArrayType(PAYLOAD), error=STRING)
+
+# Spark would put the JSON of any value into a text field. These are read as variants, which keep their JSON type.
+_ANY = VariantType()
+_LOOSE_FIELDS = {field.name: field.dataType for field in PAYLOAD} | {"name": _ANY, "sys": record(country=_ANY)}
+_CONDITION = record(main=_ANY, description=_ANY)
+_USUAL = record(**_LOOSE_FIELDS | {"weather": ArrayType(_CONDITION)})
+# One mistyped element would null a whole array of structs, but not one of variants.
+_UNUSUAL = record(**_LOOSE_FIELDS | {"weather": ArrayType(_ANY)})
+_ATTEMPT = record(elements=ArrayType(_USUAL), error=STRING)
 
 
 def is_well_formed(body: Column) -> Column:
@@ -36,7 +46,7 @@ def first_attempt(body: Column) -> Column:
 def payloads(body: Column, attempt: Column) -> Column:
     """The payloads in a body, as an array.
 
-    Unknown fields are ignored. Absent and mistyped ones are null, except that a text field takes any value's JSON.
+    Unknown fields are ignored. Absent and mistyped ones are null, as is a weather element that is no object.
     An object is one payload and an array of objects one per element. A blank body has none. Anything else is
     broken and gives a single null, so that it is counted and quarantined instead of vanishing.
     """
@@ -58,11 +68,32 @@ def sole_payload(body: Column, attempt: Column) -> Column:
 def _usual_payload(body: Column, attempt: Column) -> Column:
     elements, mark = attempt["elements"], F.xxhash64(body)
     is_between_marks = (F.size(elements) == 3) & (F.get(elements, 0)["id"] == mark) & (F.get(elements, 2)["id"] == mark)
-    return F.when(attempt["error"].isNull() & is_between_marks, F.get(elements, 1))
+    loose = F.get(elements, 1)
+    weather = F.transform(loose["weather"], lambda each: _with_texts(each, *_CONDITION.names))
+    return F.when(attempt["error"].isNull() & is_between_marks, _strict(loose, weather))
 
 
 def _typed(text: Column) -> Column:
-    return F.from_json(text, PAYLOAD, _STRICT)
+    def condition(element: Column) -> Column:
+        fields = (_text(F.try_variant_get(element, f"$.{name}", "variant")).alias(name) for name in _CONDITION.names)
+        return F.when(F.schema_of_variant(element).startswith("OBJECT"), F.struct(*fields))
+
+    # As the element of an array, the parse is done once however often it is used.
+    parsed = F.array(F.from_json(text, _UNUSUAL, _STRICT))
+    return F.get(F.transform(parsed, lambda loose: _strict(loose, F.transform(loose["weather"], condition))), 0)
+
+
+def _strict(loose: Column, weather: Column) -> Column:
+    named = _with_texts(loose, "name").withField("sys", _with_texts(loose["sys"], "country"))
+    return named.withField("weather", weather)
+
+
+def _with_texts(struct: Column, *names: str) -> Column:
+    return reduce(lambda changed, name: changed.withField(name, _text(struct[name])), names, struct)
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def _opens_with(body: Column, bracket: str) -> Column:

@@ -55,15 +55,19 @@ def _real(path: str) -> str:
     return f"if({is_number}, try_cast(doc ->> '$.{path}' AS DOUBLE), NULL)"
 
 
+def _text(path: str) -> str:
+    return f"if(json_type(doc, '$.{path}') = 'VARCHAR', doc ->> '$.{path}', NULL)"
+
+
 def typed(documents: str) -> str:
     """Rows with one JSON object `doc`, with the payload's fields added."""
-    return f"""(SELECT *, {_whole("id")} AS id, doc ->> '$.name' AS name, {_whole("dt")} AS dt,
+    return f"""(SELECT *, {_whole("id")} AS id, {_text("name")} AS name, {_whole("dt")} AS dt,
         struct_pack(lat := {_real("coord.lat")}, lon := {_real("coord.lon")}) AS coord,
-        struct_pack(country := doc ->> '$.sys.country') AS sys,
+        struct_pack(country := {_text("sys.country")}) AS sys,
         struct_pack("temp" := {_real("main.temp")}, feels_like := {_real("main.feels_like")},
                     humidity := {_whole("main.humidity")}, pressure := {_whole("main.pressure")}) AS main,
         struct_pack(speed := {_real("wind.speed")}, deg := {_whole("wind.deg")}) AS wind,
-        [struct_pack(main := doc ->> '$.weather[0].main', description := doc ->> '$.weather[0].description')] AS weather
+        [struct_pack(main := {_text("weather[0].main")}, description := {_text("weather[0].description")})] AS weather
         FROM {documents})"""
 
 

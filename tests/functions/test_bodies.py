@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from obslake.functions.bodies import is_well_formed
@@ -53,3 +54,24 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
     (parsed,) = dicts(parse_bodies(bodies(spark, [json.dumps(sent)])))
     assert parsed["main"] == {"temp": None, "feels_like": 3.0, "pressure": 990, "humidity": None}
     assert (parsed["is_corrupt"], parsed["name"], parsed["weather"]) == (False, "Żuraw", sent["weather"])
+
+
+@pytest.mark.parametrize("humidity", [50, 65.5], ids=["alone", "beside a mistyped number"])
+def test_a_text_field_takes_only_text(spark, humidity):
+    sent = [123, 1.5, False, {"a": 1}, ["x"], None, "123", "", '{"a": 1}']
+    measures = {"humidity": humidity}
+    texts = [
+        json.dumps(payload(name=x, sys={"country": x}, weather=[{"main": x, "description": x}], main=measures))
+        for x in sent
+    ]
+    fields = "name", "sys.country", "weather[0].main", "weather[0].description", "id"
+    found = [tuple(row) for row in parse_bodies(bodies(spark, texts)).selectExpr(*fields).collect()]
+    assert found == [(*[x if isinstance(x, str) else None] * 4, 1) for x in sent]
+
+
+def test_each_weather_element_is_read_on_its_own(spark):
+    fog = {"main": "Fog", "description": "fog"}
+    sent = [[fog, 5], [fog, [], "x", None], [json.dumps(fog), fog], fog, "Fog"]
+    found = dicts(parse_bodies(bodies(spark, [json.dumps(payload(weather=weather)) for weather in sent])))
+    assert [row["weather"] for row in found] == [[fog, None], [fog, None, None, None], [None, fog], None, None]
+    assert all(row["name"] == "Town 1" for row in found)
