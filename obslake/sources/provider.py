@@ -4,14 +4,13 @@ import http.client
 import math
 import random
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,17 +21,19 @@ from obslake.functions.bodies import is_well_formed
 from obslake.functions.instants import now
 from obslake.operators.picking import top_per_key
 from obslake.schemas import ANSWER, FETCH_KEY, record
+from obslake.sources.connections import Connections, Response
 
 # The fetch policy. An attempt that gets no answer at all is transient too.
 MAX_ATTEMPTS = 3
 TIMEOUT_SECONDS = 10
 BACKOFF_SECONDS = 2
+# A provider that asks for a longer pause than this is not asked again before the next run.
+MAX_WAIT_SECONDS = 300
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 
 # What sample configuration files hold in place of a key.
 PLACEHOLDER_KEY = "your_actual_api_key_here"
 
-_MAX_RETRY_AFTER_SECONDS = 60
 _ARROW_ANSWER = pa.schema(
     {"attempts": pa.int32(), "fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "body": pa.string()}
 )
@@ -42,11 +43,12 @@ def _is_transient() -> Column:
     return F.isnull("http_status") | F.col("http_status").isin(*TRANSIENT_STATUSES)
 
 
-def _with_outcome(answers: DataFrame) -> DataFrame:
+def _with_outcome(answers: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Add `outcome`: 'ok' or the kind of error. It is never a message, since messages can quote the key."""
     status = F.col("http_status")
     outcome = (
         F.when(status.isNull(), "no_answer")
+        .when(_is_transient() & (F.col("attempts") < max_attempts), "deferred")
         .when(_is_transient(), "retries_exhausted")
         .when(status == 404, "not_found")
         .when(status >= 400, "http_error")
@@ -83,28 +85,12 @@ class RecordedProvider:
         return answered.fillna({"attempts": MAX_ATTEMPTS, "outcome": "no_answer"})
 
 
-class Response(NamedTuple):
-    status: int | None
-    body: str | None
-    retry_after: float = 0
-
-
-def http_get(url: str, timeout: float) -> Response:
-    """One GET request. An error status is an answer like any other."""
-    try:
-        response = urllib.request.urlopen(url, timeout=timeout)
-    except urllib.error.HTTPError as refusal:
-        response = refusal
-    with response:
-        wait = response.headers.get("Retry-After", "")
-        return Response(response.status, response.read().decode(errors="replace"), int(wait) if wait.isdecimal() else 0)
-
-
 @dataclass(frozen=True)
 class LiveProvider:
     """Asks the provider over HTTP from the executors, at most `tasks` times `threads` requests at once.
 
     `requests_per_second` holds the whole cluster's average rate, retries included, below the provider's limit.
+    Each thread keeps its connection open, unless another `transport` is given.
 
     The key travels only inside the task's function. It is in no column and no plan, and error messages are
     discarded because they can quote the URL. Every action on the result sends the requests again, so store it first.
@@ -117,7 +103,7 @@ class LiveProvider:
     tasks: int | None = None
     threads: int = 4
     requests_per_second: float | None = None
-    transport: Callable[[str, float], Response] = http_get
+    transport: Callable[[str, float], Response] | None = None
 
     @property
     def key_state(self) -> str | None:
@@ -133,10 +119,14 @@ class LiveProvider:
         # More tasks than the rate can keep busy would only lengthen each one's pauses.
         tasks = self.tasks or math.ceil(min(cores, self.requests_per_second or cores))
         spread = planned.repartition(tasks, *planned.columns)
-        return _with_outcome(spread.mapInArrow(replace(self, tasks=tasks)._ask_all, record(planned.schema, ANSWER)))
+        answers = spread.mapInArrow(replace(self, tasks=tasks)._ask_all, record(planned.schema, ANSWER))
+        return _with_outcome(answers, self.max_attempts)
 
     def ask(self, location_name: str) -> dict[str, int | str | datetime | None]:
-        """Fetch one location, waiting longer after each transient failure."""
+        """Fetch one location, waiting longer after each transient failure, and never less than the provider asks."""
+        if self.transport is None:
+            with closing(Connections()) as connections:
+                return replace(self, transport=connections.get).ask(location_name)
         query = urllib.parse.urlencode({"q": location_name, "appid": self.api_key, "units": "metric"})
         for attempt in range(1, self.max_attempts + 1):
             self._pace()
@@ -144,10 +134,10 @@ class LiveProvider:
                 response = self.transport(f"{self.url}?{query}", TIMEOUT_SECONDS)
             except (OSError, ValueError, http.client.HTTPException):
                 response = Response(None, None)
-            if attempt == self.max_attempts or response.status not in (None, *TRANSIENT_STATUSES):
+            is_final = response.status not in (None, *TRANSIENT_STATUSES)
+            if is_final or attempt == self.max_attempts or response.retry_after > MAX_WAIT_SECONDS:
                 break
-            backoff = self.backoff_seconds * 2 ** (attempt - 1)
-            time.sleep(max(backoff, min(response.retry_after, _MAX_RETRY_AFTER_SECONDS)))
+            time.sleep(max(self.backoff_seconds * 2 ** (attempt - 1), response.retry_after))
         return {"attempts": attempt, "fetched_at": now(), "http_status": response.status, "body": response.body}
 
     def _pace(self) -> None:
@@ -157,8 +147,9 @@ class LiveProvider:
             time.sleep(random.uniform(0, 2 * mean_pause))
 
     def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(self.threads) as pool:
+        with closing(Connections()) as connections, ThreadPoolExecutor(self.threads) as pool:
+            ask = replace(self, transport=self.transport or connections.get).ask
             for batch in batches:
-                answers = list(pool.map(self.ask, batch["location_name"].to_pylist()))
+                answers = list(pool.map(ask, batch["location_name"].to_pylist()))
                 added = pa.RecordBatch.from_pylist(answers, _ARROW_ANSWER)
                 yield pa.record_batch(batch.columns + added.columns, batch.schema.names + added.schema.names)

@@ -1,14 +1,12 @@
 """The live provider without a network. The key, the address and all answers are made up for the tests."""
 
-import io
-import urllib.error
 from dataclasses import replace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from obslake.errors import MissingKey
-from obslake.sources.provider import PLACEHOLDER_KEY, LiveProvider, Response, http_get
+from obslake.sources.provider import PLACEHOLDER_KEY, LiveProvider, Response
 from tests.inspection import plan_of
 from tests.samples import frame, tuples
 
@@ -50,7 +48,8 @@ def test_a_request_asks_for_metric_units_and_has_a_timeout():
         ([Response(429, ""), Response(503, ""), Response(200, "{}")], 200, [2, 4]),
         ([TimeoutError(), Response(401, "")], 401, [2]),
         ([Response(500, ""), Response(502, ""), ConnectionResetError()], None, [2, 4]),
-        ([Response(429, "", retry_after=7), Response(429, "", retry_after=9_999), Response(504, "")], 504, [7, 60]),
+        ([Response(429, "", retry_after=7), Response(429, "", retry_after=300), Response(504, "")], 504, [7, 300]),
+        ([Response(429, "", retry_after=301)], 429, []),
     ],
 )
 def test_only_transient_failures_are_retried(waits, answers, last_status, expected_waits):
@@ -76,7 +75,7 @@ def test_failures_become_rows_that_do_not_reveal_the_key(spark):
         status, body = parse_qs(urlsplit(url).query)["q"][0].split()
         if status == "none":
             raise OSError(f"cannot reach {url}")
-        return Response(int(status), body)
+        return Response(int(status), body, retry_after=9_999 if status == "429" else 0)
 
     provider = LiveProvider(URL, KEY, backoff_seconds=0, tasks=2, transport=transport)
     expected = [
@@ -84,17 +83,10 @@ def test_failures_become_rows_that_do_not_reveal_the_key(spark):
         ("200 {}", 1, "ok"),
         ("401 {}", 1, "http_error"),
         ("404 {}", 1, "not_found"),
+        ("429 {}", 1, "deferred"),
         ("503 {}", 3, "retries_exhausted"),
         ("none {}", 3, "no_answer"),
     ]
     fetched = provider.fetch(frame(spark, [row[:1] for row in expected], "location_name string"))
     assert tuples(fetched, "location_name", "attempts", "outcome") == expected
     assert KEY not in f"{provider!r} {plan_of(fetched)} {fetched.collect()}"
-
-
-def test_an_http_error_is_returned_as_an_answer(monkeypatch):
-    def refuse(url: str, timeout: float):
-        raise urllib.error.HTTPError(url, 429, "Too Many Requests", {"Retry-After": "5"}, io.BytesIO(b"slow down"))
-
-    monkeypatch.setattr("urllib.request.urlopen", refuse)
-    assert http_get(URL, 10) == Response(429, "slow down", retry_after=5)
