@@ -4,14 +4,15 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from obslake.functions.bodies import is_well_formed
 from obslake.schemas import PAYLOAD
 
 _JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", int: "integer", float: "float"}
-_SHAPE = "array<struct<path: string, json_type: string>>"
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 
 
 def schema_paths(kind: DataType = PAYLOAD, path: str = "") -> list[str]:
@@ -22,41 +23,42 @@ def schema_paths(kind: DataType = PAYLOAD, path: str = "") -> list[str]:
     return schema_paths(kind.elementType, f"{path}[]") if isinstance(kind, ArrayType) else [path]
 
 
+def skeleton(body: Column) -> Column:
+    """Well-formed JSON with its keys and types but not its values: every text is "" and every run of digits 0.
+
+    So 12, 1.5 and 1e3 become 0, 0.0 and 0e0. Any other body gives null.
+    """
+    bare = F.regexp_replace(body, rf'("{_IN_QUOTES}"(?=\s*+:))|("){_IN_QUOTES}(")|\s++', "$1$2$3")
+    zeroed = F.regexp_replace(bare, rf'\G(?<before>(?:[^"\d-]++|"{_IN_QUOTES}")*+)-?\d++', "${before}0")
+    return F.when(is_well_formed(body), zeroed)
+
+
 def fields_sent(documents: DataFrame) -> DataFrame:
     """Per path and JSON type: in how many documents it came, first and last when, and whether the schema reads it.
 
-    Spark has no function that walks JSON of unknown depth, so Python reduces each body to its shape. There are few
-    shapes, and they are counted before they are taken apart.
+    Bodies are reduced to their skeletons and counted in the JVM. Spark has no function that walks JSON of unknown
+    depth, so Python takes apart the few distinct skeletons.
     """
 
-    @F.arrow_udf("string")
-    def shape_of(bodies: pa.Array) -> pa.Array:
-        shapes = [frozenset(_scalars(body)) for body in bodies.to_pylist()]
-        texts = {shape: json.dumps([{"path": p, "json_type": t} for p, t in sorted(shape)]) for shape in set(shapes)}
-        return pa.array([texts[shape] for shape in shapes], pa.string())
+    @F.arrow_udf("array<struct<path: string, json_type: string>>")
+    def fields_of(skeletons: pa.Array) -> pa.Array:
+        fields = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string()}))
+        return pa.array([sorted(set(_scalars(text))) for text in skeletons.to_pylist()], fields)
 
     first, last = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     return (
         documents.selectExpr("body", "fetched_at AS first_seen", "fetched_at AS last_seen")
-        .withColumn("shape", shape_of("body"))
-        .groupBy("shape")
+        .groupBy(skeleton(F.col("body")).alias("skeleton"))
         .agg(F.count("*").alias("documents"), first, last)
-        .select("*", F.inline(F.from_json("shape", _SHAPE)))
+        .select("*", F.inline(fields_of("skeleton")))
         .groupBy("path", "json_type", F.col("path").isin(schema_paths()).alias("in_schema"))
         .agg(F.sum("documents").alias("documents"), first, last)
     )
 
 
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _scalars(body: str | None) -> Iterator[tuple[str, str]]:
     """(path, JSON type) of every scalar in an object or an array of objects; nothing for any other body."""
-    try:
-        parsed = json.loads(body or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return
+    parsed = json.loads(body or "null")
     objects = parsed if isinstance(parsed, list) else [parsed]
     if not all(isinstance(each, dict) for each in objects):
         return
@@ -68,4 +70,5 @@ def _scalars(body: str | None) -> Iterator[tuple[str, str]]:
         elif isinstance(value, list):
             waiting.extend((f"{path}[]", inner) for inner in value)
         else:
-            yield path, _JSON_TYPES[type(value)]
+            # An escape in a key may be half a character, which no text column can hold.
+            yield path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]
