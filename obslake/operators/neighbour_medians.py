@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obslake.functions.instants import HOURS_PER_DAY
 from obslake.operators.joins import lookup_join
 from obslake.operators.numbering import number_computed_rows
-from obslake.operators.tiles import Reach, compare_blocks, split_sources, split_targets
+from obslake.operators.tiles import Cell, Reach, compare_blocks, split_sources, split_targets
 from obslake.schemas import BIGINT, DOUBLE, record
 from obslake.sources.scratch import materialize
 
@@ -32,13 +32,18 @@ def _in_one_pass(tiled: DataFrame, hourly: DataFrame, reach: Reach) -> DataFrame
         own, has_own = _hour_grid(targets)
         values, has_value = _hour_grid(sources)
         counts, middle = np.zeros(own.shape, np.int64), np.zeros(own.shape)
-        for step, near, chords in reach.steps(targets, sources):
-            is_neighbour = _are_neighbours(targets, sources, step, near, chords)
-            counts[step] = count = is_neighbour.astype(np.int64) @ has_value[near]
-            # Absent values are NaN, so they sort behind the `count` values that matter.
-            ordered = np.sort(np.where(is_neighbour[:, None, :], values[near].T, np.nan), axis=2)
-            middles = np.stack([np.maximum(count - 1, 0) // 2, count // 2], axis=2)
-            middle[step] = np.take_along_axis(ordered, middles, axis=2).mean(axis=2)
+        for cell in reach.cells(targets, sources):
+            is_neighbour, rim, certain = _on_rim(targets, sources, cell), cell.rim, has_value[cell.inner].sum(axis=0)
+            counts[cell.targets] = count = certain + is_neighbour.astype(np.int64) @ has_value[rim]
+            # The rim can move a median only so far, so most inner values lie below or above it for the whole cell.
+            below = np.maximum((certain - 1 - len(rim)) // 2, 0)
+            places = below + np.arange(min(len(rim) + 3, len(cell.inner)))[:, None]
+            central = np.take_along_axis(np.sort(values[cell.inner], axis=0), places.clip(max=len(cell.inner) - 1), 0)
+            # Absent values are NaN, so they sort behind the values that matter.
+            shared = np.broadcast_to(central.T, (len(count), *central.T.shape))
+            ordered = np.sort(np.dstack([shared, np.where(is_neighbour[:, None, :], values[rim].T, np.nan)]))
+            middles = np.stack([np.maximum(count - 1, 0) // 2 - below, count // 2 - below], axis=2)
+            middle[cell.targets] = np.take_along_axis(ordered, middles, axis=2).mean(axis=2)
         point, hour = np.nonzero(has_own & (counts > 0))
         return pa.table(
             {
@@ -73,10 +78,15 @@ def _in_two_passes(tiled: DataFrame, hourly: DataFrame, reach: Reach) -> DataFra
         def answer(asking: pa.Table, offering: pa.Table) -> pa.Table:
             offering = offering.sort_by("value")
             counts, found = np.zeros(len(asking), np.int64), np.zeros(len(asking))
-            for step, near, chords in reach.steps(asking, offering):
-                reached = _are_neighbours(asking, offering, step, near, chords).cumsum(axis=1)
-                at_rank = np.argmax(reached >= asking["rank"].to_numpy()[step, None], axis=1)
-                counts[step], found[step] = reached[:, -1], offering["value"].to_numpy()[near[at_rank]]
+            values, ranks = offering["value"].to_numpy(), asking["rank"].to_numpy()
+            for cell in reach.cells(asking, offering):
+                is_neighbour, rank = _on_rim(asking, offering, cell), ranks[cell.targets]
+                # The neighbour at a rank is the later of the last rim and the last inner source up to that rank.
+                rim_ranks = is_neighbour.cumsum(axis=1) + np.searchsorted(cell.inner, cell.rim)
+                is_early = is_neighbour & (rim_ranks <= rank[:, None])
+                last_inner = np.append(0, cell.inner).take(rank - is_early.sum(axis=1), mode="clip")
+                counts[cell.targets] = len(cell.inner) + is_neighbour.sum(axis=1)
+                found[cell.targets] = values[np.maximum(last_inner, (is_early * cell.rim).max(axis=1, initial=0))]
             return asking.append_column("in_block", [counts]).append_column("found", [found])
 
         blocks = split_targets(questions.unionByName(sources, allowMissingColumns=True))
@@ -98,11 +108,10 @@ def _in_two_passes(tiled: DataFrame, hourly: DataFrame, reach: Reach) -> DataFra
     return ask(middles).groupBy("id", "hour", "value", "neighbours").agg(F.avg("found").alias("median"))
 
 
-def _are_neighbours(
-    targets: pa.Table, sources: pa.Table, step: slice, near: np.ndarray, chords: np.ndarray
-) -> np.ndarray:
-    """Which pairs of a step are in reach. A point is not its own neighbour."""
-    return np.isfinite(chords) & (targets["id"].to_numpy()[step, None] != sources["id"].to_numpy()[near])
+def _on_rim(targets: pa.Table, sources: pa.Table, cell: Cell) -> np.ndarray:
+    """Which sources of a cell's rim are neighbours of which of its targets. A point is not its own neighbour."""
+    is_other = targets["id"].to_numpy()[cell.targets, None] != sources["id"].to_numpy()[cell.rim]
+    return np.isfinite(cell.chords) & is_other
 
 
 def _hour_grid(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -1,27 +1,55 @@
 """The nearest place in reach, and clusters of places in reach of one another."""
 
+import math
+from dataclasses import replace
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import HOURS_PER_DAY
-from obslake.operators.components import label_in_memory
+from obslake.functions.numbers import bit
+from obslake.operators.components import component_labels, label_in_memory
+from obslake.operators.joins import lookup_join
 from obslake.operators.picking import first_per_key
-from obslake.operators.tiles import AXES, EARTH_RADIUS_KM, Reach, compare_blocks, split_sources, split_targets
+from obslake.operators.tiles import AXES, EARTH_RADIUS_KM, Reach, compare_blocks, cube_of, split_sources, split_targets
+from obslake.sources.scratch import materialize
 
+# A search for the nearest point widens by this factor, from no less than this radius.
+_WIDENING, _LEAST_RADIUS_KM = 4, 0.05
+# Where points crowd, one stands for all in a cube of this side.
+_CUBE_SIDE_IN_RADII = 1 / 8
 # Distances that agree to this many decimals of a kilometre differ only by floating-point noise, and count as a tie.
 _TIE_DECIMALS = 9
 
 
 def nearest_within(targets: DataFrame, sources: DataFrame, reach: Reach) -> DataFrame:
-    """(id, nearest_id, distance_km) for each target point with a source point in reach. Ties go to the lower id."""
+    """(id, nearest_id, distance_km) for each target point with a source point in reach. Ties go to the lower id.
+
+    Where sources crowd, the search begins with a radius so small that its tiles do not, and widens only for the
+    targets that have found nothing. Both tables should be stored.
+    """
+    radii, crowding = [reach.radius_km], reach.crowding(sources)
+    while crowding > 1 and radii[0] / _WIDENING >= _LEAST_RADIUS_KM:
+        radii, crowding = [radii[0] / _WIDENING, *radii], crowding / _WIDENING**2
+
+    found = []
+    for radius in radii[:-1]:
+        # On the very edge of this reach, a source just outside might tie.
+        near = _nearest_in_tiles(targets, sources, replace(reach, radius_km=radius))
+        found.append(materialize(near.where(F.col("distance_km") < 0.999 * radius)))
+        targets = materialize(targets.join(found[-1], "id", "left_anti"))
+    return reduce(DataFrame.union, found, _nearest_in_tiles(targets, sources, reach))
 
+
+def _nearest_in_tiles(targets: DataFrame, sources: DataFrame, reach: Reach) -> DataFrame:
     def nearest(asking: pa.Table, offering: pa.Table) -> pa.Table:
         found, shortest = np.zeros(len(asking), np.int64), np.full(len(asking), np.inf)
-        for step, near, chords in reach.steps(asking, offering):
-            shortest[step] = chords.min(axis=1)
-            found[step] = near[np.argmax(chords <= shortest[step, None] + 10**-_TIE_DECIMALS, axis=1)]
+        for cell, _, rim, chords in reach.cells(asking, offering, nearest_only=True):
+            shortest[cell] = chords.min(axis=1)
+            found[cell] = rim[np.argmax(chords <= shortest[cell, None] + 10**-_TIE_DECIMALS, axis=1)]
         hits = np.flatnonzero(np.isfinite(shortest))
         return pa.table(
             {
@@ -41,10 +69,55 @@ def hourly_clusters(points: DataFrame, active: DataFrame, reach: Reach) -> DataF
     """(hour, id, cluster): points that are active in the same hour and linked by steps within reach.
 
     `active` has per id and day a bit mask `hours`, so that a day's hours share one distance calculation. A cluster
-    is what one group of blocks sees, named by its least id. Near a tile's edge or in a crowded tile a point is
-    reported in several clusters, which thereby belong together.
+    is named by one of its points. A point may be reported in several clusters, which thereby belong together.
+
+    Where points crowd, those in one small cube are linked without measuring, and only one *leader* per cube and hour is
+    compared. That can miss a link only between cubes whose leaders are nearly in reach yet ended up unconnected, so
+    only the points of such cubes are then compared in full.
     """
+    if reach.crowding(points) <= 1:
+        return _clusters_in_tiles(points, active, reach)
+
+    side = _CUBE_SIDE_IN_RADII * reach.radius_km
+    slots = F.filter(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), lambda slot: F.getbit("hours", slot) == 1)
+    members = active.join(points, "id").select("id", "day", cube_of(side).alias("cube"), F.explode(slots).alias("slot"))
+    members = materialize(members.selectExpr("id", "cube", f"day * {HOURS_PER_DAY} + slot AS hour"))
+    leaders = materialize(members.groupBy("hour", "cube").agg(F.min("id").alias("id")))
+    in_cubes = lookup_join(members, leaders.withColumnRenamed("id", "cluster"), ["hour", "cube"], spread_by=["id"])
+
+    rough = materialize(_clusters_in_tiles(*_restricted(points, leaders), reach))
+    labels = component_labels(rough.toDF("hour", "node", "other"), ["hour"]).toDF("hour", "id", "label")
+    labelled = leaders.join(labels, ["hour", "id"], "left").withColumn("label", F.coalesce("label", "id"))
+    border = _bordering(points, labelled, replace(reach, radius_km=reach.radius_km + 2.01 * math.sqrt(3) * side))
+    doubtful = lookup_join(members, border, ["hour", "cube"], spread_by=["id"])
+    exact = _clusters_in_tiles(*_restricted(points, doubtful), reach)
+    return rough.union(exact).union(in_cubes.select(*rough.columns))
+
+
+def _restricted(points: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points of some (id, hour) rows, and those hours as a mask per id and day."""
+    day, slot = F.floor(F.col("hour") / HOURS_PER_DAY).alias("day"), F.pmod("hour", F.lit(HOURS_PER_DAY)).cast("int")
+    active = materialize(members.groupBy("id", day).agg(F.bit_or(bit(slot)).alias("hours")))
+    return materialize(points.join(active, "id", "left_semi")), active
+
+
+def _bordering(points: DataFrame, leaders: DataFrame, reach: Reach) -> DataFrame:
+    """(hour, cube) of the leaders that have one with another label in reach."""
+
+    def borders(asking: pa.Table, offering: pa.Table) -> pa.Table:
+        own, theirs, is_border = asking["label"].to_numpy(), offering["label"].to_numpy(), np.zeros(len(asking), bool)
+        for cell, inner, rim, chords in reach.cells(asking, offering):
+            on_rim = np.isfinite(chords) & (own[cell, None] != theirs[rim])
+            is_border[cell] = on_rim.any(axis=1) | (own[cell, None] != np.unique(theirs[inner])).any(axis=1)
+        return asking.select(["hour", "cube"]).filter(is_border)
+
+    leaders = materialize(leaders)
+    located = materialize(points.join(leaders, "id", "left_semi"))
+    blocks = split_sources(split_targets(reach.tile(located, located).join(leaders, "id")))
+    return compare_blocks(blocks, borders, "hour bigint, cube bigint", by=["hour"]).distinct()
+
 
+def _clusters_in_tiles(points: DataFrame, active: DataFrame, reach: Reach) -> DataFrame:
     def clusters(asking: pa.Table, offering: pa.Table) -> pa.Table:
         both = pa.concat_tables([asking, offering])
         ids, first_row, place = np.unique(both["id"].to_numpy(), return_index=True, return_inverse=True)
@@ -53,9 +126,9 @@ def hourly_clusters(points: DataFrame, active: DataFrame, reach: Reach) -> DataF
 
         # One graph node per place and hour.
         root = np.arange(is_active.size).reshape(is_active.shape)
-        for step, near, chords in reach.steps(asking, offering):
-            left, right = np.nonzero(np.isfinite(chords))
-            left, right = target_places[step][left], source_places[near[right]]
+        for cell, inner, rim, chords in reach.cells(asking, offering):
+            left, right = np.nonzero(np.hstack([np.ones((len(cell), len(inner)), bool), np.isfinite(chords)]))
+            left, right = target_places[cell[left]], source_places[np.append(inner, rim)[right]]
             link, hour = np.nonzero(is_active[left] & is_active[right])
             root = label_in_memory(root.size, root[left[link], hour], root[right[link], hour])[root]
 

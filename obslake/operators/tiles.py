@@ -4,16 +4,18 @@ Places become points in space, which has no date line and no poles, and space is
 a point that asks about its surroundings, and belongs to one tile. A *source* is a point that may be found, and is
 copied to every tile that it may be in reach of. In a crowded tile both are dealt into blocks, and each block of
 targets meets each block of sources in a group of its own. So a group's size is bounded however the places lie.
+Within a group, targets are halved into ever smaller cells, and only sources on the rim of a cell's reach are measured.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +26,11 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 _TILE_SIDE_IN_RADII = 6
-_PAIRS_PER_STEP = 100_000
+# Targets in one cube of this side stay in one block, so that the cells of a crowded tile are small.
+_PATCH_SIDE_IN_RADII = 1 / 4
+_PAIRS_PER_CELL = 10_000
+# Covers the rounding of distances, in kilometres.
+_SLACK = 1e-6
 
 
 def to_points(places: DataFrame, place_id: str) -> DataFrame:
@@ -38,6 +44,24 @@ def to_points(places: DataFrame, place_id: str) -> DataFrame:
     )
 
 
+class Cell(NamedTuple):
+    """Places of some targets, of the sources in reach of them all, and of those that may be in reach of some.
+
+    `chords` are the straight distances, through the Earth, from targets to `rim`; infinite where out of reach.
+    """
+
+    targets: np.ndarray
+    inner: np.ndarray
+    rim: np.ndarray
+    chords: np.ndarray
+
+
+def cube_of(side_km: float) -> Column:
+    """The number of the cube of this side that a point lies in."""
+    x, y, z = (F.floor(F.col(axis) / side_km) for axis in AXES)
+    return F.shiftleft(x, 42) + F.shiftleft(y, 21) + z
+
+
 @dataclass(frozen=True)
 class Reach:
     """A great-circle distance, and about how many points of each side one group may hold."""
@@ -55,36 +79,61 @@ class Reach:
         for axis in AXES:
             reached = f"sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))"
             sources = sources.selectExpr("*", f"explode({reached}) AS tile_{axis}")
-        targets = targets.selectExpr("*", *(f"floor({axis} / {side}) AS tile_{axis}" for axis in AXES))
+        sources = sources.selectExpr("id", *AXES, "(tile_x << 42) + (tile_y << 21) + tile_z", "false", "0L")
 
-        point = ["id", *AXES, "shiftleft(tile_x, 42) + shiftleft(tile_y, 21) + tile_z AS tile"]
-        both = targets.selectExpr(*point, "true AS is_target").union(sources.selectExpr(*point, "false"))
+        # A patch is dealt out in as many lots as keep each to a quarter of a block.
+        targets = targets.withColumn("patch", cube_of(_PATCH_SIDE_IN_RADII * radius))
+        lots = targets.groupBy("patch").agg(F.ceil(4 * F.count("*") / self.targets_per_block).alias("lots"))
+        targets = lookup_join(targets, lots.where("lots > 1"), ["patch"], spread_by=["id"], how="left")
+        lot = F.hash("patch") + F.pmod(F.xxhash64("id"), F.coalesce("lots", F.lit(1)))
+        own = cube_of(side).alias("tile"), F.lit(True).alias("is_target"), lot.alias("lot")
+
+        both = targets.select("id", *AXES, *own).union(sources)
         sizes = both.groupBy("tile").agg(
             F.ceil(F.count_if("is_target") / self.targets_per_block).alias("target_blocks"),
             F.ceil(F.count_if(~F.col("is_target")) / self.sources_per_block).alias("source_blocks"),
         )
         return lookup_join(both, sizes.where("target_blocks > 0 AND source_blocks > 0"), ["tile"], spread_by=["id"])
 
-    def steps(self, targets: pa.Table, sources: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Inside a task, a few targets at a time: their slice, the sources in reach of any, and the chords to these.
+    def crowding(self, points: DataFrame) -> float:
+        """How many blocks of targets the fullest tile of these points would fill."""
+        counts = points.groupBy(cube_of(_TILE_SIDE_IN_RADII * self.radius_km)).count()
+        return (counts.agg(F.max("count")).first()[0] or 0) / self.targets_per_block
+
+    def cells(self, targets: pa.Table, sources: pa.Table, *, nearest_only: bool = False) -> Iterator[Cell]:
+        """Inside a task, the cells of the targets that may have a source in reach. Sources stay in their order.
 
-        A chord is the straight distance through the Earth. It is infinite where the source is out of reach.
+        A source with the id of one of the cell's targets counts as rim. With `nearest_only`, the rim is all that may be
+        nearest to some target, and nothing is inner.
         """
-        longest_chord = 2 * EARTH_RADIUS_KM * math.sin(self.radius_km / (2 * EARTH_RADIUS_KM))
-        axes = [(targets[axis].to_numpy(), sources[axis].to_numpy()) for axis in AXES]
-        stride = max(1, _PAIRS_PER_STEP // max(1, len(sources)))
-        for start in range(0, len(targets), stride):
-            step = slice(start, start + stride)
-            chords = np.sqrt(sum((here[step, None] - there) ** 2 for here, there in axes))
-            in_reach = chords <= longest_chord
-            near = np.flatnonzero(in_reach.any(axis=0))
-            if near.size:
-                yield step, near, np.where(in_reach[:, near], chords[:, near], np.inf)
+        longest = 2 * EARTH_RADIUS_KM * math.sin(self.radius_km / (2 * EARTH_RADIUS_KM))
+        here, there = (np.stack([side[axis].to_numpy() for axis in AXES]) for side in (targets, sources))
+        target_ids, source_ids = targets["id"].to_numpy(), sources["id"].to_numpy()
+        pending = [(np.arange(len(targets)), np.arange(0), np.arange(len(sources)))] if len(targets) else []
+        while pending:
+            cell, inner, rim = pending.pop()
+            low, high = here[:, cell].min(axis=1), here[:, cell].max(axis=1)
+            spread = np.linalg.norm(high - low) / 2 + _SLACK
+            from_centre = np.linalg.norm(there[:, rim] - (low + high)[:, None] / 2, axis=0)
+            if nearest_only:
+                rim = rim[from_centre - spread <= min(longest, from_centre.min(initial=np.inf) + spread)]
+            else:
+                is_inner = from_centre + spread <= longest
+                inner, rim = np.append(inner, rim[is_inner]), rim[~is_inner & (from_centre - spread <= longest)]
+
+            if len(cell) > 1 and len(cell) * (len(rim) + len(cell)) > _PAIRS_PER_CELL:
+                halves = np.array_split(cell[np.argsort(here[np.argmax(high - low), cell])], 2)
+                pending += [(half, inner, rim) for half in halves]
+            elif len(inner) or len(rim):
+                is_own = np.isin(source_ids[inner], target_ids[cell])
+                inner, rim = np.sort(inner[~is_own]), np.sort(np.append(rim, inner[is_own]))
+                chords = np.linalg.norm(here[:, cell, None] - there[:, None, rim], axis=0)
+                yield Cell(cell, inner, rim, np.where(chords <= longest, chords, np.inf))
 
 
 def split_targets(tiled: DataFrame) -> DataFrame:
     """Add `target_block`: a target goes to one of its tile's, a source to all."""
-    blocks = "if(is_target, array(pmod(xxhash64(id), target_blocks)), sequence(0, target_blocks - 1))"
+    blocks = "if(is_target, array(pmod(lot, target_blocks)), sequence(0, target_blocks - 1))"
     return tiled.selectExpr("*", f"explode({blocks}) AS target_block")
 
 

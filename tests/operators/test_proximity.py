@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from obslake.operators import tiles
 from obslake.operators.neighbour_medians import hourly_neighbour_medians
 from obslake.operators.proximity import hourly_clusters, nearest_within
 from obslake.operators.tiles import Reach, split_sources, split_targets, to_points
@@ -29,6 +30,11 @@ def scattered_places(seed: int) -> dict[int, tuple[float, float]]:
     return dict(zip(rng.sample(range(-30, 300), len(spots)), spots))
 
 
+@pytest.fixture(autouse=True, params=[10_000, 12], ids=["large cells", "small cells"])
+def cell_size(request, monkeypatch):
+    monkeypatch.setattr(tiles, "_PAIRS_PER_CELL", request.param)
+
+
 def points(spark, places):
     rows = [(place, *spot) for place, spot in places.items()]
     return to_points(frame(spark, rows, "place bigint, latitude double, longitude double"), "place")
@@ -98,3 +104,19 @@ def test_no_group_grows_with_a_crowd(spark):
     blocks = split_sources(split_targets(Reach(RADIUS_KM, 100, 200).tile(crowd, crowd)))
     sizes = blocks.groupBy("tile", "target_block", "source_block").count()
     assert sizes.agg(F.max("count")).first()[0] < 400
+
+
+def test_crowds_are_joined_by_a_link_that_their_leaders_lack(spark):
+    places = {1: (0.01, 0.005), 2: (0.01, 0.5), 3: (0.01, 0.05), 4: (0.01, 0.46), 5: (0.01, 1.0)}
+    assert distance_km(places[1], places[2]) > RADIUS_KM > distance_km(places[3], places[4])
+    active = frame(spark, [(place, 0, 1) for place in places], "id bigint, day bigint, hours int")
+    found = tuples(hourly_clusters(points(spark, places), active, Reach(RADIUS_KM, 2)), "id", "cluster")
+    assert components(found) == {frozenset([1, 2, 3, 4]), frozenset([5])}
+
+
+def test_in_a_crowd_distances_are_computed_only_near_the_rim(spark):
+    crowd = spark.range(8_000).selectExpr("id", "rand(1) AS latitude", "rand(2) AS longitude")
+    table = to_points(crowd, "id").toArrow()
+    cells = list(Reach(RADIUS_KM).cells(table, table))
+    measured = sum(cell.chords.size for cell in cells)
+    assert measured < sum(len(cell.targets) * len(cell.inner) for cell in cells) / 3
