@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,23 @@ _ESSENTIAL = [
 _HISTORY = ["reading_timestamp", "temp_celsius", "humidity_pct", "weather_description"]
 
 
+class Outcome(NamedTuple):
+    status: int
+    message: str | None
+
+
+OUTCOMES = {
+    "name_too_long": Outcome(422, f"A name may have at most {MAX_QUERY_LENGTH} characters."),
+    "blank_name": Outcome(422, "Enter the name of a place."),
+    "no_key": Outcome(503, "Live search is not set up yet."),
+    "no_answer": Outcome(502, "The weather provider did not answer."),
+    "not_found": Outcome(404, "The weather provider knows no place of that name."),
+    "http_error": Outcome(502, "The weather provider refused the request."),
+    "bad_body": Outcome(502, "The weather provider sent an incomplete answer."),
+    "ok": Outcome(200, None),
+}
+
+
 def _is_acceptable() -> Column:
     return ~is_blank("query_text") & (F.length("query_text") <= MAX_QUERY_LENGTH)
 
@@ -58,26 +76,48 @@ def ask_provider(requests: DataFrame, provider: LiveProvider) -> DataFrame:
 
 
 def judge_each(searches: DataFrame) -> DataFrame:
-    """Each row with its `status` and, if that is 200, the reading columns of its payload, unvalidated.
+    """Each row with its `status`, the `reason` for it and, if that is 'ok', its payload's reading columns, unvalidated.
 
-    422 is a bad request, 503 a missing key, 404 an unknown place, and 502 any other failure of the provider.
+    `provider_status` is set for an 'http_error', and `unknown_name` for a place that was 'not_found'.
     """
-    http_status, body = F.col("http_status"), F.col("body")
-    refusal = F.when(~_is_acceptable(), 422).when(~has_usable_key(), 503).when(http_status == 404, 404)
+    http_status, body, reason = F.col("http_status"), F.col("body"), F.col("reason")
+    refusal = (
+        F.when(F.length("query_text") > MAX_QUERY_LENGTH, "name_too_long")
+        .when(is_blank("query_text"), "blank_name")
+        .when(~has_usable_key(), "no_key")
+        .when(http_status.isNull(), "no_answer")
+        .when(http_status == 404, "not_found")
+        .when(http_status >= 400, "http_error")
+    )
+    details = {
+        "provider_status": F.when(reason == "http_error", http_status),
+        "unknown_name": F.when(reason == "not_found", strip("query_text")),
+    }
+    request = ["request_id", "requested_at", *details]
     payloads = (
-        searches.withColumn("refusal", refusal)
-        .withColumn("body", F.when(F.isnull("refusal") & (http_status < 400), body))
+        searches.withColumn("reason", refusal)
+        .withColumns(details | {"body": F.when(reason.isNull(), body)})
         .withColumn("attempt", first_attempt(body))
         # A generator, because Spark would copy a plain parse into every later filter on one of the fields.
-        .select("request_id", "requested_at", "refusal", F.inline(F.array(sole_payload(body, F.col("attempt")))))
+        .select(*request, "reason", F.inline(F.array(sole_payload(body, F.col("attempt")))))
     )
     flat = flatten(payloads.withColumn("has_weather", F.get("weather", 0).isNotNull()))
 
     is_complete = F.expr(" AND ".join(["has_weather", *(f"{name} IS NOT NULL" for name in _ESSENTIAL)]))
-    status = F.coalesce("refusal", F.when(is_complete, 200).otherwise(502)).alias("status")
-    live = F.when(is_complete, F.struct(*READING.names)).alias("live")
-    judged = flat.select("request_id", "requested_at", status, live)
-    return judged.select("request_id", "requested_at", "status", "live.*")
+    final_reason = F.coalesce(reason, F.when(is_complete, "ok").otherwise("bad_body")).alias("reason")
+    judged = flat.select(*request, final_reason, F.when(is_complete, F.struct(*READING.names)).alias("live"))
+    return judged.select(*request, _by_reason("status").alias("status"), "reason", "live.*")
+
+
+def explanation() -> list[Column]:
+    """`source`, `reason` and `message` of a judged search. A message never quotes the provider or the key."""
+    source = F.when(F.col("reason") == "ok", "live_provider")
+    return [source.alias("source"), F.col("reason"), _by_reason("message").alias("message")]
+
+
+def _by_reason(field: str) -> Column:
+    known = {reason: value for reason, outcome in OUTCOMES.items() if (value := getattr(outcome, field))}
+    return F.expr(f"CASE reason {' '.join(f'WHEN {reason!r} THEN {value!r}' for reason, value in known.items())} END")
 
 
 def judge_searches(searches: DataFrame) -> DataFrame:
@@ -86,11 +126,11 @@ def judge_searches(searches: DataFrame) -> DataFrame:
 
 
 def answered_searches(searches: DataFrame) -> DataFrame:
-    return judge_searches(searches).where("status = 200").drop("status")
+    return judge_searches(searches).where("status = 200").select("request_id", "requested_at", *READING.names)
 
 
 def current_conditions(judged: DataFrame) -> DataFrame:
-    """(request_id, status, city, current): the live reading as the search page shows it, null unless answered."""
+    """Each search's status and `explanation`, with the `city` and `current` reading that it shows if it is answered."""
     city = F.struct(F.col("city_name").alias("name"), "country", "latitude", "longitude")
     current = F.struct(
         iso_text("reading_timestamp", offset="+00:00").alias("observed_at_utc"),
@@ -98,10 +138,8 @@ def current_conditions(judged: DataFrame) -> DataFrame:
         F.col("weather_condition").alias("condition"),
         F.col("weather_description").alias("description"),
     )
-    answered = F.col("status") == 200
-    return judged.select(
-        "request_id", "status", F.when(answered, city).alias("city"), F.when(answered, current).alias("current")
-    )
+    shown = (F.when(F.col("status") == 200, part).alias(name) for name, part in (("city", city), ("current", current)))
+    return judged.select("request_id", "status", *explanation(), *shown)
 
 
 def history_of(name: str, readings: DataFrame, cities: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -119,23 +157,18 @@ def histories(readings: DataFrame, cities: DataFrame, length: int = HISTORY_LENG
 
 
 def answer_searches(searches: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """(request_id, status, city, current, warehouse_history) per search, with the history newest first.
+    """The `current_conditions` of each search with its `warehouse_history`, newest first.
 
-    History is found by the provider's name for the city, not by the typed text. Without a match it is empty.
+    History is found by the provider's name for the city, not by the typed text. Without a match it is empty. Only
+    the cities that were found get a history.
     """
-    history = F.sort_array(F.collect_list(F.struct("position", *_HISTORY)))
-    nested = histories(readings, cities).groupBy("place").agg(history.alias("history"))
-    answers = current_conditions(judge_searches(searches)).withColumn("place", F.lower("city.name"))
-    return lookup_join(answers, nested, ["place"], spread_by=["request_id"], how="left", costly_rows=True).select(
-        "request_id", "status", "city", "current", F.coalesce("history", F.array()).alias("warehouse_history")
-    )
-
-
-def answer_few_searches(searches: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """`answer_searches` for searches that name few of the cities: no other city's readings are shuffled."""
-    places = answered_searches(searches).select(F.lower("city_name").alias("place")).distinct()
+    answers = materialize(current_conditions(judge_searches(searches)).withColumn("place", F.lower("city.name")))
+    places = answers.select("place").distinct()
     found = materialize(cities.join(places, F.lower("city_name") == F.col("place"), "left_semi"))
-    return answer_searches(searches, narrow_to_keys(readings, found.select("city_id")), found)
+    history = F.sort_array(F.collect_list(F.struct("position", *_HISTORY))).alias("history")
+    nested = histories(narrow_to_keys(readings, found.select("city_id")), found).groupBy("place").agg(history)
+    joined = lookup_join(answers, nested, ["place"], spread_by=["request_id"], how="left")
+    return joined.withColumn("warehouse_history", F.coalesce("history", F.array())).drop("place", "history")
 
 
 def untracked_demand(searches: DataFrame, cities: DataFrame) -> DataFrame:

@@ -29,6 +29,28 @@ def classify_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASSIFY_LOOKUPS_SQL = f"SELECT request_id, status FROM {sql.SEARCHES}"
 
 
+def explain_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each search's answer came from, or why there is none."""
+    judged = search.judge_each(read_table(spark, data_dir, "search_requests"))
+    source, reason, message = search.explanation()
+    verdicts = judged.select("request_id", "status", "reason", "provider_status", "unknown_name").distinct()
+    return verdicts.select("request_id", "status", reason, source, "provider_status", "unknown_name", message)
+
+
+_MESSAGES = " ".join(f"WHEN '{reason}' THEN '{text}'" for reason, (_, text) in search.OUTCOMES.items() if text)
+EXPLAIN_SEARCH_ANSWERS_SQL = f"""
+    SELECT request_id, status,
+           CASE WHEN status = 422 THEN if(length(query_text) > 100, 'name_too_long', 'blank_name')
+                WHEN status = 503 THEN 'no_key' WHEN status = 404 THEN 'not_found' WHEN status = 200 THEN 'ok'
+                WHEN http_status IS NULL THEN 'no_answer' WHEN http_status >= 400 THEN 'http_error'
+                ELSE 'bad_body' END AS reason,
+           if(status = 200, 'live_provider', NULL) AS source,
+           if(reason = 'http_error', http_status, NULL) AS provider_status,
+           if(status = 404, {sql.stripped("query_text")}, NULL) AS unknown_name,
+           CASE reason {_MESSAGES} END AS message
+    FROM {sql.SEARCHES}"""
+
+
 def shape_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city and current conditions that each answered search shows."""
     shown = search.current_conditions(search.judge_searches(read_table(spark, data_dir, "search_requests")))

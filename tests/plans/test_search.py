@@ -3,8 +3,6 @@
 import json
 from pathlib import Path
 
-import pytest
-
 from obslake.plans import search
 from obslake.sources.provider import LiveProvider, Response
 from tests.samples import dicts, frame, payload, searches, tuples, values
@@ -14,6 +12,9 @@ def test_the_first_refusal_that_applies_is_the_status(spark):
     cases = [
         ({"query_text": "x" * 100}, 200),
         ({"body": json.dumps(payload(None, temp=999, wind=None, sys=None))}, 200),
+        ({"body": json.dumps(payload(weather=[{"main": "Fog"}, 5], sys={"country": False}))}, 200),
+        *(({"body": json.dumps(payload(name=name))}, 502) for name in (123, True, {"a": 1}, ["Town"])),
+        ({"body": json.dumps(payload(weather=[5, {"main": "Fog"}]))}, 502),
         ({"query_text": " " + "x" * 100, "key_state": None}, 422),
         ({"query_text": "\t\xa0"}, 422),
         ({"key_state": "placeholder", "http_status": 404}, 503),
@@ -30,15 +31,34 @@ def test_the_first_refusal_that_applies_is_the_status(spark):
     assert all((row["city_name"] is None) == (row["status"] != 200) for row in judged)
 
 
-@pytest.mark.parametrize("answer_all", [search.answer_searches, search.answer_few_searches])
-def test_history_is_found_by_the_providers_name_in_any_case(spark, stored, answer_all):
+def test_history_is_found_by_the_providers_name_in_any_case(spark, stored):
     asked = searches(spark, [{"query_text": "Älder", "body": json.dumps(payload(name="Birch"))}])
-    (answer,) = dicts(answer_all(asked, *stored))
+    (answer,) = dicts(search.answer_searches(asked, *stored))
     assert answer["city"] == {"name": "Birch", "country": "XA", "latitude": 40.0, "longitude": 20.0}
     assert answer["current"]["observed_at_utc"] == "2025-03-01T00:00:00+00:00"
     assert [entry["temp_celsius"] for entry in answer["warehouse_history"]] == [2.0, 3.0, 1.0]
 
 
+def test_each_answer_says_where_it_came_from_or_why_there_is_none(spark, stored):
+    cases = {
+        "name_too_long": {"query_text": " " * 101},
+        "blank_name": {"query_text": None, "key_state": None},
+        "no_key": {"key_state": "placeholder", "http_status": None},
+        "no_answer": {"http_status": None},
+        "not_found": {"query_text": "\xa0No Where ", "http_status": 404},
+        "http_error": {"http_status": 400},
+        "bad_body": {"http_status": 399, "body": "<p>"},
+        "ok": {},
+    }
+    asked = searches(spark, cases.values())
+    answers = dicts(search.answer_searches(asked, *stored).orderBy("request_id"))
+    assert [answer["reason"] for answer in answers] == list(cases)
+    assert [answer["source"] for answer in answers] == [None] * 7 + ["live_provider"]
+    assert len({answer["message"] for answer in answers}) == 8 and answers[-1]["message"] is None
+    details = tuples(search.judge_each(asked), "provider_status", "unknown_name")
+    assert details == [*[(None, None)] * 6, (None, "No Where"), (400, None)]
+
+
 def test_accents_count_and_former_names_do_not(stored):
     found = [values(search.history_of(name, *stored), "temp_celsius") for name in ("äLDER", "Alder", "Old Birch")]
     assert found == [[5.0], [], []]
