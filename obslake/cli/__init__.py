@@ -20,17 +20,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        answer = options.command(Lake(session_builder().getOrCreate(), options.lake, options.database), options)
+        lake = Lake(session_builder().getOrCreate(), options.lake, options.database, options.kept_releases)
+        answer = options.command(lake, options)
     except (LakeError, ValueError) as refusal:
         log.error("%s", refusal)
         return 1
     if answer is not None:
-        _print(answer)
+        _deliver(answer, options.output)
     return 0
 
 
-def _print(answer: DataFrame) -> None:
-    """One partition at a time, so that a long answer is never held whole."""
+def _deliver(answer: DataFrame, folder: str | None) -> None:
+    """Have the executors write JSON Lines to a new folder, or else print them, one partition at a time."""
     lines = json_ready(answer).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator():
-        print(line)
+    if folder:
+        lines.write.text(folder)
+    else:
+        for (line,) in lines.toLocalIterator():
+            print(line)

@@ -147,6 +147,11 @@ def query(lake: Lake, options: Namespace) -> None:
     log.info("The result is in %s", folder)
 
 
+def report(lake: Lake, options: Namespace) -> DataFrame:
+    """Print the latest stored report of a job in full."""
+    return lake.reports.latest(options.name)
+
+
 def metrics(lake: Lake, options: Namespace) -> DataFrame:
     """Print the city metrics in name order."""
     return lake.warehouse.open().metrics.orderBy(F.asc_nulls_last("city_name"), F.asc_nulls_last("country"))
@@ -172,7 +177,7 @@ def live_search(lake: Lake, options: Namespace) -> DataFrame:
     published = lake.warehouse.open(missing_ok=True)
     searches = search.ask_provider(_numbered(lake, options.city, "request_id", "query_text"), _live_provider())
     searches = searches.withColumn("requested_at", F.lit(now()))
-    return search.answer_few_searches(searches, published.fact, published.dimension).orderBy("request_id")
+    return search.answer_searches(searches, published.fact, published.dimension).orderBy("request_id")
 
 
 def history(lake: Lake, options: Namespace) -> DataFrame:
@@ -188,7 +193,7 @@ def status(lake: Lake, options: Namespace) -> DataFrame:
 
 def profile(lake: Lake, options: Namespace) -> DataFrame:
     """Print a profile of the clean layer's columns."""
-    return load_job.inspect_source(lake.clean.read()).orderBy("position")
+    return load_job.inspect_source(lake.clean.read(), lake.reports).orderBy("position")
 
 
 def files(lake: Lake, options: Namespace) -> DataFrame:

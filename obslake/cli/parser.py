@@ -12,6 +12,7 @@ from obslake.plans.dashboard import DEFAULT_POINTS, DEFAULT_READINGS
 from obslake.plans.quality import MAX_ERROR_RATE
 from obslake.queries.catalog import all_queries
 from obslake.sources.lake import Lake
+from obslake.sources.warehouse import KEPT_RELEASES
 from obslake.streaming.job import DEFAULT_INTERVAL_SECONDS
 
 # The cities that are polled unless others are given.
@@ -22,6 +23,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="obslake", description="A Spark data lake for polled weather observations.")
     parser.add_argument("--lake", required=True, help="root folder of the lake, on any file system that Spark reaches")
     parser.add_argument("--database", default="obslake", help="catalog database of the warehouse's tables and view")
+    parser.add_argument("--kept-releases", type=int, default=KEPT_RELEASES, help="warehouse releases kept for readers")
+    parser.add_argument("--output", help="new folder to which the executors write the answer, instead of printing it")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable[[Lake, Namespace], DataFrame | None]) -> ArgumentParser:
@@ -85,6 +88,7 @@ def _add_questions(add: Callable[..., ArgumentParser]) -> None:
     add("profile", commands.profile)
     add("files", commands.files).add_argument("folder", nargs="?")
     add("check", commands.check)
+    add("report", commands.report).add_argument("name", choices=["extraction", "load", "source_sample"])
     add("show", commands.show).add_argument("job", choices=commands.STREAM_JOBS)
 
     query = add("query", commands.query)

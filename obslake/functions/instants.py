@@ -4,6 +4,7 @@ Everything goes through epoch numbers, so results do not depend on the session's
 is lost where clocks change.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -27,6 +28,12 @@ def dates_between(first_second: int, last_second: int) -> set[str]:
     return {(date(1970, 1, 1) + timedelta(days=day)).isoformat() for day in range(first, last + 1)}
 
 
+def with_adjacent_dates(dates: Iterable[str]) -> set[str]:
+    """These dates, as YYYY-MM-DD, and the day before and after each."""
+    starts = [(date.fromisoformat(text) - date(1970, 1, 1)).days * DAY for text in dates]
+    return {near for start in starts for near in dates_between(start - DAY, start + DAY)}
+
+
 def from_epoch(seconds: Column) -> Column:
     """Epoch seconds as a timestamp. Null outside years 1 to 9999, as for epochs sent in milliseconds."""
     return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR), seconds))

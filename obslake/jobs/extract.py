@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.errors import AllFetchesFailed, MissingKey
+from obslake.functions.instants import utc_date
 from obslake.operators.joins import without_keys
 from obslake.plans.fetching import extraction_verdicts, plan_fetches
-from obslake.reporting import report
+from obslake.schemas import FETCH_KEY
 from obslake.sources.lake import Lake
+from obslake.sources.parquet import gather_by
 from obslake.sources.provider import Provider
+from obslake.sources.scratch import materialize, staged
 
 
 def single_run(spark: SparkSession, started_at: datetime, key_state: str | None) -> DataFrame:
@@ -25,29 +28,28 @@ def single_run(spark: SparkSession, started_at: datetime, key_state: str | None)
 def extract(lake: Lake, runs: DataFrame, locations: DataFrame, provider: Provider) -> DataFrame:
     """Fetch every location in every run that has a usable key, land the payloads, and return a verdict per run.
 
-    Every fetch goes to the fetch log first, failed ones with their kind of error, and payloads land from there. A
-    restart therefore asks the provider only for what is not in the log, and lands only what is not in the store.
+    Every fetch goes to the fetch log first, with its outcome but without its body. The payloads then land in the raw
+    store, which is their only lasting copy. A restart asks the provider only for what has neither failed nor landed.
     Runs that the log has never seen cannot have landed anything, so the usual run does not read the store at all.
     """
-    dates = lake.fetch_log.dates_of(runs)
+    dates, succeeded = lake.fetch_log.dates_of(runs), F.col("outcome") == "ok"
 
     def logged() -> DataFrame:
         return lake.fetch_log.read(dates).join(runs.select("run_id"), "run_id", "left_semi")
 
-    earlier = logged().select(*lake.fetch_log.key)
-    is_resumed = not earlier.isEmpty()
-    planned, succeeded = plan_fetches(runs, locations), F.col("outcome") == "ok"
-    answered = provider.fetch(without_keys(planned, earlier) if is_resumed else planned)
-    # An error page may echo the request, key included, so only payloads are kept.
-    lake.fetch_log.append(answered.withColumn("body", F.when(succeeded, F.col("body"))))
+    planned, earlier, enter = plan_fetches(runs, locations), logged(), lake.fetch_log.append
+    if not earlier.isEmpty():
+        landed = lake.raw.read_dates_of(earlier.where(succeeded)).select(*FETCH_KEY).dropna()
+        planned = without_keys(planned, earlier.where(~succeeded).select(*FETCH_KEY).union(landed))
+        enter = lake.fetch_log.upsert_stored
 
-    fetches = logged()
-    if is_resumed:
-        lake.raw.land(fetches.where(succeeded))
-    else:
+    # An error page may echo the request, key included, so only payloads are kept.
+    kept = {"body": F.when(succeeded, F.col("body")), "date": utc_date("fetched_at")}
+    with staged(gather_by(provider.fetch(planned).withColumns(kept), "date", spread_by=FETCH_KEY)) as fetches:
+        enter(fetches)
         lake.raw.append(fetches.where(succeeded))
-    verdicts = extraction_verdicts(runs, fetches)
-    report("Extraction runs", verdicts.orderBy(F.desc("started_at")))
+    verdicts = materialize(extraction_verdicts(runs, logged()))
+    lake.reports.store("extraction", verdicts)
     return verdicts
 
 

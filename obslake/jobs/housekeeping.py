@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from obslake.errors import CountMismatch
 from obslake.functions.instants import DAY, now, period_start
+from obslake.jobs import history
 from obslake.operators.joins import without_keys
 from obslake.operators.rules import Rule
 from obslake.plans import metrics
 from obslake.plans.quarantine import distinct_rejects, replay_outcomes
 from obslake.plans.readings import stamp
 from obslake.reporting import log
-from obslake.schemas import BIGINT, COMPACTED_REJECT, NATURAL_KEY, TIMESTAMP, record
+from obslake.schemas import COMPACTED_REJECT, NATURAL_KEY
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
 from obslake.sources.scratch import materialize
@@ -52,26 +53,16 @@ def compact_quarantine(lake: Lake) -> None:
 def release_from_quarantine(lake: Lake, rules: Sequence[Rule], rejects: DataFrame | None = None) -> DataFrame:
     """Add the rejects that pass other rules to the clean layer, and return every reject's outcome.
 
-    `rejects` default to the lake's quarantine, which is not changed. A full transform rebuilds the clean layer, so
-    it keeps the released readings only if it is given the same rules.
+    `rejects` default to the lake's quarantine, which is not changed. A retired reading counts as known.
     """
     rejects = lake.quarantine.read() if rejects is None else rejects
-    outcomes = materialize(replay_outcomes(rejects, rules, lake.clean.read_matching(rejects)))
-    lake.clean.append(stamp(outcomes.where("outcome = 'released'"), now()))
+    dates = lake.clean.dates_of(rejects)
+    known = lake.clean.read_matching(rejects, dates).select(*NATURAL_KEY).union(history.retired_keys(lake, dates))
+    outcomes = materialize(replay_outcomes(rejects, rules, known.distinct()))
+    history.add_readings(lake, stamp(outcomes.where("outcome = 'released'"), now()))
     return outcomes
 
 
-def _summaries(lake: Lake) -> DatedTable:
-    key = record(city_id=BIGINT, period_start=TIMESTAMP, retired_at=TIMESTAMP)
-    schema = record(key, metrics.TOTALS)
-    return DatedTable(lake.spark, lake.folder("daily_summaries"), schema, "period_start", key.names)
-
-
-def _retired_keys(lake: Lake) -> DatedTable:
-    schema = record(city_id=BIGINT, reading_timestamp=TIMESTAMP, retired_at=TIMESTAMP)
-    return DatedTable(lake.spark, lake.folder("retired_keys"), schema, "reading_timestamp", NATURAL_KEY)
-
-
 def apply_retention(lake: Lake, days: int = RETENTION_DAYS) -> None:
     """Keep the clean layer's last days, counted from its newest reading, and roll older ones into daily summaries.
 
@@ -79,6 +70,9 @@ def apply_retention(lake: Lake, days: int = RETENTION_DAYS) -> None:
     summarised, and only then are the readings removed. So none is lost or summarised twice: not after a stop between
     the writes, nor if it returns as a late copy or through a full transform. A late reading that is really new adds
     a further summary row to its day.
+
+    Only expired dates are touched. Their folders move to the lake's `archive`, which the library neither reads nor
+    empties.
     """
     if days < 1:
         raise ValueError(f"at least one day must be kept, not {days}")
@@ -87,7 +81,8 @@ def apply_retention(lake: Lake, days: int = RETENTION_DAYS) -> None:
     expired = {text for text, ordinal in ordinals.items() if ordinal <= last_expired}
     if not expired:
         return
-    retired, summaries, this_run = _retired_keys(lake), _summaries(lake), F.lit(now())
+    started_at = now()
+    retired, summaries, this_run = history.retirements(lake), history.summaries(lake), F.lit(started_at)
 
     old = lake.clean.read(expired).join(retired.read(expired), NATURAL_KEY, "left")
     retired.append(old.where(F.isnull("retired_at")).withColumn("retired_at", this_run))
@@ -96,13 +91,15 @@ def apply_retention(lake: Lake, days: int = RETENTION_DAYS) -> None:
     totals = metrics.totals_by(old.withColumns(shares), *summaries.key)
     summaries.append(without_keys(totals, summaries.read(expired).select(*summaries.key)))
 
-    lake.clean.keep_only(ordinals.keys() - expired)
+    archive = lake.folder(f"archive/{started_at:%Y%m%dT%H%M%S.%f}")
+    history.amendments(lake).archive(expired, f"{archive}/amendments")
+    lake.clean.archive(expired, f"{archive}/clean")
 
 
 def temperature_history(lake: Lake) -> DataFrame:
     """Temperatures across both tiers: a 'daily' row per summarised city and date, a 'detail' row per kept reading."""
     statistics = ["avg_temp_c", "min_temp_c", "max_temp_c"]
-    daily = _summaries(lake).read().groupBy("city_id", "period_start").agg(*metrics.metrics_of_totals())
+    daily = history.summaries(lake).read().groupBy("city_id", "period_start").agg(*metrics.metrics_of_totals())
     daily = daily.selectExpr("city_id", "period_start", "'daily' AS tier", "total_readings AS readings", *statistics)
     detail = lake.clean.read().selectExpr(
         "city_id",

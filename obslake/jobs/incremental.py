@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions.instants import now, utc_date
+from obslake.jobs import history
 from obslake.plans import metrics, star
 from obslake.plans.readings import clean_arrivals, clean_rows, first_arrivals, flatten, rejected_rows, stamp, validate
 from obslake.schemas import (
@@ -34,7 +35,7 @@ _CITY_DAY = record(city_id=BIGINT, reading_date=DATE)
 def merge_batch(lake: Lake, observations: DataFrame, processed_at: datetime | None = None) -> set[str]:
     """Add the batch's unseen readings to the clean layer and its unseen rejects to the quarantine.
 
-    A stored reading always wins. Returns the dates that the batch has readings for.
+    A stored or retired reading always wins. Returns the dates that the batch has readings for.
     """
     readings = flatten(observations)
     dates = lake.clean.dates_of(readings)
@@ -42,9 +43,10 @@ def merge_batch(lake: Lake, observations: DataFrame, processed_at: datetime | No
     # Straight after deduplication the batch is still partitioned by its key, so this join does not shuffle it again.
     with staged(validate(first_arrivals(readings, READING.names)).join(stored, NATURAL_KEY, "left")) as arrivals:
         judged = stamp(arrivals, processed_at or now())
+        unseen = history.without_retired(lake, clean_rows(judged.where("is_stored IS NULL")), dates)
         side_by_side(
             lake.spark,
-            lambda: lake.clean.append(clean_rows(judged.where("is_stored IS NULL"))),
+            lambda: history.add_readings(lake, unseen),
             lambda: lake.quarantine.insert_new(rejected_rows(judged)),
         )
     return set(dates)
@@ -53,13 +55,15 @@ def merge_batch(lake: Lake, observations: DataFrame, processed_at: datetime | No
 def apply_revisions(lake: Lake, observations: DataFrame) -> DataFrame:
     """Store the last valid version of each reading in the batch, and return the inserts and updates that made.
 
-    Only dates with an update are rewritten; inserts are appended.
+    Only dates with an update are rewritten; inserts are appended. A retired reading can no longer be revised.
     """
-    stored = lake.clean.read_matching(flatten(observations))
-    changes = materialize(star.revision_changes(star.latest_revisions(observations), stored))
+    readings = flatten(observations)
+    dates = lake.clean.dates_of(readings)
+    revisions = history.without_retired(lake, star.latest_revisions(observations), dates)
+    changes = materialize(star.revision_changes(revisions, lake.clean.read_matching(readings, dates)))
     stamped = stamp(changes, now())
-    lake.clean.upsert(stamped.where("action = 'update'"))
-    lake.clean.append(stamped.where("action = 'insert'"))
+    history.revise_readings(lake, stamped.where("action = 'update'"))
+    history.add_readings(lake, stamped.where("action = 'insert'"))
     return changes
 
 

@@ -4,55 +4,42 @@ from pyspark.sql import DataFrame
 
 from obslake.errors import NothingToLoad
 from obslake.plans import star
-from obslake.plans.dashboard import oldest_readings
+from obslake.plans.load_report import SOURCE_SAMPLE_SIZE, source_report, warehouse_report
 from obslake.plans.profiling import column_profile
-from obslake.reporting import is_reporting, log, report
+from obslake.reporting import Reports, log
 from obslake.schemas import CLEAN
 from obslake.session import side_by_side
 from obslake.sources.lake import Lake
 from obslake.sources.parquet import read_required
-from obslake.sources.warehouse import Star, Warehouse
-
-SAMPLE_SIZE = 10
+from obslake.sources.warehouse import measure_days
 
 
 def load(lake: Lake, clean_folder: str | None = None) -> None:
     """Publish the star schema from all Parquet files below a folder, by default the lake's clean layer.
 
-    Raises `NothingToLoad`, and leaves the warehouse alone, if there is no such folder, no file or no row.
+    The report 'load' tells what the source held and what was published. Raises `NothingToLoad`, and leaves the
+    warehouse alone, if there is no such folder, no file or no row.
     """
     lake.clean.finish_rewrite()
-    readings = read_required(lake.spark, CLEAN, clean_folder or lake.clean.path)
-    rows = readings.count()
+    folder = clean_folder or lake.clean.path
+    readings = read_required(lake.spark, CLEAN, folder)
+    days = measure_days(readings)
+    rows = sum(day.rows for day in days)
+    scanned = source_report(readings, folder, rows)
     if not rows:
+        lake.reports.store("load", scanned)
         raise NothingToLoad("the clean layer holds no readings")
-    publish(lake.warehouse, readings, rows)
-    if is_reporting():
-        _report_load(lake.warehouse.open())
-
-
-def publish(warehouse: Warehouse, readings: DataFrame, rows: int) -> None:
-    """Replace dimension, fact and metrics view with those of a stored table of `rows` clean readings."""
-    dimension, fact = side_by_side(warehouse.spark, lambda: star.dimension(readings), lambda: star.fact(readings, rows))
-    warehouse.publish(dimension, fact)
 
-
-def joined_sample(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """The oldest readings with their city's current name: a glance at whether the star join works."""
-    return oldest_readings(readings, cities, SAMPLE_SIZE).select(
-        "position", "reading_timestamp", "city_name", "country", "temp_celsius", "weather_condition"
+    cities, fact = side_by_side(
+        lake.spark, lambda: star.with_city_keys(star.latest_per_city(readings)), lambda: star.fact(readings, rows)
     )
+    lake.warehouse.publish(cities, fact, days)
+    lake.reports.store("load", warehouse_report(lake.warehouse.open()).union(scanned))
 
 
-def inspect_source(readings: DataFrame) -> DataFrame:
-    """Before a load: show a few rows, warn if there are none, and return the profile of every column."""
-    report("Source sample", readings, limit=5)
+def inspect_source(readings: DataFrame, reports: Reports) -> DataFrame:
+    """Before a load: report a few rows as 'source_sample', warn if there are none, and profile every column."""
+    reports.store("source_sample", readings.limit(SOURCE_SAMPLE_SIZE))
     if readings.isEmpty():
         log.warning("The source holds no rows and is unfit to load")
     return column_profile(readings)
-
-
-def _report_load(loaded: Star) -> None:
-    report("Row counts", star.row_counts(loaded))
-    report("Oldest readings with their city", joined_sample(loaded.fact, loaded.dimension))
-    report("City metrics", loaded.metrics.orderBy(loaded.metrics.city_name.asc_nulls_last()))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from obslake.errors import GateTripped
 from obslake.functions.instants import now
+from obslake.jobs import history
 from obslake.operators.rules import Rule
 from obslake.plans.quality import MAX_ERROR_RATE, audit
 from obslake.plans.readings import (
@@ -52,9 +53,12 @@ def transform(
 
 
 def write_layers(lake: Lake, judged: DataFrame) -> None:
-    """Replace the clean layer, and append the rejects whose natural key the quarantine does not hold yet."""
+    """Replace the clean layer, and append the rejects whose natural key the quarantine does not hold yet.
+
+    Merged, revised and released readings stay as they are, and retired ones stay away.
+    """
     side_by_side(
         lake.spark,
-        lambda: lake.clean.replace(clean_rows(judged)),
+        lambda: history.rebuild(lake, clean_rows(judged)),
         lambda: lake.quarantine.insert_new(rejected_rows(judged)),
     )

@@ -8,7 +8,9 @@ from obslake.operators.joins import lookup_join, narrow_to_keys
 from obslake.operators.numbering import number_computed_rows
 from obslake.operators.picking import top, top_per_key
 from obslake.schemas import MEASURES
-from obslake.sources.warehouse import Warehouse
+from obslake.session import shuffle_partitions
+from obslake.sources.scratch import materialize_measuring
+from obslake.sources.warehouse import Warehouse, latest
 
 # Default and greatest number of rows in an answer.
 DEFAULT_READINGS, MAX_READINGS = 25, 500
@@ -51,9 +53,10 @@ def answer_reading_requests(requests: DataFrame, readings: DataFrame, cities: Da
     requests = requests.select("request_id", "city_id", F.when(accepted, limit).otherwise(0).alias("wanted"))
     readings = readings.select("city_id", "reading_timestamp", *_OBSERVED)
 
-    asked = requests.groupBy("city_id").agg(F.max("wanted").alias("wanted"))
-    of_asked = narrow_to_keys(readings, requests.select("city_id"))
-    of_one = top_per_key(of_asked, ["city_id"], newest_first(), MAX_READINGS).join(asked, "city_id")
+    asked = requests.where("wanted > 0").groupBy("city_id").agg(F.max("wanted").alias("wanted"))
+    asked, deepest = materialize_measuring(asked.where("city_id IS NOT NULL"), F.max("wanted"))
+    of_asked = narrow_to_keys(readings, asked.select("city_id"))
+    of_one = top_per_key(of_asked, ["city_id"], newest_first(), max(deepest, 1)).join(asked, "city_id")
     of_one = of_one.where("position <= wanted").drop("wanted").withColumn("scope", F.col("city_id").cast("string"))
     of_all = top(readings, newest_first(), MAX_READINGS).withColumn("scope", F.lit("all"))
     entries = of_one.unionByName(of_all).join(cities.select("city_id", "city_name", "country"), "city_id")
@@ -110,10 +113,13 @@ def chart_grid(points: DataFrame) -> DataFrame:
     series = points.groupBy("city_id", "city_name").agg(
         F.map_from_entries(F.collect_list(F.struct("ts", "temp_celsius"))).alias("temperatures")
     )
-    axis = F.collect_list(F.map_keys("temperatures")).over(Window.partitionBy())
+    axis = points.agg(F.sort_array(F.collect_set("ts"))).scalar()
     return (
-        series.withColumns({"series_position": F.row_number().over(alphabet), "axis": axis})
-        .select("*", F.posexplode(F.sort_array(F.array_distinct(F.flatten("axis")))).alias("index", "ts"))
+        series.withColumn("series_position", F.row_number().over(alphabet))
+        # The series are few bytes, but each becomes as many rows as the axis is long.
+        .repartition(shuffle_partitions(points.sparkSession), "city_id")
+        .withColumn("axis", axis)
+        .select("*", F.posexplode("axis").alias("index", "ts"))
         .select(
             "city_id",
             "city_name",
@@ -126,11 +132,19 @@ def chart_grid(points: DataFrame) -> DataFrame:
 
 
 def freshness(warehouse: Warehouse) -> DataFrame:
-    """One row: whether the warehouse exists, and its newest reading and processing times as text, else null."""
-    return warehouse.open(missing_ok=True).fact.select(
-        F.lit(warehouse.exists()).alias("warehouse_exists"),
-        iso_text(F.max("reading_timestamp")).alias("latest_reading_ts"),
-        iso_text(F.max("processed_at")).alias("latest_processed_at"),
+    """One row: whether the warehouse exists, and its newest reading and processing times as text, else null.
+
+    The times were taken from the fact when it was published, so this can be polled without reading any data.
+    """
+    days = warehouse.days()
+
+    def shown(micros: int | None) -> Column:
+        return iso_text(F.timestamp_micros(F.lit(micros).cast("bigint")))
+
+    return warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(bool(days)).alias("warehouse_exists"),
+        shown(latest(*(day.latest_reading for day in days))).alias("latest_reading_ts"),
+        shown(latest(*(day.latest_processed for day in days))).alias("latest_processed_at"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obslake.functions.instants import DAY, HOUR, micros_between, period_number, seconds_between, within
 from obslake.operators.sequences import find_runs, trailing_day, with_neighbours, with_preceding
 from obslake.plans.readings import ARRIVAL
+from obslake.session import shuffle_partitions
 
 # Readings further apart than this no longer belong to one unbroken series.
 MAX_GAP_SECONDS = 3 * HOUR
@@ -108,12 +109,15 @@ def on_hourly_axis(readings: DataFrame, max_bridge_seconds: int = 6 * HOUR) -> D
     # A reading answers for the hours from itself up to the next one; the last reading only for its own instant.
     next_time, temp, next_temp = f"next_{_TIME}", F.col(_TEMP), F.col(f"next_{_TEMP}")
     last_hour = F.coalesce(first_hour_from(next_time) - 1, period_number(_TIME, HOUR))
-    hours = (
+    chunks = (
         with_neighbours(_with_temperature(readings), "city_id", _TIME, _TEMP)
         .withColumns({"first": first_hour_from(_TIME), "last": last_hour})
         .where("first <= last")
-        # Two steps, so that a gap of centuries after a stray timestamp never becomes one huge array.
+        # Two steps, so that a gap of centuries after a stray timestamp is neither one huge array nor one task.
         .selectExpr("*", f"explode(sequence(first, last, {_HOURS_PER_ARRAY})) AS chunk")
+    )
+    hours = (
+        chunks.repartition(shuffle_partitions(readings.sparkSession), "city_id", "chunk")
         .selectExpr("*", f"explode(sequence(chunk, least(chunk + {_HOURS_PER_ARRAY - 1}, last))) AS hour")
         .withColumn("ts", F.timestamp_seconds(F.col("hour") * HOUR))
     )

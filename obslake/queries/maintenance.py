@@ -1,13 +1,19 @@
 """The incremental and housekeeping jobs, run on a copy of the stored layers."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obslake.errors import GateTripped
 from obslake.functions.instants import now
-from obslake.jobs import housekeeping, incremental
+from obslake.jobs import history, housekeeping, incremental
+from obslake.jobs.transform import transform
+from obslake.operators.rules import Rule
 from obslake.plans.quality import load_rule_sets
 from obslake.queries import sql
 from obslake.schemas import READING
+from obslake.session import side_by_side
 from obslake.sources.datasets import read_table
 from obslake.sources.lake import Lake
 
@@ -18,6 +24,10 @@ def _lake_with_stored_readings(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _relaxed_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+    return load_rule_sets(read_table(spark, data_dir, "quality_rules").where("rule_set = 'relaxed'")).get("relaxed", [])
+
+
 def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean layer after merging in the observations, each reading marked as 'stored' or 'inserted'."""
     lake, run_time = _lake_with_stored_readings(spark, data_dir), now()
@@ -90,9 +100,8 @@ COMPACT_QUARANTINE_SQL = f"""
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarantined reading's outcome under the 'relaxed' rules; the released ones join the clean layer."""
-    rules = load_rule_sets(read_table(spark, data_dir, "quality_rules").where("rule_set = 'relaxed'"))
     lake, rejects = _lake_with_stored_readings(spark, data_dir), read_table(spark, data_dir, "stored_rejects")
-    return housekeeping.release_from_quarantine(lake, rules.get("relaxed", []), rejects)
+    return housekeeping.release_from_quarantine(lake, _relaxed_rules(spark, data_dir), rejects)
 
 
 REPLAY_QUARANTINE_SQL = f"""
@@ -135,10 +144,40 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.temperature_history(lake)
 
 
-APPLY_RETENTION_SQL = f"""
+def _in_tiers(readings: str) -> str:
+    return f"""
     SELECT city_id, if(is_kept, reading_timestamp, timezone('UTC', day::TIMESTAMP)) AS period_start,
            if(is_kept, 'detail', 'daily') AS tier, count(*) AS readings,
            avg(temp_celsius) AS avg_temp_c, min(temp_celsius) AS min_temp_c, max(temp_celsius) AS max_temp_c
     FROM (SELECT *, {sql.utc_date("reading_timestamp")} AS day, day >= max(day) OVER () - 6 AS is_kept
-          FROM stored_readings)
+          FROM {readings})
     GROUP BY ALL"""
+
+
+APPLY_RETENTION_SQL = _in_tiers("stored_readings")
+
+
+def maintain_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tiers of one history after revisions, a release, retention, a transform, and retention again."""
+    lake = Lake.temporary(spark)
+    side_by_side(
+        spark,
+        lambda: history.add_readings(lake, read_table(spark, data_dir, "stored_readings")),
+        lambda: lake.quarantine.append(read_table(spark, data_dir, "stored_rejects")),
+        lambda: lake.raw.land(read_table(spark, data_dir, "raw_documents")),
+    )
+    incremental.apply_revisions(lake, read_table(spark, data_dir, "raw_observations"))
+    housekeeping.release_from_quarantine(lake, _relaxed_rules(spark, data_dir))
+    housekeeping.apply_retention(lake)
+    with suppress(GateTripped):
+        transform(lake)
+    housekeeping.apply_retention(lake)
+    return housekeeping.temperature_history(lake)
+
+
+_VERSIONS = f"""(
+    SELECT 1 AS precedence, {sql.READING_COLUMNS} FROM ({UPSERT_REVISED_READINGS_SQL})
+    UNION ALL SELECT 2, {sql.READING_COLUMNS} FROM stored_readings
+    UNION ALL SELECT 3, {sql.READING_COLUMNS} FROM ({REPLAY_QUARANTINE_SQL}) WHERE outcome = 'released'
+    UNION ALL SELECT 4, {sql.READING_COLUMNS} FROM {sql.gated(sql.DOCUMENT_ARRIVALS)} WHERE is_valid)"""
+MAINTAIN_HISTORY_SQL = _in_tiers(sql.first_copies(_VERSIONS, "precedence"))

@@ -10,9 +10,9 @@ from obslake.models.forecast import forecast_errors, forecast_temperatures
 from obslake.models.precipitation import precipitation_quality, score_precipitation
 from obslake.operators.clipping import sigma_clip
 from obslake.queries import sql
-from obslake.reporting import report
 from obslake.schemas import NATURAL_KEY
 from obslake.sources.datasets import read_table
+from obslake.sources.lake import Lake
 
 _CUTOFF = "(SELECT max(reading_timestamp) - INTERVAL 48 HOURS FROM stored_readings)"
 
@@ -79,7 +79,7 @@ CITY_CLIMATES_SQL = """
 def impute_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted feels-like temperatures where they are missing, and for the last two days as a test."""
     predictions = predict_feels_like(read_table(spark, data_dir, "stored_readings"))
-    report("Feels-like holdout", feels_like_errors(predictions))
+    Lake.temporary(spark).reports.store("feels_like_holdout", feels_like_errors(predictions))
     return predictions.select(*NATURAL_KEY, "role", "feels_like_celsius", "predicted_c")
 
 
@@ -94,7 +94,7 @@ FEELS_LIKE_CASES_SQL = f"""
 def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour temperature forecasts for the last two days, beside what happened."""
     forecasts = forecast_temperatures(read_table(spark, data_dir, "stored_readings"))
-    report("Forecast holdout", forecast_errors(forecasts))
+    Lake.temporary(spark).reports.store("forecast_holdout", forecast_errors(forecasts))
     return forecasts
 
 
@@ -111,7 +111,7 @@ FORECAST_CASES_SQL = f"""
 def classify_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of precipitation for readings without a condition, and for the last two days as a test."""
     scores = score_precipitation(read_table(spark, data_dir, "stored_readings"))
-    report("Precipitation holdout", precipitation_quality(scores))
+    Lake.temporary(spark).reports.store("precipitation_holdout", precipitation_quality(scores))
     return scores
 
 

@@ -1,15 +1,18 @@
 """The star schema of the stored readings, and the reports before and after a load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.jobs.load import inspect_source, joined_sample
+from obslake.jobs.load import inspect_source
 from obslake.plans import star
 from obslake.plans.dashboard import freshness
+from obslake.plans.load_report import joined_sample
 from obslake.plans.readings import clean_arrivals
 from obslake.queries import sql
 from obslake.queries.stages import load_stored_readings
-from obslake.schemas import CITY_ATTRIBUTES, CLEAN
+from obslake.schemas import CITY_ATTRIBUTES, CLEAN, METRICS
 from obslake.sources.datasets import read_table
 from obslake.sources.lake import Lake
 
@@ -60,7 +63,7 @@ JOIN_FACT_DIM_SQL = f"SELECT {sql.READING_COLUMNS}, processed_at FROM {sql.NAMED
 
 def profile_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the stored readings, its type and its exact numbers of rows, nulls and distinct values."""
-    return inspect_source(read_table(spark, data_dir, "stored_readings"))
+    return inspect_source(read_table(spark, data_dir, "stored_readings"), Lake.temporary(spark).reports)
 
 
 PROFILE_SOURCE_SQL = " UNION ALL ".join(
@@ -93,6 +96,35 @@ TABLE_ROW_COUNTS_SQL = """
     UNION ALL SELECT 'fact_weather_readings', count(*) FROM stored_readings"""
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report of a load, field by field, without its list of files and its arbitrary sample."""
+    report = load_stored_readings(Lake.temporary(spark), data_dir).reports.latest("load")
+    return report.where("section NOT IN ('files', 'sample')")
+
+
+def _section(name: str, entries: str, texts: Sequence[str] = (), numbers: Sequence[str] = ()) -> str:
+    cells = [f"('{field}', NULL, {field})" for field in texts] + [f"('{field}', {field}, NULL)" for field in numbers]
+    typed = (f"{cell}::STRUCT(field VARCHAR, number_value DOUBLE, text_value VARCHAR)" for cell in cells)
+    return f"""SELECT '{name}' AS section, position::BIGINT AS position, unnest([{", ".join(typed)}], recursive := true)
+        FROM ({entries})"""
+
+
+_COUNTED = "SELECT 1 AS position, count(*) AS row_count FROM stored_readings"
+_RANKED_METRICS = f"""
+    SELECT row_number() OVER (ORDER BY city_name NULLS LAST, country NULLS LAST) AS position, city_name, country,
+           {sql.METRICS}
+    FROM {sql.NAMED_READINGS} GROUP BY city_name, country"""
+_JOINED = f"SELECT * REPLACE ({sql.iso_text('reading_timestamp')} AS reading_timestamp) FROM ({STAR_JOIN_SAMPLE_SQL})"
+_TABLES = f"SELECT *, rank() OVER (ORDER BY table_name) AS position FROM ({TABLE_ROW_COUNTS_SQL}) WHERE row_count > 0"
+LOAD_REPORT_SQL = f"""
+    {_section("source", _COUNTED, numbers=["row_count"])}
+    UNION ALL {_section("schema", PROFILE_SOURCE_SQL, ["column_name", "data_type"])}
+    UNION ALL {_section("metrics", _RANKED_METRICS, ["city_name", "country"], METRICS.names)}
+    UNION ALL {_section("joined", _JOINED, ["reading_timestamp", "city_name", "country", "weather_condition"])}
+    UNION ALL {_section("joined", _JOINED, numbers=["temp_celsius"])}
+    UNION ALL {_section("counts", _TABLES, ["table_name"], ["row_count"])}"""
+
+
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six acceptance checks on the catalog's tables and view after a load of the stored readings."""
     warehouse = load_stored_readings(Lake.temporary(spark), data_dir).warehouse

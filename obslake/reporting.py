@@ -1,19 +1,39 @@
 """Reports for whoever runs a job."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from obslake.errors import NotPublished
+from obslake.functions.instants import now
+from obslake.sources import files
 
 log = logging.getLogger("obslake")
 
+PREVIEW_ROWS = 20
+
+
+@dataclass(frozen=True)
+class Reports:
+    """Every report is stored in full, as Parquet under <name>/<time>, whatever the log level. None is replaced."""
 
-def is_reporting() -> bool:
-    """Whether anyone listens. The command line does; other callers set the `obslake` logger to INFO."""
-    return log.isEnabledFor(logging.INFO)
+    spark: SparkSession
+    path: str
 
+    def store(self, name: str, rows: DataFrame) -> None:
+        """Store a report, and log where it is, how long it is and how it begins."""
+        folder, observation = f"{self.path}/{name}/{now():%Y%m%dT%H%M%S.%f}", Observation()
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+        if log.isEnabledFor(logging.INFO):
+            shown = self.spark.read.schema(rows.schema).parquet(folder).limit(PREVIEW_ROWS).toArrow().to_pandas()
+            heading = f"Report {name}: {len(shown)} of {observation.get['rows']} rows in {folder}"
+            log.info("%s\n%s", heading, shown.to_string(index=False))
 
-def report(title: str, rows: DataFrame, limit: int = 20) -> None:
-    """Log the first rows of a result. If nobody listens, they are not computed."""
-    if is_reporting():
-        shown = rows.limit(limit).toArrow().to_pandas()
-        log.info("%s\n%s", title, shown.to_string(index=False))
+    def latest(self, name: str) -> DataFrame:
+        """The last report of this name that was written to its end."""
+        for time in reversed(files.list_names(self.spark, f"{self.path}/{name}")):
+            if not files.exists(self.spark, f"{self.path}/{name}/{time}/_temporary"):
+                return self.spark.read.parquet(f"{self.path}/{name}/{time}")
+        raise NotPublished(f"there is no report {name} in {self.path}")

@@ -48,9 +48,10 @@ ENVELOPE = record(
 )
 
 # How a fetch ended: its last attempt.
-ANSWER = record(attempts=INT, fetched_at=TIMESTAMP, http_status=INT, body=STRING)
+_ATTEMPT = record(attempts=INT, fetched_at=TIMESTAMP, http_status=INT)
+ANSWER = record(_ATTEMPT, body=STRING)
 PLANNED_FETCH = record(run_id=BIGINT, started_at=TIMESTAMP, location_id=BIGINT, location_name=STRING)
-FETCH = record(PLANNED_FETCH, ANSWER, outcome=STRING)
+LOGGED_FETCH = record(PLANNED_FETCH, _ATTEMPT, outcome=STRING)
 
 LEDGER = record(
     run_id=BIGINT,

@@ -88,12 +88,17 @@ class DatedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of those with the same key. They are computed once; only their dates are touched."""
         with staged(rows.select(*self.schema.names)) as changes:
-            dates = self.dates_of(changes)
-            if not self._folders().keys().isdisjoint(dates):
-                unchanged = without_keys(self.read(dates), changes.select(*self.key))
-                self.rewrite(unchanged.union(changes), only_their_dates=True)
-            elif dates:
-                self.append(changes)
+            self.upsert_stored(changes)
+
+    def upsert_stored(self, rows: DataFrame) -> None:
+        """`upsert` for rows that are cheap to read again. If none of their keys is stored, they are just appended."""
+        dates, keys = self.dates_of(rows), rows.select(*self.key)
+        may_clash = not self._folders().keys().isdisjoint(dates)
+        if may_clash and not with_keys(self.read_matching(rows, dates), keys).isEmpty():
+            unchanged = without_keys(self.read(dates), keys)
+            self.rewrite(unchanged.union(rows.select(*self.schema.names)), only_their_dates=True)
+        elif dates:
+            self.append(rows)
 
     def replace(self, rows: DataFrame, *, only_their_dates: bool = False) -> None:
         """Overwrite the table, or the dates that occur in `rows`, with rows that can be computed again."""
@@ -106,11 +111,19 @@ class DatedTable:
         They are first written in full beside the table. From then on readers see that copy, and the next
         writer completes the replacement if this one is stopped.
         """
-        self._rewrite(self._writer(rows), _REPLACES_DATES if only_their_dates else _REPLACES_ALL)
+        self.finish_rewrite()
+        staging = files.OwnFolder(self.spark, self._rewrites, "rewrite")
+        self._writer(rows).parquet(staging.path)
+        files.touch(self.spark, f"{staging.path}/{_REPLACES_DATES if only_their_dates else _REPLACES_ALL}")
+        self.finish_rewrite()
+        staging.remove()
 
-    def keep_only(self, dates: Collection[str]) -> None:
-        """Rewrite the table with just these dates."""
-        self._rewrite(self._writer(self.read(dates), grouped=True), _REPLACES_ALL)
+    def archive(self, dates: Collection[str], folder: str) -> None:
+        """Move these dates out of the table, into a folder. No other date is touched, and nothing is deleted."""
+        self.finish_rewrite()
+        for date, path in self._folders().items():
+            if date in dates:
+                files.rename(self.spark, path, f"{folder}/{_PARTITION}={date}")
 
     def finish_rewrite(self) -> None:
         """Copy a staged rewrite into place, if there is one."""
@@ -119,14 +132,6 @@ class DatedTable:
             self._overwrite(self._writer(rows, grouped=True), only_their_dates=marker == _REPLACES_DATES)
             files.rename(self.spark, f"{staging}/{marker}", f"{staging}/{_APPLIED}")
 
-    def _rewrite(self, writer: DataFrameWriter, marker: str) -> None:
-        self.finish_rewrite()
-        staging = files.OwnFolder(self.spark, self._rewrites, "rewrite")
-        writer.parquet(staging.path)
-        files.touch(self.spark, f"{staging.path}/{marker}")
-        self.finish_rewrite()
-        staging.remove()
-
     @property
     def _rewrites(self) -> str:
         return f"{self.path}.rewrites"

@@ -1,6 +1,7 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_below(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a fully qualified path lies in a folder, which may be given in any form."""
-    file_system, location = _resolve(spark, folder)
-    return path.startswith(f"{file_system.makeQualified(location).toString().rstrip('/')}/")
+    return path.startswith(f"{qualified(spark, folder).rstrip('/')}/")
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
@@ -40,14 +46,23 @@ def size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _resolve(spark, path)
-    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+    target = _resolve(spark, new_path)[1]
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

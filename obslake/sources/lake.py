@@ -3,27 +3,27 @@
 from pyspark.sql import SparkSession
 
 from obslake import schemas
+from obslake.reporting import Reports
 from obslake.schemas import FETCH_KEY, NATURAL_KEY
 from obslake.sources import scratch
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.raw_store import RawStore
-from obslake.sources.warehouse import Warehouse
+from obslake.sources.warehouse import KEPT_RELEASES, Warehouse
 
 
 class Lake:
     """The layers that jobs share. Jobs write only to folders that the library names, never to the root itself."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "obslake"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "obslake", kept_releases: int = KEPT_RELEASES):
         self.spark, self.root = spark, root.rstrip("/")
-        self.fetch_log = DatedTable(
-            spark, self.folder("fetch_log"), schemas.FETCH, "started_at", FETCH_KEY, spread_by=FETCH_KEY
-        )
+        self.fetch_log = DatedTable(spark, self.folder("fetch_log"), schemas.LOGGED_FETCH, "started_at", FETCH_KEY)
         self.raw = RawStore(spark, self.folder("raw"))
         self.clean = DatedTable(spark, self.folder("clean"), schemas.CLEAN, "reading_timestamp", NATURAL_KEY)
         self.quarantine = DatedTable(
             spark, self.folder("quarantine"), schemas.REJECT, "reading_timestamp", NATURAL_KEY, repeats_keys=True
         )
-        self.warehouse = Warehouse(spark, self.folder("warehouse"), database)
+        self.warehouse = Warehouse(spark, self.folder("warehouse"), database, kept_releases)
+        self.reports = Reports(spark, self.folder("reports"))
         self.ledger = DatedTable(spark, self.folder("ledger"), schemas.LEDGER, "started_at", ["run_id"])
 
     @classmethod

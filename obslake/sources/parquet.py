@@ -1,10 +1,12 @@
 """Reading and writing folders of files."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from obslake.errors import NothingToLoad
@@ -19,6 +21,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows that are part of the plan, so that reading them starts no Python worker."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def read_folders(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
     """All Parquet files below the folders. Other files are ignored."""
     if not folders:
@@ -31,20 +39,26 @@ def read_required(spark: SparkSession, schema: StructType, folder: str) -> DataF
     if not files.exists(spark, folder):
         raise NothingToLoad(f"{folder} does not exist")
     rows = read_folders(spark, schema, [folder])
-    if not rows.inputFiles():
+    # Counted in the JVM, so that no file name is copied.
+    if not len(rows._jdf.inputFiles()):
         raise NothingToLoad(f"{folder} holds no Parquet file")
     return rows
 
 
+def parquet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every Parquet file below a folder. No file is opened."""
+    listing = spark.read.format("binaryFile").options(**_PARQUET_AT_ANY_DEPTH).load(folder)
+    return listing.select(F.col("_metadata.file_path").alias("path"))
+
+
 def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Every Parquet file below a folder as (path, row_count). No column data is read.
 
     A file without rows leaves no trace in a scan, so the counts are joined to a listing.
     """
     path = F.col("_metadata.file_path").alias("path")
-    listed = spark.read.format("binaryFile").options(**_PARQUET_AT_ANY_DEPTH).load(folder).select(path)
     counted = read_folders(spark, StructType(), [folder]).groupBy(path).agg(F.count("*").alias("row_count"))
-    return listed.join(counted, "path", "left").fillna({"row_count": 0})
+    return parquet_files(spark, folder).join(counted, "path", "left").fillna({"row_count": 0})
 
 
 def gather_by(rows: DataFrame, column: str, spread_by: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,16 @@
 """The raw layer: every body as it was received, filed under the UTC date of its fetch and never changed."""
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.functions.instants import utc_date
+from obslake.functions.instants import MICROS, utc_date
 from obslake.functions.text import object_key
 from obslake.operators.joins import without_keys
 from obslake.schemas import ENVELOPE
@@ -18,28 +23,19 @@ IDENTITY = ["document_id", "run_id", "location_id", "fetched_at"]
 _FOLDERS = ["year", "month", "day"]
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-_DOCUMENT_NAME = r"^(.*?)(?:_(\d{8}_\d{6}))?\.json$"
+_ENVELOPE_FOLDER = "year="
+_DOCUMENT_NAME = r"(?s)^(.*?)(?:_(\d{8}_\d{6})(?:(\.\d{6})_(-?\d+))?)?\.json$"
+# File systems allow names of 255 bytes.
+_SLUG_CHARACTERS = 48
 
 
 def read_document_files(spark: SparkSession, *paths: str) -> DataFrame:
     """A one-file-per-payload history as (document_id, location_name, fetched_at, body).
 
-    Location and fetch time come from names like <slug>_<YYYYMMDD_HHMMSS>.json; a file named otherwise counts as
-    fetched when it was last modified. Spark passes over files of zero bytes.
+    These come from names like <slug>_<YYYYMMDD_HHMMSS>[.<microseconds>_<document_id>].json. Without an id the hash of
+    the path serves, and without a time the file's last modification. Spark passes over files of zero bytes.
     """
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    stamp = F.concat(F.regexp_extract(name, _DOCUMENT_NAME, 2), F.lit("Z"))
-    named_time = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmssX"))
-    return (
-        spark.read.options(**_JSON_AT_ANY_DEPTH)
-        .text(list(paths), wholetext=True)
-        .select(
-            F.xxhash64("_metadata.file_path").alias("document_id"),
-            F.regexp_extract(name, _DOCUMENT_NAME, 1).alias("location_name"),
-            F.coalesce(named_time, "_metadata.file_modification_time").alias("fetched_at"),
-            F.col("value").alias("body"),
-        )
-    )
+    return _documents(spark.read.options(**_JSON_AT_ANY_DEPTH).text(list(paths), wholetext=True))
 
 
 @dataclass(frozen=True)
@@ -56,14 +52,22 @@ class RawStore:
     def read(self) -> DataFrame:
         """The whole history, in both layouts, as envelopes."""
         names = [name for name in files.list_names(self.spark, self.path) if not name.startswith(("_", "."))]
-        envelopes = self._read_envelopes([f"{self.path}/{name}" for name in names if name.startswith("year=")])
-        loose = [f"{self.path}/{name}" for name in names if not name.startswith("year=")]
+        packed = [f"{self.path}/{name}" for name in names if name.startswith(_ENVELOPE_FOLDER)]
+        loose = [f"{self.path}/{name}" for name in names if not name.startswith(_ENVELOPE_FOLDER)]
+        envelopes = self._read_envelopes(packed)
         return envelopes.unionByName(_enveloped(read_document_files(self.spark, *loose))) if loose else envelopes
 
     def read_stream(self) -> DataFrame:
-        """Envelopes as they land. Single documents are left out, since a stream could catch one half-written."""
-        reader = self.spark.readStream.schema(ENVELOPE).options(**_FORMAT, **_JSON_AT_ANY_DEPTH)
-        return reader.json(f"{self.path}/year=*")
+        """All that `read` gives, as it lands, with its `layout`: 'envelope' or 'file'.
+
+        A stream reads a file once, so a producer of single documents must give each its .json name only when whole.
+        """
+        # By default Spark would ignore files that are copied in with a modification time of over a week ago.
+        options = _JSON_AT_ANY_DEPTH | {"maxFileAge": "36500d"}
+        packed = self.spark.readStream.options(**_FORMAT, **options).json(f"{self.path}/{_ENVELOPE_FOLDER}*", ENVELOPE)
+        loose = self.spark.readStream.options(**options).text(f"{self.path}/{_other_names()}", wholetext=True)
+        documents = _enveloped(_documents(loose)).withColumn("layout", F.lit("file"))
+        return packed.withColumn("layout", F.lit("envelope")).unionByName(documents)
 
     def read_dates_of(self, deliveries: DataFrame) -> DataFrame:
         """The envelopes in the folders where these deliveries belong."""
@@ -84,12 +88,58 @@ class RawStore:
         envelopes = _with_folders(_enveloped(deliveries))
         partitioned_writer(envelopes, *_FOLDERS).options(**_FORMAT).mode("append").json(self.path)
 
+    def land_as_files(self, documents: DataFrame) -> None:
+        """Write each document's body as a file of its own under YYYY/MM/DD, for readers that need that layout.
+
+        A file appears whole or not at all, and one that exists is left alone. The executors write through PyArrow,
+        which must be able to reach the store's file system.
+        """
+        root = files.qualified(self.spark, self.path)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, top = FileSystem.from_uri(quote(root, safe=":/@"))
+            for batch in batches:
+                for key, body in zip(batch["key"].to_pylist(), batch["body"].to_pylist()):
+                    folder, path = f"{top}/{key.rpartition('/')[0]}", f"{top}/{key}"
+                    if not store.get_file_info(path).is_file:
+                        store.create_dir(folder)
+                        with store.open_output_stream(draft := f"{folder}/.{uuid.uuid4().hex}") as stream:
+                            stream.write((body or "").encode())
+                        store.move(draft, path)
+                yield batch.select(["key"])
+
+        name = F.substring(F.regexp_replace("location_name", r"[^\p{L}\p{N}]", " "), 1, _SLUG_CHARACTERS)
+        # Spark hides files whose name starts with an underscore, as that of a blank or padded location would.
+        key = object_key(F.coalesce(F.nullif(F.trim(name), F.lit("")), F.lit("unnamed")), "fetched_at")
+        ending = F.format_string(".%06d_%d.json", F.pmod(F.unix_micros("fetched_at"), F.lit(MICROS)), "document_id")
+        named = documents.select(F.replace(key, F.lit(".json"), ending).alias("key"), "body")
+        named.mapInArrow(write, "key string").count()
+
     def _read_envelopes(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, ENVELOPE)
         return self.spark.read.schema(ENVELOPE).options(**_FORMAT, **_JSON_AT_ANY_DEPTH).json(folders)
 
 
+def _documents(texts: DataFrame) -> DataFrame:
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    slug, second, fraction, serial = (F.regexp_extract(name, _DOCUMENT_NAME, group) for group in (1, 2, 3, 4))
+    named_time = F.try_to_timestamp(F.concat(second, fraction, F.lit("Z")), F.lit("yyyyMMdd_HHmmss[.SSSSSS]X"))
+    return texts.select(
+        F.coalesce(serial.try_cast("bigint"), F.xxhash64("_metadata.file_path")).alias("document_id"),
+        slug.alias("location_name"),
+        F.coalesce(named_time, "_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def _other_names() -> str:
+    """A glob for the visible names but the envelopes' folders: those that leave their prefix or end within it."""
+    starts = [_ENVELOPE_FOLDER[:length] for length in range(1, len(_ENVELOPE_FOLDER))]
+    leaving = [f"{start}[!{_ENVELOPE_FOLDER[len(start)]}]*" for start in starts]
+    return "{" + ",".join([f"[!._{_ENVELOPE_FOLDER[0]}]*", *leaving, *starts]) + "}"
+
+
 def _with_identity(deliveries: DataFrame) -> DataFrame:
     absent = [name for name in IDENTITY if name not in deliveries.columns]
     return deliveries.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in absent))

@@ -1,9 +1,11 @@
 """Tables that are replaced as a whole, and together, while others are reading them."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +14,7 @@ from obslake.session import side_by_side
 from obslake.sources import files
 from obslake.sources.parquet import read_folders
 
-_SLOTS = ("blue", "green")
-_MARKER = "_RELEASE_"
+_SLOT, _MARKER, _DRAFT = "slot-", "_RELEASE_", "_DRAFT"
 
 
 class Release(NamedTuple):
@@ -23,25 +24,35 @@ class Release(NamedTuple):
 
 @dataclass(frozen=True)
 class ReleasedTables:
-    """Blue-green publishing of Parquet tables.
+    """Publishing of Parquet tables in folders that take turns.
 
-    A release is written to whichever of two folders is not being read, and becomes current when its marker file
-    appears. Readers therefore never see half a release, and a failed job leaves the previous one in place. A reader
-    has to finish before the second release after its own is begun.
+    A release is written over the oldest of the `kept` ones, and becomes current when its marker file appears. Readers
+    therefore never see half a release, and a failed job leaves the previous one in place. A reader is undisturbed by
+    the next `kept` - 1 releases.
     """
 
     spark: SparkSession
     path: str
     schemas: Mapping[str, StructType]
+    kept: int = 2
+
+    def __post_init__(self):
+        if self.kept < 2:
+            raise ValueError(f"at least two releases must be kept, not {self.kept}")
+
+    def releases(self) -> list[Release]:
+        """The complete releases, newest first."""
+        slots = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name.startswith(_SLOT)]
+        markers = [(name, slot) for slot in slots for name in files.list_names(self.spark, slot)]
+        found = [Release(int(name.removeprefix(_MARKER)), slot) for name, slot in markers if name.startswith(_MARKER)]
+        return sorted(found, reverse=True)
 
     def current(self) -> Release | None:
-        releases = [
-            Release(int(name.removeprefix(_MARKER)), folder)
-            for folder in self._slots()
-            for name in files.list_names(self.spark, self._marker_folder(folder))
-            if name.startswith(_MARKER)
-        ]
-        return max(releases, default=None)
+        return next(iter(self.releases()), None)
+
+    def protected(self) -> list[Release]:
+        """The releases that must stay readable while the next one is written, newest first."""
+        return self.releases()[: self.kept - 1]
 
     def has_release(self, number: int) -> bool:
         """Whether this release or a later one is out. A stream uses it to skip a batch that is replayed."""
@@ -53,24 +64,38 @@ class ReleasedTables:
         release = release or self.current()
         return read_folders(self.spark, self.schemas[name], [f"{release.folder}/{name}"] if release else [])
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Release:
-        """Make these the current tables. They may be computed from the release they supersede."""
-        current = self.current() or Release(-1, "")
-        if number is not None and number <= current.number:
-            raise ValueError(f"release {number} would not supersede release {current.number} in {self.path}")
-        idle = next(folder for folder in self._slots() if folder != current.folder)
-        release = Release(current.number + 1 if number is None else number, idle)
+    def note(self, release: Release | None = None) -> dict[str, Any]:
+        """What was noted with a release, by default the current one. Reading it takes no Spark job."""
+        release = release or self.current()
+        return json.loads(files.read_text(self.spark, _marker(release))) if release else {}
+
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame],
+        number: int | None = None,
+        note: Mapping[str, Any] | None = None,
+        other_writes: Sequence[Callable[[], None]] = (),
+    ) -> Release:
+        """Make these the current tables, once `other_writes` are done too. They may come from the current release."""
+        releases = self.releases()
+        last = releases[0].number if releases else -1
+        if number is not None and number <= last:
+            raise ValueError(f"release {number} would not supersede release {last} in {self.path}")
+        busy = {release.folder for release in releases[: self.kept - 1]}
+        idle = next(slot for index in count() if (slot := f"{self.path}/{_SLOT}{index}") not in busy)
+        for withdrawn in (release for release in releases if release.folder == idle):
+            files.rename(self.spark, _marker(withdrawn), f"{idle}/{_DRAFT}")
+
         writes = [
             partial(tables[name].select(*schema.names).write.parquet, f"{idle}/{name}", mode="overwrite")
             for name, schema in self.schemas.items()
         ]
-        side_by_side(self.spark, *writes)
-        files.touch(self.spark, f"{self._marker_folder(idle)}/{_MARKER}{release.number}")
+        write_note = partial(files.touch, self.spark, f"{idle}/{_DRAFT}", json.dumps(note or {}))
+        side_by_side(self.spark, *writes, *other_writes, write_note)
+        release = Release(last + 1 if number is None else number, idle)
+        files.rename(self.spark, f"{idle}/{_DRAFT}", _marker(release))
         return release
 
-    def _slots(self) -> list[str]:
-        return [f"{self.path}/{slot}" for slot in _SLOTS]
 
-    def _marker_folder(self, slot: str) -> str:
-        """The first table's folder: overwriting that table withdraws the slot's old marker as well."""
-        return f"{slot}/{next(iter(self.schemas))}"
+def _marker(release: Release) -> str:
+    return f"{release.folder}/{_MARKER}{release.number}"

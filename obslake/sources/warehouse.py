@@ -1,16 +1,27 @@
 """The published star schema: a city dimension, a readings fact and the city metrics view."""
 
 import re
+from collections.abc import Sequence
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obslake.errors import NotPublished
-from obslake.schemas import DIMENSION, FACT
+from obslake.functions.instants import utc_date
+from obslake.schemas import BIGINT, DIMENSION, FACT, INT, STRING, TIMESTAMP, record
+from obslake.sources import files
+from obslake.sources.parquet import literal_rows, partitioned_writer, read_folders
 from obslake.sources.releases import Release, ReleasedTables
 
 DIMENSION_TABLE, FACT_TABLE, METRICS_VIEW = "dim_cities", "fact_weather_readings", "vw_city_weather_metrics"
 
+# With a refresh every five minutes, a query may run for 25 minutes.
+KEPT_RELEASES = 6
+
+_STORED_FACT = record(FACT[1:], part=INT, place=BIGINT)
+
 # The fact is summed up per city before it meets the dimension, so no reading is ever shuffled or joined.
 _METRICS_VIEW_QUERY = """
     SELECT city_name, country,
@@ -37,26 +48,66 @@ class Star(NamedTuple):
     metrics: DataFrame
 
 
+class Day(NamedTuple):
+    """The readings of one UTC date: their number, and their newest reading and processing time in microseconds."""
+
+    date: str
+    rows: int
+    latest_reading: int | None
+    latest_processed: int | None
+
+    def plus(self, other: "Day") -> "Day":
+        return Day(self.date, self.rows + other.rows, *map(latest, self[2:], other[2:]))
+
+
+def latest(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
+
+
+def measure_days(readings: DataFrame) -> list[Day]:
+    """One entry per date, in order. The calendar bounds their number."""
+    times = (F.unix_micros(F.max(name)) for name in ("reading_timestamp", "processed_at"))
+    days = readings.groupBy(utc_date("reading_timestamp").alias("date")).agg(F.count("*"), *times)
+    return sorted(Day(*day) for day in days.withColumn("date", F.expr("coalesce(string(date), '')")).collect())
+
+
 class Warehouse:
-    """Both tables switch to a new load at the same moment, so readers never join across two loads.
+    """Dimension and fact switch to a new release at the same moment, so readers never join across two.
 
-    The files are the truth. Each load also points the catalog's tables and view in `database` at them, for SQL
-    users.
+    The fact lies in numbered *parts*, one per date, in which each reading has its place within the date. A release
+    lists its parts and their sizes, from which `reading_key` follows on reading. So a late reading shifts all later
+    keys but rewrites only its own date. A part is written over only once none of the `kept_releases` lists it.
+
+    The files are the truth. Each release also points the catalog's names in `database` at them, for SQL users.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str):
+    def __init__(self, spark: SparkSession, path: str, database: str, kept_releases: int = KEPT_RELEASES):
         if not re.fullmatch(r"\w+", database):
             raise ValueError(f"not a database name: {database!r}")
         self.spark, self.path, self.database = spark, path, database
-        self._tables = ReleasedTables(spark, path, {DIMENSION_TABLE: DIMENSION, FACT_TABLE: FACT})
+        self._tables = ReleasedTables(spark, path, {DIMENSION_TABLE: record(DIMENSION, as_of=TIMESTAMP)}, kept_releases)
 
     def exists(self) -> bool:
         return self._tables.current() is not None
 
+    def publisher(self) -> str | None:
+        """The job that made the current release."""
+        return self._tables.note().get("publisher")
+
+    def days(self) -> list[Day]:
+        """What the current fact holds, as measured when it was published. No data is read."""
+        return list(self._parts(self._tables.current()).values())
+
+    def dated_cities(self) -> DataFrame:
+        """The current dimension with `as_of`, the time of the reading that each city's attributes come from."""
+        return self._tables.read(DIMENSION_TABLE)
+
     def open(self, *, missing_ok: bool = False) -> Star:
-        """The current load. With `missing_ok`, a warehouse that was never loaded reads as empty."""
+        """The current release. With `missing_ok`, a warehouse that was never loaded reads as empty."""
         release = self._tables.current() if missing_ok else self._current()
-        dimension, fact = (self._tables.read(name, release) for name in (DIMENSION_TABLE, FACT_TABLE))
+        dimension, parts = self._tables.read(DIMENSION_TABLE, release).drop("as_of"), self._parts(release)
+        stored = read_folders(self.spark, _STORED_FACT, [f"{self.path}/fact/folder={part}" for part in parts])
+        fact = stored.selectExpr(*_fact_columns(parts))
         return Star(dimension, fact, self.spark.sql(_METRICS_VIEW_QUERY, fact=fact, dimension=dimension))
 
     def open_in_catalog(self) -> Star:
@@ -64,20 +115,53 @@ class Warehouse:
         names = (DIMENSION_TABLE, FACT_TABLE, METRICS_VIEW)
         return Star(*(self.spark.table(self._qualified(name)) for name in names))
 
-    def publish(self, dimension: DataFrame, fact: DataFrame) -> None:
-        self._tables.publish({DIMENSION_TABLE: dimension, FACT_TABLE: fact})
+    def publish(
+        self,
+        cities: DataFrame,
+        fact: DataFrame,
+        days: Sequence[Day],
+        *,
+        publisher: str = "load",
+        keep_other_days: bool = False,
+    ) -> None:
+        """Release a dimension with `as_of`, and a fact that numbers all readings of these `days` from 1."""
+        protected = [self._parts(release) for release in self._tables.protected()]
+        busy = {part for parts in protected for part in parts}
+        parts = dict(zip((part for part in count() if part not in busy), sorted(days)))
+        written = dict(parts)
+        if keep_other_days and protected:
+            dates = {day.date for day in days}
+            parts |= {part: day for part, day in protected[0].items() if day.date not in dates}
+        note = {"publisher": publisher, "parts": sorted((day, part) for part, day in parts.items())}
+        self._tables.publish({DIMENSION_TABLE: cities}, note=note, other_writes=[lambda: self._write(fact, written)])
         self.register()
 
     def register(self) -> None:
-        """Point the catalog at the current load. Without a shared metastore, each new session has to call this."""
+        """Point the catalog at the current release. Without a shared metastore, each new session has to call this."""
         release, sql = self._current(), self.spark.sql
+        dimension, fact, metrics = map(self._qualified, (DIMENSION_TABLE, FACT_TABLE, METRICS_VIEW))
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(f'{self.path}/catalog')}")
-        for name, schema in self._tables.schemas.items():
-            table, location = self._qualified(name), _quoted(f"{release.folder}/{name}")
-            sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
-            sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        query = _METRICS_VIEW_QUERY.format(fact=self._qualified(FACT_TABLE), dimension=self._qualified(DIMENSION_TABLE))
-        sql(f"CREATE OR REPLACE VIEW {self._qualified(METRICS_VIEW)} AS {query}")
+        location = _quoted(f"{release.folder}/{DIMENSION_TABLE}")
+        sql(f"CREATE TABLE IF NOT EXISTS {dimension} ({DIMENSION.toDDL()}) USING parquet LOCATION {location}")
+        sql(f"ALTER TABLE {dimension} SET LOCATION {location}")
+
+        parts, root = self._parts(release), files.qualified(self.spark, self.path).replace("`", "``")
+        folders = f"parquet.`{root}/fact/folder={{{','.join(map(str, parts))}}}`"
+        sql(f"CREATE OR REPLACE VIEW {fact} AS SELECT {', '.join(_fact_columns(parts))} FROM {folders}")
+        sql(f"CREATE OR REPLACE VIEW {metrics} AS {_METRICS_VIEW_QUERY.format(fact=fact, dimension=dimension)}")
+
+    def _parts(self, release: Release | None) -> dict[int, Day]:
+        """A release's days, in order, by the number of their part."""
+        return {part: Day(*day) for day, part in self._tables.note(release)["parts"]} if release else {}
+
+    def _write(self, fact: DataFrame, parts: dict[int, Day]) -> None:
+        before = accumulate((day.rows for day in parts.values()), initial=0)
+        rows = [(day.date, part, keys) for (part, day), keys in zip(parts.items(), before)]
+        days = literal_rows(self.spark, record(date=STRING, part=INT, keys_before=BIGINT), rows)
+        placed = fact.join(F.broadcast(days), utc_date("reading_timestamp").eqNullSafe(F.col("date").try_cast("date")))
+        placed = placed.selectExpr(*FACT.names[1:], "part", "reading_key - keys_before AS place", "part AS folder")
+        writer = partitioned_writer(placed.sortWithinPartitions("folder", "place"), "folder")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{self.path}/fact")
 
     def _current(self) -> Release:
         release = self._tables.current()
@@ -89,5 +173,12 @@ class Warehouse:
         return f"`{self.database}`.{name}"
 
 
+def _fact_columns(parts: dict[int, Day]) -> list[str]:
+    """SQL for the fact's columns from those of its parts."""
+    before = dict(zip(parts, accumulate((day.rows for day in parts.values()), initial=0)))
+    offsets = ", ".join(f"{before.get(part, 0)}L" for part in range(max(parts, default=0) + 1))
+    return [f"array({offsets})[part] + place AS reading_key", *FACT.names[1:]]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

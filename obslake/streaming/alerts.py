@@ -3,47 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obslake.functions.instants import HOUR, period_number, with_adjacent_dates
 from obslake.plans.quality import MAX_ERROR_RATE
-from obslake.plans.readings import flatten, validate
+from obslake.plans.readings import ARRIVAL, flatten, validate
 from obslake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, record
 from obslake.sources.dated_table import DatedTable
 from obslake.sources.lake import Lake
+from obslake.sources.scratch import staged
 from obslake.streaming.job import StreamJob
 
+_QUARTERS, _QUARTER = 4, HOUR // 4
+
 
 class ErrorRateAlerts(StreamJob):
     """The share of invalid fetches per country, in windows of an hour that start every quarter hour.
 
-    Windows follow the time of the fetch, which is also the order of the stream. So unlike with reading times, a
-    watermark can bound the state: `max_disorder` only has to cover producers that deliver out of turn. The state
-    holds the id of every fetch within it, so a busy stream needs the RocksDB state store of `session.TUNING`.
+    There is no watermark, so no fetch is too late or too early. Every fetch is stored once, filed by its date, and
+    the windows that a batch touches are counted afresh from those.
     """
 
     name = "error_rate_alerts"
 
-    def __init__(self, lake: Lake, max_error_rate: float = MAX_ERROR_RATE, max_disorder: str = "1 day"):
+    def __init__(self, lake: Lake, max_error_rate: float = MAX_ERROR_RATE):
         super().__init__(lake)
-        self._max_error_rate, self._max_disorder = max_error_rate, max_disorder
+        self._max_error_rate = max_error_rate
+        fetch = record(fetched_at=TIMESTAMP, fetch_id=BIGINT, country=STRING, is_valid=BOOLEAN)
+        self._fetches = DatedTable(self.spark, self.folder("fetches"), fetch, "fetched_at", ARRIVAL)
         key = record(window_start=TIMESTAMP, country=STRING)
         schema = record(key, fetches=BIGINT, invalid=BIGINT, error_rate=DOUBLE, alert=BOOLEAN)
         self._windows = DatedTable(self.spark, self.folder("windows"), schema, "window_start", key.names)
 
     def prepare(self, observations: DataFrame) -> DataFrame:
-        rate = F.col("invalid") / F.col("fetches")
-        return (
-            validate(flatten(observations))
-            .select("fetch_id", "fetched_at", "country", "is_valid")
-            .withWatermark("fetched_at", self._max_disorder)
-            .dropDuplicates(["fetch_id", "fetched_at"])
-            .groupBy(F.window("fetched_at", "60 minutes", "15 minutes"), "country")
-            .agg(F.count("*").alias("fetches"), F.count_if(~F.col("is_valid")).alias("invalid"))
-            .withColumn("window_start", F.col("window.start"))
-            .withColumns({"error_rate": rate, "alert": rate > self._max_error_rate})
-            .select(*self._windows.schema.names)
-        )
+        return validate(flatten(observations)).select(*self._fetches.schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch)
+        quarter = period_number("fetched_at", _QUARTER).alias("quarter")
+        windows = F.explode(F.sequence(F.col("quarter") - (_QUARTERS - 1), "quarter")).alias("window")
+        with staged(batch.dropDuplicates(list(ARRIVAL))) as fetches:
+            dates = self._fetches.dates_of(fetches)
+            self._fetches.insert_new(fetches, dates)
+            touched = fetches.select(quarter).distinct().select(windows).distinct()
+            rate = F.col("invalid") / F.col("fetches")
+            self._windows.upsert(
+                self._fetches.read(with_adjacent_dates(dates))
+                .groupBy(quarter, "country")
+                .agg(F.count("*").alias("fetches"), F.count_if(~F.col("is_valid")).alias("invalid"))
+                .select("*", windows)
+                .join(touched, "window", "left_semi")
+                .groupBy(F.timestamp_seconds(F.col("window") * _QUARTER).alias("window_start"), "country")
+                .agg(F.sum("fetches").alias("fetches"), F.sum("invalid").alias("invalid"))
+                .withColumns({"error_rate": rate, "alert": rate > self._max_error_rate})
+            )
 
     def read(self) -> DataFrame:
         return self._windows.read()

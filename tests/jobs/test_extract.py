@@ -17,6 +17,8 @@ def test_failures_are_logged_and_affect_nothing_else(spark, lake):
         (2, 0, "all_fetches_failed"),
         (3, 0, "no_key"),
     ]
+    assert tuples(lake.reports.latest("extraction")) == tuples(verdicts)
+    assert "body" not in spark.read.parquet(lake.fetch_log.path).columns
     assert tuples(lake.raw.read(), "run_id", "object_key") == [(1, "2025/03/01/town_0_20250301_010000.json")]
     assert tuples(lake.fetch_log.read().where("outcome != 'ok'"), "run_id", "location_name", "outcome") == [
         (1, "Town 1", "not_found"),

@@ -61,7 +61,9 @@ def test_retention_counts_every_reading_once(spark, lake):
     old = [reading(1, 0, 1.0), reading(1, 1, 3.0), reading(1, 2, None), reading(1, 47.9, 9.0)]
     kept = [reading(1, 48), reading(1, 8 * 24)]
     lake.clean.append(readings(spark, old + kept))
+    before = files_below(lake.clean.path)
     run_despite_stops(lambda: housekeeping.apply_retention(lake), lake.root)
+    assert files_below(lake.clean.path).items() < before.items()
     later = [(at(24), "daily", 1, 9.0), (at(48), "detail", 1, 10.0), (at(8 * 24), "detail", 1, 10.0)]
     assert history() == [(at(0), "daily", 3, 2.0), *later]
     assert tuples(lake.clean.read()) == tuples(readings(spark, kept))

@@ -7,9 +7,10 @@ import pytest
 from obslake.errors import NothingToLoad, NotPublished
 from obslake.jobs.export import export_feeds
 from obslake.jobs.load import inspect_source, load
+from obslake.plans.dashboard import freshness
 from obslake.plans.star import integrity_checks
 from tests.comparison import assert_same_rows
-from tests.inspection import files_below
+from tests.inspection import files_below, plan_of
 from tests.samples import reading, readings, tuples
 
 RENAMED = [reading(7, 0, 18.0, city_name="Old Alder"), reading(7, 26, 21.0, city_name="Alder", country=None)]
@@ -44,25 +45,47 @@ def test_parquet_files_are_found_at_any_depth_and_the_load_is_reported(spark, la
     readings(spark, RENAMED).write.parquet(str(tmp_path / "source"))
     readings(spark, OTHER).write.parquet(str(tmp_path / "source/deep/er"))
     (tmp_path / "source/notes.txt").write_text("not Parquet")
+    load(lake, str(tmp_path / "source"))
+    report = lake.reports.latest("load")
+
+    def shown(section: str, field: str) -> list:
+        cells = report.where(f"section = '{section}' AND field = '{field}'")
+        return [number or text for _, number, text in tuples(cells, "position", "number_value", "text_value")]
+
+    assert (shown("source", "row_count"), shown("counts", "row_count")) == ([3], [2, 3])
+    assert (shown("joined", "city_name"), shown("metrics", "avg_temp_c")) == (["Alder", "Alder", "Birch"], [19.5, 30])
+    assert (shown("schema", "data_type")[:2], shown("sample", "city_id")) == (["bigint", "string"], [3, 7, 7])
+    assert len(shown("files", "path")) == len(list((tmp_path / "source").rglob("*.parquet")))
+    assert not caplog.messages
+
+
+def test_a_long_report_is_stored_in_full_and_its_preview_says_so(spark, lake, caplog):
     with caplog.at_level(logging.INFO, "obslake"):
-        load(lake, str(tmp_path / "source"))
-    counts, sample, metrics = (" ".join(message.split()) for message in caplog.messages)
-    assert "dim_cities 2 fact_weather_readings 3" in counts
-    assert sample.count("Alder") == 2 and "19.5" in metrics
+        lake.reports.store("numbers", spark.range(45))
+    assert lake.reports.latest("numbers").count() == 45
+    assert f"20 of 45 rows in {lake.reports.path}/numbers/" in caplog.text
+
+
+def test_the_status_reads_no_data(loaded):
+    status = freshness(loaded.warehouse)
+    assert tuples(status) == [(True, "2025-03-02T02:00:00", "2025-03-31T00:00:00")]
+    assert "parquet" not in plan_of(status)
 
 
 def test_nothing_to_load_leaves_the_warehouse_alone(spark, loaded, tmp_path):
     (tmp_path / "no files").mkdir()
     readings(spark, []).write.parquet(str(tmp_path / "no rows"))
-    before = files_below(loaded.root)
+    before = files_below(loaded.warehouse.path)
     for folder, reason in [("missing", "does not exist"), ("no files", "no Parquet file"), ("no rows", "no readings")]:
         with pytest.raises(NothingToLoad, match=reason):
             load(loaded, str(tmp_path / folder))
-    assert files_below(loaded.root) == before
+    assert files_below(loaded.warehouse.path) == before
 
 
-def test_an_empty_source_is_reported_as_unfit(spark, caplog):
-    inspect_source(readings(spark, []))
+def test_an_empty_source_is_reported_as_unfit(spark, lake, caplog):
+    inspect_source(readings(spark, RENAMED * 4), lake.reports)
+    assert lake.reports.latest("source_sample").count() == 5 and not caplog.text
+    inspect_source(readings(spark, []), lake.reports)
     assert "unfit to load" in caplog.text
 
 

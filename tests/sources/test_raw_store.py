@@ -50,3 +50,14 @@ def test_a_document_without_a_time_in_its_name_is_still_read(spark, tmp_path):
     (tmp_path / "sample.json").write_text("{}")
     found = read_document_files(spark, str(tmp_path)).where("fetched_at IS NOT NULL")
     assert tuples(found, "location_name", "body") == [("sample", "{}")]
+
+
+def test_documents_landed_as_files_keep_their_id_time_and_body(spark, lake):
+    names = ["New Town", " padded", "", "../up:x.json", "Ż" * 300]
+    rows = [(serial - 1, name, at(microseconds=serial - 1), BODIES[serial + 1]) for serial, name in enumerate(names)]
+    lake.raw.land_as_files(table(spark, "raw_documents", rows))
+    landed = files_below(lake.raw.path)
+    lake.raw.land_as_files(table(spark, "raw_documents", rows))
+    assert tuples(lake.raw.read(), "document_id", "fetched_at", "body") == [(row[0], *row[2:]) for row in rows]
+    assert f"{lake.raw.path}/2025/02/28/new_town_20250228_235959.999999_-1.json" in landed
+    assert files_below(lake.raw.path) == landed

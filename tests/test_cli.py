@@ -24,7 +24,7 @@ def command(lake, capsys):
     log.setLevel(level)
 
 
-def test_polling_then_asking_the_warehouse(command, monkeypatch):
+def test_polling_then_asking_the_warehouse(command, monkeypatch, tmp_path):
     # A made-up provider and key.
     bodies = {"Alder": json.dumps(payload(1, name="Alder")), "Birch": json.dumps(payload(2, 1, name="Birch"))}
 
@@ -47,6 +47,9 @@ def test_polling_then_asking_the_warehouse(command, monkeypatch):
     answers = command("search", "Birch", "Nowhere", " ")
     assert [(each["status"], len(each["warehouse_history"])) for each in answers] == [(200, 1), (404, 0), (422, 0)]
     command("readings", "--limit", "0", exit_code=1)
+    assert [run["landed"] for run in command("report", "extraction")] == [2]
+    assert command("--output", str(tmp_path / "answer"), "metrics") == []
+    assert sum(len(path.read_text().splitlines()) for path in (tmp_path / "answer").glob("part-*")) == 2
 
 
 def test_polling_needs_an_endpoint_and_a_key(command, monkeypatch, caplog):
