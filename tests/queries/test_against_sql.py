@@ -1,5 +1,6 @@
 """Every query that has a SQL statement beside it must agree with that statement."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -11,8 +12,9 @@ from tests.queries.statements import STATED
 
 
 @pytest.fixture(scope="module")
-def folders(odd_data, data_root, empty_data) -> dict[str, str]:
-    return {"odd": odd_data, "typical": f"{data_root}/sf0.001", "empty": empty_data}
+def folders(request, odd_data, empty_data) -> dict[str, str]:
+    given = {"typical": f"{request.getfixturevalue('data_root')}/sf0.001"} if "TEST_DATA_DIR" in os.environ else {}
+    return {"odd": odd_data, "empty": empty_data} | given
 
 
 @pytest.fixture(scope="module")
@@ -25,13 +27,15 @@ def results(request, spark, folders):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases if case["data"] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["odd", "typical", "empty"])
 def test_query_agrees_with_its_sql_and_joins_only_on_keys(results, folders, name, data):
+    if data not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     plan, rows = results[name, data].result()
     _, statement, open_columns = STATED[name]
     assert_same_rows(rows.drop_columns(list(open_columns)), run_sql(statement, folders[data]))
