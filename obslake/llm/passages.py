@@ -3,12 +3,11 @@
 1. Seeds are word k-mers, thinned to the least of every few in a row (minimizers).
 2. Every occurrence of a seed is joined to its first occurrence in the corpus, and to no other. A passage in a million
    documents thus makes a million matches and no pairs.
-3. A document's matches with each source are chained, and the chains are aligned word by word.
-4. Step 2 can hide a repeat whose seeds all occurred still earlier, in bits. So wherever a long stretch has only known
-   seeds and is not yet covered, every run of the least passage length is looked up in full.
+3. A document's matches with each source are chained. Chains of half a passage or more are aligned word by word.
+4. Step 2 can hide a repeat whose seeds occurred still earlier, in bits. So wherever a long stretch has only known seeds
+   and is not yet covered, every run of the least passage length is looked up in full.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,12 +23,13 @@ from obslake.llm.matching import apply_findings, likely_among, row_key
 from obslake.llm.ragged import Ragged, ranges
 from obslake.llm.words import ngrams, plain_words
 from obslake.operators.joins import salted_join
-from obslake.sources.scratch import materialize, staged
+from obslake.session import shuffle_partitions
+from obslake.sources.scratch import materialize, materialize_measuring, staged
 
 _WORD_BYTES = 4
 _MATCHES = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
 _CHAINS = pa.list_(pa.struct({"source_id": pa.int64(), "anchors": _MATCHES}))
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_SPANS = pa.list_(pa.struct({"id": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
 _CHAINED = pa.struct({"chains": _CHAINS, "stretches": _SPANS})
 
 
@@ -58,16 +58,16 @@ def find_passages(
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     docs = docs.where("id IS NOT NULL AND text IS NOT NULL")
     with staged(_seeds(docs, seeding)) as seeds:
-        chained = materialize(_chain(_with_first_occurrence(seeds), seeding))
+        chained = materialize(_chain(_with_first_occurrence(seeds, "seed"), seeding))
+    long_chains = chained.select("id", F.inline("chains"))
+    stretches = chained.select(F.inline("stretches")).distinct().groupBy("id")
+    stretches = materialize(stretches.agg(F.collect_list(F.struct("start", "end")).alias("stretches")))
 
-    involved = chained.select(F.explode(F.array_append("chains.source_id", F.col("id"))))
+    involved = long_chains.select(F.explode(F.array("id", "source_id"))).union(stretches.select("id"))
     with staged(_words(likely_among(docs, F.col("id"), involved))) as words:
-        aligned = materialize(_align(chained.select("id", F.inline("chains")), words, seeding.min_words))
-        runs = materialize(_uncovered_runs(chained, words, aligned, seeding.min_words))
-
-    whole_runs = Seeding(seeding.min_words, seeding.min_words, 1)
-    repeated = _chain(_with_first_occurrence(runs), whole_runs, "key").select("key", F.inline("chains"))
-    exact = repeated.select("key", F.inline("anchors"), "source_id")
+        aligned = materialize(_align(long_chains, words, seeding.min_words))
+        with staged(_uncovered_runs(stretches, words, aligned, seeding.min_words)) as runs:
+            exact = materialize(_repeated_runs(runs, seeding.min_words))
     passages = F.sort_array(F.collect_set(F.struct(*Match._fields, "source_id")))
     return materialize(aligned.unionByName(exact).groupBy("key").agg(passages.alias("passages")))
 
@@ -126,17 +126,23 @@ def _seeds(docs: DataFrame, seeding: Seeding) -> DataFrame:
     return docs.select("id", "text").mapInArrow(pick, "id bigint, place int, seed bigint")
 
 
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Every occurrence of a seed but the first, with the `source_id` and `source_place` of the first."""
-    spread = seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last_id"))
-    firsts = spread.where("first.id != last_id").selectExpr("seed", "first.id source_id", "first.place source_place")
-    firsts = materialize(firsts)
-    shared = likely_among(seeds, F.col("seed"), firsts.select("seed"))
-    return salted_join(shared, firsts, ["seed"], spread_by=["id"]).where("id != source_id OR place != source_place")
+def _with_first_occurrence(rows: DataFrame, key: str) -> DataFrame:
+    """Every (id, place) but the first of each hash that two documents share, with the first as its source."""
+    first, uses = F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("uses")
+    spread = rows.groupBy(key).agg(first, uses, F.max("id").alias("last_id")).where("first.id != last_id")
+    firsts = spread.selectExpr(key, "uses", "first.id AS source_id", "first.place AS source_place")
+    firsts, total = materialize_measuring(firsts, F.sum("uses"))
+
+    # Fewer than `pieces` hashes can be hot, which bounds the broadcast. Their rows are matched without a shuffle.
+    pieces = 4 * shuffle_partitions(rows.sparkSession)
+    hot, cold = F.broadcast(firsts.where(f"uses > {total // pieces}")), firsts.where(f"uses <= {total // pieces}")
+    others = likely_among(rows, F.col(key), cold.select(key)).join(hot, key, "left_anti")
+    matched = rows.join(hot, key).unionByName(others.join(cold.hint("merge"), key))
+    return matched.where("id != source_id OR place != source_place")
 
 
-def _chain(hits: DataFrame, seeding: Seeding, *more_keys: str) -> DataFrame:
-    """Per document with anything to align: its `chains`, and its long `stretches` in which every seed is known.
+def _chain(hits: DataFrame, seeding: Seeding) -> DataFrame:
+    """Per document with anything to examine: its `chains` to align, and the `stretches` to look up in full.
 
     A group here is one document's hits, which are no more than its words.
     """
@@ -149,32 +155,40 @@ def _chain(hits: DataFrame, seeding: Seeding, *more_keys: str) -> DataFrame:
     listed = F.sort_array(F.collect_set(F.struct("place", "source_id", "source_place")))
     extent = F.max("place") - F.min("place") + seeding.seed_words
     # Dealing the rows out first spares the aggregation a partial step, which could not shrink them.
-    grouped = hits.repartition("id").groupBy("id", *more_keys).agg(listed.alias("hits"), extent.alias("extent"))
+    grouped = hits.repartition("id").groupBy("id").agg(listed.alias("hits"), extent.alias("extent"))
     grouped = grouped.where(F.col("extent") >= min(seeding.min_words // 2, seeding.min_words - 2 * seeding.window))
     found = computed_once(chain_all, from_arrow_type(_CHAINED))("id", "hits")
-    chained = grouped.select("id", *more_keys, found.alias("found")).select("id", *more_keys, "found.*")
-    return chained.where(F.size("chains") + F.size("stretches") > 0)
+    chained = grouped.select("id", found.alias("found")).select("id", "found.*")
+    return chained.where("size(chains) + size(stretches) > 0")
 
 
 def _chain_hits(doc_id: int, hits: np.ndarray, seeding: Seeding) -> tuple[list, list]:
-    """A chain is worth aligning if it spans half a passage, or touches a stretch that could hold a whole one."""
-    places, slack = hits[:, 0], seeding.window - 1
+    """The long chains, and the stretches that could hold a passage in which every seed is known.
+
+    Where a hit in such a stretch belongs to no long chain, its surroundings in the source become a stretch too.
+    """
+    (places, sources, source_places), least, slack = hits.T, seeding.min_words, seeding.window - 1
     breaks = np.flatnonzero(np.diff(places) > seeding.window)
     starts = np.maximum(places[np.append(0, breaks + 1)] - slack, 0)
     ends = places[np.append(breaks, -1)] + seeding.seed_words + slack
-    is_long = ends - starts >= seeding.min_words
-    in_stretch = set(places[np.repeat(is_long, np.diff(breaks, prepend=-1, append=len(places) - 1))].tolist())
-
-    by_source = defaultdict(list)
-    for place, source_id, source_place in hits[hits[:, 1] != doc_id].tolist():
-        by_source[source_id].append((place, source_place))
-    found = [
-        (source_id, chain)
-        for source_id, own in by_source.items()
-        for chain in chains(merge_seeds(own, seeding.seed_words))
-        if 2 * (chain[-1].end - chain[0].start) >= seeding.min_words or any(a.start in in_stretch for a in chain)
-    ]
-    return found, list(zip(starts[is_long].tolist(), ends[is_long].tolist()))
+    is_long = ends - starts >= least
+    is_loose = np.repeat(is_long, np.diff(breaks, prepend=-1, append=len(places) - 1)) & (sources != doc_id)
+
+    found, by_source = [], np.argsort(sources, kind="stable")
+    for own in np.split(by_source, np.flatnonzero(np.diff(sources[by_source])) + 1):
+        source_id, here, there = int(sources[own[0]]), places[own], source_places[own]
+        if source_id == doc_id or 2 * (np.ptp(there) + seeding.seed_words) < least:
+            continue
+        for chain in chains(merge_seeds(zip(here.tolist(), there.tolist()), seeding.seed_words)):
+            if 2 * min(chain[-1].end - chain[0].start, chain[-1].source_end - chain[0].source_start) >= least:
+                found.append((source_id, chain))
+                for anchor in chain:
+                    inside = slice(*here.searchsorted(anchor[:2]))
+                    is_loose[own[inside]] &= here[inside] - there[inside] != anchor.start - anchor.source_start
+
+    blocks = set(zip(sources[is_loose].tolist(), (source_places[is_loose] // least).tolist()))
+    around = [(source_id, max(block - 1, 0) * least, (block + 2) * least) for source_id, block in sorted(blocks)]
+    return found, [(doc_id, *span) for span in zip(starts[is_long].tolist(), ends[is_long].tolist())] + around
 
 
 def _words(docs: DataFrame) -> DataFrame:
@@ -213,31 +227,50 @@ def _align(chained: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
     return aligned.select("key", F.inline("found"), "source_id")
 
 
-def _uncovered_runs(chained: DataFrame, words: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
-    """(id, key, place, seed) for each run of `min_words` in a stretch that the aligned passages do not wholly cover."""
+def _uncovered_runs(stretches: DataFrame, words: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
+    """(id, key, run, place, places): each distinct run of `min_words` in a stretch that is not wholly covered yet."""
 
-    def runs_of(task: dict) -> list[tuple[int, int]]:
+    def runs_of(task: dict) -> list[tuple[int, int, list[int]]]:
         sequence = np.frombuffer(task["words"], np.uint32)
         open_before = np.append(0, np.cumsum(~_coverage(len(sequence), task["covered"] or [])))
         is_open = open_before[min_words:] > open_before[:-min_words]
         starts = [{"start": span["start"], "end": span["end"] - min_words + 1} for span in task["stretches"]]
-        places = np.flatnonzero(is_open & _coverage(len(is_open), starts))
-        if not len(places):
-            return []
-        hashes = ngrams(Ragged.from_lengths(sequence, [len(sequence)]), min_words).values.view(np.int64)
-        return list(zip(places.tolist(), hashes[places].tolist()))
+        places, by_run = np.flatnonzero(is_open & _coverage(len(is_open), starts)), {}
+        if len(places):
+            hashes = ngrams(Ragged.from_lengths(sequence, [len(sequence)]), min_words).values.view(np.int64)
+            for run, place in zip(hashes[places].tolist(), places.tolist()):
+                by_run.setdefault(run, []).append(place)
+        return [(run, own[0], own) for run, own in by_run.items()]
 
-    result = pa.list_(pa.struct({"place": pa.int32(), "seed": pa.int64()}))
+    result = pa.list_(pa.struct({"run": pa.int64(), "place": pa.int32(), "places": pa.list_(pa.int32())}))
 
     def runs_of_all(tasks: pa.Array) -> pa.Array:
-        return pa.array([runs_of(task.as_py()) for task in tasks], result)
+        return pa.concat_arrays([pa.array([runs_of(task.as_py())], result) for task in tasks])
 
     covered = aligned.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    tasks = chained.where(F.size("stretches") > 0).join(words, "id").join(covered, "key", "left")
+    tasks = stretches.join(words, "id").join(covered, "key", "left")
     runs = computed_once(runs_of_all, from_arrow_type(result))(F.struct("words", "stretches", "covered"))
     return tasks.select("id", "key", runs.alias("runs")).select("id", "key", F.inline("runs"))
 
 
+def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
+    """(key, *match, source_id) for the runs that an earlier document has.
+
+    Of the runs that start within one run's length, the first and the last cover the words of all, and stand for them.
+    """
+    repeats = _with_first_occurrence(runs, "run").where("id != source_id").withColumn("start", F.explode("places"))
+    fields = ["start", "source_id", "source_place"]
+    ends = (F.struct(*(pick(name, "start").alias(name) for name in fields)) for pick in (F.min_by, F.max_by))
+    outer = repeats.groupBy("key", F.floor(F.col("start") / min_words)).agg(F.array(*ends).alias("ends"))
+    return outer.select("key", F.inline("ends")).selectExpr(
+        "* EXCEPT (source_place)",
+        f"start + {min_words} AS end",
+        "source_place AS source_start",
+        f"source_place + {min_words} AS source_end",
+        "0 AS edits",
+    )
+
+
 def _coverage(size: int, spans: list[dict]) -> np.ndarray:
     is_covered = np.zeros(size, bool)
     for span in spans:
