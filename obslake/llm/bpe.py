@@ -199,7 +199,8 @@ def _character_kinds(data: bytes) -> np.ndarray:
     counts = np.bincount(codes)
     present = np.flatnonzero(counts)
     characters = pa.array([chr(code) for code in present.tolist()], pa.string())
-    tests = pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters), pc.match_substring_regex(characters, _WHITE_SPACE)
+    is_space = pc.match_substring_regex(characters, _WHITE_SPACE)
+    tests = pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters), is_space
     kinds = np.zeros(len(counts), np.uint8)
     kinds[present] = np.select([np.asarray(test, bool) for test in tests], [_LETTER, _NUMBER, _SPACE], _OTHER)
     return kinds[codes]
@@ -214,6 +215,6 @@ def _byte_alphabet() -> list[str]:
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [token[key] for token in spec["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(extras)

@@ -111,7 +111,7 @@ def align(chain: Sequence[Match], words: list[int], source: list[int]) -> Iterat
             allowance = len(gap) + min(MAX_DROP, current.score + anchor.score)
             edits = edit_distance(gap, source_gap, min(allowance // EDIT_COST, MAX_DROP))
             if edits is not None:
-                anchor = Match(current.start, anchor.end, current.source_start, anchor.source_end, current.edits + edits)
+                anchor = current._replace(end=anchor.end, source_end=anchor.source_end, edits=current.edits + edits)
             else:
                 yield _extended(current, words, source)
         current = anchor

@@ -201,7 +201,8 @@ def _lay_out_table(table: Element, canvas: _Canvas, context: _Context) -> Iterat
             yield _lay_out(element, content, _Context(context.keeps_space, tables=context.tables + 1))
             span = min(max(_number(element, "colspan", 1), 1), _MAX_SPAN if column < _MAX_COLUMN_START else 1)
             cells.append(_Cell(column, span, content.finish()))
-            taken_until |= dict.fromkeys(range(column, column + span), number + (_number(element, "rowspan", 1) or len(rows)))
+            height = _number(element, "rowspan", 1) or len(rows)
+            taken_until |= dict.fromkeys(range(column, column + span), number + height)
             column += span
         grid.append(cells)
 
@@ -217,7 +218,8 @@ def _table_lines(grid: list[list[_Cell]]) -> Iterator[str]:
         return any(len(cell.lines) > 1 and max(map(len, cell.lines)) > _MAX_COLUMN_WIDTH for cell in cells)
 
     widths = defaultdict(int)
-    for column, span, lines in sorted((cell for row in grid if not is_layout(row) for cell in row), key=lambda c: c.span):
+    aligned = [cell for cells in grid if not is_layout(cells) for cell in cells]
+    for column, span, lines in sorted(aligned, key=lambda cell: cell.span):
         needed = min(max(map(_width, lines)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP if lines else 0
         widths[column + span - 1] += max(needed - sum(widths[spanned] for spanned in range(column, column + span)), 0)
     starts = [0, *accumulate(widths[column] for column in range(max(widths, default=0)))]
@@ -230,7 +232,8 @@ def _table_lines(grid: list[list[_Cell]]) -> Iterator[str]:
         lines, ends = defaultdict(list), defaultdict(int)
         for cell in cells:
             for number, text in enumerate(filter(None, cell.lines)):
-                gap = max(min(starts[cell.column], _MAX_COLUMN_START) - ends[number], _COLUMN_GAP if ends[number] else 0)
+                start = min(starts[cell.column], _MAX_COLUMN_START)
+                gap = max(start - ends[number], _COLUMN_GAP if ends[number] else 0)
                 lines[number] += [" " * gap, text]
                 ends[number] += gap + _width(text)
         yield from map("".join, lines.values())

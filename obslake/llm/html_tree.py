@@ -74,7 +74,8 @@ class Element:
 def parse(html: str) -> Element:
     """The visible part of a page's body. Style sheets and scripts are not evaluated, but `style` attributes are."""
     builder = _TreeBuilder()
-    for kind, value, attributes in _tokens(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")):
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    for kind, value, attributes in _tokens(html):
         if kind == "text":
             builder.add_text(value)
         elif kind == "start":

@@ -105,7 +105,9 @@ def _typical_scores(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     """The mean score of rightly identified examples, by language and by the binary logarithm of their n-gram count."""
     judged = identify_languages(examples, model).where("lang_pred = label AND n_grams > 0")
     size_class = (F.length(F.bin("n_grams")) - 1).alias("size_class")
-    means = judged.groupBy("label", size_class).agg(F.avg(F.col("score").cast("decimal(7, 6)")).cast("double")).collect()
+    # A sum of decimals does not depend on the order of the rows.
+    mean_score = F.avg(F.col("score").cast("decimal(7, 6)")).cast("double")
+    means = judged.groupBy("label", size_class).agg(mean_score).collect()
 
     typical = np.zeros_like(model.least_scores)
     classes = np.arange(typical.shape[1])

@@ -172,7 +172,8 @@ def _regroup(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """
     percent = resemblance.min_percent
     hashes = from_texts("text", lambda texts: resemblance.hashed_sets(texts).to_arrow(), "array<bigint>")
-    sets = materialize(members.select("family", "part", "node", F.xxhash64("text").alias("variant"), hashes.alias("set")))
+    variant = F.xxhash64("text").alias("variant")
+    sets = materialize(members.select("family", "part", "node", variant, hashes.alias("set")))
     postings = sets.select("*", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     postings = postings.select("part", "node", "variant", "size", F.xxhash64("family", "shingle").alias("key"))
     usage = postings.groupBy("key").agg(F.count("*").alias("uses"), (F.min("part") != F.max("part")).alias("crosses"))
@@ -189,7 +190,7 @@ def _regroup(members: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _compare_blocks(members: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
-    """(node, other) for linked parts. Each task gets two blocks; those of a group's largest part never meet each other."""
+    """(node, other) for linked parts. Blocks meet in pairs, except those of a group's largest part with each other."""
     parts = members.groupBy("group", "part").agg(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))).alias("weight"))
     layout = parts.groupBy("group").agg(
         F.max(F.struct("weight", "part"))["part"].alias("main_part"),

@@ -2,7 +2,7 @@
 
 Every row is sent to its bucket in each table, and every query to the buckets that it probes. Tasks score what meets in
 a bucket, so candidate pairs never become rows. Tables get more buckets as the data grows, and crowded buckets are cut
-into slices. The number of probes is the least that reaches the wanted recall against brute force on a sample of queries.
+into slices. The number of probes is the least that reaches the wanted recall against brute force on sampled queries.
 """
 
 import logging
@@ -73,7 +73,8 @@ def nearest_neighbours(
                 break
             answered = best.where(F.col("rank") == count).select("query_id")
             found = found.union(best.join(answered, "query_id", "left_semi"))
-            queries, unanswered = materialize_measuring(queries.join(answered.toDF("id"), "id", "left_anti"), F.count("*"))
+            remaining = queries.join(answered.toDF("id"), "id", "left_anti")
+            queries, unanswered = materialize_measuring(remaining, F.count("*"))
             probes *= 8
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
@@ -137,7 +138,8 @@ def _search(
     crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
     both = lookup_join(members.union(visitors), crowded, ["bucket"], spread_by=["id"], how="left")
     slices = F.coalesce("slices", F.lit(1))
-    own = F.when(F.col("is_query"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), slices)))
+    every, one = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("id"), slices))
+    own = F.when(F.col("is_query"), every).otherwise(one)
     dealt = both.select("bucket", F.explode(own).alias("slice"), "is_query", "id", "vector")
     dealt = dealt.repartition("bucket", "slice").sortWithinPartitions("bucket", "slice", "is_query")
 

@@ -63,7 +63,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels", "doc_id", "quality").where(~is_held_out)
     ids = labels.select(F.col("doc_id").cast("bigint"))
     model = fit_quality(likely_among(docs, F.col("doc_id").cast("bigint"), ids).join(labels, "doc_id"))
-    return score_quality(docs, model, threshold=0.7).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+    scored = score_quality(docs, model, threshold=0.7)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), sets AS (
     SELECT doc_id, CASE WHEN len(words) < 2 THEN words
-                        ELSE list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) END AS shingles
+                        ELSE list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+                        END AS shingles
     FROM worded
 ), postings AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

@@ -16,7 +16,7 @@ _HASHES_AT_ONCE = 1 << 15
 
 
 def sketch(sets: Ragged, size: int) -> np.ndarray:
-    """One row of `size` coordinates per set. Two rows agree in a coordinate with the chance of their Jaccard similarity.
+    """One row of `size` coordinates per set. The chance that two rows agree in one is their Jaccard similarity.
 
     In each pass every element is hashed to a bin and a value, and a bin keeps the least value of its earliest pass.
     After `size` passes, all elements go to each bin in turn, so every bin of a set with any element fills. A set stops

@@ -86,7 +86,8 @@ class TranscriptModel:
     def log_probabilities(self) -> tuple[np.ndarray, np.ndarray]:
         totals = np.repeat(np.add.reduceat(self.emissions, _FEATURE_STARTS[:-1], axis=1), _FEATURE_SIZES, axis=1)
         with np.errstate(divide="ignore"):
-            return np.log(self.transitions / self.transitions.sum(axis=1, keepdims=True)), np.log(self.emissions / totals)
+            transitions = np.log(self.transitions / self.transitions.sum(axis=1, keepdims=True))
+        return transitions, np.log(self.emissions / totals)
 
 
 class _Lines(NamedTuple):
@@ -175,7 +176,8 @@ def _parse(text: str, transitions: np.ndarray, emissions: np.ndarray) -> list[tu
     turns = []
     for start, end in pairwise([*openings, len(states)]):
         content = "\n".join(lines.texts[start:end])[lines.marker_ends[start] :]
-        turns.append((ROLES[states[start] // 2], content.strip().removesuffix(_TURN_END).strip(), lines.skipped + start))
+        content = content.rstrip().removesuffix(_TURN_END).strip()
+        turns.append((ROLES[states[start] // 2], content, lines.skipped + start))
     return turns
 
 
