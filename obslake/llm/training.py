@@ -43,17 +43,17 @@ def bounded_sample(examples: DataFrame, max_texts: int, max_bytes: int) -> DataF
     """(label, text, draw): distinct texts of each label, chosen by their hash, so that the choice is repeatable.
 
     A label's sample ends at `max_texts`, or with the text that takes it past `max_bytes`. Texts are never cut.
-    Only about that many are shuffled.
+    Only about that many are shuffled, and no label is left without one.
     """
-    sizes = examples.groupBy("label").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes"))
-    rate = F.least(max_texts / F.col("texts"), max_bytes / (F.col("bytes") + 1))
-    rates = sizes.select("label", rate).take(MAX_LABELS + 1)
+    drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / 2**53)
+    wanted = F.least(F.lit(max_texts), float(max_bytes) * F.count("*") / (F.sum(F.octet_length("text")) + 1))
+    rate = F.greatest(wanted / F.approx_count_distinct("draw"), F.min("draw"))
+    rates = drawn.groupBy("label").agg(rate).take(MAX_LABELS + 1)
     if len(rates) > MAX_LABELS:
         raise ValueError(f"a classifier can learn at most {MAX_LABELS} labels")
     rate_of = F.create_map(*(F.lit(value) for pair in rates for value in pair))[F.col("label")] if rates else F.lit(0)
 
-    drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / 2**53)
-    drawn = drawn.where(F.col("draw") < rate_of).dropDuplicates(["label", "draw"])
+    drawn = drawn.where(F.col("draw") <= rate_of).dropDuplicates(["label", "draw"])
     in_order = Window.partitionBy("label").orderBy("draw")
     bytes_before = F.sum(F.octet_length("text")).over(in_order) - F.octet_length("text")
     fits = (F.row_number().over(in_order) <= max_texts) & (bytes_before < max_bytes)

@@ -71,3 +71,8 @@ def test_a_sample_is_bounded_per_label_and_does_not_depend_on_partitioning(spark
     assert bounded_sample(examples, 100, 200).where("label = 'common'").count() <= 20
     with pytest.raises(ValueError):
         bounded_sample(spark.range(MAX_LABELS + 1).selectExpr("id AS label", "'' AS text"), 1, 1)
+
+
+def test_copies_and_oversized_texts_leave_no_label_without_a_sample(spark):
+    examples = spark.range(9_000).selectExpr("id % 9 AS label", "lpad(id % 9, 500) AS text")
+    assert values(bounded_sample(examples, 2, 10), "label") == list(range(9))
