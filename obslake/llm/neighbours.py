@@ -92,15 +92,18 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
-def _hashed(family: CrossPolytopeHash, probes: int | None = None) -> Column:
-    """The buckets of the `vector` column: its own, or so many probes, in each table."""
+def _buckets(family: CrossPolytopeHash, vectors: np.ndarray, probes: int | None) -> Iterator[np.ndarray]:
+    """For a few vectors at a time, their own buckets, or so many probes, in each table."""
     step = max(_CELLS // (2 * family.width * (probes or 8)), 1)
+    for start in range(0, len(vectors), step):
+        some = vectors[start : start + step]
+        yield family.probes(some, probes) if probes else family.buckets(some)
+
 
+def _hashed(family: CrossPolytopeHash, probes: int | None = None) -> Column:
     def hash_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), step):
-                vectors = _matrix(batch[start : start + step], family.width)
-                buckets = family.probes(vectors, probes) if probes else family.buckets(vectors)
+            for buckets in _buckets(family, _matrix(batch, family.width), probes):
                 yield Ragged.from_lengths(buckets.ravel(), [buckets.shape[1]] * len(buckets)).to_arrow()
 
     return computed_once(hash_all, "array<bigint>")("vector")
@@ -118,7 +121,7 @@ def _tune_probes(index: DataFrame, sample: pa.Table, family: CrossPolytopeHash,
     truth = index.join(F.broadcast(truth), "id").select("query_id", "id", "buckets").distinct().collect()
     probes = 1
     while truth:
-        probed = {id_: set(family.probes(vector[None], probes)[0].tolist()) for id_, vector in zip(ids, vectors)}
+        probed = dict(zip(ids, (set(row) for some in _buckets(family, vectors, probes) for row in some.tolist())))
         reached = np.mean([not probed[row.query_id].isdisjoint(row.buckets) for row in truth])
         if reached >= recall or probes >= 1 << family.bits:
             log.info("%d probes per table give a recall of %.3f on %d sampled queries", probes, reached, len(ids))
