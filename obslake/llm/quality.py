@@ -23,6 +23,8 @@ _GRAM_BITS = 18
 # n-grams reach.
 _REPEATED_SHARES = np.linspace(0.3, 0.95, 14)
 _FEATURES = (1 << _GRAM_BITS) + len(_REPEATED_SHARES)
+# An n-gram in fewer training texts than this only helps to memorise them, and is ignored.
+_MIN_TEXTS = 3
 # One text in so many is set aside for the sigmoid.
 _CALIBRATION_PARTS = 5
 # Slope and intercept of the sigmoid where there is little to fit it to.
@@ -57,10 +59,7 @@ def fit_quality(
     with staged(labelled.where("label IN (0, 1)")) as examples:
         is_set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
         training = examples.where(~is_set_aside)
-
-        counts = total_counts(training, _class_counts, 2 * _FEATURES).reshape(2, -1) + 1.0
-        shares = counts / counts.sum(axis=1, keepdims=True)
-        ratios = np.log(shares[1] / shares[0])
+        ratios = _log_count_ratios(total_counts(training, _class_counts, 2 * _FEATURES).reshape(2, -1))
 
         def fit(sample: pa.Table) -> pa.Table:
             sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
@@ -130,6 +129,13 @@ def _class_counts(examples: pa.RecordBatch) -> np.ndarray:
     return np.bincount(labels * _FEATURES + features.values, minlength=2 * _FEATURES)
 
 
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """Smoothing is shared out by class size, so that a rare n-gram does not speak for the smaller class."""
+    sizes = counts.sum(axis=1, keepdims=True) + 1
+    shares = counts / sizes + 2 / sizes.sum()
+    return np.where(counts.sum(axis=0) >= _MIN_TEXTS, np.log(shares[1] / shares[0]), 0)
+
+
 def _margin(spark: SparkSession, model: QualityModel, text_col: str) -> Column:
     shared = spark.sparkContext.broadcast((model.ratios * model.weights, model.ratios**2))
 
