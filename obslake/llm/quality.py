@@ -2,14 +2,14 @@
 
 A text is the set of its word and symbol 1- and 2-grams. Each indicator is scaled by the log-count ratio of the two
 classes, and a linear model with hinge loss is fitted by dual coordinate descent (Hsieh et al., ICML 2008). A sigmoid,
-fitted to examples that the model has not seen, turns its margin into a probability.
+fitted by cross-validation, turns its margin into a probability.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.llm.columns import from_texts, slices
@@ -24,9 +24,8 @@ _GRAM_BITS = 18
 _REPEATED_SHARES = np.linspace(0.3, 0.95, 14)
 _FEATURES = (1 << _GRAM_BITS) + len(_REPEATED_SHARES)
 # An n-gram in fewer training texts than this only helps to memorise them, and is ignored.
-_MIN_TEXTS = 3
-# One text in so many is set aside for the sigmoid.
-_CALIBRATION_PARTS = 5
+_MIN_TEXTS = 2
+_FOLDS, _MAX_PASSES = 3, 1_000
 # Slope and intercept of the sigmoid where there is little to fit it to.
 _PRIOR_SIGMOID = (3.0, 0.0)
 
@@ -38,7 +37,7 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
-    sigmoid: tuple[float, float] = _PRIOR_SIGMOID
+    sigmoid: tuple[float, float]
 
 
 def fit_quality(
@@ -52,26 +51,26 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the rows whose label is 0 or 1; no other column is read, and a null text counts as empty.
 
-    Log-count ratios and the sigmoid between them cover all those rows. Only the support vectors come from a sample,
-    of at most `sample_texts` texts or `sample_bytes` per class. Without any such row, every text will score 0.5.
+    The log-count ratios cover all those rows. The support vectors and the sigmoid come from a sample of at most
+    `sample_texts` texts or `sample_bytes` per class. Without any such row, every text will score 0.5.
     """
     labelled = docs.select(F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text"))
     with staged(labelled.where("label IN (0, 1)")) as examples:
-        is_set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
-        training = examples.where(~is_set_aside)
-        ratios = _log_count_ratios(total_counts(training, _class_counts, 2 * _FEATURES).reshape(2, -1))
+        counts = total_counts(examples, _class_counts, 2 * (_FEATURES + 1)).reshape(2, -1)
 
         def fit(sample: pa.Table) -> pa.Table:
-            sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-            texts = sample["text"].combine_chunks()
+            sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
+            texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
             sets = [row for rows in slices(texts) for row in _features(texts[rows])]
-            return pa.table({"weights": [dual_coordinate_descent(sets, ratios, sample["label"].to_numpy(), cost)]})
+            weights = dual_coordinate_descent(sets, _log_count_ratios(counts[:, :-1]), labels, cost)
+            stands_for = counts[labels, -1] / np.bincount(labels)[labels]
+            sigmoid = _fit_sigmoid(_unseen_margins(sets, counts[:, :-1], labels, cost), labels, stands_for)
+            return pa.table({"weights": [weights], "sigmoid": [sigmoid]})
 
-        sample = bounded_sample(training, sample_texts, sample_bytes)
-        fitted = sample.groupBy().applyInArrow(fit, "weights array<double>").toArrow()
-        weights = fitted["weights"][0].values.to_numpy() if len(fitted) else np.zeros(_FEATURES + 1)
-        model = QualityModel(ratios, weights[:-1], float(weights[-1]))
-        return replace(model, sigmoid=_fit_sigmoid(examples.where(is_set_aside), model))
+        sample = bounded_sample(examples, sample_texts, sample_bytes)
+        fitted = sample.groupBy().applyInArrow(fit, "weights array<double>, sigmoid array<double>").first()
+    weights, sigmoid = fitted or ([0.0] * (_FEATURES + 1), _PRIOR_SIGMOID)
+    return QualityModel(_log_count_ratios(counts[:, :-1]), np.array(weights[:-1]), weights[-1], tuple(sigmoid))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -80,8 +79,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     Texts of any length are read whole, and equal texts score the same. A null or empty text has no n-gram, so it gets
     the score of the model's bias.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights, model.bias))
+    margin = from_texts(text_col, lambda texts: pa.array(_margins(_features(texts), *shared.value)), "double")
     slope, intercept = model.sigmoid
-    score = 1 / (1 + F.exp(-(slope * _margin(docs.sparkSession, model, text_col) + intercept)))
+    score = 1 / (1 + F.exp(-(slope * margin + intercept)))
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -91,17 +92,18 @@ def dual_coordinate_descent(
     """The weights, and last the bias, that minimise |w|^2 / 2 + cost * (sum of hinge losses).
 
     An example is the unit vector with `ratios` at the features of its set. Each step solves exactly for one dual
-    variable, until no projected gradient exceeds `tolerance`, or for 100 passes.
+    variable. A pass that moves some is followed by passes over only those, until no projected gradient of a whole
+    pass exceeds `tolerance`.
     """
     signs = (2.0 * labels - 1).tolist()
     lengths = [float(np.linalg.norm(ratios[features])) for features in sets]
     squares = ratios**2
     # The weights are kept multiplied by the ratios, so that a margin takes one lookup for each feature.
     scaled, bias, duals = np.zeros(len(ratios)), 0.0, [0.0] * len(sets)
-    order = np.random.default_rng(0)
-    for _ in range(100):
-        worst = 0.0
-        for row in order.permutation(len(sets)).tolist():
+    order, active = np.random.default_rng(0), range(len(sets))
+    for _ in range(_MAX_PASSES):
+        worst, moved = 0.0, []
+        for row in order.permutation(active).tolist():
             features, sign, length = sets[row], signs[row], lengths[row] or np.inf
             gradient = sign * (scaled.take(features).sum() / length + bias) - 1
             dual = min(max(duals[row] - gradient / (2 if lengths[row] else 1), 0.0), cost)
@@ -109,8 +111,10 @@ def dual_coordinate_descent(
                 step = (dual - duals[row]) * sign
                 scaled[features] += squares[features] * (step / length)
                 bias, duals[row], worst = bias + step, dual, max(worst, abs(gradient))
-        if worst < tolerance:
+                moved.append(row)
+        if worst < tolerance and len(active) == len(sets):
             break
+        active = range(len(sets)) if worst < tolerance else moved
     return np.append(np.divide(scaled, ratios, out=np.zeros_like(scaled), where=ratios != 0), bias)
 
 
@@ -124,9 +128,10 @@ def _features(texts: pa.Array) -> Ragged:
 
 
 def _class_counts(examples: pa.RecordBatch) -> np.ndarray:
-    features = _features(examples["text"])
-    labels = np.repeat(examples["label"].to_numpy(), features.lengths)
-    return np.bincount(labels * _FEATURES + features.values, minlength=2 * _FEATURES)
+    """For either class, the number of its texts with each feature, and last the number of its texts."""
+    features, starts = _features(examples["text"]), examples["label"].to_numpy() * (_FEATURES + 1)
+    counters = np.append(np.repeat(starts, features.lengths) + features.values, starts + _FEATURES)
+    return np.bincount(counters, minlength=2 * (_FEATURES + 1))
 
 
 def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
@@ -136,30 +141,35 @@ def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(axis=0) >= _MIN_TEXTS, np.log(shares[1] / shares[0]), 0)
 
 
-def _margin(spark: SparkSession, model: QualityModel, text_col: str) -> Column:
-    shared = spark.sparkContext.broadcast((model.ratios * model.weights, model.ratios**2))
+def _margins(features: Ragged, ratios: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    values = ratios[features.values]
+    lengths = np.sqrt(features.sums(values**2))
+    return features.sums(values * weights[features.values]) / np.where(lengths > 0, lengths, 1) + bias
 
-    def margins(texts: pa.Array) -> pa.Array:
-        scaled, squares = shared.value
-        features = _features(texts)
-        lengths = np.sqrt(features.sums(squares[features.values]))
-        return pa.array(features.sums(scaled[features.values]) / np.where(lengths > 0, lengths, 1))
 
-    return from_texts(text_col, margins, "double") + model.bias
+def _unseen_margins(sets: list[np.ndarray], counts: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
+    """Each example's margin under a model fitted without its fold."""
+    margins, folds = np.zeros(len(sets)), np.arange(len(sets)) % _FOLDS
+    for fold in np.unique(folds):
+        unseen, seen = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+        remaining = counts.copy()
+        for row in unseen:
+            remaining[labels[row], sets[row]] -= 1
+        ratios = _log_count_ratios(remaining)
+        weights = dual_coordinate_descent([sets[row] for row in seen], ratios, labels[seen], cost)
+        features = Ragged.from_lengths(np.concatenate(sets[fold::_FOLDS]), [len(sets[row]) for row in unseen])
+        margins[unseen] = _margins(features, ratios, weights[:-1], weights[-1])
+    return margins
 
 
-def _fit_sigmoid(examples: DataFrame, model: QualityModel) -> tuple[float, float]:
-    """Logistic regression of the label on the margin, by Newton's method on a histogram of at most 2,002 cells."""
-    margins = examples.select("label", _margin(examples.sparkSession, model, "text").alias("margin"))
-    cell = F.round(F.greatest(F.least("margin", F.lit(5.0)), F.lit(-5.0)), 2)
-    margin, label, count = np.array(sorted(margins.groupBy(cell, "label").count().collect())).reshape(-1, 3).T
-
-    inputs = np.stack([margin, np.ones_like(margin)])
+def _fit_sigmoid(margins: np.ndarray, labels: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+    """Weighted logistic regression of the label on the margin, by Newton's method."""
+    inputs = np.stack([margins, np.ones_like(margins)])
     # From zero, where the curvature is greatest, the steps do not overshoot.
     fitted = np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-fitted @ inputs))
-        gradient = inputs @ (count * (chance - label)) + fitted - _PRIOR_SIGMOID
-        curvature = (inputs * (count * chance * (1 - chance))) @ inputs.T + np.eye(2)
+        gradient = inputs @ (stands_for * (chance - labels)) + fitted - _PRIOR_SIGMOID
+        curvature = (inputs * (stands_for * chance * (1 - chance))) @ inputs.T + np.eye(2)
         fitted -= np.linalg.solve(curvature, gradient)
-    return float(fitted[0]), float(fitted[1])
+    return fitted
