@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm.columns import from_texts, record, slices, with_fields
+from obslake.llm.columns import SLICE_BYTES, from_texts, record, slices, with_fields
 from obslake.llm.training import bounded_sample, total_counts
 
 UNDETERMINED = "und"
@@ -119,30 +119,45 @@ def _typical_scores(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     return typical
 
 
-def _count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams that occur in the texts, and how often each text has each. No n-gram spans two words."""
-    lowered = [text.lower() for text in texts.to_pylist()]
-    codes = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), np.uint32)
+def _word_characters(text: str) -> np.ndarray:
+    """The code points of the letters and of a mark that follows one, with 0 in place of any other."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     kinds = np.zeros(codes.max() + 1, np.uint8)
     for code in np.flatnonzero(np.bincount(codes)).tolist():
         kinds[code] = ord(unicodedata.category(chr(code))[0])
     kinds = kinds[codes]
     in_word = kinds == ord("L")
     in_word[1:] |= (kinds[1:] == ord("M")) & in_word[:-1]
+    return codes * in_word
 
-    codes = codes * in_word
-    keep = in_word[1:-1]
+
+def _hashed_grams(codes: np.ndarray) -> np.ndarray:
+    """Three features for each inner word character: itself, with the one before, and with both its neighbours."""
+    keep = codes[1:-1] > 0
     single = codes[1:-1][keep] * 0x9E3779B1
     pair = ((single ^ (single >> 15)) + codes[:-2][keep]) * 0x85EBCA6B
     triple = ((pair ^ (pair >> 13)) + codes[2:][keep]) * 0xC2B2AE35
-    grams = (np.stack([single, pair, triple]) >> (32 - _FEATURE_BITS)).astype(np.intp)
-
-    occurs = np.zeros(_FEATURES, bool)
-    occurs[grams] = True
-    features = np.flatnonzero(occurs)
-    rows = np.repeat(np.arange(len(texts)) * len(features), [len(text) + 1 for text in lowered])[:-1][keep]
-    cells = (np.cumsum(occurs) - 1)[grams] + rows
-    counts = np.bincount(cells.ravel(), minlength=len(texts) * len(features))
+    return (np.stack([single, pair, triple]) >> (32 - _FEATURE_BITS)).astype(np.uint16)
+
+
+def _count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams that occur in the texts, and how often each text has each. No n-gram spans two words."""
+    lowered = [text.lower() for text in texts.to_pylist()]
+    codes = _word_characters(f" {' '.join(lowered)} ")
+    owners = np.repeat(np.arange(len(texts), dtype=np.int16), [len(text) + 1 for text in lowered])
+
+    # A very long text is taken in steps, which keeps the wide intermediate arrays short.
+    steps, occurs = [], np.zeros(_FEATURES, bool)
+    for start in range(0, len(codes) - 2, SLICE_BYTES):
+        some = codes[start : start + SLICE_BYTES + 2]
+        steps.append((grams := _hashed_grams(some), owners[start : start + len(some) - 2][some[1:-1] > 0]))
+        occurs[grams.astype(np.intp)] = True
+
+    features, columns = np.flatnonzero(occurs), np.cumsum(occurs) - 1
+    counts = np.zeros(len(texts) * len(features), np.int64)
+    for grams, rows in steps:
+        cells = columns.take(grams) + rows.astype(np.intp) * len(features)
+        counts += np.bincount(cells.ravel(), minlength=len(counts))
     return features, counts.reshape(len(texts), len(features))
 
 
