@@ -182,6 +182,7 @@ def _best_pairs(
     A matrix product makes a shortlist, but rounds differently from place to place. The shortlist is therefore wider by
     that error and is scored again in a fixed order, so that equal vectors tie exactly.
     """
+    ids, vectors = _contenders(ids, vectors, count)
     step = max(_CELLS // len(ids), 1)
     place = max(len(np.unique(ids)) - count, 0)
     for start in range(0, len(queries), step):
@@ -197,6 +198,14 @@ def _best_pairs(
         yield asking_ids[left], ids[right], scores
 
 
+def _contenders(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Equal vectors tie, so only their `count` least ids, and one more for a query's own, can be among the best."""
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    pairs, rows = np.unique(np.stack([kinds, ids], axis=1), axis=0, return_index=True)
+    rows = rows[np.arange(len(rows)) - np.searchsorted(pairs[:, 0], pairs[:, 0]) <= count]
+    return ids[rows], vectors[rows]
+
+
 def _merged(parts: Iterator[tuple[np.ndarray, ...]], count: int) -> Iterator[pa.RecordBatch]:
     """Reduce scored pairs to each query's best before they are shuffled, a buffer at a time."""
 
