@@ -1,5 +1,6 @@
 """The published star schema: a city dimension, a readings fact and the city metrics view."""
 
+import math
 import re
 from collections.abc import Sequence
 from itertools import accumulate, count
@@ -56,6 +57,10 @@ class Day(NamedTuple):
     latest_reading: int | None
     latest_processed: int | None
 
+    def order(self) -> float:
+        """Sorts days as `reading_key` does, also beyond the years in which their dates would."""
+        return -math.inf if self.latest_reading is None else self.latest_reading
+
     def plus(self, other: "Day") -> "Day":
         return Day(self.date, self.rows + other.rows, *map(latest, self[2:], other[2:]))
 
@@ -65,10 +70,10 @@ def latest(*times: int | None) -> int | None:
 
 
 def measure_days(readings: DataFrame) -> list[Day]:
-    """One entry per date, in order. The calendar bounds their number."""
+    """One entry per date. The calendar bounds their number."""
     times = (F.unix_micros(F.max(name)) for name in ("reading_timestamp", "processed_at"))
     days = readings.groupBy(utc_date("reading_timestamp").alias("date")).agg(F.count("*"), *times)
-    return sorted(Day(*day) for day in days.withColumn("date", F.expr("coalesce(string(date), '')")).collect())
+    return [Day(*day) for day in days.withColumn("date", F.expr("coalesce(string(date), '')")).collect()]
 
 
 class Warehouse:
@@ -127,12 +132,12 @@ class Warehouse:
         """Release a dimension with `as_of`, and a fact that numbers all readings of these `days` from 1."""
         protected = [self._parts(release) for release in self._tables.protected()]
         busy = {part for parts in protected for part in parts}
-        parts = dict(zip((part for part in count() if part not in busy), sorted(days)))
+        parts = dict(zip((part for part in count() if part not in busy), sorted(days, key=Day.order)))
         written = dict(parts)
         if keep_other_days and protected:
             dates = {day.date for day in days}
             parts |= {part: day for part, day in protected[0].items() if day.date not in dates}
-        note = {"publisher": publisher, "parts": sorted((day, part) for part, day in parts.items())}
+        note = {"publisher": publisher, "parts": sorted(parts.items(), key=lambda entry: entry[1].order())}
         self._tables.publish({DIMENSION_TABLE: cities}, note=note, other_writes=[lambda: self._write(fact, written)])
         self.register()
 
@@ -152,7 +157,7 @@ class Warehouse:
 
     def _parts(self, release: Release | None) -> dict[int, Day]:
         """A release's days, in order, by the number of their part."""
-        return {part: Day(*day) for day, part in self._tables.note(release)["parts"]} if release else {}
+        return {part: Day(*day) for part, day in self._tables.note(release)["parts"]} if release else {}
 
     def _write(self, fact: DataFrame, parts: dict[int, Day]) -> None:
         before = accumulate((day.rows for day in parts.values()), initial=0)

@@ -3,6 +3,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from obslake.errors import NothingToLoad, NotPublished
 from obslake.jobs.export import export_feeds
@@ -31,6 +32,14 @@ def test_the_star_has_dense_keys_and_each_citys_latest_attributes(loaded):
     assert tuples(metrics, "city_name", "total_readings", "avg_temp_c") == [("Alder", 2, 19.5), ("Birch", 1, 30.0)]
 
 
+def test_keys_follow_time_beyond_the_years_of_four_digits(spark, lake, tmp_path):
+    far_apart = F.timestamp_seconds((F.col("city_id") - 2) * 400_000_000_000)
+    rows = readings(spark, map(reading, (1, 2, 3))).withColumn("reading_timestamp", far_apart)
+    rows.write.parquet(str(tmp_path / "source"))
+    load(lake, str(tmp_path / "source"))
+    assert tuples(lake.warehouse.open().fact, "reading_key", "city_id") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_the_catalog_follows_each_load(spark, loaded):
     for hours in (-1, -2):
         loaded.warehouse.open_in_catalog().metrics.collect()
