@@ -3,9 +3,9 @@
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from obslake.llm.columns import computed_once, slices
+from obslake.llm.columns import computed_once, record, slices, with_fields
 from obslake.llm.ragged import Ragged
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -25,9 +24,8 @@ _WHITE_SPACE = r"[\t-\r\x{85}\pZ]"
 # What forms one piece with an apostrophe before it.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-# Each task remembers the tokens of so many pieces, of up to so many bytes.
-_CACHED_PIECES = 1 << 19
-_CACHED_BYTES = 64
+# How much a task spends on remembering pieces, and what Python adds to each.
+_CACHE_BYTES, _ENTRY_BYTES = 32 << 20, 120
 _DECODED_AT_ONCE = 256
 # A pair of ids is held as one integer, and so is a rank with a place.
 _SHIFT = 32
@@ -68,14 +66,14 @@ class Vocabulary:
             special_ids=special_ids,
         )
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """The tokens of one piece, in O(n log n) for n bytes.
 
         The symbols form a doubly linked list, and a heap holds every adjacent pair that can merge, by rank and then
         from the left. An entry whose symbols have changed since it was queued is skipped when it comes up.
         """
         if piece in self.special_ids:
-            return (self.special_ids[piece],)
+            return [self.special_ids[piece]]
         rank_of, byte_ids = self.ranks.get, self.byte_ids
         # -1 marks a removed symbol, and the sentinel beyond both ends; it is part of no pair.
         symbols = [byte_ids[byte] for byte in piece]
@@ -101,7 +99,7 @@ class Vocabulary:
                 heappush(queue, rank << _SHIFT | left)
             if (rank := rank_of(merged << _SHIFT | symbols[right])) is not None:
                 heappush(queue, rank << _SHIFT | place)
-        return tuple([symbol for symbol in symbols if symbol >= 0])
+        return [symbol for symbol in symbols if symbol >= 0]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -112,11 +110,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Vocabulary(**shared.value)
-        remembered = lru_cache(_CACHED_PIECES)(model.merge)
-        for texts in batches:
-            for rows in slices(texts):
-                yield _encode_texts(texts[rows].fill_null(""), model, remembered).to_arrow()
+        return (ids.to_arrow() for ids in _encode_batches(batches, Vocabulary(**shared.value)))
 
     return docs.withColumn(ids_col, computed_once(encode_all, "array<int>")(text_col))
 
@@ -126,38 +120,79 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
 
     Null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(Ragged.from_lists(vocabulary.tokens, np.uint8)))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Ragged(**shared.value)
+        tokens = Ragged.from_lists(shared.value, np.uint8)
         for batch in batches:
             for start in range(0, len(batch), _DECODED_AT_ONCE):
                 lists = batch[start : start + _DECODED_AT_ONCE]
                 flat = lists.flatten().fill_null(-1).to_numpy()
                 ids = Ragged.from_lengths(flat, lists.value_lengths().fill_null(0).to_numpy())
-                spelled = ids.where((flat >= 0) & (flat < len(tokens))).expand(tokens)
-                yield pa.array([row.tobytes().decode(errors="replace") for row in spelled], pa.string())
+                yield _spell(ids.where((flat >= 0) & (flat < len(tokens))), tokens)
+
+    return docs.withColumn(text_col, computed_once(decode_all, "string")(ids_col))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add `token_ids` and `decoded` as `encode` and then `decode` would, with one Python worker per task, not two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = Vocabulary(**shared.value)
+        tokens = Ragged.from_lists(model.tokens, np.uint8)
+        for ids in _encode_batches(batches, model):
+            yield record(token_ids=ids.to_arrow(), decoded=_spell(ids, tokens))
+
+    return with_fields(docs, computed_once(both_ways, "token_ids array<int>, decoded string")(text_col))
+
+
+def _spell(ids: Ragged, tokens: Ragged) -> pa.Array:
+    return pa.array([row.tobytes().decode(errors="replace") for row in ids.expand(tokens)], pa.string())
+
+
+class _MergeCache(dict):
+    """The packed token ids of recent pieces. It starts afresh when it is full."""
+
+    def __init__(self, model: Vocabulary):
+        super().__init__()
+        self._merge, self._bytes = model.merge, 0
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if self._bytes > _CACHE_BYTES:
+            self.clear()
+            self._bytes = 0
+        packed = self[piece] = array("i", self._merge(piece)).tobytes()
+        self._bytes += _ENTRY_BYTES + len(piece) + len(packed)
+        return packed
+
 
-    return docs.withColumn(text_col, computed_once(decode_all, "string")(F.col(ids_col)))
+def _encode_batches(batches: Iterator[pa.Array], model: Vocabulary) -> Iterator[Ragged]:
+    cache = _MergeCache(model)
+    for texts in batches:
+        for rows in slices(texts):
+            places, pieces = _split(texts[rows].fill_null(""), model.special_ids)
+            packed = [cache[piece] for piece in pieces]
+            lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+            yield places.expand(Ragged.from_lengths(np.frombuffer(b"".join(packed), np.int32), lengths))
 
 
-def _encode_texts(texts: pa.Array, model: Vocabulary, remembered: Callable[[bytes], tuple[int, ...]]) -> Ragged:
+def _split(texts: pa.Array, special_tokens: Collection[bytes]) -> tuple[Ragged, np.ndarray]:
+    """Each text as places in the list of distinct pieces, and that list."""
     encoded = texts.cast(pa.binary()).to_pylist()
     data = b"".join(encoded)
     text_starts = np.cumsum([0, *map(len, encoded)])
     specials = []
-    if model.special_ids:
-        pattern = re.compile(b"|".join(map(re.escape, sorted(model.special_ids, key=len, reverse=True))))
+    if special_tokens:
+        pattern = re.compile(b"|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True))))
         for start, end in pairwise(text_starts.tolist()):
             specials += [found.span() for found in pattern.finditer(data, start, end)]
 
     starts = _piece_starts(data, text_starts, specials)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
     coded = pieces.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    tokens = [remembered(piece) if len(piece) <= _CACHED_BYTES else model.merge(piece) for piece in distinct]
     places = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, text_starts))
-    return places.expand(Ragged.from_lists(tokens, np.int32))
+    return places, coded.dictionary.to_numpy(zero_copy_only=False)
 
 
 def _piece_starts(data: bytes, text_starts: np.ndarray, specials: list[tuple[int, int]]) -> np.ndarray:

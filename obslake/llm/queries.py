@@ -76,7 +76,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    docs = bpe.decode(bpe.encode(read(spark, data_dir, "documents", "doc_id", "text"), vocabulary), vocabulary)
+    docs = bpe.encode_and_decode(read(spark, data_dir, "documents", "doc_id", "text"), vocabulary)
     return docs.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

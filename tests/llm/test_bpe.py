@@ -5,7 +5,7 @@ import unicodedata
 import pytest
 from tokenizers import Tokenizer
 
-from obslake.llm.bpe import Vocabulary, decode, encode
+from obslake.llm.bpe import Vocabulary, decode, encode, encode_and_decode
 from obslake.llm.queries import VOCABULARY_FILE
 from tests.inspection import plan_of
 from tests.llm.corpora import assert_passed_through, prose, texts, with_clashing_columns
@@ -26,7 +26,7 @@ def library() -> Tokenizer:
 
 
 def assert_like_library(spark, vocabulary, library, samples: list[str]) -> None:
-    found = dicts(decode(encode(texts(spark, samples), vocabulary), vocabulary))
+    found = dicts(encode_and_decode(texts(spark, samples), vocabulary))
     expected = library.encode_batch(samples, add_special_tokens=False)
     assert [row["text"][:80] for row, true in zip(found, expected, strict=True) if row["token_ids"] != true.ids] == []
     assert all(row["decoded"] == row["text"] for row in found)
@@ -66,6 +66,7 @@ def test_nulls_repeated_rows_and_clashing_columns(spark, vocabulary):
     found = decode(encode(rows, vocabulary), vocabulary)
     assert_passed_through(found, "token_ids", "decoded")
     assert tuples(found, "doc_id", "token_ids", "decoded") == [(None, [], ""), (1, [64], "a"), (1, [64], "a")]
+    assert dicts(encode_and_decode(rows, vocabulary)) == dicts(found)
     assert "Exchange" not in plan_of(found)
 
 
