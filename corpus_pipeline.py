@@ -63,8 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row with its token ids, and whether they decode to its text. A null text counts as empty."""
-    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    coded = bpe.decode(bpe.encode(_prepared(docs), vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(_prepared(docs), bpe.Vocabulary.load(VOCABULARY_FILE))
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     is_lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless")
     return coded.select("doc_id", "lang", "source", "n_chars", n_tokens, "token_ids", is_lossless)
