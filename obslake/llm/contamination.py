@@ -3,7 +3,8 @@
 A short item has almost no Jaccard similarity with a long document that holds it. So items are partitioned by their
 number of shingles, as in LSH Ensemble (Zhu et al., VLDB 2016), and each partition meets documents cut into windows of
 its own size. That turns the containment threshold into a least chance that one MinHash agrees, from which each
-partition gets its number of hashes. Candidates are verified by exact containment in the whole document.
+partition gets its number of hashes. Candidates are verified by exact containment in the whole document, with each
+shingle as a 64-bit hash.
 """
 
 import math

@@ -72,9 +72,10 @@ def group_near_duplicates(
 ) -> DataFrame:
     """One row per input row, with only its integer id and `n_shingles`, `component_id` and `kept`.
 
-    `component_id` is the least id that links lead to, and `kept` marks that document. Every link is confirmed on the
-    words of both whole texts. A null or wordless text has no shingle and no link. Rows with the same id are one
-    document, linked through any of its texts. A row without an id has no link and a null component, and is kept.
+    `component_id` is the least id that links lead to, and `kept` marks that document. Equal sets are known by a
+    128-bit digest, and every other link is confirmed on the words of both whole texts. A null or wordless text has no
+    shingle and no link. Rows with the same id are one document, linked through any of its texts. A row without an id
+    has no link and a null component, and is kept.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).alias("text"))
     with staged(docs.select("node", _sketched(resemblance).alias("set")).select("node", "set.*")) as sketches:

@@ -52,7 +52,9 @@ def find_passages(
     """(key, passages) for the rows that repeat a document with a smaller integer id; `key.id` is the row's id.
 
     A passage is (start, end, source_start, source_end, edits, source_id), in words from 0 with the end excluded. Words
-    stand between ASCII white space, with A-Z in lower case. A passage has at most one edit in five words.
+    stand between ASCII white space, with A-Z in lower case. A passage has at most one edit in five words. Texts
+    of any length are read whole, and no exact run of `min_words` stays uncovered in two documents. An edited passage
+    is found if its unedited runs make a chain of half that length.
     """
     key = row_key(id_col, text_col)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
