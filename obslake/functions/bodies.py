@@ -4,8 +4,6 @@ Spark's parsers stop after the first value and overlook what trails it. So a bod
 array, beside a mark that it cannot contain: its own hash. It is whole if the parser finds the mark in its place.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
@@ -50,27 +48,29 @@ def payloads(body: Column, attempt: Column) -> Column:
     An object is one payload and an array of objects one per element. A blank body has none. Anything else is
     broken and gives a single null, so that it is counted and quarantined instead of vanishing.
     """
-    usual = _usual_payload(body, attempt)
     texts = (
         F.when(is_blank(body), F.array())
         .when(_is_object(body), F.array(body))
         .when(_is_array_of_objects(body), F.from_json(body, "array<string>", _STRICT))
         .otherwise(F.array(F.lit(None)))
     )
-    return F.when(usual.isNotNull(), F.array(usual)).otherwise(F.transform(texts, _typed))
+    return F.when(_is_usual(body, attempt), F.array(_usual_payload(attempt))).otherwise(F.transform(texts, _typed))
 
 
 def sole_payload(body: Column, attempt: Column) -> Column:
     """The payload of a body that is one JSON object; null for any other body."""
-    return F.coalesce(_usual_payload(body, attempt), F.when(_is_object(body), _typed(body)))
+    return F.when(_is_usual(body, attempt), _usual_payload(attempt)).when(_is_object(body), _typed(body))
+
+
+def _is_usual(body: Column, attempt: Column) -> Column:
+    elements, mark = attempt["elements"], F.get(attempt["elements"], 0)["id"]
+    is_between_marks = (F.size(elements) == 3) & (mark == F.xxhash64(body)) & (F.get(elements, 2)["id"] == mark)
+    return attempt["error"].isNull() & is_between_marks & F.get(elements, 1).isNotNull()
 
 
-def _usual_payload(body: Column, attempt: Column) -> Column:
-    elements, mark = attempt["elements"], F.xxhash64(body)
-    is_between_marks = (F.size(elements) == 3) & (F.get(elements, 0)["id"] == mark) & (F.get(elements, 2)["id"] == mark)
-    loose = F.get(elements, 1)
-    weather = F.transform(loose["weather"], lambda each: _with_texts(each, *_CONDITION.names))
-    return F.when(attempt["error"].isNull() & is_between_marks, _strict(loose, weather))
+def _usual_payload(attempt: Column) -> Column:
+    loose = F.get(attempt["elements"], 1)
+    return _strict(loose, F.transform(loose["weather"], lambda each: _texts(each, *_CONDITION.names)))
 
 
 def _typed(text: Column) -> Column:
@@ -84,12 +84,12 @@ def _typed(text: Column) -> Column:
 
 
 def _strict(loose: Column, weather: Column) -> Column:
-    named = _with_texts(loose, "name").withField("sys", _with_texts(loose["sys"], "country"))
-    return named.withField("weather", weather)
+    checked = {"name": _text(loose["name"]), "sys": _texts(loose["sys"], "country"), "weather": weather}
+    return F.when(loose.isNotNull(), F.struct(*(checked.get(name, loose[name]).alias(name) for name in PAYLOAD.names)))
 
 
-def _with_texts(struct: Column, *names: str) -> Column:
-    return reduce(lambda changed, name: changed.withField(name, _text(struct[name])), names, struct)
+def _texts(struct: Column, *names: str) -> Column:
+    return F.when(struct.isNotNull(), F.struct(*(_text(struct[name]).alias(name) for name in names)))
 
 
 def _text(value: Column) -> Column:

@@ -12,7 +12,11 @@ from obslake.functions.bodies import is_well_formed
 from obslake.schemas import PAYLOAD
 
 _JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", int: "integer", float: "float"}
-_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+
+# Pieces of JSON's grammar: any string, a valid one, and the digits of a fraction, an exponent or a whole number.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_DIGITS = r"(?:(?<=[.+])\d++|(?<=[eE])-?\d++|(?<![.+\d])-?(?:0|[1-9]\d*+))"
 
 
 def schema_paths(kind: DataType = PAYLOAD, path: str = "") -> list[str]:
@@ -24,13 +28,12 @@ def schema_paths(kind: DataType = PAYLOAD, path: str = "") -> list[str]:
 
 
 def skeleton(body: Column) -> Column:
-    """Well-formed JSON with its keys and types but not its values: every text is "" and every run of digits 0.
+    """A body with its keys and types but not its values: every text is "" and every run of digits 0.
 
-    So 12, 1.5 and 1e3 become 0, 0.0 and 0e0. Any other body gives null.
+    So 12, 1.5 and 1e3 become 0, 0.0 and 0e0. Only valid values are replaced, so a broken body stays broken.
     """
-    bare = F.regexp_replace(body, rf'("{_IN_QUOTES}"(?=\s*+:))|("){_IN_QUOTES}(")|\s++', "$1$2$3")
-    zeroed = F.regexp_replace(bare, rf'\G(?<before>(?:[^"\d-]++|"{_IN_QUOTES}")*+)-?\d++', "${before}0")
-    return F.when(is_well_formed(body), zeroed)
+    bare = F.regexp_replace(body, rf'\G(?<before>[^"]*+(?:{_STRING}\s*+:[^"]*+)*+){_VALID_STRING}', '${before}""')
+    return F.regexp_replace(bare, rf'\G(?<before>[^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+){_DIGITS}', "${before}0")
 
 
 def fields_sent(documents: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def fields_sent(documents: DataFrame) -> DataFrame:
         documents.selectExpr("body", "fetched_at AS first_seen", "fetched_at AS last_seen")
         .groupBy(skeleton(F.col("body")).alias("skeleton"))
         .agg(F.count("*").alias("documents"), first, last)
-        .select("*", F.inline(fields_of("skeleton")))
+        .select("*", F.inline(fields_of(F.when(is_well_formed(F.col("skeleton")), F.col("skeleton")))))
         .groupBy("path", "json_type", F.col("path").isin(schema_paths()).alias("in_schema"))
         .agg(F.sum("documents").alias("documents"), first, last)
     )

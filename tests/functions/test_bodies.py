@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obslake.functions.bodies import is_well_formed
+from obslake.plans.drift import skeleton
 from obslake.plans.readings import parse_bodies
 from tests.samples import dicts, frame, payload, tuples
 
@@ -23,14 +24,15 @@ def is_json(text: str | None) -> bool:
     return True
 
 
-def test_well_formed_agrees_with_a_strict_parser(spark):
-    rng, whole = random.Random(0), json.dumps([payload(name='a "b" \\ ż')])
-    cuts = [rng.randrange(len(whole)) for _ in range(600)]
-    texts = [whole[:cut] + rng.choice(["", *"[]{},:\"'\\ 0x\n"]) + whole[cut + rng.randrange(2) :] for cut in cuts]
+@pytest.mark.parametrize("reduced", [F.col, skeleton], ids=["body", "skeleton"])
+def test_well_formed_agrees_with_a_strict_parser(spark, reduced):
+    rng, whole = random.Random(0), json.dumps([payload(name='a "b" \\ ż', extra=[-1.05e-20, 3e30, True])])
+    cuts = [rng.randrange(len(whole)) for _ in range(6_000)]
+    texts = [whole[:cut] + rng.choice(["", *"[]{},:\"'\\ 0x\n-.e+"]) + whole[cut + rng.randrange(2) :] for cut in cuts]
     texts += [whole[:cut] for cut in range(len(whole) + 1)]
     texts += [None, "null", "7", "07", "1,2", '""', "NaN", "{} {}", "{}]", "{}],[{}", " {}\r\n", "\xa0{}", "{}//"]
 
-    found = dicts(bodies(spark, texts).select("body", is_well_formed(F.col("body")).alias("verdict")))
+    found = dicts(bodies(spark, texts).select("body", is_well_formed(reduced("body")).alias("verdict")))
     assert [row for row in found if row["verdict"] is not is_json(row["body"])] == []
 
 
