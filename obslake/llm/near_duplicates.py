@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from obslake.llm.columns import computed_once, from_texts, record, spare_name
-from obslake.llm.matching import apply_findings, likely_among
+from obslake.llm.matching import certainly_not_among, likely_among
 from obslake.llm.ragged import Ragged
 from obslake.llm.similarity_sketch import band_hashes
 from obslake.llm.words import plain_words, shingles
@@ -100,18 +100,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `group_near_duplicates` keeps, with all their columns.
 
-    Of several rows with one id, only the one whose text sorts last stays. Rows without an id all stay.
+    Of several rows with one id, only the one whose text sorts last stays; among equal texts, the one whose other
+    columns sort first as JSON. Each task picks before the shuffle, so an id may have any number of rows. Rows without
+    an id all stay.
     """
     groups = group_near_duplicates(docs, id_col, text_col, resemblance).toDF("node", "size", "component", "kept")
-    verdicts = groups.groupBy("node", "kept").count().where("node IS NOT NULL AND (count > 1 OR NOT kept)")
-    key = F.col(id_col).cast("bigint")
-
-    def survivors(rows: DataFrame, is_kept: Column) -> DataFrame:
-        place = spare_name(rows, "place")
-        numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.desc(text_col))))
-        return numbered.where((F.col(place) == 1) & ~F.array_contains(is_kept, False)).drop(place)
-
-    return apply_findings(docs, key, materialize(verdicts.select("node", F.array("kept"))), survivors, {})
+    verdicts = materialize(groups.groupBy("node", "kept").count().where("node IS NOT NULL AND (count > 1 OR NOT kept)"))
+    key, concerned = F.col(id_col).cast("bigint"), verdicts.select("node")
+    node, place = spare_name(docs, "node"), spare_name(docs, "place")
+
+    others = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != text_col))
+    suspects = likely_among(docs, key, concerned).withColumn(node, key)
+    one_each = top_per_key(suspects, [node], [F.desc(text_col), F.to_json(others)], 1, place)
+    survivors = one_each.join(verdicts.where("NOT kept").select(F.col("node").alias(node)).hint("merge"), node, "anti")
+    return survivors.drop(node, place).union(certainly_not_among(docs, key, concerned))
 
 
 def _sketched(resemblance: Resemblance) -> Column:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -10,8 +11,9 @@ from obslake.llm.near_duplicates import Resemblance, drop_near_duplicates, group
 from obslake.llm.ragged import Ragged, mix
 from obslake.llm.similarity_sketch import band_hashes, band_shape, sketch
 from tests.brute_force import components
+from tests.inspection import plan_of
 from tests.llm.corpora import assert_passed_through, edited, numbered, prose, texts, with_clashing_columns
-from tests.samples import tuples, values
+from tests.samples import frame, tuples, values
 
 WORD_PAIRS = Resemblance(shingle_words=2)
 
@@ -121,5 +123,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == [(None, text), (None, text), (2, f"{text} more"), (5, "b"), (7, None)]
 
 
+def test_a_hot_id_is_reduced_before_the_shuffle_and_its_ties_do_not_depend_on_the_order(spark):
+    copies = [(1, "the same text", f"site{number:03}") for number in reversed(range(300))]
+    kept = drop_near_duplicates(frame(spark, [*copies, (2, "another", None)], "doc_id int, text string, source string"))
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(kept))
+    assert tuples(kept) == [(1, "the same text", "site000"), (2, "another", None)]
+
+
 def test_an_empty_table(spark):
     assert values(drop_near_duplicates(texts(spark, [])), "doc_id") == []
