@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 
 def tags(names: str) -> frozenset[str]:
@@ -58,6 +59,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_DISPLAY_RULE = re.compile(r"\{[^{}]*?display", re.IGNORECASE)
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_CLASS_OR_ID = re.compile(r"[.#](?:[\w-]|\\.)++")
 # A character number far beyond Unicode, which Python would refuse to convert if it is very long.
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*+(\d{0,8})\d*", re.ASCII)
 
@@ -72,9 +76,9 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The visible part of a page's body. Style sheets and scripts are not evaluated, but `style` attributes are."""
-    builder = _TreeBuilder()
+    """The visible part of a page's body, by its markup and its own style sheets. Nothing is fetched or executed."""
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    builder = _TreeBuilder(*_styled_names(html))
     for kind, value, attributes in _tokens(html):
         if kind == "text":
             builder.add_text(value)
@@ -109,8 +113,44 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", _decoded(html[place:]), ""
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    pairs = reversed(_ATTRIBUTE.findall(raw)) if raw else ()
+    return {name.lower(): _decoded("".join(value)) for name, *value in pairs}
+
+
+def _styled_names(html: str) -> tuple[set[str], set[str]]:
+    """The '.class' and '#id' names that the page's style sheets certainly hide, and those that they may show.
+
+    In doubt text stays: only an unconditional rule for a lone class or id hides, while any rule with another `display`
+    may show every name that it mentions.
+    """
+    hidden, shown = set(), set()
+    for (kind, tag, raw), (_, sheet, _) in pairwise(_tokens(html) if _DISPLAY_RULE.search(html) else ()):
+        if kind != "start" or tag != "style":
+            continue
+        on_screen = _attributes(raw).get("media", "").strip().lower() in ("", "all", "screen")
+        for selectors, display, is_nested in _style_rules(sheet):
+            if display == "none" and on_screen and not is_nested:
+                hidden.update(filter(_CLASS_OR_ID.fullmatch, map(str.strip, selectors.split(","))))
+            elif display not in (None, "none"):
+                shown.update(_CLASS_OR_ID.findall(selectors))
+    return {name.replace("\\", "") for name in hidden}, {name.replace("\\", "") for name in shown}
+
+
+def _style_rules(sheet: str) -> Iterator[tuple[str, str | None, bool]]:
+    """Each rule's selectors, its `display` if it has one, and whether it stands within another, such as @media."""
+    parts, open_rules = re.split(r"([{}])", _STYLE_COMMENT.sub("", sheet)), []
+    for text, brace in zip(parts[::2], parts[1::2]):
+        if brace == "{":
+            open_rules.append(text.rpartition(";")[2])
+        elif open_rules:
+            selectors = open_rules.pop()
+            yield selectors, dict(_DECLARATION.findall(text.lower())).get("display"), bool(open_rules)
+
+
 class _TreeBuilder:
-    def __init__(self):
+    def __init__(self, hidden_names: set[str], shown_names: set[str]):
+        self._hidden_names, self._shown_names = hidden_names, shown_names
         self.root = Element("body")
         self._open = [self.root]
         # The depths at which each tag is open; also those of scopes and of blocks, under names that no tag has.
@@ -129,8 +169,7 @@ class _TreeBuilder:
                 return self.add_text(" ")
         else:
             self._end_what_is_implied(tag)
-        pairs = reversed(_ATTRIBUTE.findall(raw_attributes)) if raw_attributes else ()
-        self._push(tag, {name.lower(): _decoded("".join(value)) for name, *value in pairs})
+        self._push(tag, _attributes(raw_attributes))
         if tag in _VOID or raw_attributes.endswith("/") and (tag in _RAW_TEXT or self._innermost("math", "svg")):
             self._close(len(self._open) - 1)
 
@@ -181,6 +220,8 @@ class _TreeBuilder:
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+        if self._hidden_names and self._is_hidden_by_name(attributes):
+            style.setdefault("display", "none")
         inherited = self._open[-1].shows_text
         shows_text = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), inherited)
         element = Element(tag, attributes, style, shows_text)
@@ -190,6 +231,10 @@ class _TreeBuilder:
             self._depths[name].append(len(self._open))
         self._open.append(element)
 
+    def _is_hidden_by_name(self, attributes: dict[str, str]) -> bool:
+        names = {f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
+        return not names.isdisjoint(self._hidden_names) and names.isdisjoint(self._shown_names)
+
     def _attach(self, node: Element | str) -> None:
         parent = self._open[-1]
         if parent.tag != "details" or "open" in parent.attributes or getattr(node, "tag", None) == "summary":

@@ -46,6 +46,18 @@ VISIBILITY = {
     "<svg><title>a</title><defs/><text>b</text></svg>": "b",
     "<span hidden><div>a</span>b": "b",
 }
+STYLE_SHEETS = {
+    '<style>/* { */ .a, #b {color:red; DISPLAY: none}</style><p class="x a">a<p id=b>b<p class=b>c': "c",
+    "<p class=late>a<p>b</p><style>@import url(x); .late{display:none!important}</style>": "b",
+    '<style>.a{display:none}</style><p class=a style="display:block">a<p class=A>b': "a\n\nb",
+    "<style>@media print{.a{display:none}} .b{display:none}</style><p class=a>a<p class=b>b": "a",
+    "<style media=print>.a{display:none}</style><p class=a>a": "a",
+    "<style>nav .a, .b:hover, .c.d{display:none}</style><p class=a>a <b class=b>b</b> <b class=c>c</b>": "a b c",
+    '<style>.tab{display:none} .on{display:block}</style><p class="tab on">a<p class=tab>b': "a",
+    '<style>.off{display:none} @media (width>9em){.md\\:on{display:flex}}</style><p class="off md:on">a': "a",
+    "<noscript><style>.a{display:none}</style></noscript><!--<style>.a{display:none}</style>--><p class=a>a": "a",
+    f"<style>}}.a{{display:none}}{'{' * 100_000}</style><p class=a>a<p>b": "b",
+}
 BROKEN = {
     "<p><b>a<br><p>b</i></p></p>c</body></html>d": "a\n\nb\n\ncd",
     "<b>a<p>b</b>c</p>": "a\n\nbc",
@@ -55,7 +67,7 @@ BROKEN = {
     "a<script>never closed": "a",
     f"&#{'9' * 5_000};&#{'0' * 5_000}65;": "\N{REPLACEMENT CHARACTER}A",
 }
-PAGES = SPACING | LISTS | TABLES | VISIBILITY | BROKEN
+PAGES = SPACING | LISTS | TABLES | VISIBILITY | STYLE_SHEETS | BROKEN
 
 
 @pytest.mark.parametrize("html", PAGES, ids=lambda html: html[:40])
