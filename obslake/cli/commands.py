@@ -159,14 +159,16 @@ def metrics(lake: Lake, options: Namespace) -> DataFrame:
 
 def readings(lake: Lake, options: Namespace) -> DataFrame:
     """Print the newest readings."""
+    if options.city_id is None:
+        return dashboard.newest_readings(*lake.warehouse.open_end(options.limit, newest=True), options.limit)
     published = lake.warehouse.open()
     return dashboard.newest_readings(published.fact, published.dimension, options.limit, options.city_id)
 
 
 def timeseries(lake: Lake, options: Namespace) -> DataFrame:
     """Print the chart's series, or their temperatures on a shared time axis."""
-    published = lake.warehouse.open()
-    points = dashboard.chart_points(published.fact, published.dimension, options.limit, newest=options.newest)
+    fact, cities = lake.warehouse.open_end(options.limit, newest=options.newest)
+    points = dashboard.chart_points(fact, cities, options.limit, newest=options.newest)
     if options.aligned:
         return dashboard.chart_grid(points).orderBy("series_position", "axis_position")
     return dashboard.chart_series(points).orderBy("series_position")

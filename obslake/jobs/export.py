@@ -17,14 +17,17 @@ def export_feeds(lake: Lake) -> dict[str, DataFrame]:
 
     A feed may span many files, so each object carries its `position`. Raises `NotPublished` without a warehouse.
     """
-    cities, readings, metrics = lake.warehouse.open()
+    readings, cities = lake.warehouse.open_end(dashboard.DEFAULT_READINGS, newest=True)
     feeds = {
-        "metrics": dashboard.in_name_order(metrics),
-        "readings": dashboard.newest_readings(readings, cities),
-        "status": dashboard.freshness(lake.warehouse).select(F.lit(1).alias("position"), "*"),
+        "metrics": lambda: dashboard.in_name_order(lake.warehouse.open().metrics),
+        "readings": lambda: dashboard.newest_readings(readings, cities),
+        "status": lambda: dashboard.freshness(lake.warehouse).select(F.lit(1).alias("position"), "*"),
     }
-    writes = [partial(write_objects, feed, lake.folder(f"exports/dashboard/{name}")) for name, feed in feeds.items()]
-    return dict(zip(feeds, side_by_side(lake.spark, *writes), strict=True))
+
+    def write(name: str) -> DataFrame:
+        return write_objects(feeds[name](), lake.folder(f"exports/dashboard/{name}"))
+
+    return dict(zip(feeds, side_by_side(lake.spark, *(partial(write, name) for name in feeds)), strict=True))
 
 
 def export_history(lake: Lake, readings: DataFrame, cities: DataFrame) -> DataFrame:

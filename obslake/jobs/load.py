@@ -11,6 +11,7 @@ from obslake.schemas import CLEAN
 from obslake.session import side_by_side
 from obslake.sources.lake import Lake
 from obslake.sources.parquet import read_required
+from obslake.sources.scratch import materialize
 from obslake.sources.warehouse import measure_days
 
 
@@ -25,16 +26,19 @@ def load(lake: Lake, clean_folder: str | None = None) -> None:
     readings = read_required(lake.spark, CLEAN, folder)
     days = measure_days(readings)
     rows = sum(day.rows for day in days)
-    scanned = source_report(readings, folder, rows)
     if not rows:
-        lake.reports.store("load", scanned)
+        lake.reports.store("load", source_report(readings, folder, rows))
         raise NothingToLoad("the clean layer holds no readings")
 
-    cities, fact = side_by_side(
-        lake.spark, lambda: star.with_city_keys(star.latest_per_city(readings)), lambda: star.fact(readings, rows)
+    scanned, cities, fact = side_by_side(
+        lake.spark,
+        lambda: materialize(source_report(readings, folder, rows)),
+        lambda: star.with_city_keys(star.latest_per_city(readings)),
+        lambda: star.fact(readings, rows),
     )
     lake.warehouse.publish(cities, fact, days)
-    lake.reports.store("load", warehouse_report(lake.warehouse.open()).union(scanned))
+    published, _ = side_by_side(lake.spark, lambda: warehouse_report(lake.warehouse), lake.warehouse.register)
+    lake.reports.store("load", published.union(scanned))
 
 
 def inspect_source(readings: DataFrame, reports: Reports) -> DataFrame:

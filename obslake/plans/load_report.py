@@ -11,8 +11,10 @@ from obslake.operators.picking import top
 from obslake.plans.dashboard import in_name_order, oldest_readings
 from obslake.plans.star import row_counts
 from obslake.schemas import BIGINT, NATURAL_KEY, STRING, TIMESTAMP, record
+from obslake.session import side_by_side
 from obslake.sources.parquet import literal_rows, parquet_files
-from obslake.sources.warehouse import DIMENSION_TABLE, Star
+from obslake.sources.scratch import materialize
+from obslake.sources.warehouse import DIMENSION_TABLE, Warehouse
 
 SOURCE_SAMPLE_SIZE, JOINED_SAMPLE_SIZE = 5, 10
 
@@ -29,14 +31,17 @@ def source_report(readings: DataFrame, folder: str, row_count: int) -> DataFrame
     )
 
 
-def warehouse_report(published: Star) -> DataFrame:
-    """The sections 'counts', 'joined' and 'metrics'."""
+def warehouse_report(warehouse: Warehouse) -> DataFrame:
+    """The sections 'counts', 'joined' and 'metrics' of the current release, computed at once and side by side."""
+    published = warehouse.open()
     position = F.when(F.col("table_name") == DIMENSION_TABLE, 1).otherwise(2)
-    return _sections(
-        counts=row_counts(published).withColumn("position", position),
-        joined=joined_sample(published.fact, published.dimension),
-        metrics=in_name_order(published.metrics),
+    counts, joined, metrics = side_by_side(
+        warehouse.spark,
+        lambda: materialize(row_counts(published).withColumn("position", position)),
+        lambda: materialize(joined_sample(*warehouse.open_end(JOINED_SAMPLE_SIZE, newest=False))),
+        lambda: in_name_order(published.metrics),
     )
+    return _sections(counts=counts, joined=joined, metrics=metrics)
 
 
 def joined_sample(readings: DataFrame, cities: DataFrame) -> DataFrame:

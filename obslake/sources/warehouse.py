@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate, count
 from typing import NamedTuple
 
@@ -83,7 +83,7 @@ class Warehouse:
     lists its parts and their sizes, from which `reading_key` follows on reading. So a late reading shifts all later
     keys but rewrites only its own date. A part is written over only once none of the `kept_releases` lists it.
 
-    The files are the truth. Each release also points the catalog's names in `database` at them, for SQL users.
+    The files are the truth. Each job also points the catalog's names in `database` at its release, for SQL users.
     """
 
     def __init__(self, spark: SparkSession, path: str, database: str, kept_releases: int = KEPT_RELEASES):
@@ -110,11 +110,22 @@ class Warehouse:
     def open(self, *, missing_ok: bool = False) -> Star:
         """The current release. With `missing_ok`, a warehouse that was never loaded reads as empty."""
         release = self._tables.current() if missing_ok else self._current()
-        dimension, parts = self._tables.read(DIMENSION_TABLE, release).drop("as_of"), self._parts(release)
-        stored = read_folders(self.spark, _STORED_FACT, [f"{self.path}/fact/folder={part}" for part in parts])
-        fact = stored.selectExpr(*_fact_columns(parts))
+        dimension, parts = self._dimension(release), self._parts(release)
+        fact = self._fact(parts, wanted=parts)
         return Star(dimension, fact, self.spark.sql(_METRICS_VIEW_QUERY, fact=fact, dimension=dimension))
 
+    def open_end(self, rows: int, *, newest: bool) -> tuple[DataFrame, DataFrame]:
+        """The fact cut to the whole dates that hold its oldest or newest `rows`, and the dimension of that release.
+
+        A release knows the size of each date, so no other date is read or even listed, however long the history.
+        """
+        release = self._current()
+        parts = self._parts(release)
+        from_end = list(reversed(parts) if newest else parts)
+        passed = accumulate((parts[part].rows for part in from_end), initial=0)
+        wanted = [part for part, before in zip(from_end, passed) if before < rows]
+        return self._fact(parts, wanted), self._dimension(release)
+
     def open_in_catalog(self) -> Star:
         """The tables and the view as SQL users see them, once this session has loaded or registered them."""
         names = (DIMENSION_TABLE, FACT_TABLE, METRICS_VIEW)
@@ -129,7 +140,10 @@ class Warehouse:
         publisher: str = "load",
         keep_other_days: bool = False,
     ) -> None:
-        """Release a dimension with `as_of`, and a fact that numbers all readings of these `days` from 1."""
+        """Release a dimension with `as_of`, and a fact that numbers all readings of these `days` from 1.
+
+        Readers of the files see it at once, and SQL users after `register`.
+        """
         protected = [self._parts(release) for release in self._tables.protected()]
         busy = {part for parts in protected for part in parts}
         parts = dict(zip((part for part in count() if part not in busy), sorted(days, key=Day.order)))
@@ -139,7 +153,6 @@ class Warehouse:
             parts |= {part: day for part, day in protected[0].items() if day.date not in dates}
         note = {"publisher": publisher, "parts": sorted(parts.items(), key=lambda entry: entry[1].order())}
         self._tables.publish({DIMENSION_TABLE: cities}, note=note, other_writes=[lambda: self._write(fact, written)])
-        self.register()
 
     def register(self) -> None:
         """Point the catalog at the current release. Without a shared metastore, each new session has to call this."""
@@ -159,6 +172,14 @@ class Warehouse:
         """A release's days, in order, by the number of their part."""
         return {part: Day(*day) for part, day in self._tables.note(release)["parts"]} if release else {}
 
+    def _dimension(self, release: Release | None) -> DataFrame:
+        return self._tables.read(DIMENSION_TABLE, release).drop("as_of")
+
+    def _fact(self, parts: dict[int, Day], wanted: Iterable[int]) -> DataFrame:
+        """The `wanted` ones of a release's parts, with the keys that their readings have in the whole fact."""
+        stored = read_folders(self.spark, _STORED_FACT, [f"{self.path}/fact/folder={part}" for part in wanted])
+        return stored.selectExpr(*_fact_columns(parts))
+
     def _write(self, fact: DataFrame, parts: dict[int, Day]) -> None:
         before = accumulate((day.rows for day in parts.values()), initial=0)
         rows = [(day.date, part, keys) for (part, day), keys in zip(parts.items(), before)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obslake.errors import NothingToLoad, NotPublished
 from obslake.jobs.export import export_feeds
 from obslake.jobs.load import inspect_source, load
-from obslake.plans.dashboard import freshness
+from obslake.plans.dashboard import chart_points, freshness, newest_readings
 from obslake.plans.star import integrity_checks
 from tests.comparison import assert_same_rows
 from tests.inspection import files_below, plan_of
@@ -81,6 +81,21 @@ def test_the_status_reads_no_data(loaded):
     assert "parquet" not in plan_of(status)
 
 
+def test_either_end_of_the_history_reads_only_the_dates_that_it_needs(spark, lake):
+    two_a_day = [reading(city, 24 * day, float(day)) for day in range(4) for city in (1, 2)]
+    lake.clean.append(readings(spark, two_a_day))
+    load(lake)
+    cities, whole, _ = lake.warehouse.open()
+    expected_keys = {(1, False): [1, 2], (2, True): [7, 8], (3, True): [5, 6, 7, 8], (9, False): range(1, 9)}
+    for (rows, newest), keys in expected_keys.items():
+        fact, _ = lake.warehouse.open_end(rows, newest=newest)
+        assert tuples(fact, "reading_key") == [(key,) for key in keys]
+        assert len({Path(path).parent for path in fact.inputFiles()}) == len(keys) // 2
+
+    assert_same_rows(chart_points(*lake.warehouse.open_end(3, newest=False), 3), chart_points(whole, cities, 3))
+    assert_same_rows(newest_readings(*lake.warehouse.open_end(3, newest=True), 3), newest_readings(whole, cities, 3))
+
+
 def test_nothing_to_load_leaves_the_warehouse_alone(spark, loaded, tmp_path):
     (tmp_path / "no files").mkdir()
     readings(spark, []).write.parquet(str(tmp_path / "no rows"))
