@@ -1,15 +1,18 @@
 """Removal of passages that an earlier document already has, exactly or with small edits.
 
 1. Seeds are word k-mers, thinned to the least of every few in a row (minimizers).
-2. Every occurrence of a seed is joined to its first occurrence in the corpus, and to no other. A passage in a million
-   documents thus makes a million matches and no pairs.
+2. Every occurrence of a seed is joined to its first occurrence in the corpus. A passage in a million documents thus
+   makes a million matches and no pairs.
 3. A document's matches with each source are chained. Chains of half a passage or more are aligned word by word.
 4. Step 2 can hide a repeat whose seeds occurred still earlier, in bits. So wherever a long stretch has only known seeds
    and is not yet covered, every run of the least passage length is looked up in full.
+5. An edited repeat can be hidden in the same way. So wherever known seeds span half a passage near uncovered words,
+   the excerpt around each is searched for in all earlier holders of that seed, with equal excerpts folded into one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from obslake.llm.chaining import Match, align, chains, merge_seeds
 from obslake.llm.columns import computed_once, from_texts, slices, with_fields
+from obslake.llm.excerpts import COVERED, OPEN, OUTSIDE, search_excerpts
 from obslake.llm.matching import apply_findings, likely_among, row_key
 from obslake.llm.ragged import Ragged, ranges
 from obslake.llm.words import ngrams, plain_words
@@ -30,7 +34,10 @@ _WORD_BYTES = 4
 _MATCHES = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
 _CHAINS = pa.list_(pa.struct({"source_id": pa.int64(), "anchors": _MATCHES}))
 _SPANS = pa.list_(pa.struct({"id": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
-_CHAINED = pa.struct({"chains": _CHAINS, "stretches": _SPANS})
+_PLACES, _SEEDS = pa.list_(pa.int32()), pa.list_(pa.int64())
+_CHAINED = pa.struct({"chains": _CHAINS, "stretches": _SPANS, "places": _PLACES, "seeds": _SEEDS})
+# A task searches two blocks of about so many excerpts of one seed.
+_BLOCK_EXCERPTS = 4_096
 
 
 @dataclass(frozen=True)
@@ -54,24 +61,30 @@ def find_passages(
     A passage is (start, end, source_start, source_end, edits, source_id), in words from 0 with the end excluded. Words
     stand between ASCII white space, with A-Z in lower case. A passage has at most one edit in five words. Texts
     of any length are read whole, and no exact run of `min_words` stays uncovered in two documents. An edited passage
-    is found if its unedited runs make a chain of half that length.
+    is looked for in every earlier document with which it shares seeds that span half that length, at most `min_words`
+    apart. Edits so dense that they leave fewer seeds can hide it.
     """
     key = row_key(id_col, text_col)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     docs = docs.where("id IS NOT NULL AND text IS NOT NULL")
     with staged(_seeds(docs, seeding)) as seeds:
         chained = materialize(_chain(_with_first_occurrence(seeds, "seed"), seeding))
-    long_chains = chained.select("id", F.inline("chains"))
-    stretches = chained.select(F.inline("stretches")).distinct().groupBy("id")
-    stretches = materialize(stretches.agg(F.collect_list(F.struct("start", "end")).alias("stretches")))
+        long_chains = chained.select("id", F.inline("chains"))
+        stretches = chained.select(F.inline("stretches")).distinct().groupBy("id")
+        stretches = materialize(stretches.agg(F.collect_list(F.struct("start", "end")).alias("stretches")))
 
-    involved = long_chains.select(F.explode(F.array("id", "source_id"))).union(stretches.select("id"))
-    with staged(_words(likely_among(docs, F.col("id"), involved))) as words:
-        aligned = materialize(_align(long_chains, words, seeding.min_words))
-        with staged(_uncovered_runs(stretches, words, aligned, seeding.min_words)) as runs:
-            exact = materialize(_repeated_runs(runs, seeding.min_words))
-    passages = F.sort_array(F.collect_set(F.struct(*Match._fields, "source_id")))
-    return materialize(aligned.unionByName(exact).groupBy("key").agg(passages.alias("passages")))
+        involved = long_chains.select(F.explode(F.array("id", "source_id"))).union(stretches.select("id"))
+        with staged(_words(likely_among(docs, F.col("id"), involved)).dropDuplicates(["key"])) as words:
+            aligned = materialize(_align(long_chains, words, seeding.min_words))
+            with staged(_uncovered_runs(stretches, words, aligned, seeding.min_words)) as runs:
+                found = aligned.unionByName(materialize(_repeated_runs(runs, seeding.min_words)))
+            unsettled = materialize(_unsettled_seeds(chained, words, found, seeding))
+        holders = materialize(_holders(seeds, unsettled))
+
+    with staged(_excerpts(docs, holders, found, seeding)) as excerpts:
+        found = found.unionByName(_hidden_passages(excerpts, seeding))
+        passages = F.sort_array(F.collect_set(F.struct(*Match._fields, "source_id")))
+        return materialize(found.groupBy("key").agg(passages.alias("passages")))
 
 
 def remove_passages(
@@ -146,22 +159,27 @@ def _with_first_occurrence(rows: DataFrame, key: str) -> DataFrame:
 def _chain(hits: DataFrame, seeding: Seeding) -> DataFrame:
     """Per document with anything to examine: its `chains` to align, and the `stretches` to look up in full.
 
-    A group here is one document's hits, which are no more than its words.
+    `places` and `seeds` are its hits that could belong to a long chain with some other source. A group here is one
+    document's hits, which are no more than its words.
     """
 
     def chain_all(ids: pa.Array, lists: pa.Array) -> pa.Array:
         fields = np.stack([field.to_numpy() for field in lists.flatten().flatten()], axis=1)
         rows = Ragged.from_lengths(fields, lists.value_lengths().to_numpy())
-        return pa.array([_chain_hits(id_, row, seeding) for id_, row in zip(ids.to_pylist(), rows)], _CHAINED)
+        results = [
+            (*_chain_hits(id_, row[:, :3], seeding), *_clustered_hits(id_, row, seeding))
+            for id_, row in zip(ids.to_pylist(), rows)
+        ]
+        return pa.array(results, _CHAINED)
 
-    listed = F.sort_array(F.collect_set(F.struct("place", "source_id", "source_place")))
+    listed = F.sort_array(F.collect_set(F.struct("place", "source_id", "source_place", "seed")))
     extent = F.max("place") - F.min("place") + seeding.seed_words
     # Dealing the rows out first spares the aggregation a partial step, which could not shrink them.
     grouped = hits.repartition("id").groupBy("id").agg(listed.alias("hits"), extent.alias("extent"))
     grouped = grouped.where(F.col("extent") >= min(seeding.min_words // 2, seeding.min_words - 2 * seeding.window))
     found = computed_once(chain_all, from_arrow_type(_CHAINED))("id", "hits")
     chained = grouped.select("id", found.alias("found")).select("id", "found.*")
-    return chained.where("size(chains) + size(stretches) > 0")
+    return chained.where("size(chains) + size(stretches) + size(seeds) > 0")
 
 
 def _chain_hits(doc_id: int, hits: np.ndarray, seeding: Seeding) -> tuple[list, list]:
@@ -193,13 +211,23 @@ def _chain_hits(doc_id: int, hits: np.ndarray, seeding: Seeding) -> tuple[list,
     return found, [(doc_id, *span) for span in zip(starts[is_long].tolist(), ends[is_long].tolist())] + around
 
 
+def _clustered_hits(doc_id: int, hits: np.ndarray, seeding: Seeding) -> tuple[np.ndarray, np.ndarray]:
+    """The places and seeds of the hits that span half a passage with their neighbours, whatever their sources."""
+    places, _, _, seeds = hits[hits[:, 1] != doc_id].T
+    firsts = np.flatnonzero(np.diff(places, prepend=-np.inf) > seeding.min_words + seeding.seed_words)
+    counts = np.diff(firsts, append=len(places))
+    spans = places[firsts + counts - 1] - places[firsts] + seeding.seed_words
+    is_clustered = np.repeat(2 * spans >= seeding.min_words, counts)
+    return places[is_clustered].astype(np.int32), seeds[is_clustered]
+
+
 def _words(docs: DataFrame) -> DataFrame:
-    """(id, key, words), once per key, with the word hashes packed so that Spark can cut out a range of them."""
+    """(id, key, words), with the word hashes packed so that Spark can cut out a range of them."""
 
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([row.astype(np.uint32).tobytes() for row in plain_words(texts)], pa.binary())
 
-    return docs.select("id", "key", from_texts("text", pack, "binary").alias("words")).dropDuplicates(["key"])
+    return docs.select("id", "key", from_texts("text", pack, "binary").alias("words"))
 
 
 def _align(chained: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
@@ -249,8 +277,7 @@ def _uncovered_runs(stretches: DataFrame, words: DataFrame, aligned: DataFrame,
     def runs_of_all(tasks: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([runs_of(task.as_py())], result) for task in tasks])
 
-    covered = aligned.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    tasks = stretches.join(words, "id").join(covered, "key", "left")
+    tasks = _with_covered(stretches.join(words, "id"), aligned)
     runs = computed_once(runs_of_all, from_arrow_type(result))(F.struct("words", "stretches", "covered"))
     return tasks.select("id", "key", runs.alias("runs")).select("id", "key", F.inline("runs"))
 
@@ -273,6 +300,137 @@ def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _unsettled_seeds(chained: DataFrame, words: DataFrame, found: DataFrame, seeding: Seeding) -> DataFrame:
+    """The distinct seeds of the clustered hits that have an uncovered word within a passage's length."""
+
+    def unsettled(task: dict) -> list[int]:
+        if not task["covered"]:
+            return task["seeds"]
+        open_places, places = np.flatnonzero(~_coverage(task["size"], task["covered"])), np.array(task["places"])
+        before = open_places.searchsorted(places - seeding.min_words)
+        until = open_places.searchsorted(places + seeding.seed_words + seeding.min_words)
+        return np.array(task["seeds"])[until > before].tolist()
+
+    def unsettled_all(tasks: pa.Array) -> pa.Array:
+        return pa.array([unsettled(task.as_py()) for task in tasks], _SEEDS)
+
+    sizes = _with_covered(words.selectExpr("id", "key", f"length(words) DIV {_WORD_BYTES} AS size"), found)
+    tasks = chained.where("size(seeds) > 0").join(sizes, "id", "left")
+    seeds = computed_once(unsettled_all, from_arrow_type(_SEEDS))(F.struct("places", "seeds", "size", "covered"))
+    return tasks.select(seeds.alias("seeds")).select(F.explode("seeds").alias("seed")).distinct()
+
+
+def _holders(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, places, seeds) for every occurrence of the wanted seeds, also those inside passages."""
+    held = likely_among(seeds, F.col("seed"), wanted).join(wanted, "seed", "left_semi")
+    held = held.repartition("id").groupBy("id").agg(F.sort_array(F.collect_set(F.struct("place", "seed"))).alias("all"))
+    return held.select("id", F.col("all.place").alias("places"), F.col("all.seed").alias("seeds"))
+
+
+def _excerpts(docs: DataFrame, holders: DataFrame, found: DataFrame, seeding: Seeding) -> DataFrame:
+    """(id, key, seed, words, states, places, variant): a row's distinct excerpts. Equal ones share a `variant`."""
+    margin, width = seeding.min_words, 2 * seeding.min_words + seeding.seed_words
+    fields = pa.struct({"seed": pa.int64(), "words": pa.binary(), "states": pa.binary(), "places": _PLACES})
+    no_words, no_states = bytes(margin * _WORD_BYTES), bytes([OUTSIDE] * margin)
+
+    def excerpts_of(task: dict) -> list[tuple]:
+        size, by_excerpt = len(task["words"]) // _WORD_BYTES, {}
+        states = np.where(_coverage(size, task["covered"] or []), COVERED, OPEN).astype(np.uint8).tobytes()
+        words, states = no_words + task["words"] + no_words, no_states + states + no_states
+        for place, seed in _without_inner_repeats(task["places"], task["seeds"], max(margin // 2, 1)):
+            # Rows with the same id get each other's places.
+            if place + seeding.seed_words <= size:
+                own = words[place * _WORD_BYTES : (place + width) * _WORD_BYTES]
+                by_excerpt.setdefault((seed, own, states[place : place + width]), []).append(place)
+        return [(*excerpt, places) for excerpt, places in by_excerpt.items()]
+
+    def excerpts_of_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tasks in batches:
+            for rows in slices(tasks.field("words"), max_rows=256):
+                yield pa.array([excerpts_of(task.as_py()) for task in tasks[rows]], pa.list_(fields))
+
+    tasks = _words(likely_among(docs, F.col("id"), holders.select("id"))).join(holders, "id")
+    cut_out = computed_once(excerpts_of_all, from_arrow_type(pa.list_(fields)))
+    listed = cut_out(F.struct("words", "places", "seeds", "covered")).alias("excerpts")
+    excerpts = _with_covered(tasks, found).select("id", "key", listed).select("id", "key", F.inline("excerpts"))
+    return excerpts.withColumn("variant", F.xxhash64("seed", "words", "states"))
+
+
+def _without_inner_repeats(places: list[int], seeds: list[int], stride: int) -> Iterator[tuple[int, int]]:
+    """In a run of one word every place has the same seed. Its ends and every `stride`-th place stand for all.
+
+    An alignment that leaves the run passes one of its ends, and one that stays inside is longer than the stride.
+    """
+    for _, run in groupby(enumerate(zip(places, seeds)), lambda hit: (hit[1][0] - hit[0], hit[1][1])):
+        hits = [hit for _, hit in run]
+        yield from [*hits[:-1:stride], hits[-1]]
+
+
+def _hidden_passages(excerpts: DataFrame, seeding: Seeding) -> DataFrame:
+    """(key, *match, source_id) for the passages that an excerpt shares with any earlier one of its seed.
+
+    Of those that start within one passage's length, the first and the farthest reaching cover the words of all.
+    """
+    matches = materialize(_search_variants(excerpts, seeding))
+    own = likely_among(excerpts.select("id", "key", "variant", "places"), F.col("variant"), matches.select("variant"))
+    placed = own.join(matches, "variant").where("id > source_id").withColumn("place", F.explode("places"))
+    placed = placed.withColumns({name: F.col(name) + F.col("place") - seeding.min_words for name in ("start", "end")})
+
+    passage, start, reach = F.struct(*Match._fields, "source_id"), F.col("start"), -F.col("end")
+    ends = (F.min_by(passage, F.struct(*order, "source_id", passage)) for order in ((start, reach), (reach, start)))
+    outer = placed.groupBy("key", F.floor(start / seeding.min_words)).agg(F.array(*ends).alias("ends"))
+    return outer.select("key", F.inline("ends"))
+
+
+def _search_variants(excerpts: DataFrame, seeding: Seeding) -> DataFrame:
+    """(variant, *match, source_id), with start and end counted within the excerpt.
+
+    The variants of a seed are dealt into blocks, and every two blocks meet in a task.
+    """
+    columns = {"variant": pa.int64(), **dict.fromkeys(Match._fields, pa.int32()), "source_id": pa.int64()}
+    result = pa.list_(pa.struct(columns))
+
+    def search(group: pa.StructArray) -> Iterator[tuple]:
+        *numbers, words, states = group.flatten()
+        ids, places, last_ids, variants = (field.to_numpy() for field in numbers)
+        words = np.frombuffer(b"".join(words.to_pylist()), np.uint32).reshape(len(ids), -1)
+        states = np.frombuffer(b"".join(states.to_pylist()), np.uint8).reshape(len(ids), -1)
+        found = list(search_excerpts(ids, words, states, seeding.seed_words, seeding.min_words))
+        # The later holders of a variant repeat its first holder.
+        for row in np.flatnonzero((last_ids > ids) & (states == OPEN).any(axis=1)):
+            inside = np.flatnonzero(states[row] != OUTSIDE).tolist()
+            if len(inside) >= seeding.min_words:
+                found.append((row, row, Match(inside[0], inside[-1] + 1, inside[0], inside[-1] + 1)))
+        for row, source, (start, end, source_start, source_end, edits) in found:
+            origin = int(places[source]) - seeding.min_words
+            yield int(variants[row]), start, end, origin + source_start, origin + source_end, edits, int(ids[source])
+
+    def search_all(groups: pa.Array) -> pa.Array:
+        return pa.array([list(search(group.values)) for group in groups], result)
+
+    first = F.min(F.struct("id", F.element_at("places", 1).alias("place"))).alias("first")
+    folded = excerpts.groupBy("variant", "seed", "words", "states").agg(first, F.max("id").alias("last_id"))
+    sizes = excerpts.groupBy("seed").agg(F.ceil(F.count_distinct("variant") / _BLOCK_EXCERPTS).alias("blocks"))
+    blocks = F.coalesce("blocks", F.lit(2))
+    own = F.pmod("variant", blocks)
+    dealt = folded.join(F.broadcast(sizes.where("blocks > 2")), "seed", "left")
+    dealt = dealt.withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), blocks - 1), own)))
+    dealt = dealt.withColumn("pair", F.least(own, "other") * blocks + F.greatest(own, "other"))
+
+    listed = F.collect_list(F.struct("first.id", "first.place", "last_id", "variant", "words", "states"))
+    # A stated number of partitions is not merged by size, which says little about the work here.
+    dealt = dealt.repartition(shuffle_partitions(excerpts.sparkSession), "seed", "pair")
+    groups = dealt.groupBy("seed", "pair").agg(F.sort_array(listed).alias("group"))
+    found = groups.select(computed_once(search_all, from_arrow_type(result))("group").alias("found"))
+    return found.select(F.inline("found")).distinct()
+
+
+def _with_covered(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add `covered`, the spans of the passages found for each row's key, or null."""
+    covered = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    return rows.join(covered, "key", "left")
+
+
 def _coverage(size: int, spans: list[dict]) -> np.ndarray:
     is_covered = np.zeros(size, bool)
     for span in spans:

@@ -92,6 +92,31 @@ def test_a_passage_is_found_although_each_of_its_seeds_first_occurred_elsewhere(
     assert {passage["source_id"] for passage in found[3]["passages"]} == {2}
 
 
+def with_changed_word(text: str, place: int) -> str:
+    words = text.split()
+    return " ".join([*words[:place], "changed", *words[place + 1 :]])
+
+
+@pytest.mark.parametrize("block_excerpts", [None, 2])
+def test_an_edited_copy_is_found_although_earlier_documents_hold_a_piece_of_it(spark, monkeypatch, block_excerpts):
+    if block_excerpts:
+        monkeypatch.setattr("obslake.llm.passages._BLOCK_EXCERPTS", block_excerpts)
+    docs, expected = [], {}
+    for number, (piece, place) in enumerate([(45, 30), (49, 50), (45, 46), (40, 10)] * 3):
+        passage = numbered(f"p{number}_", 60)
+        docs += [f"{numbered(f'p{number}_', piece)} {numbered(f'own{number}_{copy}_', 20)}" for copy in range(6)]
+        docs += [passage, with_changed_word(passage, place)]
+        verbatim = [(0, 50, 0, 50, 0, len(docs) - 2)] if place == 50 else []
+        expected[len(docs) - 1] = [*verbatim, (0, 60, 0, 60, 1, len(docs) - 2)]
+    found = by_id(remove_passages(texts(spark, docs)).where("removed_words > 0"))
+    assert {row["doc_id"]: [tuple(each.values()) for each in row["passages"]] for row in found} == expected
+
+
+def test_an_edited_copy_goes_whole_although_its_first_source_has_only_most_of_it(spark):
+    docs = [numbered("p", 55), numbered("p", 65), with_changed_word(numbered("p", 65), 56)]
+    assert [row["removed_words"] for row in by_id(remove_passages(texts(spark, docs)))] == [0, 55, 65]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_no_long_run_survives_twice_and_every_passage_is_real(spark):
     rng, least = random.Random(2), 20
