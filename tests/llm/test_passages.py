@@ -117,6 +117,18 @@ def test_an_edited_copy_goes_whole_although_its_first_source_has_only_most_of_it
     assert [row["removed_words"] for row in by_id(remove_passages(texts(spark, docs)))] == [0, 55, 65]
 
 
+def test_an_edited_passage_of_frequent_lines_is_found_wherever_the_edit_is(spark):
+    docs = []
+    for place in range(5, 65):
+        lines = [numbered(f"{name}{place}_", 35) for name in "ab"]
+        docs += [f"{line} {numbered(f'own{place}_{number}_', 20)}" for number, line in enumerate(lines)]
+        docs += [" ".join(lines), with_changed_word(" ".join(lines), place)]
+    found = by_id(remove_passages(texts(spark, docs)))
+    assert sum(row["removed_words"] == 70 for row in found) == 60
+    assert [row["removed_words"] for row in found] == [0, 0, 0, 70] * 60
+    assert all(each["source_id"] == row["doc_id"] - 1 for row in found for each in row["passages"])
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_no_long_run_survives_twice_and_every_passage_is_real(spark):
     rng, least = random.Random(2), 20
