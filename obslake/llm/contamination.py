@@ -4,21 +4,24 @@ A short item has almost no Jaccard similarity with a long document that holds it
 number of shingles, as in LSH Ensemble (Zhu et al., VLDB 2016), and each partition meets documents cut into windows of
 its own size. That turns the containment threshold into a least chance that one MinHash agrees, from which each
 partition gets its number of hashes. Candidates are verified by exact containment in the whole document, with each
-shingle as a 64-bit hash.
+shingle as a 64-bit hash. Items shorter than a shingle are partitioned by their number of words, and looked up among a
+document's runs of just so many words.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.columns import from_texts, record
+from obslake.llm.columns import from_texts, record, with_fields
 from obslake.llm.matching import apply_findings, row_key
 from obslake.llm.ragged import Ragged, mix, ranges
-from obslake.llm.words import folded_words, shingles
+from obslake.llm.words import folded_words, ngrams
 from obslake.sources.scratch import materialize
 
 # The chance of overlooking an item that is contained just to the threshold, however its shingles are scattered.
@@ -28,6 +31,14 @@ _LEAST_WINDOW = 16
 _SIGNATURE_WEIGHT = 128
 
 
+class _Partition(NamedTuple):
+    """Items with shingles of `words` words, which meet windows of `window` shingles by `hashes` MinHashes."""
+
+    words: int
+    window: int
+    hashes: int
+
+
 def flag_contaminated(
     docs: DataFrame,
     items: DataFrame,
@@ -42,7 +53,7 @@ def flag_contaminated(
 
     `items` has the columns `item_id` and `text`. A text holds an item if it has at least `min_percent` of the item's
     distinct shingles, anywhere in its whole length. Case and punctuation are ignored. Fewer than `shingle_words` words
-    are one shingle, and such an item is found only in a text of just those words. Null and empty texts hold nothing
+    are one shingle, and such an item is found wherever those words stand in a row. Null and empty texts hold nothing
     and are found nowhere. Ids on either side may be null or repeated; a repeated item is reported once.
 
     The items are broadcast in blocks, each measured to weigh at most `block_shingles` beside its largest item, and
@@ -62,17 +73,17 @@ def _findings(
     docs: DataFrame, items: DataFrame, id_col: str, text_col: str, size: int, min_percent: int, block_shingles: int
 ) -> DataFrame:
     """(key, leaks) for the rows that hold some item."""
-    sets = from_texts("text", lambda texts: shingles(folded_words(texts), size).distinct().to_arrow(), "array<bigint>")
-    items = items.select("item_id", "text").distinct()
-    items = items.select("item_id", F.xxhash64("item_id", "text").alias("draw"), sets.alias("shingles"))
-    items = materialize(items.where(F.size("shingles") > 0))
+    sets = from_texts("text", lambda texts: _item_sets(texts, size), "words int, window bigint, shingles array<bigint>")
+    items = items.select("item_id", "text").distinct().withColumn("draw", F.xxhash64("item_id", "text"))
+    items = materialize(with_fields(items, sets).drop("text").where(F.size("shingles") > 0))
+    partitions = _partitions(items, min_percent)
     result = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, containment: double>>"
 
     def search_block(block: pa.Table) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(block, min_percent))
+        index = docs.sparkSession.sparkContext.broadcast(_build_index(block, partitions))
 
         def search(texts: pa.Array) -> pa.Array:
-            return _search(shingles(folded_words(texts), size), min_percent, **index.value)
+            return _search(_shingles(texts, size, partitions), min_percent, partitions, **index.value)
 
         found = docs.select(row_key(id_col, text_col).alias("key"), from_texts(text_col, search, result).alias("leaks"))
         found = materialize(found.select("key", F.explode("leaks").alias("leak")))
@@ -100,25 +111,51 @@ def _multipliers(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
 
 
-def _build_index(items: pa.Table, min_percent: int) -> dict:
-    signed = Ragged.from_arrow(items["shingles"].combine_chunks())
-    sets = Ragged(signed.values.view(np.uint64), signed.offsets)
-    windows = np.maximum(1 << np.ceil(np.log2(sets.lengths)).astype(int), _LEAST_WINDOW)
+def _item_sets(texts: pa.Array, size: int) -> pa.Array:
+    """(words, window, shingles) for each item. One of under `size` words is its only shingle, with a window of one."""
+    words = folded_words(texts)
+    lengths = np.repeat(words.lengths, words.lengths)
+    short = (ngrams(words.where(lengths == count), count) for count in range(1, size))
+    sets = reduce(Ragged.followed_by, short, ngrams(words, size)).distinct()
+    windows = np.maximum(1 << np.ceil(np.log2(np.maximum(sets.lengths, 1))).astype(int), _LEAST_WINDOW)
+    windows[words.lengths < size] = 1
+    return record(words=np.minimum(words.lengths, size).astype(np.int32), window=windows, shingles=sets.to_arrow())
+
+
+def _partitions(items: DataFrame, min_percent: int) -> list[_Partition]:
     partitions = []
-    for window in np.unique(windows).tolist():
-        members = np.flatnonzero(windows == window)
-        own = sets.take(members)
+    for words, window, smallest in sorted(items.groupBy("words", "window").agg(F.min(F.size("shingles"))).collect()):
         # A hash agrees if the item's least shingle is in the document, and is also the least of its window there.
-        smallest = own.lengths.min()
         chance = min_percent / 100 * smallest / (smallest + window - 1)
-        hashes = math.ceil(math.log(MISS_CHANCE) / math.log1p(-chance))
+        hashes = math.ceil(math.log(MISS_CHANCE) / math.log1p(-chance)) if window > 1 else 1
+        partitions.append(_Partition(words, window, hashes))
+    return partitions
+
+
+def _unsigned(lists: pa.Array) -> Ragged:
+    signed = Ragged.from_arrow(lists)
+    return Ragged(signed.values.view(np.uint64), signed.offsets)
+
+
+def _build_index(items: pa.Table, partitions: list[_Partition]) -> dict:
+    sets = _unsigned(items["shingles"].combine_chunks())
+    tables = []
+    for words, window, hashes in partitions:
+        members = np.flatnonzero((items["words"].to_numpy() == words) & (items["window"].to_numpy() == window))
+        own = sets.take(members)
         keys = np.concatenate([np.minimum.reduceat(own.values * odd, own.offsets[:-1]) for odd in _multipliers(hashes)])
         order = np.argsort(keys)
         # Most windows match nothing, which one lookup in this table shows.
         is_used = np.zeros(16 << len(keys).bit_length(), bool)
         is_used[keys & (len(is_used) - 1)] = True
-        partitions.append((window, hashes, is_used, keys[order], np.tile(members, hashes)[order].astype(np.int32)))
-    return {"item_ids": items["item_id"].combine_chunks(), "sets": vars(sets), "partitions": partitions}
+        tables.append((is_used, keys[order], np.tile(members, hashes)[order].astype(np.int32)))
+    return {"item_ids": items["item_id"].combine_chunks(), "sets": vars(sets), "tables": tables}
+
+
+def _shingles(texts: pa.Array, size: int, partitions: list[_Partition]) -> dict[int, Ragged]:
+    """The texts' runs of `size` words, and of each smaller number that some item has."""
+    words = folded_words(texts)
+    return {count: ngrams(words, count) for count in {size, *(partition.words for partition in partitions)}}
 
 
 def _window_minhashes(texts: Ragged, hashes: int) -> Ragged:
@@ -130,19 +167,34 @@ def _window_minhashes(texts: Ragged, hashes: int) -> Ragged:
     return Ragged.from_lengths(np.stack([(windows * odd).min(axis=0) for odd in _multipliers(hashes)], axis=1), counts)
 
 
-def _search(texts: Ragged, min_percent: int, item_ids: pa.Array, sets: dict, partitions: list[tuple]) -> pa.Array:
-    sets = Ragged(**sets)
-    minhashes = _window_minhashes(texts, max((hashes for _, hashes, *_ in partitions), default=1))
-    rows = minhashes.rows
-    shingles_before = _LEAST_WINDOW * (np.arange(len(rows)) - minhashes.offsets[rows])
+def _window_signatures(shingles: dict[int, Ragged], partitions: list[_Partition]) -> Iterator[Ragged]:
+    """For each partition, and in it for each text, one row of MinHashes for every window."""
+    minhashes = _window_minhashes(shingles[max(shingles)], max((hashes for *_, hashes in partitions), default=1))
+    shingles_before = _LEAST_WINDOW * (np.arange(len(minhashes.values)) - minhashes.offsets[minhashes.rows])
+    for words, window, hashes in partitions:
+        if window == 1:
+            yield Ragged(shingles[words].values[:, None] * _multipliers(hashes), shingles[words].offsets)
+        else:
+            firsts = np.flatnonzero(shingles_before % window == 0)
+            signatures = np.minimum.reduceat(minhashes.values[:, :hashes], firsts, axis=0)
+            yield Ragged(signatures, np.searchsorted(firsts, minhashes.offsets))
+
+
+def _search(
+    shingles: dict[int, Ragged],
+    min_percent: int,
+    partitions: list[_Partition],
+    item_ids: pa.Array,
+    sets: dict,
+    tables: list[tuple],
+) -> pa.Array:
+    sets, texts = Ragged(**sets), reduce(Ragged.followed_by, shingles.values())
 
     candidates: dict[int, list[np.ndarray]] = {}
-    for window, hashes, is_used, keys, owners in partitions:
-        firsts = np.flatnonzero(shingles_before % window == 0)
-        signatures = np.minimum.reduceat(minhashes.values[:, :hashes], firsts, axis=0)
-        hits = is_used[signatures & (len(is_used) - 1)].nonzero()
-        low, high = (np.searchsorted(keys, signatures[hits], side) for side in ("left", "right"))
-        agreeing = np.stack([rows[firsts[hits[0]]], low, high], axis=1)[low < high]
+    for windows, (is_used, keys, owners) in zip(_window_signatures(shingles, partitions), tables):
+        hits = is_used[windows.values & (len(is_used) - 1)].nonzero()
+        low, high = (np.searchsorted(keys, windows.values[hits], side) for side in ("left", "right"))
+        agreeing = np.stack([windows.rows[hits[0]], low, high], axis=1)[low < high]
         for row, start, end in np.unique(agreeing, axis=0).tolist():
             candidates.setdefault(row, []).append(owners[start:end])
 

@@ -51,6 +51,15 @@ def test_a_short_item_is_found_at_the_end_of_a_very_long_text(spark):
     assert leaks(found) == [(0, 1, 1.0)]
 
 
+@pytest.mark.parametrize("block_shingles", [1_000_000, 300])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark, block_shingles):
+    questions = ["a0", "b0 b1", "c0 c1 c2", "d0 d1 d2 d3", "e0 e1 e2 e3 e4"]
+    docs = [f"{numbered('w', 40)} ({question.upper()}), {numbered('x', 40)}" for question in questions]
+    docs += ["b0 b1 a0", "b1 b0 c0 c1 x c2 d0 d1 d2", "d3"]
+    found = flag_contaminated(texts(spark, docs), items(spark, enumerate(questions)), block_shingles=block_shingles)
+    assert leaks(found) == [*((number, number, 1.0) for number in range(5)), (5, 0, 1.0), (5, 1, 1.0)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item = numbered("q", 8)
     docs = [(None, item), (1, item), (1, item), (1, "say yes or no to it"), (2, None), (3, ""), (4, "Yes.")]
@@ -58,9 +67,9 @@ def test_odd_rows_and_clashing_columns(spark):
     found = flag_contaminated(with_clashing_columns(texts(spark, docs)), with_clashing_columns(asked))
     assert_passed_through(found, "contaminated", "leaks")
     assert {(row["doc_id"], row["text"]): [leak["item_id"] for leak in row["leaks"]] for row in dicts(found)} == dict(
-        zip(docs, [[None, 5], [None, 5], [None, 5], [], [], [], [8]])
+        zip(docs, [[None, 5], [None, 5], [None, 5], [8], [], [], [8]])
     )
-    assert (found.count(), found.where("contaminated").count()) == (7, 4)
+    assert (found.count(), found.where("contaminated").count()) == (7, 5)
 
 
 def test_empty_tables(spark):
