@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.columns import from_texts, record, with_fields
-from obslake.llm.matching import apply_findings, row_key
+from obslake.llm.columns import computed_once, from_texts, record, with_fields
+from obslake.llm.matching import apply_findings, likely_among, row_key
 from obslake.llm.ragged import Ragged, mix, ranges
 from obslake.llm.words import folded_words, ngrams
-from obslake.sources.scratch import materialize
+from obslake.operators.joins import salted_join
+from obslake.sources.scratch import materialize, materialize_measuring, staged
 
 # The chance of overlooking an item that is contained just to the threshold, however its shingles are scattered.
 MISS_CHANCE = 1e-6
@@ -56,8 +57,8 @@ def flag_contaminated(
     are one shingle, and such an item is found wherever those words stand in a row. Null and empty texts hold nothing
     and are found nowhere. Ids on either side may be null or repeated; a repeated item is reported once.
 
-    The items are broadcast in blocks, each measured to weigh at most `block_shingles` beside its largest item, and
-    each block takes one pass over the documents. Only contaminated documents are shuffled.
+    Items that are measured to weigh at most `block_shingles` in all are broadcast, and only contaminated documents are
+    shuffled. More items are joined to the documents by their MinHashes, in a fixed number of passes.
     """
     findings = _findings(docs, items, id_col, text_col, shingle_words, min_percent, block_shingles)
     nothing = F.array().cast(findings.schema["leaks"].dataType)
@@ -77,33 +78,60 @@ def _findings(
     items = items.select("item_id", "text").distinct().withColumn("draw", F.xxhash64("item_id", "text"))
     items = materialize(with_fields(items, sets).drop("text").where(F.size("shingles") > 0))
     partitions = _partitions(items, min_percent)
-    result = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, containment: double>>"
+    items, weight = materialize_measuring(
+        _with_minhashes(items, partitions), F.sum(F.size("shingles") + _SIGNATURE_WEIGHT)
+    )
+    docs = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    search = _search_by_broadcast if weight <= block_shingles else _search_by_join
+    leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
+    return materialize(search(docs, items, size, min_percent, partitions).groupBy("key").agg(leaks))
 
-    def search_block(block: pa.Table) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(block, partitions))
 
-        def search(texts: pa.Array) -> pa.Array:
-            return _search(_shingles(texts, size, partitions), min_percent, partitions, **index.value)
+def _search_by_broadcast(
+    docs: DataFrame, items: DataFrame, size: int, min_percent: int, partitions: list[_Partition]
+) -> DataFrame:
+    """(key, leak), from an index of all items in every task."""
+    index = docs.sparkSession.sparkContext.broadcast(_build_index(items.toArrow(), partitions))
+    result = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, containment: double>>"
 
-        found = docs.select(row_key(id_col, text_col).alias("key"), from_texts(text_col, search, result).alias("leaks"))
-        found = materialize(found.select("key", F.explode("leaks").alias("leak")))
-        index.unpersist()
-        return found
+    def search(texts: pa.Array) -> pa.Array:
+        return _search(_shingles(texts, size, partitions), min_percent, partitions, **index.value)
 
-    blocks = _count_blocks(items, block_shingles)
-    found = [search_block(items.where(F.pmod("draw", F.lit(blocks)) == block).toArrow()) for block in range(blocks)]
-    leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
-    return materialize(reduce(DataFrame.union, found).groupBy("key").agg(leaks))
+    found = docs.select("key", from_texts("text", search, result).alias("leaks"))
+    found = materialize(found.select("key", F.explode("leaks").alias("leak")))
+    index.unpersist()
+    return found
 
 
-def _count_blocks(items: DataFrame, block_shingles: int) -> int:
-    weight = F.size("shingles") + _SIGNATURE_WEIGHT
-    blocks = 1
-    while True:
-        weights = items.groupBy(F.pmod("draw", F.lit(blocks))).agg((F.sum(weight) - F.max(weight)).alias("weight"))
-        if weights.where(F.col("weight") > block_shingles).isEmpty():
-            return blocks
-        blocks *= 2
+def _search_by_join(
+    docs: DataFrame, items: DataFrame, size: int, min_percent: int, partitions: list[_Partition]
+) -> DataFrame:
+    """(key, leak), from a join on buckets: hashes of a partition together with one MinHash."""
+
+    def buckets_of(texts: pa.Array) -> pa.Array:
+        signatures = _window_signatures(_shingles(texts, size, partitions), partitions)
+        buckets = (
+            Ragged(windows.values.ravel() ^ np.uint64(number), windows.offsets * windows.values.shape[1])
+            for number, windows in enumerate(signatures)
+        )
+        return reduce(Ragged.followed_by, buckets).distinct().to_arrow()
+
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        return reduce(Ragged.followed_by, _shingles(texts, size, partitions).values()).distinct().to_arrow()
+
+    wanted = items.select("draw", "partition", F.explode("minhashes").alias("minhash"))
+    wanted = wanted.select("draw", F.col("minhash").bitwiseXOR(F.col("partition")).alias("bucket"))
+    offered = docs.select("key", from_texts("text", buckets_of, "array<bigint>").alias("buckets"))
+    offered = offered.select("key", F.explode("buckets").alias("bucket"))
+    with staged(likely_among(offered, F.col("bucket"), wanted.select("bucket"))) as hits:
+        pairs = materialize(salted_join(hits, wanted, ["bucket"], spread_by=["key"]).select("key", "draw").distinct())
+
+    held = likely_among(docs, F.col("key"), pairs.select("key")).dropDuplicates(["key"])
+    held = held.select("key", from_texts("text", shingles_of, "array<bigint>").alias("held"))
+    asked = salted_join(pairs, items.select("draw", "item_id", "shingles"), ["draw"], spread_by=["key"])
+    shared, total = F.size(F.array_intersect("held", "shingles")).cast("bigint"), F.size("shingles").cast("bigint")
+    leak = F.struct("item_id", (shared / total).alias("containment")).alias("leak")
+    return asked.join(held.hint("merge"), "key").where(100 * shared >= min_percent * total).select("key", leak)
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -137,18 +165,37 @@ def _unsigned(lists: pa.Array) -> Ragged:
     return Ragged(signed.values.view(np.uint64), signed.offsets)
 
 
+def _with_minhashes(items: DataFrame, partitions: list[_Partition]) -> DataFrame:
+    """Add the number of each item's `partition`, and its `minhashes`."""
+
+    def sign(item_words: pa.Array, windows: pa.Array, shingles: pa.Array) -> pa.Array:
+        sets, numbers = _unsigned(shingles), np.zeros(len(shingles), np.int64)
+        for number, (words, window, _) in enumerate(partitions):
+            numbers[(item_words.to_numpy() == words) & (windows.to_numpy() == window)] = number
+        counts = np.array([partition.hashes for partition in partitions], int)[numbers]
+        minhashes = Ragged.from_lengths(np.empty(counts.sum(), np.uint64), counts)
+        for number in np.unique(numbers).tolist():
+            members = np.flatnonzero(numbers == number)
+            own, starts = sets.take(members), minhashes.offsets[members]
+            for place, odd in enumerate(_multipliers(partitions[number].hashes)):
+                minhashes.values[starts + place] = np.minimum.reduceat(own.values * odd, own.offsets[:-1])
+        return record(partition=numbers, minhashes=minhashes.to_arrow())
+
+    signed = computed_once(sign, "partition bigint, minhashes array<bigint>")("words", "window", "shingles")
+    return with_fields(items, signed)
+
+
 def _build_index(items: pa.Table, partitions: list[_Partition]) -> dict:
-    sets = _unsigned(items["shingles"].combine_chunks())
+    sets, minhashes = (_unsigned(items[name].combine_chunks()) for name in ("shingles", "minhashes"))
     tables = []
-    for words, window, hashes in partitions:
-        members = np.flatnonzero((items["words"].to_numpy() == words) & (items["window"].to_numpy() == window))
-        own = sets.take(members)
-        keys = np.concatenate([np.minimum.reduceat(own.values * odd, own.offsets[:-1]) for odd in _multipliers(hashes)])
+    for number, (*_, hashes) in enumerate(partitions):
+        members = np.flatnonzero(items["partition"].to_numpy() == number)
+        keys = minhashes.take(members).values
         order = np.argsort(keys)
         # Most windows match nothing, which one lookup in this table shows.
         is_used = np.zeros(16 << len(keys).bit_length(), bool)
         is_used[keys & (len(is_used) - 1)] = True
-        tables.append((is_used, keys[order], np.tile(members, hashes)[order].astype(np.int32)))
+        tables.append((is_used, keys[order], np.repeat(members, hashes)[order].astype(np.int32)))
     return {"item_ids": items["item_id"].combine_chunks(), "sets": vars(sets), "tables": tables}
 
 

@@ -72,6 +72,18 @@ def test_odd_rows_and_clashing_columns(spark):
     assert (found.count(), found.where("contaminated").count()) == (7, 5)
 
 
+def test_items_beyond_one_block_are_joined_and_never_collected(spark, monkeypatch):
+    item, other = numbered("q", 14), numbered("r", 40)
+    docs = texts(spark, [(None, item), (1, item), (1, item), (1, f"x {other}"), (2, None), (3, numbered("q", 12))])
+    asked = items(spark, [(5, item), (5, item), (None, item), (6, None), (7, other), (8, "x")])
+    expected = leaks(flag_contaminated(docs, asked))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(asked), "toArrow", lambda _: pytest.fail("the items were collected"))
+        found = flag_contaminated(docs, asked, block_shingles=200)
+    assert leaks(found) == expected
+    assert len(expected) == 10 and (3, 5, 0.8) in expected
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(texts(spark, []), items(spark, [(1, "a b c d e")])).collect() == []
     assert tuples(flag_contaminated(texts(spark, ["a b c d e"]), items(spark, [])), "contaminated") == [(False,)]
