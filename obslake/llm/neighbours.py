@@ -3,6 +3,7 @@
 Every row is sent to its bucket in each table, and every query to the buckets that it probes. Tasks score what meets in
 a bucket, so candidate pairs never become rows. Tables get more buckets as the data grows, and crowded buckets are cut
 into slices. The number of probes is the least that reaches the wanted recall against brute force on sampled queries.
+Copies of a vector tie, so they are represented by those of their ids that can win a tie.
 """
 
 import logging
@@ -12,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.llm.columns import computed_once
@@ -58,7 +59,7 @@ def nearest_neighbours(
     found = rows.sparkSession.createDataFrame([], f"{_SCORED}, rank int")
     if total:
         family = CrossPolytopeHash(dimension, tables, (total // bucket_rows).bit_length() - 1)
-        index = materialize(rows.withColumn("buckets", _hashed(family)))
+        index = materialize(_fold_copies(rows, count).withColumn("buckets", _hashed(family)))
         sample = queries.orderBy(F.xxhash64("id"), "vector").limit(tuning_queries).toArrow()
         probes = _tune_probes(index, sample, family, count, recall)
         even_share = total * tables // (4 * shuffle_partitions(rows.sparkSession))
@@ -85,6 +86,13 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda number: number != 0))
 
 
+def _fold_copies(rows: DataFrame, count: int) -> DataFrame:
+    """The `_contenders` of the whole table, so that no number of copies crowds a bucket. No answer changes."""
+    # The hash spares the sort nearly all comparisons of whole vectors.
+    place = F.dense_rank().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= count + 1).drop("place")
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     lists = Ragged.from_arrow(vectors)
     matrix = np.zeros((len(lists), width))
@@ -133,23 +141,43 @@ def _tune_probes(index: DataFrame, sample: pa.Table, family: CrossPolytopeHash,
 def _search(
     index: DataFrame, queries: DataFrame, family: CrossPolytopeHash, probes: int, count: int, slice_rows: int
 ) -> DataFrame:
-    def by_bucket(rows: DataFrame, is_query: bool) -> DataFrame:
-        return rows.select("id", "vector", F.lit(is_query).alias("is_query"), F.explode("buckets").alias("bucket"))
+    """Each query's best rows in the buckets that it probes.
+
+    The first table is searched ahead of the others. A query's `count`-th score there is a floor for its answer, so
+    the other tables return only the few pairs that reach it, not the best of every bucket and slice.
+    """
+
+    def by_bucket(rows: DataFrame, tables: range, is_query: bool) -> DataFrame:
+        each = min(probes, 1 << family.bits) if is_query else 1
+        bucket = F.explode(F.slice("buckets", tables.start * each + 1, len(tables) * each))
+        return rows.select("id", "vector", "floor", F.lit(is_query).alias("is_query"), bucket.alias("bucket"))
+
+    def scored_in(tables: range, asking: DataFrame) -> DataFrame:
+        members = by_bucket(index.withColumn("floor", no_floor), tables, False)
+        return _scored(members, by_bucket(asking, tables, True), family.width, count, slice_rows)
+
+    no_floor = F.lit(-math.inf)
+    queries = materialize(queries.withColumn("buckets", _hashed(family, probes)))
+    first = materialize(_ranked(scored_in(range(1), queries.withColumn("floor", no_floor)), count))
+    last_finds = first.where(F.col("rank") == count).select(F.col("query_id").alias("id"), "score")
+    floored = queries.join(last_finds, "id", "left").withColumn("floor", F.coalesce("score", no_floor))
+    return _ranked(first.drop("rank").union(scored_in(range(1, family.tables), floored)), count)
+
 
-    members = by_bucket(index, False)
-    visitors = by_bucket(queries.withColumn("buckets", _hashed(family, probes)), True)
+def _scored(members: DataFrame, visitors: DataFrame, width: int, count: int, slice_rows: int) -> DataFrame:
+    """Each task's best pairs of a visiting query and a member of the same bucket."""
     crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
     both = lookup_join(members.union(visitors), crowded, ["bucket"], spread_by=["id"], how="left")
     slices = F.coalesce("slices", F.lit(1))
     every, one = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("id"), slices))
     own = F.when(F.col("is_query"), every).otherwise(one)
-    dealt = both.select("bucket", F.explode(own).alias("slice"), "is_query", "id", "vector")
+    dealt = both.select("bucket", F.explode(own).alias("slice"), "is_query", "id", "vector", "floor")
     dealt = dealt.repartition("bucket", "slice").sortWithinPartitions("bucket", "slice", "is_query")
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged(_score_buckets(batches, family.width, count), count)
+        return _merged(_score_buckets(batches, width, count), count)
 
-    return _ranked(dealt.mapInArrow(score_all, _SCORED), count)
+    return dealt.mapInArrow(score_all, _SCORED)
 
 
 def _ranked(scored: DataFrame, count: int) -> DataFrame:
@@ -162,7 +190,7 @@ def _score_buckets(batches: Iterator[pa.RecordBatch], width: int, count: int) ->
     current, held = None, []
     for batch in batches:
         keys = np.stack([np.asarray(batch[name]) for name in ("bucket", "slice", "is_query")], axis=1)
-        ids, vectors = batch["id"].to_numpy(), _matrix(batch["vector"], width)
+        ids, vectors, floors = batch["id"].to_numpy(), _matrix(batch["vector"], width), batch["floor"].to_numpy()
         changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         for start, end in pairwise([0, *changes.tolist(), len(keys)]):
             *key, is_query = keys[start].tolist()
@@ -171,13 +199,19 @@ def _score_buckets(batches: Iterator[pa.RecordBatch], width: int, count: int) ->
             if not is_query:
                 held.append((ids[start:end], vectors[start:end]))
             elif held:
-                yield from _best_pairs(ids[start:end], vectors[start:end], *map(np.concatenate, zip(*held)), count)
+                members = map(np.concatenate, zip(*held))
+                yield from _best_pairs(ids[start:end], vectors[start:end], *members, count, floors[start:end])
 
 
 def _best_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    count: int,
+    floors: np.ndarray | float = -math.inf,
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """(query ids, ids, scores) with each query's `count` best ids among them.
+    """(query ids, ids, scores) with each query's `count` best ids among them, as far as these reach its floor.
 
     A matrix product makes a shortlist, but rounds differently from place to place. The shortlist is therefore wider by
     that error and is scored again in a fixed order, so that equal vectors tie exactly.
@@ -185,12 +219,13 @@ def _best_pairs(
     ids, vectors = _contenders(ids, vectors, count)
     step = max(_CELLS // len(ids), 1)
     place = max(len(np.unique(ids)) - count, 0)
+    floors = np.broadcast_to(floors, len(queries))
     for start in range(0, len(queries), step):
         asking_ids, asking = query_ids[start : start + step], queries[start : start + step]
         is_other = asking_ids[:, None] != ids
         rough = np.where(is_other, asking @ vectors.T, -np.inf)
         error = 1e-12 * np.abs(asking).sum(axis=1) * np.abs(vectors).max()
-        least = np.partition(rough, place, axis=1)[:, place] - error
+        least = np.maximum(np.partition(rough, place, axis=1)[:, place], floors[start : start + step]) - error
         left, right = (is_other & ~(rough < least[:, None])).nonzero()
         scores = np.zeros(len(left))
         for one, other in zip(asking.T, vectors.T):

@@ -1,7 +1,9 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from obslake.llm.cross_polytope import CrossPolytopeHash, hadamard
 from obslake.llm.neighbours import nearest_neighbours
@@ -61,6 +63,18 @@ def test_a_crowd_of_copies_is_sliced_and_ties_go_to_the_smaller_id(spark):
     assert [row for _, _, row, _ in found] == [2, 4, 6, *[0, 2, 4] * 44]
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+@pytest.mark.parametrize("copies", [1, 1_500])
+def test_few_pairs_per_answer_leave_the_tasks_however_many_copies_there_are(spark, copies):
+    vectors = np.random.default_rng(5).normal(size=(3_000, 16))
+    vectors[:copies] = vectors[0]
+    with mock.patch.object(DataFrame, "mapInArrow", autospec=True, side_effect=DataFrame.mapInArrow) as scoring:
+        found = search(spark, vectors, count=5, bucket_rows=64, tuning_queries=150)
+    in_buckets = [call.args for call in scoring.call_args_list if "bucket" in call.args[0].columns]
+    assert len(found) == 150 * 5
+    assert len(found) <= sum(DataFrame.mapInArrow(*arguments).count() for arguments in in_buckets) < 10 * len(found)
+
+
 def test_a_query_far_from_all_rows_still_gets_its_full_count(spark):
     vectors = np.random.default_rng(4).normal(size=(200, 8)) + 50
     vectors[20] *= -1
