@@ -45,19 +45,25 @@ def without_retired(lake: Lake, readings: DataFrame, dates: Collection[str] | No
 
 def add_readings(lake: Lake, readings: DataFrame) -> None:
     """Add stored rows whose keys are neither in the clean layer nor retired, so that every transform keeps them."""
-    amendments(lake).upsert_stored(readings)
-    lake.clean.append(readings)
+    dates = lake.clean.dates_of(readings)
+    amendments(lake).upsert_stored(readings, dates)
+    lake.clean.append_stored(readings, dates)
 
 
 def revise_readings(lake: Lake, readings: DataFrame) -> None:
     """Put stored rows in place of those with their keys, so that no transform reverts them."""
-    amendments(lake).upsert_stored(readings)
-    lake.clean.upsert_stored(readings)
+    dates = lake.clean.dates_of(readings)
+    amendments(lake).upsert_stored(readings, dates)
+    lake.clean.upsert_stored(readings, dates)
 
 
 def rebuild(lake: Lake, from_raw: DataFrame) -> None:
-    """Replace the clean layer by the raw history's readings with all amendments applied, less what is retired."""
-    if amendments(lake).dates():
-        amended = amendments(lake).read()
-        from_raw = without_keys(from_raw, amended.select(*NATURAL_KEY)).unionByName(amended)
-    lake.clean.replace(without_retired(lake, from_raw))
+    """Replace the clean layer by the raw history's readings with all amendments applied, less what is retired.
+
+    Nothing is retired on a date without a summary, so the amendments of such dates are copied without a shuffle.
+    """
+    amended, summarised, unretired = amendments(lake), summaries(lake).dates(), None
+    if amended.dates():
+        from_raw = without_keys(from_raw, amended.read().select(*NATURAL_KEY)).unionByName(amended.read(summarised))
+        unretired = amended.read_except(summarised)
+    lake.clean.replace(without_retired(lake, from_raw), filed=unretired)

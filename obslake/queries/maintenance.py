@@ -164,7 +164,7 @@ def maintain_history(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: history.add_readings(lake, read_table(spark, data_dir, "stored_readings")),
         lambda: lake.quarantine.append(read_table(spark, data_dir, "stored_rejects")),
-        lambda: lake.raw.land(read_table(spark, data_dir, "raw_documents")),
+        lambda: lake.raw.land(read_table(spark, data_dir, "raw_documents"), compressed=True),
     )
     incremental.apply_revisions(lake, read_table(spark, data_dir, "raw_observations"))
     housekeeping.release_from_quarantine(lake, _relaxed_rules(spark, data_dir))

@@ -52,6 +52,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                     spark.conf.set(name, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that differs only in these settings, for a scan or a write that must not affect those beside it."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
+        # The application's own settings cannot be set on a session. Those of file systems, such as credentials, can.
+        if sibling.conf.isModifiable(name) or not name.startswith("spark."):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that a small one uses the cores that a large one leaves idle.
 

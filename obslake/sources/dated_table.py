@@ -4,16 +4,16 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obslake.functions.instants import utc_date
 from obslake.operators.joins import KEY_BYTES, with_keys, without_keys
 from obslake.schemas import DATE
-from obslake.session import broadcast_limit
+from obslake.session import broadcast_limit, sibling_session
 from obslake.sources import files
-from obslake.sources.parquet import gather_by, partitioned_writer, read_folders
+from obslake.sources.parquet import gather_by, in_session, partitioned_writer, read_folders
 from obslake.sources.scratch import staged
 
 _PARTITION = "utc_date"
@@ -22,6 +22,11 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Markers in a staged rewrite: what it is to replace, and that it has done so.
 _REPLACES_ALL, _REPLACES_DATES, _APPLIED = "_REPLACES_ALL", "_REPLACES_DATES", "_APPLIED"
 
+# A task writes to so many dates at once, which spares it sorting its rows by date and spilling them.
+_OPEN_FILES = 32
+# A date with fewer new rows is always gathered, so that it does not get a tiny file from every task.
+_BULK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -45,22 +50,20 @@ class DatedTable:
         wanted = folders if dates is None else folders.keys() & set(dates)
         return read_folders(self.spark, self.schema, [folders[date] for date in sorted(wanted)])
 
+    def read_except(self, dates: Collection[str]) -> DataFrame:
+        """The rows of all other dates, and those without one."""
+        return self.read(self._folders().keys() - set(dates))
+
     def read_matching(self, batch: DataFrame, dates: Mapping[str, int] | None = None) -> DataFrame:
         """The stored rows to join a batch with: all that share a key with it, and maybe others of its dates.
 
         A few late rows can touch many full dates. So the keys of the dates on which the batch has fewest rows are
         broadcast, as far as the session's limit allows, and those dates are filtered in the scan, not shuffled.
         """
-        dates = self.dates_of(batch) if dates is None else dates
-        folders, limit = self._folders(), broadcast_limit(self.spark)
-        touched = sorted(folders.keys() & dates.keys(), key=lambda date: (dates[date], date))
-        if sum(files.size(self.spark, folders[date]) for date in touched) <= limit:
-            return self.read(touched)
-
-        fitting = sum(rows * KEY_BYTES <= limit for rows in accumulate(dates[date] for date in touched))
-        sparse, dense = touched[:fitting], touched[fitting:]
-        keys = batch.where(_folder_name(self._date()).isin(sparse)).select(*self.key)
-        return with_keys(self.read(sparse), F.broadcast(keys)).union(self.read(dense))
+        sparse, dense = self._sparse_and_dense(self.dates_of(batch) if dates is None else dates)
+        if not sparse:
+            return self.read(dense)
+        return with_keys(self.read(sparse), F.broadcast(self._keys_on(batch, sparse))).union(self.read(dense))
 
     def dates(self) -> list[str]:
         """The dates that have a folder, oldest first."""
@@ -73,7 +76,21 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrite()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(self._gathered(rows), self.path, "append")
+
+    def append_stored(self, rows: DataFrame, dates: Mapping[str, int] | None = None) -> None:
+        """`append` for rows that are cheap to read again. `dates` are their `dates_of`, if known.
+
+        A date with a large share of many rows fills files in whichever tasks hold it. Only the others are shuffled.
+        """
+        dates = self.dates_of(rows) if dates is None else dates
+        least = max(_BULK_ROWS, sum(dates.values()) / _OPEN_FILES)
+        if bulk := [date for date, count in dates.items() if count >= least]:
+            is_bulk = self._is_on(bulk)
+            self.finish_rewrite()
+            self._write(self._gathered(rows.where(~is_bulk), rows.where(is_bulk)), self.path, "append")
+        else:
+            self.append(rows)
 
     def insert_new(self, rows: DataFrame, dates: Mapping[str, int] | None = None) -> None:
         """Append the rows whose key, nulls equal, is not stored yet.
@@ -90,22 +107,30 @@ class DatedTable:
         with staged(rows.select(*self.schema.names)) as changes:
             self.upsert_stored(changes)
 
-    def upsert_stored(self, rows: DataFrame) -> None:
-        """`upsert` for rows that are cheap to read again. If none of their keys is stored, they are just appended."""
-        dates, keys = self.dates_of(rows), rows.select(*self.key)
+    def upsert_stored(self, rows: DataFrame, dates: Mapping[str, int] | None = None) -> None:
+        """`upsert` for rows that are cheap to read again. If none of their keys is stored, they are just appended.
+
+        As in `read_matching`, dates with few changes are filtered in the scan: their other rows are not shuffled.
+        """
+        dates, keys = self.dates_of(rows) if dates is None else dates, rows.select(*self.key)
         may_clash = not self._folders().keys().isdisjoint(dates)
         if may_clash and not with_keys(self.read_matching(rows, dates), keys).isEmpty():
-            unchanged = without_keys(self.read(dates), keys)
-            self.rewrite(unchanged.union(rows.select(*self.schema.names)), only_their_dates=True)
+            sparse, dense = self._sparse_and_dense(dates)
+            filed = without_keys(self.read(sparse), F.broadcast(self._keys_on(rows, sparse))) if sparse else None
+            merged = without_keys(self.read(dense), keys).union(rows.select(*self.schema.names))
+            self.rewrite(merged, filed=filed, only_their_dates=True)
         elif dates:
-            self.append(rows)
+            self.append_stored(rows, dates)
+
+    def replace(self, rows: DataFrame, *, filed: DataFrame | None = None, only_their_dates: bool = False) -> None:
+        """Overwrite the table, or the dates that occur in the rows, with rows that can be computed again.
 
-    def replace(self, rows: DataFrame, *, only_their_dates: bool = False) -> None:
-        """Overwrite the table, or the dates that occur in `rows`, with rows that can be computed again."""
+        `filed` are further rows that come straight from a dated table's files, and so need no shuffle.
+        """
         self.finish_rewrite()
-        self._overwrite(self._writer(rows), only_their_dates)
+        self._overwrite(self._gathered(rows, filed), only_their_dates)
 
-    def rewrite(self, rows: DataFrame, *, only_their_dates: bool = False) -> None:
+    def rewrite(self, rows: DataFrame, *, filed: DataFrame | None = None, only_their_dates: bool = False) -> None:
         """Like `replace`, for rows computed from this very table, which a stop halfway would destroy.
 
         They are first written in full beside the table. From then on readers see that copy, and the next
@@ -113,7 +138,7 @@ class DatedTable:
         """
         self.finish_rewrite()
         staging = files.OwnFolder(self.spark, self._rewrites, "rewrite")
-        self._writer(rows).parquet(staging.path)
+        self._write(self._gathered(rows, filed), staging.path, "error")
         files.touch(self.spark, f"{staging.path}/{_REPLACES_DATES if only_their_dates else _REPLACES_ALL}")
         self.finish_rewrite()
         staging.remove()
@@ -129,7 +154,7 @@ class DatedTable:
         """Copy a staged rewrite into place, if there is one."""
         for staging, marker in self._pending_rewrites():
             rows = read_folders(self.spark, self.schema, [staging])
-            self._overwrite(self._writer(rows, grouped=True), only_their_dates=marker == _REPLACES_DATES)
+            self._overwrite(self._in_place(rows), only_their_dates=marker == _REPLACES_DATES)
             files.rename(self.spark, f"{staging}/{marker}", f"{staging}/{_APPLIED}")
 
     @property
@@ -159,14 +184,39 @@ class DatedTable:
     def _date(self) -> Column:
         return F.col(self.dated_by) if self.schema[self.dated_by].dataType == DATE else utc_date(self.dated_by)
 
-    def _writer(self, rows: DataFrame, *, grouped: bool = False) -> DataFrameWriter:
-        """Unless they come `grouped` by date, rows are shuffled so that each date gets few, evenly sized files."""
-        dated = rows.select(*self.schema.names, self._date().alias(_PARTITION))
-        return partitioned_writer(dated if grouped else gather_by(dated, _PARTITION, self.spread_by), _PARTITION)
+    def _is_on(self, dates: list[str]) -> Column:
+        return _folder_name(self._date()).isin(dates)
+
+    def _keys_on(self, batch: DataFrame, dates: list[str]) -> DataFrame:
+        return batch.where(self._is_on(dates)).select(*self.key)
+
+    def _sparse_and_dense(self, dates: Mapping[str, int]) -> tuple[list[str], list[str]]:
+        """Of a batch's stored dates, those whose keys to broadcast, and the others. Small tables have only others."""
+        folders, limit = self._folders(), broadcast_limit(self.spark)
+        touched = sorted(folders.keys() & dates.keys(), key=lambda date: (dates[date], date))
+        if sum(files.size(self.spark, folders[date]) for date in touched) <= limit:
+            return [], touched
+        fitting = sum(rows * KEY_BYTES <= limit for rows in accumulate(dates[date] for date in touched))
+        return touched[:fitting], touched[fitting:]
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._date().alias(_PARTITION))
+
+    def _gathered(self, rows: DataFrame, in_place: DataFrame | None = None) -> DataFrame:
+        """The rows, shuffled so that each date gets few, evenly sized files, and further ones that stay `in_place`."""
+        gathered = gather_by(self._dated(rows), _PARTITION, self.spread_by)
+        return gathered if in_place is None else self._in_place(in_place).union(gathered)
+
+    def _in_place(self, rows: DataFrame) -> DataFrame:
+        """Rows to be written by the tasks that read them, and in that order."""
+        unsorted = sibling_session(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES + 1)})
+        return in_session(unsorted, self._dated(rows))
+
+    def _overwrite(self, dated: DataFrame, only_their_dates: bool) -> None:
+        self._write(dated, self.path, "overwrite", partitionOverwriteMode="dynamic" if only_their_dates else "static")
 
-    def _overwrite(self, writer: DataFrameWriter, only_their_dates: bool) -> None:
-        writer.option("partitionOverwriteMode", "dynamic" if only_their_dates else "static")
-        writer.mode("overwrite").parquet(self.path)
+    def _write(self, dated: DataFrame, path: str, mode: str, **options: str) -> None:
+        partitioned_writer(dated, _PARTITION).options(compression="zstd", **options).mode(mode).parquet(path)
 
 
 def _folder_name(date: Column) -> Column:

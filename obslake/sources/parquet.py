@@ -21,6 +21,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows as a frame of this session. Their files are still listed and split by the session that opened them."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A few rows that are part of the plan, so that reading them starts no Python worker."""
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]

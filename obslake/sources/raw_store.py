@@ -23,6 +23,7 @@ IDENTITY = ["document_id", "run_id", "location_id", "fetched_at"]
 _FOLDERS = ["year", "month", "day"]
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_ENVELOPE_FILES = _JSON_AT_ANY_DEPTH | {"pathGlobFilter": "*.{json,json.gz}"}
 _ENVELOPE_FOLDER = "year="
 _DOCUMENT_NAME = r"(?s)^(.*?)(?:_(\d{8}_\d{6})(?:(\.\d{6})_(-?\d+))?)?\.json$"
 # File systems allow names of 255 bytes.
@@ -63,9 +64,11 @@ class RawStore:
         A stream reads a file once, so a producer of single documents must give each its .json name only when whole.
         """
         # By default Spark would ignore files that are copied in with a modification time of over a week ago.
-        options = _JSON_AT_ANY_DEPTH | {"maxFileAge": "36500d"}
-        packed = self.spark.readStream.options(**_FORMAT, **options).json(f"{self.path}/{_ENVELOPE_FOLDER}*", ENVELOPE)
-        loose = self.spark.readStream.options(**options).text(f"{self.path}/{_other_names()}", wholetext=True)
+        any_age = {"maxFileAge": "36500d"}
+        packed = self.spark.readStream.options(**_FORMAT, **_ENVELOPE_FILES, **any_age)
+        packed = packed.json(f"{self.path}/{_ENVELOPE_FOLDER}*", ENVELOPE)
+        loose = self.spark.readStream.options(**_JSON_AT_ANY_DEPTH, **any_age)
+        loose = loose.text(f"{self.path}/{_other_names()}", wholetext=True)
         documents = _enveloped(_documents(loose)).withColumn("layout", F.lit("file"))
         return packed.withColumn("layout", F.lit("envelope")).unionByName(documents)
 
@@ -77,16 +80,20 @@ class RawStore:
         folders = [f"{self.path}/year={year}/month={month}/day={day}" for year, month, day in dates]
         return self._read_envelopes([folder for folder in folders if files.exists(self.spark, folder)])
 
-    def land(self, deliveries: DataFrame) -> None:
-        """Append the fetches or documents that have not landed yet, in few, evenly sized files per date."""
+    def land(self, deliveries: DataFrame, *, compressed: bool = False) -> None:
+        """Append the fetches or documents that have not landed yet, in few, evenly sized files per date.
+
+        `compressed` files are gzipped, which suits the import of a long history. A store may hold both kinds.
+        """
         landed = self.read_dates_of(deliveries).select(*IDENTITY)
         new = without_keys(_with_identity(deliveries), landed).withColumn("date", utc_date("fetched_at"))
-        self.append(gather_by(new, "date", spread_by=IDENTITY))
+        self.append(gather_by(new, "date", spread_by=IDENTITY), compressed=compressed)
 
-    def append(self, deliveries: DataFrame) -> None:
+    def append(self, deliveries: DataFrame, *, compressed: bool = False) -> None:
         """`land` for deliveries that are known to be new and come grouped by date. Nothing is read or shuffled."""
         envelopes = _with_folders(_enveloped(deliveries))
-        partitioned_writer(envelopes, *_FOLDERS).options(**_FORMAT).mode("append").json(self.path)
+        writer = partitioned_writer(envelopes, *_FOLDERS).options(**_FORMAT).mode("append")
+        writer.json(self.path, compression="gzip" if compressed else None)
 
     def land_as_files(self, documents: DataFrame) -> None:
         """Write each document's body as a file of its own under YYYY/MM/DD, for readers that need that layout.
@@ -118,7 +125,7 @@ class RawStore:
     def _read_envelopes(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, ENVELOPE)
-        return self.spark.read.schema(ENVELOPE).options(**_FORMAT, **_JSON_AT_ANY_DEPTH).json(folders)
+        return self.spark.read.schema(ENVELOPE).options(**_FORMAT, **_ENVELOPE_FILES).json(folders)
 
 
 def _documents(texts: DataFrame) -> DataFrame:

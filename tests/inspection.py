@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,13 @@ def largest_share(rows: DataFrame) -> float:
     return pc.max(tasks.value_counts().field("counts")).as_py() / len(tasks)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much all finished tasks of the application have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def files_below(folder: str) -> dict[str, int]:
     """Every file below a folder with the time of its last change, to tell whether a job touched any."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,11 +1,15 @@
 """Merges, revisions, releases and retention, each followed by the regular run."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from obslake.jobs import housekeeping, incremental
+from obslake.jobs import history, housekeeping, incremental
 from obslake.jobs.end_to_end import run_all_stages
 from obslake.jobs.transform import transform
 from obslake.operators.rules import Rule
+from obslake.plans.readings import flatten, stamp
+from obslake.session import using_settings
+from tests.inspection import shuffled_bytes
 from tests.samples import at, documents, observations, payload, polling, tuples, values
 from tests.stops import Stopped, stopping_at_write
 
@@ -50,3 +54,21 @@ def test_a_transform_keeps_what_a_stopped_retention_has_not_summarised(spark, la
     assert tiers(lake) == [(1, "detail", 1, 10.0), (2, "daily", 1, 10.0)]
     housekeeping.apply_retention(lake)
     assert tiers(lake) == [(1, "daily", 1, 10.0), (2, "daily", 1, 10.0)]
+
+
+def test_a_large_history_is_added_revised_and_rebuilt_without_being_shuffled(spark, lake):
+    def readings(*payloads: dict):
+        return stamp(flatten(observations(spark, list(payloads))), at())
+
+    cities = 120_000
+    many = readings(payload(0, LATER)).withColumn("city_id", F.expr(f"explode(sequence(1L, {cities}))"))
+    before = shuffled_bytes(spark)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        history.add_readings(lake, many.union(readings(payload(1))))
+        history.revise_readings(lake, readings(payload(2, LATER, temp=20.0)))
+    housekeeping.apply_retention(lake)
+    history.rebuild(lake, readings(payload(1), payload(2, LATER)).select(*lake.clean.schema.names))
+    assert shuffled_bytes(spark) - before < cities
+
+    assert lake.clean.read().count() == cities
+    assert tiers(lake)[:3] == [(1, "daily", 1, 10.0), (1, "detail", 1, 10.0), (2, "detail", 1, 20.0)]

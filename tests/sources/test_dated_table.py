@@ -1,6 +1,8 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from obslake.schemas import BIGINT, STRING, TIMESTAMP, record
@@ -78,3 +80,11 @@ def test_an_append_ignores_the_finished_tasks_of_a_killed_write(spark, table):
     frame(spark, [(9, at(0), "never committed")], SCHEMA).write.parquet(leftovers)
     table.append(frame(spark, [(4, at(0), "four")], SCHEMA))
     assert values(table.read(), "id") == [None, 1, 2, 3, 4]
+
+
+def test_a_rewrite_works_in_a_session_that_overrides_an_application_setting(spark, table):
+    session = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, {"spark.task.maxFailures": "7"})
+    table, settings = replace(table, spark=session), session.conf.getAll
+    table.rewrite(table.read())
+    assert tuples(table.read()) == STORED
+    assert session.conf.getAll == settings

@@ -36,6 +36,17 @@ def test_landing_again_adds_only_what_is_new_and_changes_no_file(spark, lake):
     assert landed.items() < files_below(lake.raw.path).items()
 
 
+def test_compressed_envelopes_are_read_and_streamed_beside_plain_ones(spark, lake, tmp_path):
+    lake.raw.land(documents(spark, BODIES), compressed=True)
+    lake.raw.land(documents(spark, [*BODIES, "{}"]))
+    assert sum(Path(path).stat().st_size for path in files_below(lake.raw.path)) < 10_000
+    assert tuples(lake.raw.read(), "document_id", "body") == list(enumerate([*BODIES, "{}"]))
+
+    writer = lake.raw.read_stream().writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert tuples(spark.read.parquet(str(tmp_path / "copy")), "document_id", "body") == list(enumerate([*BODIES, "{}"]))
+
+
 def test_single_documents_are_read_beside_envelopes(spark, lake):
     folder = Path(lake.raw.path, "2025/03/01")
     folder.mkdir(parents=True)
