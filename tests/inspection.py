@@ -20,11 +20,19 @@ def largest_share(rows: DataFrame) -> float:
 
 def shuffled_bytes(spark: SparkSession) -> int:
     """How much all finished tasks of the application have written to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+    return _totals(spark).totalShuffleWrite()
+
+
+def finished_tasks(spark: SparkSession) -> int:
+    return _totals(spark).completedTasks()
 
 
 def files_below(folder: str) -> dict[str, int]:
     """Every file below a folder with the time of its last change, to tell whether a job touched any."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def _totals(spark: SparkSession):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head()

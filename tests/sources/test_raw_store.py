@@ -2,7 +2,7 @@ import json
 from pathlib import Path
 
 from obslake.sources.raw_store import read_document_files
-from tests.inspection import files_below
+from tests.inspection import files_below, finished_tasks
 from tests.samples import at, documents, table, tuples, values
 
 # Made up to be hard on a line-based format.
@@ -72,3 +72,17 @@ def test_documents_landed_as_files_keep_their_id_time_and_body(spark, lake):
     assert tuples(lake.raw.read(), "document_id", "fetched_at", "body") == [(row[0], *row[2:]) for row in rows]
     assert f"{lake.raw.path}/2025/02/28/new_town_20250228_235959.999999_-1.json" in landed
     assert files_below(lake.raw.path) == landed
+
+
+def test_many_single_files_are_listed_and_read_by_few_tasks(spark, lake, tmp_path):
+    bodies, settings = [*BODIES[1:], *map(str, range(1_000))], spark.conf.getAll
+    lake.raw.land_as_files(documents(spark, bodies))
+    before = finished_tasks(spark)
+    writer = lake.raw.read_stream().writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert 0 < finished_tasks(spark) - before < 20
+    assert tuples(spark.read.parquet(str(tmp_path / "copy")), "document_id", "body") == list(enumerate(bodies))
+
+    found = read_document_files(spark, lake.raw.path)
+    assert found.rdd.getNumPartitions() < 5
+    assert found.sparkSession is spark and spark.conf.getAll == settings
